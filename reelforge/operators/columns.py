@@ -2,12 +2,12 @@
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NullType, NumericType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, NumericType, StructField, StructType
 
 from reelforge.functions.text import quoted
 
@@ -51,11 +51,11 @@ def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def distinct_names(wanted: Mapping[str, str], taken: Iterable[str] = ()) -> dict[str, str]:
+def distinct_names(wanted: Mapping[Hashable, str], taken: Iterable[str] = ()) -> dict[Hashable, str]:
     """Column names by origin. One that Spark would confuse with an earlier one gets a stable suffix."""
     names, used = {}, {name.lower() for name in taken}
     for origin, name in wanted.items():
-        names[origin] = f"{name}_{zlib.crc32(origin.encode()):08x}" if name.lower() in used else name
+        names[origin] = f"{name}_{zlib.crc32(repr(origin).encode()):08x}" if name.lower() in used else name
         used.add(names[origin].lower())
     return names
 
@@ -66,19 +66,26 @@ def _leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
         yield from ((field.name, *rest) for rest in inner)
 
 
+def _numbered(data_type: DataType) -> DataType:
+    """A struct's fields named by position, since Spark can't address names that differ only in case."""
+    if not isinstance(data_type, StructType):
+        return data_type
+    return StructType([StructField(f"_{at}", _numbered(field.dataType)) for at, field in enumerate(data_type)])
+
+
 def flatten(df: DataFrame, column: str, sep: str = ".") -> DataFrame:
     """Replace a struct by one ``parent.child`` column per leaf; arrays stay whole.
 
     A column that the table already has takes precedence over a leaf of exactly the same name.
     """
     others = [name for name in df.columns if name != column]
-    leaves = {
-        ".".join(map(quoted, (column, *path))): sep.join(path)
-        for path in _leaf_paths(df.schema[column].dataType)
-        if sep.join(path) not in others
-    }
-    named = (f"{leaf} AS {quoted(name)}" for leaf, name in distinct_names(leaves, others).items())
-    return df.selectExpr(*map(quoted, others), *named)
+    struct = df.schema[column].dataType
+    addresses = zip(_leaf_paths(struct), _leaf_paths(_numbered(struct)))
+    leaves = {path: ".".join([quoted(column), *address]) for path, address in addresses if sep.join(path) not in others}
+    names = distinct_names({path: sep.join(path) for path in leaves}, others)
+    return df.withColumn(column, F.col(quoted(column)).cast(_numbered(struct))).selectExpr(
+        *map(quoted, others), *(f"{leaves[path]} AS {quoted(names[path])}" for path in leaves)
+    )
 
 
 def _widens(left: DataType, right: DataType) -> bool:

@@ -1,13 +1,13 @@
 """Cross-fitted models: every row is predicted by a model that was trained without it.
 
 Rows fall into folds by a hash of their key, so folds are the same on every run and on every retry.
-Only the models' coefficients leave the executors, and hashing the features bounds their number.
+Only the models' coefficients leave the executors, and their number is bounded.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from reelforge.sources.scratch import materialise
 FOLDS = 5
 
 CATEGORY_FEATURES = 512
-WORD_FEATURES = 2**16
+MAX_VOCABULARY = 2**16
 MAX_CLASSES = 200
 
 # The ridge penalty counts as much as this many rows, so it fades as the data grows.
@@ -64,8 +64,10 @@ def cross_fit_text_classes(df: DataFrame, key: str, words: str, labels: str) ->
     ``labels`` is an array of a row's classes, which share its weight. Only the ``MAX_CLASSES`` most
     frequent classes are ever predicted.
     """
-    rows = materialise(with_fold(df, key))
-    featured = HashingTF(inputCol=words, outputCol="_features", numFeatures=WORD_FEATURES, binary=True).transform(rows)
+    # Smoothing spreads over every feature, so these are real words and not mostly empty hash buckets.
+    # An end mark keeps the vocabulary from being empty.
+    rows = materialise(with_fold(df, key)).withColumn("_words", F.array_append(words, ""))
+    featured = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=MAX_VOCABULARY).fit(rows).transform(rows)
     examples = featured.select("fold", "_features", (1 / F.size(labels)).alias("weight"), F.explode(labels).alias("class"))
     by_class = examples.groupBy("class").agg(F.count("*").alias("n"), F.collect_set("fold").alias("folds"))
     frequent = by_class.orderBy(F.desc("n"), "class").limit(MAX_CLASSES).collect()
@@ -76,9 +78,8 @@ def cross_fit_text_classes(df: DataFrame, key: str, words: str, labels: str) ->
         if not classes:
             return held_out.select(*df.columns, F.lit(None).cast("string").alias("prediction"))
         numbered = examples.withColumn("label", literal_map({name: at for at, name in classes.items()})[F.col("class")])
-        model = NaiveBayes(featuresCol="_features", weightCol="weight", smoothing=0.3).fit(
-            numbered.where(f"fold <> {fold} AND label IS NOT NULL")
-        )
+        training = numbered.where(f"fold <> {fold} AND label IS NOT NULL")
+        model = NaiveBayes(featuresCol="_features", weightCol="weight").fit(training)
         name = literal_map(classes)[F.col("prediction").cast("int")]
         return model.transform(held_out).select(*df.columns, name.alias("prediction"))
 

@@ -103,9 +103,9 @@ def merge_rating_versions(versions: DataFrame, folder: str, label: str) -> None:
     runs = versions.select("tconst", "run_at").distinct()
     counted = load_store(versions.sparkSession, f"{folder}/runs", runs.schema)
     new_runs = append_store(runs.join(counted, runs.columns, "left_anti"), f"{folder}/runs", label)
-    rows = versions.selectExpr("*", "0L AS n_runs", "false AS changed")
-    changes = _newest_values(rows).drop("n_runs").join(new_runs.groupBy("tconst").count(), "tconst", "left")
-    changes = changes.withColumn("n_runs", F.coalesce("count", F.lit(0))).drop("count")
+    newest = _newest_values(versions.selectExpr("*", "0L AS n_runs", "false AS changed"))
+    joined = newest.join(new_runs.groupBy("tconst").count(), "tconst", "left")
+    changes = joined.withColumn("n_runs", F.coalesce("count", "n_runs")).drop("count")
     upsert_store(changes, f"{folder}/current", ["tconst"], label, _newest_values)
 
 
