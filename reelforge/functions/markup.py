@@ -5,17 +5,17 @@ Only raw text is returned. Cleaning, naming and typing are left to Spark in ``op
 
 import re
 from html import unescape
-from html.entities import html5
+
+# The rest of a tag after its name; a quoted value may hold ">".
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>
-           | [!?/a-z][^>]*+(?:>|\Z) )""",
+    rf"""<(?: !--.*?(?:-->|\Z)
+            | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+            | (/?)([a-z][^\s/>]*+)({ATTRIBUTES})>
+            | [!?/a-z][^>]*+(?:>|\Z) )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_REFERENCE = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 
 # From the HTML standard: elements without content, and the open elements that a start tag ends.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -125,29 +125,11 @@ def _enclosing_table(element: _Element) -> _Element:
     return element
 
 
-def _decode_reference(match: re.Match) -> str:
-    """Within an attribute, ``&copy=1`` and ``&region`` are query parameters and stay as they are."""
-    return unescape(match[0]) if match[1] in html5 or match[1].startswith("#") else match[0]
-
-
-def _attribute(attributes: str, wanted: str) -> str | None:
-    for name, *spellings in _ATTRIBUTE.findall(attributes):
-        if name.lower() == wanted:
-            return _REFERENCE.sub(_decode_reference, "".join(spellings))
-    return None
-
-
 def _span(cell: _Element, name: str) -> int:
-    size = cell.attributes and re.match(r"\s*0*([1-9][0-9]{0,5})", _attribute(cell.attributes, name) or "")
+    size = cell.attributes and re.search(rf"""(?i)\s{name}\s*=["'\s]*0*([1-9][0-9]{{0,5}})""", cell.attributes)
     return min(int(size[1]), _SPAN_LIMITS[name]) if size else 1
 
 
-def links(html: str) -> list[str]:
-    """The ``href`` of every anchor that has one."""
-    hrefs = (_attribute(rest, "href") for _, is_end, tag, rest in _MARKUP.findall(html) if is_end + tag in ("a", "A"))
-    return [href for href in hrefs if href is not None]
-
-
 def outline(html: str, with_tables: bool, heading: str | None, anchor: str | None) -> tuple:
     """A page's tables, the span pairs beside ``heading`` and those around the text ``anchor``.
 

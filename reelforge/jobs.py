@@ -59,6 +59,7 @@ from reelforge.plans.reports.grosses import (
     reconcile_domestic_gross,
     top_films_by_genre_decade,
 )
+from reelforge.plans.reports.layouts import box_office_wide, profile_enriched_columns
 from reelforge.plans.responses.linking import resolve_cast_names, title_id_crosswalk
 from reelforge.plans.responses.log import classify_responses, compact_response_log, fetch_run_summary
 from reelforge.plans.responses.pages import (
@@ -152,6 +153,8 @@ JOBS = {
         person_box_office,
         top_films_by_genre_decade,
         distributor_market_share,
+        profile_enriched_columns,
+        box_office_wide,
         title_id_crosswalk,
         resolve_cast_names,
         classify_responses,

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 
 from reelforge.functions.pairs import pair, pairs_to_map
 from reelforge.operators.columns import evaluate_once, flatten
+from reelforge.session import prepare
 
 # A payload with more fields than this uses data as member names and doesn't belong in a wide table.
 MAX_COLUMNS = 2000
@@ -30,21 +31,19 @@ _END = "end of document"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def parse_json_objects(df: DataFrame, text: Column, into: str = "payload") -> DataFrame:
-    """Add ``text`` as a ``variant``, or null unless it is exactly one valid JSON object."""
-    framed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    parsed = evaluate_once(df, "_framed", F.try_parse_json(framed))
-    document = F.expr(f"IF(try_variant_get(_framed, '$[1]', 'string') = '{_END}', variant_get(_framed, '$[0]'), NULL)")
-    return evaluate_once(parsed, into, document).drop("_framed")
-
-
 def parse_json_column(df: DataFrame, text: Column, schema: str, into: str) -> DataFrame:
     """Add ``text`` as a value of ``schema``, or null unless it is exactly one JSON value that fits."""
+    prepare(df.sparkSession)
     framed = F.concat(F.lit('{"value":'), text, F.lit(f',"mark":"{_END}"}}'))
     parsed = evaluate_once(df, into, F.from_json(framed, f"value {schema}, mark string, error string", _STRICT))
     return parsed.withColumn(into, F.expr(f"IF({into}.mark = '{_END}' AND {into}.error IS NULL, {into}.value, NULL)"))
 
 
+def parse_json_objects(df: DataFrame, text: Column, into: str = "payload") -> DataFrame:
+    """Add ``text`` as a ``variant``, or null unless it is exactly one valid JSON object."""
+    return parse_json_column(df, F.when(text.rlike(r"\A\s*\{"), text), "variant", into)
+
+
 def to_json_records(df: DataFrame, members: Sequence[Column | str], into: str = "record_json") -> DataFrame:
     """Add one JSON object per row, in which nested values stay nested and nulls are written out."""
     return df.withColumn(into, F.to_json(F.struct(*members), {"ignoreNullFields": "false"}))

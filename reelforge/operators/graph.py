@@ -1,7 +1,7 @@
 """Iterative algorithms on links between two kinds of node, and on parent pointers.
 
-Every iteration is written to the shared folder, so lineage stays short and a lost executor costs
-one step at most. None of the loops has a depth limit.
+Progress is written to the shared folder as it is made, so lineage stays short and a lost executor
+costs little. None of the loops has a depth limit.
 """
 
 from itertools import count
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from reelforge.operators.columns import union_all
 from reelforge.operators.joins import salted_join
 from reelforge.session import run_concurrently
-from reelforge.sources.scratch import materialise, materialise_counting
+from reelforge.sources.scratch import materialise, materialise_counting, materialise_if_large
 
 # About the most neighbours that one row holds; a node with more gets several rows.
 BLOCK_SIZE = 2000
 
+# PageRank iterations in one plan share the shuffle of the links; between plans the scores are written out.
+ITERATIONS_PER_PLAN = 5
+
 
 def neighbour_lists(links: DataFrame, node: str, neighbour: str, block_size: int | None = None) -> DataFrame:
     """Distinct links as ``(node, degree, block, neighbours)``.
@@ -51,40 +54,9 @@ def hop_distances(links: DataFrame, node: str, via: str, seeds: DataFrame) -> Da
         levels.append(frontier)
         if not size:
             return union_all(levels).withColumnRenamed("node", node)
+        crossed = materialise_if_large(reached_from(frontier, outward))
         # Links are undirected, so a neighbour that was seen before lies on one of the last two levels.
-        frontier = reached_from(reached_from(frontier, outward), back).join(union_all(levels[-2:]), "node", "left_anti")
-
-
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Map every node to the member of its neighbourhood that comes first in a pseudo-random order."""
-    ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-    rank = F.expr(f"min(least(struct(xxhash64(other, {seed}), other AS id), struct(xxhash64(node, {seed}), node AS id)))")
-    return ends.groupBy("node").agg(rank["id"].alias("leader"))
-
-
-def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = salted_join(df, leaders.toDF(column, "_leader"), column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(*df.columns)
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, leader)`` for the nodes of two-column ``edges``; nodes share a leader iff they are connected.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each step removes a constant
-    share of the nodes, so the number of steps is logarithmic even for one long chain.
-    """
-    edges = materialise(edges.toDF("a", "b"))
-    steps = []
-    for seed in count():
-        steps.append(materialise(_contract(edges, seed)))
-        merged = _relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1]).where("a <> b")
-        edges, remaining = materialise_counting(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if not remaining:
-            break
-    leaders = steps.pop()
-    for earlier in reversed(steps):
-        leaders = materialise(_relabel(earlier, "leader", leaders))
-    return leaders
+        frontier = reached_from(crossed, back).join(union_all(levels[-2:]), "node", "left_anti")
 
 
 def page_rank(links: DataFrame, node: str, via: str, iterations: int, damping: float) -> DataFrame:
@@ -94,13 +66,16 @@ def page_rank(links: DataFrame, node: str, via: str, iterations: int, damping: f
     the side that leads to the result.
     """
     sides = _both_directions(links, node, via)
-    n_nodes = sum(side.select("node").distinct().count() for side in sides) or 1
-    scores = sides[iterations % 2].select("node").distinct().withColumn("score", F.lit(1 / n_nodes))
+    degrees = [side.select("node", "degree").distinct() for side in sides]
+    n_nodes = union_all(degrees).count() or 1
+    scores = degrees[iterations % 2].select("node", F.lit(1 / n_nodes).alias("score"))
     for remaining in range(iterations, 0, -1):
-        sent = sides[remaining % 2].join(scores, "node").selectExpr("explode(neighbours) AS node", "score / degree AS share")
+        senders = sides[remaining % 2].join(scores, "node")
+        sent = senders.selectExpr("explode(neighbours) AS node", "score / degree AS share")
         scores = sent.groupBy("node").agg(((1 - damping) / n_nodes + damping * F.sum("share")).alias("score"))
-    degrees = sides[0].select("node", "degree").distinct()
-    return scores.join(degrees, "node").withColumnRenamed("node", node)
+        if remaining % ITERATIONS_PER_PLAN == 1 and remaining > 1:
+            scores = materialise(scores)
+    return scores.join(degrees[0], "node").withColumnRenamed("node", node)
 
 
 def resolve_chains(nodes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.functions import markup
+from reelforge.functions.anchors import decode_entities, raw_hrefs
 from reelforge.functions.arrow import per_document
 from reelforge.functions.pairs import literal_map, pair
 from reelforge.functions.text import clean_text, label_key, squeeze_space, strip_space
@@ -17,8 +18,8 @@ _OUTLINE = f"struct<tables: array<array<array<string>>>, section: {_PAIRS}, labe
 
 def extract_links(pages: DataFrame, html: str, keep: Sequence[str], suffix: str = "") -> DataFrame:
     """One row per anchor whose ``href`` ends in ``suffix``; ``link_no`` counts all the page's links."""
-    listed = evaluate_once(pages, "_links", per_document(markup.links, "array<string>", html))
-    links = listed.selectExpr(*keep, "posexplode(_links) AS (at, href)").selectExpr(*keep, "at + 1 AS link_no", "href")
+    anchors = pages.select(*keep, F.posexplode(raw_hrefs(html)).alias("at", "href"))
+    links = anchors.select(*keep, F.expr("at + 1 AS link_no"), decode_entities(F.col("href")).alias("href"))
     return links.where(F.col("href").endswith(suffix)) if suffix else links
 
 

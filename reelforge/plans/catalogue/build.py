@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from reelforge.functions.text import list_items
 from reelforge.operators.columns import harmonise_columns, union_all
 from reelforge.operators.documents import to_json_records
-from reelforge.operators.joins import join_through_bridge, restrict_to_keys, salted_join
+from reelforge.operators.joins import join_through_bridge, restrict_to_keys
 from reelforge.operators.profiling import narrow_integers
-from reelforge.plans.catalogue.cohort import TITLE_KEYS, cut_to_cohort, select_cohort, split_to_bridge
+from reelforge.plans.catalogue.cohort import TITLE_KEYS, cut_to_cohort, known_for, select_cohort, split_to_bridge
 from reelforge.session import map_concurrently, run_concurrently
 from reelforge.sources.delimited import load_extracts, read_dump, save_extracts, write_dump
 from reelforge.sources.json_files import publish_json_lines, read_json_array, write_json_array
@@ -145,9 +145,8 @@ def restrict_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def export_people_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``people_json/``: one nested record per person with the titles they are known for."""
     names = read_table(spark, data_dir, "name_basics")
-    titles = read_table(spark, data_dir, "title_basics")
-    described = titles.select("tconst", F.struct("tconst", "title_type", "primary_title").alias("title"))
-    listed = salted_join(split_to_bridge(names), described, "tconst").select("nconst", "title")
+    titles = known_for(names, read_table(spark, data_dir, "title_basics"), "title_type", "primary_title")
+    listed = titles.select("nconst", F.struct("tconst", "title_type", "primary_title").alias("title"))
     people = (
         names.select("nconst", "primary_name")
         .unionByName(listed, allowMissingColumns=True)

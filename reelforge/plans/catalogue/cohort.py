@@ -21,14 +21,19 @@ TITLE_KEYS = {
 }
 
 
+def _listed_titles(names: DataFrame) -> DataFrame:
+    return names.select("nconst", F.explode_outer(list_items("known_for_titles")).alias("tconst"))
+
+
 def split_to_bridge(names: DataFrame) -> DataFrame:
     """The distinct ``(nconst, tconst)`` pairs in the title lists; a missing list gives one null title."""
-    return names.select("nconst", F.explode_outer(list_items("known_for_titles")).alias("tconst")).distinct()
+    return _listed_titles(names).distinct()
 
 
-def known_for(names: DataFrame, titles: DataFrame) -> DataFrame:
-    """The pairs of the bridge whose title exists."""
-    return salted_join(split_to_bridge(names), titles.select("tconst"), "tconst", "left_semi").select("nconst", "tconst")
+def known_for(names: DataFrame, titles: DataFrame, *columns: str) -> DataFrame:
+    """The pairs of the bridge whose title exists, with that title's ``columns``."""
+    existing = salted_join(_listed_titles(names), titles.select("tconst", *columns), "tconst")
+    return existing.select("nconst", "tconst", *columns).distinct()
 
 
 def person_title_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import logging
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from reelforge.plans.enrichment.saved import saved_keys
 from reelforge.plans.enrichment.source import KEY, Source
 from reelforge.plans.enrichment.stores import SOURCES, store_path, update_store
 from reelforge.plans.responses.screening import from_sources
-from reelforge.session import map_concurrently, run_concurrently
+from reelforge.session import run_concurrently
 from reelforge.sources.scratch import materialise, output_folder
 from reelforge.sources.stores import load_store, replace_store
 from reelforge.sources.tables import Tables
@@ -69,21 +70,24 @@ def refresh_all_sources(
     """
     budgets = budgets_by_source(budgets)
     out_dir = output_folder(spark, out_dir)
-    extracts, _ = run_concurrently(
-        spark, lambda: cohort_extracts(spark, data_dir, out_dir), lambda: discover_datasets(spark, data_dir, out_dir)
-    )
-    tables = ChainMap({"title_basics": extracts["title_basics"]}, Tables(spark, data_dir))
     failures: dict[str, Exception] = {}
 
-    def refresh(source: Source) -> _Refreshed | None:
+    def attempt(name: str, step: Callable, *arguments: object):
         try:
-            return _refresh_source(source, tables, out_dir, budgets[source.name])
+            return step(*arguments)
         except Exception as error:
-            logger.exception("refreshing %s failed", source.name)
-            failures[source.name] = error
+            logger.exception("refreshing %s failed", name)
+            failures[name] = error
             return None
 
-    done = [result for result in map_concurrently(spark, refresh, SOURCES).values() if result]
+    def refresh_stores() -> list[_Refreshed]:
+        titles = cohort_extracts(spark, data_dir, out_dir)["title_basics"]
+        tables = ChainMap({"title_basics": titles}, Tables(spark, data_dir))
+        steps = (partial(attempt, one.name, _refresh_source, one, tables, out_dir, budgets[one.name]) for one in SOURCES)
+        return [result for result in run_concurrently(spark, *steps) if result]
+
+    list_dumps = partial(attempt, "index", discover_datasets, spark, data_dir, out_dir)
+    done, _ = run_concurrently(spark, refresh_stores, list_dumps)
     summary = None
     if done:
         summary, _ = run_concurrently(

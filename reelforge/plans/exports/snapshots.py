@@ -13,7 +13,6 @@ from reelforge.operators.columns import evaluate_once
 from reelforge.operators.documents import parse_json_objects
 from reelforge.operators.ranking import last_per_key
 from reelforge.plans.catalogue.datasets import downloads
-from reelforge.session import prepare
 from reelforge.sources.lines import list_line_files, read_lines, write_json_line_files
 from reelforge.sources.scratch import fresh_folder, output_folder
 from reelforge.sources.stores import empty_table, load_store, replace_store
@@ -66,7 +65,6 @@ def latest_export(lines: DataFrame) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the newest export among the files in ``folder``; names don't sort by date."""
-    prepare(spark)
     paths = list_line_files(spark, folder)
     listing = spark.range(1).select(F.explode(F.lit(list(paths)).cast("array<string>")).alias("export_file"))
     newest = max(list_exports(listing), default=None)

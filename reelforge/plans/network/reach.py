@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.operators.graph import connected_components, hop_distances, page_rank
+from reelforge.operators.components import connected_components
+from reelforge.operators.graph import hop_distances, page_rank
 from reelforge.operators.joins import join_summary, salted_join
 from reelforge.plans.catalogue.cohort import known_for
 from reelforge.sources.scratch import materialise

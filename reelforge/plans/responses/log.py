@@ -50,8 +50,7 @@ def compact_response_log(
     if days is not None:
         responses = responses.where(F.col("run_date").isin(list(days)))
     kept = drop_double_deliveries(responses).withColumn("body_bytes", F.octet_length("body").cast("bigint"))
-    # Ranges keep a day in few files, yet let a very large day spread over many tasks.
     layout = ["source_name", "run_date"]
-    arranged = kept.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *layout, "seq")
-    stored = replace_partitions(arranged, f"{output_folder(spark, out_dir)}/compacted", layout)
+    # Rebalancing keeps a day in few files, yet splits a very large day over many tasks.
+    stored = replace_partitions(kept.hint("rebalance", *layout), f"{output_folder(spark, out_dir)}/compacted", layout)
     return stored.select("seq", "source_name", "request_key", "http_status", "run_date", "body_bytes", "n_copies")

@@ -73,15 +73,10 @@ def materialise_counting(df: DataFrame, condition: str = "true") -> tuple[DataFr
     return table, seen.get["n"]
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything that a frame reads, from file metadata; unknown sizes count as huge."""
-    scans = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
-
-
 def is_small(df: DataFrame) -> bool:
-    """Whether all that a frame reads fits one task."""
-    return input_bytes(df) <= SMALL_INPUT_BYTES
+    """Whether each table that a frame reads fits one task, by file metadata; an unknown size is large."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return all(int(scans.apply(at).stats().sizeInBytes()) <= SMALL_INPUT_BYTES for at in range(scans.size()))
 
 
 def materialise_if_large(df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ COMPACT_AT_VERSIONS = 16
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimiser knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 def _reader(spark: SparkSession, schema_json: str):
@@ -101,7 +101,7 @@ def upsert_store(
         changes = merge(load_upserted(spark, path, key, only=changes).unionByName(changes))
     _write(changes, path, False, label)
     if n_versions >= COMPACT_AT_VERSIONS:
-        replace_store(load_upserted(spark, path, key), path)
+        replace_store(load_upserted(spark, path, key), path, label)
 
 
 def replace_partitions(df: DataFrame, path: str, folders: Sequence[str]) -> DataFrame:

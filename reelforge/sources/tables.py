@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelforge.operators.columns import filter_kind, nullify_tokens
-from reelforge.session import prepare
+from reelforge.sources.folders import exists
+from reelforge.sources.stores import empty_table
 
 DUMP_COLUMNS = {
     "name_basics": "nconst primary_name birth_year death_year primary_profession known_for_titles".split(),
@@ -42,10 +43,15 @@ SCHEMAS = {
     "recipe_lines": "line_id bigint, line_text string",
 }
 
+# What a data folder lacks until something has been fetched; these count as empty while they are missing.
+FETCHED_TABLES = ("export_lines", "responses", "saved_stores")
+
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    prepare(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if name in FETCHED_TABLES and not exists(spark, path) and exists(spark, data_dir):
+        return empty_table(spark, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,6 +11,9 @@ from reelforge.sources.folders import list_names, read_note
 
 WAVES = 3
 
+# What a stop can lose at most. Batches take the files in the order in which they landed.
+FILES_PER_BATCH = 1000
+
 
 def waves(table: DataFrame, order: str, n_waves: int = WAVES) -> dict[str, DataFrame]:
     """All rows, cut into consecutive ranges of the integer column ``order``, by a label for each range."""
@@ -33,9 +36,8 @@ class Consumer:
     folder: str
     apply_batch: Callable[[DataFrame, str], object]
     aggregate: Callable[[DataFrame], DataFrame] | None = None
-    max_files_per_batch: int | None = None
 
-    def drain(self, like: DataFrame, landing_dir: str) -> None:
+    def drain(self, like: DataFrame, landing_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> None:
         """Process the files, with the columns of ``like``, that earlier runs haven't seen; then stop."""
         spark, progress = like.sparkSession, f"{self.folder}/progress"
 
@@ -43,7 +45,7 @@ class Consumer:
             stream_id = json.loads(read_note(spark, f"{progress}/metadata"))["id"]
             self.apply_batch(batch, f"{stream_id}-{batch_id}")
 
-        limits = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
+        limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         stream = spark.readStream.schema(like.schema).options(**limits).parquet(landing_dir)
         writer = (self.aggregate(stream) if self.aggregate else stream).writeStream.outputMode("update")
         writer.foreachBatch(apply).trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
@@ -56,7 +58,8 @@ class Consumer:
             table = table.join(landed, order, "left_anti").select(*table.columns)
         for wave in waves(table, order).values():
             wave.write.mode("append").parquet(landing_dir)
-            self.drain(table, landing_dir)
+            # The files of one wave land in no order, so they have to share a batch.
+            self.drain(table, landing_dir, files_per_batch=None)
 
     def catch_up(self, table: DataFrame, order: str, landing_dir: str | None) -> None:
         """Drain ``landing_dir`` if there is one, and otherwise replay ``table``."""

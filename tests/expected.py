@@ -8,20 +8,22 @@ from tests.network_model import network_tables
 from tests.page_model import page_tables
 from tests.support import database
 
-# These may return any result within stated bounds, and have tests of their own.
-BOUNDED_JOBS = {
+# These may return any result within stated bounds, or take their layout from the data; they have their own tests.
+OPEN_JOBS = {
     "approx_column_cardinality",
     "approx_gross_quantiles",
     "approx_hot_keys",
+    "box_office_wide",
     "fuzzy_title_match",
     "impute_domestic_gross",
     "learn_title_links",
     "predict_genre_from_plot",
     "predict_title_rating",
+    "profile_enriched_columns",
     "recommend_wanted_titles",
     "sample_catalogue",
 }
-EXACT_JOBS = [name for name in JOBS if name not in BOUNDED_JOBS]
+EXACT_JOBS = [name for name in JOBS if name not in OPEN_JOBS]
 
 
 @cache

@@ -6,6 +6,16 @@ from reelforge.jobs import JOBS
 from tests.expected import EXACT_JOBS, expected
 from tests.support import assert_same_rows
 
+# The reports that have a row per table, column, reference or source whatever the data holds.
+ROWS_WITHOUT_INPUT = {
+    "approx_column_cardinality": 33,
+    "audit_dangling_keys": 6,
+    "catalogue_reload_subset": 5,
+    "narrow_integer_columns": 33,
+    "profile_enriched_columns": 75,
+    "refresh_all_sources": 4,
+}
+
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_awkward_rows(spark, awkward_dir, name):
@@ -17,3 +27,8 @@ def test_on_awkward_rows(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_the_sample_tables(spark, sample_dir, name):
     assert_same_rows(JOBS[name](spark, sample_dir).toArrow(), expected(name, sample_dir))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, make_data, name):
+    assert len(JOBS[name](spark, make_data()).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
