@@ -32,7 +32,8 @@ def decode_entities(text: Column) -> Column:
 
     def decoded(piece: Column) -> Column:
         reference = F.regexp_extract(piece, _REFERENCE, 1)
-        character = F.when(reference.startswith("#"), _numbered_character(reference)).when(reference != "", named[reference])
+        numbered = F.when(reference.startswith("#"), _numbered_character(reference))
+        character = numbered.when(reference != "", named[reference])
         return F.coalesce(F.concat(character, F.substr(piece, F.length(reference) + 2)), piece)
 
     return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")).otherwise(text)

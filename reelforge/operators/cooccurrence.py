@@ -30,7 +30,8 @@ def _tiled_pairs(links: DataFrame, tile: int) -> DataFrame:
     """Pairs within what is left of the crowds, made in tiles that spread over all tasks."""
     blocks = neighbour_lists(links, "group", "member", tile).select("node", "block", "neighbours")
     tiles = blocks.toDF("node", "row", "firsts").join(blocks.toDF("node", "column", "seconds"), "node")
-    spread = tiles.repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node", "row", "column")
+    n_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = tiles.repartition(n_tasks, "node", "row", "column")
     return spread.selectExpr("explode(firsts) AS a", "seconds").selectExpr("a", "explode(seconds) AS b")
 
 
@@ -90,7 +91,8 @@ def _contenders_with_crowds(links: DataFrame, crowds: DataFrame, k: int, crowd_s
 
     leaders = top_per_group(circles, ["circle"], ["member"], k + 1).selectExpr("circle AS circle_b", "member AS b")
     best = top_per_group(salted_join(overlap, leaders, "circle_b"), ["circle_a"], [F.desc("n_crowds"), "b"], k + 1)
-    by_circle = salted_join(circles.toDF("a", "circle_a"), best, "circle_a").selectExpr("a", "b", "n_crowds AS n_shared")
+    offered = salted_join(circles.toDF("a", "circle_a"), best, "circle_a")
+    by_circle = offered.selectExpr("a", "b", "n_crowds AS n_shared")
 
     met = materialise(_count(_small_group_pairs(ordinary)))
     for side in ("a", "b"):

@@ -34,9 +34,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def parse_json_column(df: DataFrame, text: Column, schema: str, into: str) -> DataFrame:
     """Add ``text`` as a value of ``schema``, or null unless it is exactly one JSON value that fits."""
     prepare(df.sparkSession)
-    framed = F.concat(F.lit('{"value":'), text, F.lit(f',"mark":"{_END}"}}'))
-    parsed = evaluate_once(df, into, F.from_json(framed, f"value {schema}, mark string, error string", _STRICT))
-    return parsed.withColumn(into, F.expr(f"IF({into}.mark = '{_END}' AND {into}.error IS NULL, {into}.value, NULL)"))
+    framed = F.concat(F.lit('{"frame":{"value":'), text, F.lit(f',"{_END}":null}}}}'))
+    parsed = evaluate_once(df, into, F.from_json(framed, f"frame map<string, {schema}>, error string", _STRICT))
+    complete = f"{into}.error IS NULL AND map_keys({into}.frame) = array('value', '{_END}')"
+    return parsed.withColumn(into, F.expr(f"IF({complete}, {into}.frame['value'], NULL)"))
 
 
 def parse_json_objects(df: DataFrame, text: Column, into: str = "payload") -> DataFrame:
@@ -99,7 +100,8 @@ def column_json_cells(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per ``column_name``, ``row_label`` and ``cell`` of parsed files; an empty column has a null label."""
     columns = parsed.select(*keep, F.explode("columns").alias("column_name", "cells"))
     cells = F.explode_outer(pairs_to_map(F.map_entries("cells"))).alias("row_label", "cell")
-    return columns.select(*keep, "column_name", cells).withColumn("cell", F.expr("IF(is_variant_null(cell), NULL, cell)"))
+    rows = columns.select(*keep, "column_name", cells)
+    return rows.withColumn("cell", F.expr("IF(is_variant_null(cell), NULL, cell)"))
 
 
 def import_column_json(parsed: DataFrame, file_key: Sequence[str]) -> DataFrame:

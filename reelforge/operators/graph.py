@@ -86,7 +86,9 @@ def resolve_chains(nodes: DataFrame) -> DataFrame:
     null on a chain that never ends. Pointers double in reach with each step, and only nodes that
     have children take part; the leaves are attached by one last join.
     """
-    start = nodes.selectExpr("id", "parent AS next", "id AS top", "false AS dangling", "0 AS depth", "name AS path", "flag")
+    start = nodes.selectExpr(
+        "id", "parent AS next", "id AS top", "false AS dangling", "0 AS depth", "name AS path", "flag"
+    )
 
     def climb(lower: DataFrame, upper: DataFrame) -> DataFrame:
         above = upper.select(F.col("id").alias("next"), F.struct("*").alias("up"))

@@ -41,7 +41,8 @@ def cross_fit_regression(df: DataFrame, key: str, label: str, numbers: Sequence[
     missing = (F.when(F.col(name).isNull(), f"no {name}") for name in numbers)
     tokens = F.array_compact(F.concat(F.coalesce(categories, F.array()), F.array(*missing)))
     rows = materialise(with_fold(df, key).withColumn(categories, tokens).fillna(0.0, list(numbers)))
-    hashed = HashingTF(inputCol=categories, outputCol="_hashed", numFeatures=CATEGORY_FEATURES, binary=True).transform(rows)
+    hasher = HashingTF(inputCol=categories, outputCol="_hashed", numFeatures=CATEGORY_FEATURES, binary=True)
+    hashed = hasher.transform(rows)
     featured = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="_features").transform(hashed)
     labelled = dict(rows.groupBy("fold").agg(F.count(label)).collect())
 
@@ -51,11 +52,16 @@ def cross_fit_regression(df: DataFrame, key: str, label: str, numbers: Sequence[
         if not n_training:
             return held_out.withColumn("prediction", F.lit(None).cast("double"))
         ridge = LinearRegression(
-            featuresCol="_features", labelCol=label, regParam=PRIOR_ROWS / n_training, standardization=False, solver="normal"
+            featuresCol="_features",
+            labelCol=label,
+            regParam=PRIOR_ROWS / n_training,
+            standardization=False,
+            solver="normal",
         )
         return ridge.fit(featured.where(f"fold <> {fold} AND {label} IS NOT NULL")).transform(held_out)
 
-    return union_all(map_concurrently(df.sparkSession, predict, range(FOLDS)).values()).select(*df.columns, "prediction")
+    by_fold = map_concurrently(df.sparkSession, predict, range(FOLDS))
+    return union_all(by_fold.values()).select(*df.columns, "prediction")
 
 
 def cross_fit_text_classes(df: DataFrame, key: str, words: str, labels: str) -> DataFrame:
@@ -67,8 +73,9 @@ def cross_fit_text_classes(df: DataFrame, key: str, words: str, labels: str) ->
     # Smoothing spreads over every feature, so these are real words and not mostly empty hash buckets.
     # An end mark keeps the vocabulary from being empty.
     rows = materialise(with_fold(df, key)).withColumn("_words", F.array_append(words, ""))
-    featured = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=MAX_VOCABULARY).fit(rows).transform(rows)
-    examples = featured.select("fold", "_features", (1 / F.size(labels)).alias("weight"), F.explode(labels).alias("class"))
+    vocabulary = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=MAX_VOCABULARY).fit(rows)
+    featured = vocabulary.transform(rows)
+    examples = featured.withColumn("class", F.explode(labels)).withColumn("weight", 1 / F.size(labels))
     by_class = examples.groupBy("class").agg(F.count("*").alias("n"), F.collect_set("fold").alias("folds"))
     frequent = by_class.orderBy(F.desc("n"), "class").limit(MAX_CLASSES).collect()
 

@@ -28,7 +28,10 @@ def _named_rows(grid: Column) -> Column:
 
 
 def _clean_grid(grid: Column) -> Column:
-    return F.transform(grid, lambda row: F.transform(row, lambda cell: F.regexp_substr(squeeze_space(cell), F.lit(".+"))))
+    def text_or_null(cell: Column) -> Column:
+        return F.regexp_substr(squeeze_space(cell), F.lit(".+"))
+
+    return F.transform(grid, lambda row: F.transform(row, text_or_null))
 
 
 def read_pages(
@@ -78,7 +81,12 @@ def extract_tables(pages: DataFrame, html: str, keep: Sequence[str]) -> DataFram
         .selectExpr(*keep, "t", "posexplode(rows) AS (r, cells)")
         .selectExpr(*keep, "t", "r", "posexplode(cells) AS (c, cell)")
         .selectExpr(
-            *keep, "t + 1 AS table_no", "r + 1 AS row_no", "c + 1 AS col_no", "cell.key AS header", "cell.value AS cell_text"
+            *keep,
+            "t + 1 AS table_no",
+            "r + 1 AS row_no",
+            "c + 1 AS col_no",
+            "cell.key AS header",
+            "cell.value AS cell_text",
         )
     )
 

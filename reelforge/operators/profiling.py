@@ -74,7 +74,8 @@ def _as_integer(name: str, data_type: DataType) -> str:
 
 def is_whole(df: DataFrame, columns: Iterable[str]) -> Column:
     """Whether every one of a row's cells in ``columns`` is null or a whole number."""
-    tests = [f"({quoted(name)} IS NULL OR {_as_integer(name, df.schema[name].dataType)} IS NOT NULL)" for name in columns]
+    integers = {quoted(name): _as_integer(name, df.schema[name].dataType) for name in columns}
+    tests = [f"({cell} IS NULL OR {integer} IS NOT NULL)" for cell, integer in integers.items()]
     return F.expr(" AND ".join(["true", *tests]))
 
 

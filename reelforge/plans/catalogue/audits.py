@@ -70,11 +70,12 @@ def audit_repeated_people(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = join_summary(names, repeated, "nconst", "left_semi").groupBy(*names.columns).count()
     people = rows.groupBy("nconst", *PERSON_COLUMNS).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_lists"))
     varying = ", ".join(f"IF(min(struct({name})) = max(struct({name})), NULL, '{name}')" for name in PERSON_COLUMNS)
+    kind = F.when(F.count("*") > 1, "conflict").when(F.sum("n_lists") > 1, "lists_differ").otherwise("copies")
     return people.groupBy("nconst").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_lists").alias("n_distinct"),
         F.count("*").alias("n_people"),
-        F.when(F.count("*") > 1, "conflict").when(F.sum("n_lists") > 1, "lists_differ").otherwise("copies").alias("kind"),
+        kind.alias("kind"),
         F.expr(f"array_compact(array({varying}))").alias("conflicting_columns"),
     )
 

@@ -20,7 +20,7 @@ from reelforge.sources.delimited import load_extracts, read_dump, save_extracts,
 from reelforge.sources.json_files import publish_json_lines, read_json_array, write_json_array
 from reelforge.sources.scratch import fresh_folder, materialise, materialise_if_large, output_folder
 from reelforge.sources.stores import replace_store
-from reelforge.sources.tables import DUMPS, SCHEMAS, read_table
+from reelforge.sources.tables import DUMP_COLUMNS, DUMPS, SCHEMAS, read_table
 
 VIEW = "person_titles"
 VIEW_COLUMNS = (
@@ -40,7 +40,7 @@ def open_dump(spark: SparkSession, data_dir: str, dump_dir: str | None, table: s
     path = f"{dump_dir or fresh_folder(spark)}/{dump_file_name(table)}"
     if dump_dir is None:
         write_dump(read_table(spark, data_dir, table), path)
-    return materialise_if_large(read_dump(spark, path, SCHEMAS[table]))
+    return materialise_if_large(read_dump(spark, path, DUMP_COLUMNS[table]))
 
 
 def _open_dumps(spark: SparkSession, data_dir: str, dump_dir: str | None) -> dict[str, DataFrame]:

@@ -75,4 +75,6 @@ def select_cohort_by_token(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct(F.when(F.col("by_token"), F.col("item"))).cast("int").alias("n_wanted"),
         )
     )
-    return people.selectExpr("nconst", "by_name", "by_token", "by_substring", "by_name OR by_token AS in_cohort", "n_wanted")
+    return people.selectExpr(
+        "nconst", "by_name", "by_token", "by_substring", "by_name OR by_token AS in_cohort", "n_wanted"
+    )

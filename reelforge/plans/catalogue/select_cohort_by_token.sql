@@ -1,6 +1,7 @@
 -- uses: clean_names
 WITH items AS (
-    SELECT *, unnest(string_split(known_for_titles, ',')) AS item FROM clean_names WHERE contains(known_for_titles, 'tt')
+    SELECT *, unnest(string_split(known_for_titles, ',')) AS item FROM clean_names
+    WHERE contains(known_for_titles, 'tt')
 ), flagged AS (
     SELECT nconst, item,
            EXISTS (FROM wanted w WHERE w.primary_name = i.primary_name) AS named,

@@ -21,7 +21,8 @@ def series_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     episodes = read_table(spark, data_dir, "title_episode").where("parent_tconst IS NOT NULL")
     by_number = (
         episodes.join(titles.select("tconst", _small_number("runtime_minutes").alias("minutes")), "tconst", "left")
-        .groupBy("parent_tconst", _small_number("season_number").alias("season"), _small_number("episode_number").alias("no"))
+        .withColumns({"season": _small_number("season_number"), "no": _small_number("episode_number")})
+        .groupBy("parent_tconst", "season", "no")
         .agg(F.count("*").alias("n"), F.sum("minutes").alias("minutes"))
     )
     seasons = by_number.groupBy("parent_tconst", "season").agg(

@@ -39,7 +39,8 @@ def candidate_progress(tables: Mapping[str, DataFrame], sources: Sequence[Source
         )
     )
     candidates = union_evolving(*(one.candidates(tables).withColumn("source_name", F.lit(one.name)) for one in sources))
-    return candidates.join(progress, ["source_name", KEY], "left").fillna({"saved": False, "accepted": False, "n_attempts": 0})
+    untouched = {"saved": False, "accepted": False, "n_attempts": 0}
+    return candidates.join(progress, ["source_name", KEY], "left").fillna(untouched)
 
 
 def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def schedule_backlog(spark: SparkSession, data_dir: str, run_sizes: Mapping[str,
     run_size = literal_map(per_source(RUN_SIZES, run_sizes))[F.col("source_name")]
     backlog = _backlog(spark, data_dir).select("source_name", KEY, "n_attempts", _key_number().alias("key_number"))
     queue = number_rows(backlog, "source_name", ["n_attempts", "key_number", KEY])
-    return queue.select("source_name", KEY, "n_attempts", "position", F.ceil(F.col("position") / run_size).alias("run_no"))
+    run_no = F.ceil(F.col("position") / run_size)
+    return queue.select("source_name", KEY, "n_attempts", "position", run_no.alias("run_no"))
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ MONEY = ("Domestic", "Worldwide", "AllDomestic", "AllWorldwide", "Budget")
 def _cells_by_header(row: Column) -> Column:
     synonyms = literal_map(HEADER_SYNONYMS)
     headed = F.filter(row, lambda cell: cell["key"].isNotNull())
-    return pairs_to_map(F.transform(headed, lambda cell: pair(F.coalesce(synonyms[cell["key"]], cell["key"]), cell["value"])))
+    renamed = F.transform(headed, lambda cell: pair(F.coalesce(synonyms[cell["key"]], cell["key"]), cell["value"]))
+    return pairs_to_map(renamed)
 
 
 class BoxOffice(Source):
@@ -68,7 +69,8 @@ class BoxOffice(Source):
         pages = read_pages(spread_over_cores(answers, "seq"), "body", True, TOTALS_HEADING, FACTS_ANCHOR)
         facts = pairs_to_map(drop_boilerplate(F.col("labelled_pairs"), FACT_CAPTIONS, IGNORED_FACTS))
         # Another title's tables are of no use, and a page without totals isn't trusted for facts either.
-        own_rows = F.when(landed_on_key(F.col("search"), F.col(KEY)), F.transform(F.flatten("tables"), _cells_by_header))
+        is_own_page = landed_on_key(F.col("search"), F.col(KEY))
+        own_rows = F.when(is_own_page, F.transform(F.flatten("tables"), _cells_by_header))
         described = pages.withColumns(
             {
                 "tconst": F.col(KEY),
@@ -86,7 +88,8 @@ class BoxOffice(Source):
         return parse_money(nullify_tokens(marked, [NO_VALUE]), MONEY)
 
     def from_saved(self, saved: DataFrame) -> DataFrame:
-        texts = {name: member_text("payload", name) for name in (RELEASE_GROUP, "Rollout", DISTRIBUTOR, "tconst", "search")}
+        names = (RELEASE_GROUP, "Rollout", DISTRIBUTOR, "tconst", "search")
+        texts = {name: member_text("payload", name) for name in names}
         money = {name: money_value(member("payload", name)) for name in MONEY}
         return nullify_tokens(saved.withColumns({**texts, **money}), [NO_VALUE], list(texts))
 

@@ -3,10 +3,13 @@
 WITH asked AS (
     SELECT 'ratings' AS source_name, tconst AS request_key, primary_title, start_year FROM catalogue_titles
     UNION ALL
-    SELECT unnest(['search', 'boxoffice']), tconst, primary_title, start_year FROM catalogue_titles WHERE title_type = 'movie'
+    SELECT unnest(['search', 'boxoffice']), tconst, primary_title, start_year FROM catalogue_titles
+    WHERE title_type = 'movie'
     UNION ALL
     SELECT 'details', id::VARCHAR, NULL, NULL FROM load_latest_export
     WHERE original_title IN (SELECT primary_title FROM catalogue_titles)
 )
-SELECT *, EXISTS (FROM migrate_saved_stores s WHERE s.source_name = asked.source_name AND record_key = request_key) AS saved
+SELECT *, EXISTS (
+    FROM migrate_saved_stores s WHERE s.source_name = asked.source_name AND record_key = request_key
+) AS saved
 FROM asked

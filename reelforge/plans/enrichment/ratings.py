@@ -76,7 +76,9 @@ class Ratings(Source):
         return pivot_ratings(spread_fields(checkpoint(rows).withColumns(missing), as_text=True))
 
     def report(self, rows: DataFrame) -> DataFrame:
-        return _report(rows, tconst=KEY, seq="seq", title="Title", year_text="Year", genre="Genre", votes_text="imdbVotes")
+        return _report(
+            rows, tconst=KEY, seq="seq", title="Title", year_text="Year", genre="Genre", votes_text="imdbVotes"
+        )
 
     def merged_report(self, rows: DataFrame) -> DataFrame:
         return _report(rows, store_file="store_file", row_label="row_label", tconst=KEY, title="Title")

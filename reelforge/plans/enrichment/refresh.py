@@ -83,7 +83,10 @@ def refresh_all_sources(
     def refresh_stores() -> list[_Refreshed]:
         titles = cohort_extracts(spark, data_dir, out_dir)["title_basics"]
         tables = ChainMap({"title_basics": titles}, Tables(spark, data_dir))
-        steps = (partial(attempt, one.name, _refresh_source, one, tables, out_dir, budgets[one.name]) for one in SOURCES)
+        steps = (
+            partial(attempt, source.name, _refresh_source, source, tables, out_dir, budgets[source.name])
+            for source in SOURCES
+        )
         return [result for result in run_concurrently(spark, *steps) if result]
 
     list_dumps = partial(attempt, "index", discover_datasets, spark, data_dir, out_dir)

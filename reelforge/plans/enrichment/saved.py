@@ -36,7 +36,8 @@ def saved_rows(files: DataFrame) -> DataFrame:
     """The rows of all readable files, with ``request_key``, ``captured`` and all cells as ``payload``."""
     rows = import_column_json(parse_column_json(files, "store_json"), ["store_file", "source_name"])
     key = F.try_variant_get("payload", F.concat(F.lit("$."), _key_column()), "variant")
-    return rows.withColumns({KEY: key_value(key), "captured": from_epoch_ms(integer_value(member("payload", "captured")))})
+    captured = from_epoch_ms(integer_value(member("payload", "captured")))
+    return rows.withColumns({KEY: key_value(key), "captured": captured})
 
 
 def migrate_saved_stores(
@@ -65,9 +66,11 @@ def migrate_saved_stores(
 
 def profile_store_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every column of the saved files as list, url, usd, artwork or a plain type."""
-    cells = column_json_cells(parse_column_json(read_table(spark, data_dir, "saved_stores"), "store_json"), ["source_name"])
+    files = parse_column_json(read_table(spark, data_dir, "saved_stores"), "store_json")
     cell = F.col("cell")
-    typed = cells.withColumns({"kind": F.schema_of_variant(cell), "text": string_value(cell), "whole": whole_value(cell)})
+    typed = column_json_cells(files, ["source_name"]).withColumns(
+        {"kind": F.schema_of_variant(cell), "text": string_value(cell), "whole": whole_value(cell)}
+    )
     column_type = f"""coalesce(
         IF(bool_or(startswith(kind, 'ARRAY')), 'list', NULL),
         {text_label("text")},

@@ -36,14 +36,16 @@ class Search(Source):
     name = "search"
     schema = (
         f"{KEY} string, seq bigint, search string, captured timestamp_ntz, name string, hit_no int, tconst string, "
-        "trackId bigint, trackPrice double, trackName string, artistName string, releaseDate string, strongmatch boolean"
+        "trackId bigint, trackPrice double, trackName string, artistName string, releaseDate string, "
+        "strongmatch boolean"
     )
     url_template = "https://search.example/search?term={term}&explicit=Y&media=movie&country=us"
     budget = 1000
     row_key = (KEY, "hit_no")
 
     def candidates(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return project(filter_kind(tables["title_basics"], "title_type", FILM), request_key="tconst", name="primary_title")
+        films = filter_kind(tables["title_basics"], "title_type", FILM)
+        return project(films, request_key="tconst", name="primary_title")
 
     def requests(self, pending: DataFrame) -> DataFrame:
         return build_requests(pending, self.url_template, term=form_encode(F.col("name")))

@@ -45,7 +45,8 @@ def delivered_rows(source: Source, tables: Mapping[str, DataFrame]) -> DataFrame
 
 def earlier_rows(source: Source, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The source's saved rows, typed like new ones."""
-    return source.from_saved(saved_rows(from_sources(tables["saved_stores"], source.name)).drop("source_name", "n_values"))
+    files = from_sources(tables["saved_stores"], source.name)
+    return source.from_saved(saved_rows(files).drop("source_name", "n_values"))
 
 
 def update_store(

@@ -20,7 +20,9 @@ def duplicate_remote_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drive files that a lookup by name never returns, because an earlier item shadows them."""
     files = read_table(spark, data_dir, "remote_items").where(~F.col("trashed") & (F.col("mime_type") != FOLDER_TYPE))
     shadowed = find_items(files, files).where("item_id <> found.item_id")
-    return shadowed.selectExpr("item_id", *IDENTITY, "found.item_id AS kept_id", "parent_id <=> found.parent_id AS same_folder")
+    return shadowed.selectExpr(
+        "item_id", *IDENTITY, "found.item_id AS kept_id", "parent_id <=> found.parent_id AS same_folder"
+    )
 
 
 def resolve_remote_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH files AS (
                                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS form
     FROM (SELECT folder_title AS spelling FROM files UNION SELECT primary_title FROM clean_titles)
 ), films AS (
-    SELECT tconst, form, try_cast(start_year AS INTEGER) AS film_year FROM clean_titles JOIN forms ON spelling = primary_title
+    SELECT tconst, form, try_cast(start_year AS INTEGER) AS film_year FROM clean_titles
+    JOIN forms ON spelling = primary_title
     WHERE title_type = 'movie' AND form <> '' AND regexp_full_match(start_year, '[0-9]{4}')
 )
 SELECT file_path, folder_title, folder_year, first(tconst ORDER BY abs(film_year - folder_year), tconst) AS tconst,

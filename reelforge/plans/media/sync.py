@@ -19,7 +19,8 @@ _FILM_FILE = rf"\A{MEDIA_ROOT}[^/]+/movies/([^/]+) \(([0-9]{{4}})\)/[^/]+\z"
 
 
 def _media_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "local_files").where(F.col("file_path").startswith(MEDIA_ROOT)).select("file_path")
+    paths = read_table(spark, data_dir, "local_files").select("file_path")
+    return paths.where(F.col("file_path").startswith(MEDIA_ROOT))
 
 
 def plan_sync(files: DataFrame, items: DataFrame, folder: str = UPLOAD_FOLDER) -> DataFrame:
@@ -64,7 +65,8 @@ def apply_media_sync(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = output_folder(spark, out_dir)
     merged = merge_into_listing(_media_files(spark, data_dir), read_table(spark, data_dir, "remote_items"))
     catalogue = replace_store(merged, f"{out_dir}/drive_catalogue")
-    uploads = catalogue.where("origin = 'created'").selectExpr("origin_key AS file_path", "item_id", *IDENTITY, "parent_id")
+    created = catalogue.where("origin = 'created'")
+    uploads = created.selectExpr("origin_key AS file_path", "item_id", *IDENTITY, "parent_id")
     replace_store(uploads, f"{out_dir}/to_upload")
     return catalogue.select("origin", "origin_key", *IDENTITY, "parent_id", "trashed")
 
@@ -74,7 +76,9 @@ def lookup_remote_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     directory = F.element_at(F.split("file_path", "/"), -2)
     wanted = _media_files(spark, data_dir).groupBy(directory.alias("item_name")).agg(F.count("*").alias("n_files"))
     found = find_items(wanted.withColumn("mime_type", F.lit(FOLDER_TYPE)), read_table(spark, data_dir, "remote_items"))
-    return found.selectExpr("item_name AS folder_name", "n_files", "n_matches", "coalesce(found.item_id, '') AS item_id")
+    return found.selectExpr(
+        "item_name AS folder_name", "n_files", "n_matches", "coalesce(found.item_id, '') AS item_id"
+    )
 
 
 def match_media_to_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +97,6 @@ def match_media_to_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.abs("shift").alias("gap"),
         "tconst",
     ).where("form <> ''")
-    found = lookup_first(files.withColumn("form", match_form("folder_title")), offers, ["form", "folder_year"], ["gap", "tconst"])
+    wanted = files.withColumn("form", match_form("folder_title"))
+    found = lookup_first(wanted, offers, ["form", "folder_year"], ["gap", "tconst"])
     return found.selectExpr("file_path", "folder_title", "folder_year", "found.tconst", "n_matches AS n_candidates")

@@ -63,15 +63,18 @@ def impute_domestic_gross(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     numbers, categories = _title_features()
     films = read_films(spark, data_dir).withColumns({**numbers, "categories": categories})
-    examples = films.select("tconst", "categories", *numbers).join(fetched, "tconst").withColumn("target", F.log("gross"))
+    examples = films.select("tconst", "categories", *numbers).join(fetched, "tconst")
+    examples = examples.withColumn("target", F.log("gross"))
     scored = cross_fit_regression(examples, "tconst", "target", [*numbers, "audience", "liking"], "categories")
-    return scored.select("tconst", "gross", F.exp(_estimate(LOG_GROSS_RANGE, DEFAULT_LOG_GROSS)).alias("predicted_gross"))
+    predicted = F.exp(_estimate(LOG_GROSS_RANGE, DEFAULT_LOG_GROSS))
+    return scored.select("tconst", "gross", predicted.alias("predicted_gross"))
 
 
 def predict_genre_from_plot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for every title with a fetched plot, learned from the titles whose catalogue row lists some."""
     plots = accepted(read_table(spark, data_dir, "responses"), "ratings", "tconst", plot=member_text("payload", "Plot"))
-    described = plots.where(~F.col("plot").isin("", UNKNOWN)).join(read_table(spark, data_dir, "title_basics"), "tconst")
+    titles = read_table(spark, data_dir, "title_basics")
+    described = plots.where(~F.col("plot").isin("", UNKNOWN)).join(titles, "tconst")
     examples = described.select(
         "tconst", "genres", words("plot").alias("words"), F.array_distinct(list_items("genres")).alias("labels")
     )

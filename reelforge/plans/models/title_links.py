@@ -36,7 +36,8 @@ def _profile(year: Column, minutes: Column, genres: Column) -> Column:
         return digits(F.regexp_extract(text, r"\A[0-9]{1,9}", 0))
 
     genre_set = F.when(F.size(genres) > 0, F.hash(F.array_sort(F.array_distinct(genres))).cast("bigint"))
-    return F.struct(number(year).alias("year"), F.nullif(number(minutes), F.lit(0)).alias("minutes"), genre_set.alias("genres"))
+    known_minutes = F.nullif(number(minutes), F.lit(0))
+    return F.struct(number(year).alias("year"), known_minutes.alias("minutes"), genre_set.alias("genres"))
 
 
 def _level(field: str) -> Column:
@@ -95,23 +96,24 @@ def link_payloads(payloads: DataFrame, titles: DataFrame, crowded_name: int = CR
     bearers = titles.groupBy("name").agg(F.count("*").alias("n_candidates"))
     named = with_fold(salted_join(materialise_if_large(payloads), bearers, "name"), "details_key")
     payloads, n_crowded = materialise_counting(named, f"n_candidates > {crowded_name}")
-    pairs = salted_join(payloads.where(f"n_candidates <= {crowded_name}"), _bearing(titles, bearers, crowded_name), "name")
+    is_rare = F.col("n_candidates") <= crowded_name
+    rarely_named = salted_join(titles, bearers.where(is_rare), "name", "left_semi")
+    pairs = salted_join(payloads.where(is_rare), rarely_named, "name")
     if n_crowded:
         in_crowds = payloads.where(f"n_candidates > {crowded_name}")
         crowds = salted_join(titles, in_crowds.select("name").distinct(), "name", "left_semi")
         pairs = pairs.unionByName(_best_in_crowds(in_crowds, crowds))
     levels = (_level(field).alias(field) for field in TOLERANCES)
-    pairs = materialise(pairs.select("details_key", "fold", "tconst", F.expr("tconst = label AS is_link"), *levels, "is_film"))
+    is_link = F.expr("tconst = label AS is_link")
+    pairs = materialise(pairs.select("details_key", "fold", "tconst", is_link, *levels, "is_film"))
 
     likely = pairs.withColumn("log_odds", _log_odds(pairs)).where("log_odds >= 0")
     chosen = likely.groupBy("details_key").agg(F.expr("min(struct(-log_odds, tconst)).tconst AS predicted_tconst"))
     known = titles.selectExpr("tconst AS label", "name", "tconst AS true_tconst")
     checked = salted_join(payloads, known, ["label", "name"], "left").join(chosen, "details_key", "left")
-    return checked.selectExpr("details_key", "n_candidates", "label IS NOT NULL AS labelled", "true_tconst", "predicted_tconst")
-
-
-def _bearing(titles: DataFrame, bearers: DataFrame, at_most: int) -> DataFrame:
-    return salted_join(titles, bearers.where(F.col("n_candidates") <= at_most), "name", "left_semi")
+    return checked.selectExpr(
+        "details_key", "n_candidates", "label IS NOT NULL AS labelled", "true_tconst", "predicted_tconst"
+    )
 
 
 def learn_title_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def parse_recipes(lines: DataFrame) -> DataFrame:
     """Lines with ``recipe_id``, ``recipe_name``, ``ingredients`` and whether all three are ``good``."""
     fields = split_fields(lines, "line_text", SEPARATOR, FIELDS).withColumn("recipe_id", digits(F.trim("recipe_id")))
     parsed = parse_json_column(fields, F.col("ingredients2"), INGREDIENTS_TYPE, "ingredients").drop("ingredients2")
-    return parsed.withColumn("good", F.expr("recipe_id IS NOT NULL AND forall(ingredients, one -> one IS NOT NULL) IS TRUE"))
+    all_objects = F.forall("ingredients", lambda one: one.isNotNull()).eqNullSafe(True)
+    return parsed.withColumn("good", F.col("recipe_id").isNotNull() & all_objects)
 
 
 def recipes_to_json(
@@ -71,4 +72,6 @@ def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("min(struct(quantity IS NULL, -n, quantity)).quantity AS top_quantity"),
     )
     spread = mentions.groupBy("ingredient").agg(F.count_distinct("recipe_id").alias("n_recipes"))
-    return usage.join(spread, "ingredient").select("ingredient", "n_mentions", "n_recipes", "n_without_quantity", "top_quantity")
+    return usage.join(spread, "ingredient").select(
+        "ingredient", "n_mentions", "n_recipes", "n_without_quantity", "top_quantity"
+    )

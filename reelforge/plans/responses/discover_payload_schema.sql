@@ -9,6 +9,7 @@ WITH RECURSIVE fields (source_name, seq, run_at, field_path, val) AS (
 )
 SELECT source_name, field_path,
        CASE coalesce(json_type(val), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null'
+            ELSE 'number' END AS json_type,
        count(DISTINCT seq) AS n_responses, min(run_at) AS first_seen, max(run_at) AS last_seen
 FROM fields WHERE field_path IS NOT NULL GROUP BY ALL

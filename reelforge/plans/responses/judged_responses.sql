@@ -10,10 +10,12 @@ WITH docs AS (
                     THEN 'after_quota'
                 WHEN request_key IS NULL THEN 'no_key'
                 WHEN source_name <> 'boxoffice' AND doc IS NULL THEN 'malformed'
-                WHEN source_name = 'ratings' AND ((doc ->> 'Title') IS NULL OR (doc ->> 'imdbID') IS NULL) THEN 'no_result'
+                WHEN source_name = 'ratings' AND ((doc ->> 'Title') IS NULL OR (doc ->> 'imdbID') IS NULL)
+                     THEN 'no_result'
            END AS defect
     FROM docs
 )
-SELECT *, coalesce(defect, if(seq = min(seq) OVER (PARTITION BY source_name, request_key, defect), 'accepted', 'repeat'))
-       AS outcome
+SELECT *, coalesce(
+    defect, if(seq = min(seq) OVER (PARTITION BY source_name, request_key, defect), 'accepted', 'repeat')
+) AS outcome
 FROM screened

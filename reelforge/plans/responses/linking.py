@@ -65,13 +65,15 @@ def _credited_names(cast: DataFrame, people: DataFrame, credits: DataFrame) -> D
 
 def resolve_cast_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person keys for the free-text actor lists of ratings payloads, with credits telling namesakes apart."""
-    payloads = accepted(read_table(spark, data_dir, "responses"), "ratings", "tconst", actors=member_text("payload", "Actors"))
+    responses = read_table(spark, data_dir, "responses")
+    payloads = accepted(responses, "ratings", "tconst", actors=member_text("payload", "Actors"))
     actors = F.array_except(F.transform(list_items("actors"), lambda name: F.trim(name)), F.lit(["", UNKNOWN]))
     cast = materialise(payloads.select("tconst", F.explode(actors).alias("actor_name")))
 
     names = read_table(spark, data_dir, "name_basics").selectExpr("nconst", "primary_name AS actor_name")
     people = materialise_if_large(names.dropna().distinct())
-    credits = materialise_if_large(read_table(spark, data_dir, "title_principals").select("tconst", "nconst").distinct())
+    principals = read_table(spark, data_dir, "title_principals")
+    credits = materialise_if_large(principals.select("tconst", "nconst").distinct())
     credited = (
         _credited_names(cast, people, credits)
         .groupBy("tconst", "actor_name")

@@ -42,7 +42,8 @@ def explode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each two outlets agree on the titles both scored. Marks are paired within their payload."""
     scores = F.transform_values("marks", lambda _, mark: mark_score(mark))
-    scored = evaluate_once(_title_marks(spark, data_dir), "scores", F.map_filter(scores, lambda _, one: one.isNotNull()))
+    known_scores = F.map_filter(scores, lambda _, score: score.isNotNull())
+    scored = evaluate_once(_title_marks(spark, data_dir), "scores", known_scores)
     pairs = (
         scored.selectExpr("scores", "explode(scores) AS (outlet_a, a)")
         .selectExpr("outlet_a", "a", "explode(scores) AS (outlet_b, b)")
@@ -73,7 +74,8 @@ def approx_gross_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_titles"),
         F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint("gross", KLL_SIZE), ranks).alias("gross"),
     )
-    rows = sketched.withColumn("pct", F.lit(list(PERCENTILES))).selectExpr("decade", "n_titles", "inline(arrays_zip(pct, gross))")
+    labelled = sketched.withColumn("pct", F.lit(list(PERCENTILES)))
+    rows = labelled.selectExpr("decade", "n_titles", "inline(arrays_zip(pct, gross))")
     return rows.select("decade", "pct", "n_titles", "gross")
 
 
@@ -95,7 +97,8 @@ def _newest_values(rows: DataFrame) -> DataFrame:
         F.sum("n_runs").alias("n_runs"),
         (F.bool_or("changed") | (F.min(values) != F.max(values))).alias("changed"),
     )
-    return merged.select("tconst", "newest.seq", "newest.run_at", "newest.rating_text", "newest.votes_text", "n_runs", "changed")
+    newest = (f"newest.{name}" for name in ("seq", "run_at", "rating_text", "votes_text"))
+    return merged.select("tconst", *newest, "n_runs", "changed")
 
 
 def merge_rating_versions(versions: DataFrame, folder: str, label: str) -> None:

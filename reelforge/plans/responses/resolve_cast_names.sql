@@ -4,8 +4,8 @@ WITH actors AS (
     FROM judged_responses WHERE source_name = 'ratings' AND outcome = 'accepted'
 )
 SELECT a.tconst, actor_name,
-       CASE WHEN count(DISTINCT p.nconst) = 1 THEN min(p.nconst) WHEN count(DISTINCT n.nconst) = 1 THEN min(n.nconst) END
-           AS nconst,
+       CASE WHEN count(DISTINCT p.nconst) = 1 THEN min(p.nconst)
+            WHEN count(DISTINCT n.nconst) = 1 THEN min(n.nconst) END AS nconst,
        count(DISTINCT n.nconst) AS n_namesakes, count(DISTINCT p.nconst) AS n_credited
 FROM actors a
 LEFT JOIN clean_names n ON primary_name = actor_name

@@ -1,6 +1,7 @@
 -- uses: judged_responses, clean_titles
 WITH claims AS (
-    SELECT request_key AS details_key, nullif(doc ->> 'imdb_id', '') AS claimed_tconst, doc ->> 'original_title' AS claimed_name
+    SELECT request_key AS details_key, nullif(doc ->> 'imdb_id', '') AS claimed_tconst,
+           doc ->> 'original_title' AS claimed_name
     FROM judged_responses WHERE source_name = 'details' AND outcome = 'accepted'
 )
 SELECT details_key, claimed_tconst,

@@ -1,30 +1,48 @@
 """Tab-separated files: the published gzip dumps, and the plain extracts that are cut from them."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelforge.operators.columns import nullify_tokens
 from reelforge.session import map_concurrently
 from reelforge.sources.tables import MISSING_CELL, text_schema
 from reelforge.sources.versions import newest_version, publish
 
-# Spark's writer trims cells unless it is told not to.
-_TSV = {"sep": "\t", "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled as in RFC 4180. Left to its defaults, Spark would trim cells and lose a NUL
+# before a quote, so the latter's role is given to a character that no cell holds.
+_EXTRACT = {
+    "sep": "\t",
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": "\r",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-# Dumps never quote, and an unbalanced quote in a title would otherwise swallow the cells after it.
-_DUMP = {**_TSV, "quote": "", "nullValue": MISSING_CELL}
-_EXTRACT = {**_TSV, "quote": '"', "escape": '"'}
 
+def read_dump(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Scan a dump as the text ``columns``, by position. ``\\N`` and empty cells are null; ``NA`` is text.
 
-def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Scan a dump, naming its columns by position. ``\\N`` and empty cells are null; ``NA`` is text."""
-    return spark.read.options(**_DUMP).schema(schema).csv(path)
+    Dumps never quote, and Spark's CSV format always has some quote character, so lines are just split.
+    """
+    lines = spark.read.text(path)
+    header = spark.read.text(unquote(min(lines.inputFiles()))).first()
+    cells = lines.where(~F.col("value").isin("", *(header or ()))).select(F.split("value", "\t").alias("cells"))
+    table = cells.selectExpr(*(f"get(cells, {at}) AS {name}" for at, name in enumerate(columns)))
+    return nullify_tokens(table, [MISSING_CELL, ""])
 
 
 def write_dump(df: DataFrame, path: str) -> None:
-    """Write a table in the published format, as a new folder of gzip parts."""
-    df.write.options(**_DUMP, compression="gzip").csv(path)
+    """Write a table of text in the published format, as a new folder of gzip parts; the first is the header."""
+    header = df.sparkSession.range(1, numPartitions=1).select(F.lit("\t".join(df.columns)))
+    # Readers skip a byte order mark that opens a file, so a line that starts with one follows a blank line.
+    line = F.regexp_replace(F.concat_ws("\t", *df.columns), r"\A\uFEFF", "\n$0")
+    lines = df.fillna(MISSING_CELL).select(line)
+    header.union(lines).write.text(path, compression="gzip")
 
 
 def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -33,7 +51,7 @@ def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_extract(df: DataFrame, path: str) -> None:
-    """Write one extract to a new folder, from which every cell reads back unchanged."""
+    """Write one extract to a new folder. Every row that isn't entirely blank reads back unchanged."""
     df.write.options(**_EXTRACT).csv(path)
 
 

@@ -41,7 +41,9 @@ def enrich_incrementally(source: Source, candidates: DataFrame, out_dir: str) ->
     return Consumer(folder, enrich_batch)
 
 
-def _stream(source: Source, spark: SparkSession, data_dir: str, out_dir: str | None, landing_dir: str | None) -> DataFrame:
+def _stream(
+    source: Source, spark: SparkSession, data_dir: str, out_dir: str | None, landing_dir: str | None
+) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
     tables = Tables(spark, data_dir)
     consumer = enrich_incrementally(source, materialise(unsaved_candidates(source, tables)), out_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.sources.folders import list_names, read_note
+from reelforge.sources.scratch import checkpoint
 
 WAVES = 3
 
@@ -21,7 +22,8 @@ def waves(table: DataFrame, order: str, n_waves: int = WAVES) -> dict[str, DataF
     if low is None:
         return {"empty": table}
     cuts = sorted({low + (high + 1 - low) * at // n_waves for at in range(n_waves + 1)})
-    return {f"{start}-to-{end - 1}": table.where(F.col(order).between(start, end - 1)) for start, end in zip(cuts, cuts[1:])}
+    ranges = [(start, end - 1) for start, end in zip(cuts, cuts[1:])]
+    return {f"{first}-to-{last}": table.where(F.col(order).between(first, last)) for first, last in ranges}
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class Consumer:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             stream_id = json.loads(read_note(spark, f"{progress}/metadata"))["id"]
-            self.apply_batch(batch, f"{stream_id}-{batch_id}")
+            # An aggregation saves its state only when its batch is computed, which a replay might skip.
+            self.apply_batch(checkpoint(batch) if self.aggregate else batch, f"{stream_id}-{batch_id}")
 
         limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         stream = spark.readStream.schema(like.schema).options(**limits).parquet(landing_dir)

@@ -68,13 +68,14 @@ def ledger_entries(responses: DataFrame) -> DataFrame:
 def _join_histories(entries: DataFrame) -> DataFrame:
     """Join a key's stored history with the one that follows it. A later success restarts the streak."""
     restarts = F.max_by("first_success_seq", "last_seq").isNotNull()
+    streak = F.when(restarts, F.max_by("failure_streak", "last_seq")).otherwise(F.sum("failure_streak"))
     return entries.groupBy(*LEDGER_KEY).agg(
         F.sum("n_attempts").alias("n_attempts"),
         F.sum("n_failures").alias("n_failures"),
         F.min("first_success_seq").alias("first_success_seq"),
         F.max("last_seq").alias("last_seq"),
         F.max_by("last_status", "last_seq").alias("last_status"),
-        F.when(restarts, F.max_by("failure_streak", "last_seq")).otherwise(F.sum("failure_streak")).alias("failure_streak"),
+        streak.alias("failure_streak"),
     )
 
 

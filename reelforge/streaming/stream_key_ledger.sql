@@ -1,4 +1,5 @@
-SELECT source_name, request_key, count(*) AS n_attempts, count(*) FILTER (http_status IS DISTINCT FROM 200) AS n_failures,
+SELECT source_name, request_key, count(*) AS n_attempts,
+       count(*) FILTER (http_status IS DISTINCT FROM 200) AS n_failures,
        min(seq) FILTER (http_status = 200) AS first_success_seq, max(seq) AS last_seq,
        last(http_status ORDER BY seq) AS last_status, count(*) FILTER (successes_from_here = 0) AS failure_streak
 FROM (

@@ -234,7 +234,9 @@ RESPONSES = [
     _answer("ratings", "tt5", _rating("tt5")),
     _answer("ratings", "tt1", _rating("tt1", imdbRating="1.0"), run=RUN_3),
     _answer("ratings", "tt6", _rating("tt6", ("Late Outlet", "1/2"), BoxOffice="$0", totalSeasons=2), run=RUN_2),
-    _answer("details", "18", {"id": 18, "release": {"certificate": {"code": 12}}, "extra": {"now": "nested"}}, run=RUN_2),
+    _answer(
+        "details", "18", {"id": 18, "release": {"certificate": {"code": 12}}, "extra": {"now": "nested"}}, run=RUN_2
+    ),
     _answer("details", "-4", {"id": -4, "release": {"certificate": {"code": "R"}}, "genres": "none"}, run=RUN_2),
     _answer("details", "7", {"id": 7, "title": "Too late"}, run=RUN_3),
     _answer("search", "tt3", None, None, RUN_2),

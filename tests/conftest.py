@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from reelforge.operators import graph, joins
 from reelforge.session import build_session
+from reelforge.sources import scratch
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
@@ -45,3 +47,15 @@ def make_data(tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the paths meant for big data: nothing is small or broadcast, and three rows make a key hot."""
+    monkeypatch.setattr(scratch, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(joins, "MAX_INLINE_NEEDLES", 1)
+    monkeypatch.setattr(graph, "BLOCK_SIZE", 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -55,7 +55,8 @@ def network_tables(data_dir):
     db = database(data_dir)
     adjacent = neighbours(db.sql(sql_definition("known_for")).fetchall())
     people = {key for (key,) in db.sql("SELECT nconst FROM name_basics").fetchall()}
-    seeds = {("person", key) for (key,) in db.sql("SELECT nconst FROM name_basics JOIN wanted USING (primary_name)").fetchall()}
+    named = db.sql("SELECT nconst FROM name_basics JOIN wanted USING (primary_name)").fetchall()
+    seeds = {("person", key) for (key,) in named}
     seeds.update(*(adjacent["title", key] for (key,) in db.sql("SELECT tconst FROM wanted").fetchall()))
     hops = [(key, steps // 2) for (side, key), steps in distances(adjacent, seeds).items() if side == "person"]
     return {

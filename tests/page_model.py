@@ -88,7 +88,8 @@ def facts(enclosing):
             name, value = (span.text.replace("\n", "").strip() for span in spans[:2])
             value = " ".join(filter(None, value.split(" ")))
             if name != "IMDbPro":
-                yield name, value.replace("See full company information", "") if name == "Domestic Distributor" else value
+                caption = "See full company information" if name == "Domestic Distributor" else ""
+                yield name, value.replace(caption, "")
 
 
 def page_tables(data_dir):
@@ -102,7 +103,9 @@ def page_tables(data_dir):
         hrefs = [anchor.attributes["href"] or "" for anchor in page.find("a") if "href" in anchor.attributes]
         links += [(seq, number, source, href) for number, href in enumerate(hrefs, 1)]
         if source == "boxoffice":
-            cells += [(seq, number, *cell) for number, table in enumerate(page.find("table"), 1) for cell in grid(table)]
+            cells += [
+                (seq, number, *cell) for number, table in enumerate(page.find("table"), 1) for cell in grid(table)
+            ]
             headings = [heading for heading in page.find("h2") if "All Releases" in heading.text]
             anchors = [parent for node, parent in page.walk() if node == "Earliest Release Date"]
             total_pairs += [(seq, at, *pair) for first in headings[:1] for at, pair in enumerate(totals(first), 1)]

@@ -14,6 +14,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -25,6 +26,16 @@ def arrow_table(rows, ddl):
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
+def frame(spark, records, ddl):
+    """Rows of plain types as a DataFrame whose size the planner knows."""
+    return spark.createDataFrame(arrow_table(records, ddl))
+
+
+def plan_of(df):
+    """The physical plan as text; after an action, the one that was finally run."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def write_tables(folder, **tables):
     assert set(tables) <= set(SCHEMAS)
     for name, ddl in SCHEMAS.items():
@@ -58,7 +69,9 @@ def _comparable(table):
     for record in records:
         if "record_json" in record:
             record["record_json"] = json.dumps(json.loads(record["record_json"]), sort_keys=True)
-    return sorted(records, key=lambda record: repr([value for value in record.values() if not isinstance(value, float)]))
+    return sorted(
+        records, key=lambda record: repr([value for value in record.values() if not isinstance(value, float)])
+    )
 
 
 def _close(left, right):

@@ -27,7 +27,8 @@ def query(data_dir, sql):
 
 def accepted_fields(data_dir, source, *fields):
     members = ", ".join(f"doc ->> '{field}'" for field in fields)
-    sql = f"SELECT request_key, {members} FROM {{judged_responses}} WHERE source_name = '{source}' AND outcome = 'accepted'"
+    accepted = f"source_name = '{source}' AND outcome = 'accepted'"
+    sql = f"SELECT request_key, {members} FROM {{judged_responses}} WHERE {accepted}"
     return {key: values for key, *values in query(data_dir, sql)}
 
 
@@ -59,7 +60,9 @@ def test_gross_quantiles_are_real_values_within_one_point_of_rank(spark, data_di
         if re.match("[0-9]{4}", year or "") and dollars(gross) is not None:
             grosses[int(year[:3]) * 10].append(dollars(gross))
     result = rows(JOBS["approx_gross_quantiles"](spark, data_dir))
-    assert [row[:2] for row in result] == [(decade, pct) for decade in sorted(grosses) for pct in (10, 25, 50, 75, 90, 99)]
+    assert [row[:2] for row in result] == [
+        (decade, pct) for decade in sorted(grosses) for pct in (10, 25, 50, 75, 90, 99)
+    ]
     for decade, pct, n_titles, gross in result:
         assert n_titles == len(grosses[decade]) and gross in grosses[decade]
         assert 100 * sum(other < gross for other in grosses[decade]) <= (pct + 1) * n_titles
@@ -68,9 +71,13 @@ def test_gross_quantiles_are_real_values_within_one_point_of_rank(spark, data_di
 
 def test_hot_keys_are_all_found_and_none_is_invented(spark, data_dir):
     result = rows(JOBS["approx_hot_keys"](spark, data_dir))
-    for name in ("title_principals.nconst", "title_episode.parent_tconst", "title_akas.title_id", "responses.request_key"):
+    for name in (
+        "title_principals.nconst", "title_episode.parent_tconst", "title_akas.title_id", "responses.request_key"
+    ):
         table, column = name.split(".")
-        counts = dict(query(data_dir, f"SELECT {column}, count(*) FROM {table} WHERE {column} NOT IN ('\\N', '') GROUP BY 1"))
+        counts = dict(
+            query(data_dir, f"SELECT {column}, count(*) FROM {table} WHERE {column} NOT IN ('\\N', '') GROUP BY 1")
+        )
         total = sum(counts.values())
         reported = {key: (n_values, estimate) for column_name, key, n_values, estimate in result if column_name == name}
         assert {key for key in counts if counts[key] >= total / 100} <= set(reported)
@@ -111,7 +118,9 @@ def test_fuzzy_matches_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
         "SELECT id, original_title FROM {load_latest_export} ANTI JOIN {match_titles_by_name} USING (id) "
         "WHERE original_title <> '\\N'",
     )
-    films = query(data_dir, "SELECT primary_title FROM {clean_titles} WHERE title_type = 'movie' AND primary_title <> ''")
+    films = query(
+        data_dir, "SELECT primary_title FROM {clean_titles} WHERE title_type = 'movie' AND primary_title <> ''"
+    )
     film_grams = {name: grams(name) for (name,) in films if grams(name)}
     scored = (
         (number, film, name, len(own & other) / len(own | other))
@@ -147,7 +156,9 @@ def test_gross_estimates_cover_every_fetched_film_and_beat_the_mean(spark, data_
 
 
 def test_predicted_genres_are_mostly_right_and_beat_any_constant(spark, data_dir):
-    described = {key for key, (plot,) in accepted_fields(data_dir, "ratings", "Plot").items() if plot not in (None, "", "N/A")}
+    described = {
+        key for key, (plot,) in accepted_fields(data_dir, "ratings", "Plot").items() if plot not in (None, "", "N/A")
+    }
     titles = query(data_dir, "SELECT tconst, genres FROM {clean_titles} ORDER BY 1")
     result = rows(JOBS["predict_genre_from_plot"](spark, data_dir))
     assert [row[:2] for row in result] == [title for title in titles if title[0] in described]
@@ -160,13 +171,17 @@ def test_predicted_genres_are_mostly_right_and_beat_any_constant(spark, data_dir
 
 
 def test_learned_links_are_mostly_right_and_beat_the_lowest_key(spark, data_dir):
-    bearers = dict(query(data_dir, "SELECT primary_title, list(tconst) FROM {clean_titles} WHERE primary_title <> '' GROUP BY 1"))
+    bearers = dict(
+        query(data_dir, "SELECT primary_title, list(tconst) FROM {clean_titles} WHERE primary_title <> '' GROUP BY 1")
+    )
     payloads = accepted_fields(data_dir, "details", "original_title", "imdb_id")
     candidates = {key: bearers[name] for key, (name, _) in payloads.items() if name in bearers}
     claims = {key: payloads[key][1] for key in sorted(candidates)}
     result = rows(JOBS["learn_title_links"](spark, data_dir))
     assert [row[:4] for row in result] == [
-        (key, len(candidates[key]), bool(claim), claim if claim in candidates[key] else None) for key, claim in claims.items()
+        (
+            key, len(candidates[key]), bool(claim), claim if claim in candidates[key] else None
+        ) for key, claim in claims.items()
     ]
     assert all(row[4] in (None, *candidates[row[0]]) for row in result)
     labelled = [row for row in result if row[2]]
@@ -177,6 +192,8 @@ def test_learned_links_are_mostly_right_and_beat_the_lowest_key(spark, data_dir)
 
 def test_recommendations_are_ranked_catalogue_titles_not_yet_wanted(spark, data_dir):
     allowed = {key for (key,) in query(data_dir, "SELECT tconst FROM title_basics ANTI JOIN wanted USING (tconst)")}
-    positions, keys, scores = zip(*rows(JOBS["recommend_wanted_titles"](spark, data_dir), "position", "tconst", "score"))
+    positions, keys, scores = zip(
+        *rows(JOBS["recommend_wanted_titles"](spark, data_dir), "position", "tconst", "score")
+    )
     assert positions == tuple(range(1, len(set(keys)) + 1)) and set(keys) <= allowed
     assert list(scores) == sorted(scores, reverse=True) and scores[-1] > 0
