@@ -91,9 +91,9 @@ def spread_fields(df: DataFrame, column: str = "payload", as_text: bool = False)
 
 def parse_column_json(files: DataFrame, text: str) -> DataFrame:
     """Add ``columns``, a file laid out ``{column: {row label: value}}``; null if it is anything else."""
-    parsed = parse_json_column(files, F.col(text), "map<string, map<string, variant>>", "columns")
-    columns = pairs_to_map(F.map_entries("columns"))
-    return parsed.withColumn("columns", F.when(F.forall(F.map_values("columns"), Column.isNotNull), columns))
+    parsed = parse_json_column(files, F.col(text), "map<string, map<string, variant>>", "_file")
+    columns = F.when(F.forall(F.map_values("_file"), Column.isNotNull), pairs_to_map(F.map_entries("_file")))
+    return evaluate_once(parsed, "columns", columns).drop("_file")
 
 
 def column_json_cells(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -4,12 +4,14 @@ No broadcast is forced here. Spark broadcasts a side only after comparing its si
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
 """
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.functions.text import quoted
 from reelforge.sources.scratch import is_small, materialise
 
 # A key is hot from about this many rows. At most MAX_HOT_KEYS are spread: any further key is still
@@ -17,16 +19,29 @@ from reelforge.sources.scratch import is_small, materialise
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALTS_PER_TASK = 4
 
 # Up to this many search strings are compiled into a filter; longer lists are joined.
 MAX_INLINE_NEEDLES = 200
 
 
-def _hot_key_hashes(df: DataFrame, key_hash: Column, hot_rows: int) -> list[int]:
+def _salt_counts(facts: DataFrame, keys: list[str], hot_rows: int) -> Column | None:
+    """Over how many salts a row's key is spread, in proportion to its rows; ``None`` if no key is hot."""
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = df.select(key_hash.alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row["hash"] for row in hottest.collect()]
+    counts = facts.selectExpr(f"{key_hash} AS hash").sample(fraction, seed=0).groupBy("hash").count()
+    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    if not hot:
+        return None
+    n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = {f"{hashed}L": _SALTS_PER_TASK * min(n_tasks, math.ceil(n / fraction / hot_rows)) for hashed, n in hot}
+    entries = ", ".join(f"{hashed}, {n}" for hashed, n in salts.items())
+    return F.expr(f"IF({key_hash} IN ({', '.join(salts)}), map({entries})[{key_hash}], 1)")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def salted_join(
@@ -35,17 +50,16 @@ def salted_join(
     """An inner, left, semi or anti equi-join in which ``facts`` may have hot keys, null among them.
 
     Hot keys are found on a sample, which affects only the speed. Their fact rows are spread over
-    all shuffle partitions and their lookup rows are repeated in each. The salt is a row's input
+    several shuffle partitions and their lookup rows are repeated in each. The salt is a row's input
     partition, so it also spreads exact copies and is the same when a lost task runs again.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = [] if is_small(facts) else _hot_key_hashes(facts, F.xxhash64(*keys), hot_rows or HOT_KEY_ROWS)
-    if not hot:
+    skew_is_harmless = is_small(facts) or _fits_broadcast(lookup)
+    salts = None if skew_is_harmless else _salt_counts(facts, keys, hot_rows or HOT_KEY_ROWS)
+    if salts is None:
         return facts.join(lookup, keys, how)
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.expr(f"IF(xxhash64({', '.join(keys)}) IN ({', '.join(f'{one}L' for one in hot)}), {salts}, 1)")
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -54,20 +68,14 @@ def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str],
 
     Writing it out reveals its size, so that ``facts`` need no shuffle whenever it can be broadcast.
     """
-    if not is_small(facts):
-        summary = materialise(summary)
-    return facts.join(summary, on, how) if _is_broadcast(summary) else salted_join(facts, summary, on, how)
-
-
-def _is_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= threshold
+    size_matters = not (is_small(facts) or _fits_broadcast(summary))
+    return salted_join(facts, materialise(summary) if size_matters else summary, on, how)
 
 
 def prefilter(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Drop early the rows that a later join with ``keys`` would drop, if that takes no shuffle."""
-    worthwhile = _is_broadcast(keys) and not is_small(facts)
-    return facts.join(keys.select(on), on, "left_semi") if worthwhile else facts
+    keys = keys.select(on)
+    return facts.join(keys, on, "left_semi") if not is_small(facts) and _fits_broadcast(keys) else facts
 
 
 def join_through_bridge(bridge: DataFrame, *ends: tuple[DataFrame, str]) -> DataFrame:
@@ -85,9 +93,8 @@ def restrict_to_keys(
         if key not in tables[name].columns:
             raise KeyError(f"table {name} has no key column {key}")
     keys = materialise(keys.distinct())
-    join = DataFrame.join if _is_broadcast(keys) else salted_join
     return {
-        name: join(tables[name], keys.toDF(key), key, "left_semi").select(*tables[name].columns)
+        name: salted_join(tables[name], keys.toDF(key), key, "left_semi").select(*tables[name].columns)
         for name, key in key_by_table.items()
     }
 

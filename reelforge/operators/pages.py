@@ -60,7 +60,8 @@ def read_pages(
         parts["labelled_pairs"] = F.transform(
             "_outline.labelled", lambda raw: pair(clean_text(raw["key"], collapse=False), clean_text(raw["value"]))
         )
-    return outlined.withColumns(parts).drop("_outline")
+    cleaned = evaluate_once(outlined, "_parts", F.struct(*(part.alias(name) for name, part in parts.items())))
+    return cleaned.select(*pages.columns, "_parts.*")
 
 
 def drop_boilerplate(pairs: Column, remove: Mapping[str, str], exclude: Collection[str]) -> Column:

@@ -15,9 +15,9 @@ MAX_PIVOT_COLUMNS = 500
 
 def split_fields(lines: DataFrame, text: str, separator: str, names: Sequence[str]) -> DataFrame:
     """Add a line's fields verbatim, or nulls if it has too few or too many. Quotes mean nothing."""
-    fields = F.split(text, re.escape(separator))
-    split = lines.withColumn("_fields", F.when(F.size(fields) == len(names), fields))
-    return split.withColumns({name: F.col("_fields")[at] for at, name in enumerate(names)}).drop("_fields")
+    split = evaluate_once(lines, "_fields", F.split(text, re.escape(separator)))
+    fields = F.when(F.size("_fields") == len(names), F.col("_fields"))
+    return split.withColumns({name: fields[at] for at, name in enumerate(names)}).drop("_fields")
 
 
 def explode_records(df: DataFrame, array: str, number_as: str, record_as: str) -> DataFrame:

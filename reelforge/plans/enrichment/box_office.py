@@ -9,14 +9,13 @@ from reelforge.functions.pairs import ensure_row, literal_map, pair, pairs_to_ma
 from reelforge.functions.paths import landed_on_key
 from reelforge.functions.variants import member, member_text, money_value
 from reelforge.operators.attempts import stamp_provenance
-from reelforge.operators.columns import filter_kind, nullify_tokens, project
+from reelforge.operators.columns import evaluate_once, nullify_tokens, project
 from reelforge.operators.pages import drop_boilerplate, read_pages
 from reelforge.operators.profiling import parse_money
 from reelforge.operators.reshape import attach_to_primary_row, mark_not_found
 from reelforge.plans.enrichment.source import KEY, Source
 from reelforge.plans.responses.pages import FACT_CAPTIONS, FACTS_ANCHOR, IGNORED_FACTS, TOTALS_HEADING
 from reelforge.sources.scratch import spread_over_cores
-from reelforge.sources.tables import FILM
 
 # The pages' vocabulary: headers that mean the same, the row that carries the facts, and "no value".
 HEADER_SYNONYMS = {"Area": "Release Group", "Release Date": "Rollout", "Gross": "Domestic"}
@@ -60,7 +59,7 @@ class BoxOffice(Source):
     row_key = (KEY, "row_no")
 
     def candidates(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return project(filter_kind(tables["title_basics"], "title_type", FILM), request_key="tconst")
+        return project(tables["films"], request_key="tconst")
 
     def extract(self, responses: DataFrame) -> DataFrame:
         return stamp_provenance(responses).select(KEY, "seq", "search", "captured", "body")
@@ -71,10 +70,9 @@ class BoxOffice(Source):
         # Another title's tables are of no use, and a page without totals isn't trusted for facts either.
         is_own_page = landed_on_key(F.col("search"), F.col(KEY))
         own_rows = F.when(is_own_page, F.transform(F.flatten("tables"), _cells_by_header))
-        described = pages.withColumns(
+        described = evaluate_once(pages, "rows", ensure_row(own_rows, RELEASE_GROUP, PRIMARY_RELEASE)).withColumns(
             {
                 "tconst": F.col(KEY),
-                "rows": ensure_row(own_rows, RELEASE_GROUP, PRIMARY_RELEASE),
                 "totals": pairs_to_map(F.col("section_pairs")),
                 "facts": F.when(F.col("section_pairs").isNotNull(), facts),
             }

@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.operators.columns import union_all
-from reelforge.operators.joins import pending_keys
+from reelforge.operators.joins import pending_keys, prefilter
 from reelforge.plans.catalogue.build import cohort_extracts
 from reelforge.plans.catalogue.datasets import discover_datasets
 from reelforge.plans.enrichment.backlog import budgets_by_source, plan_requests
 from reelforge.plans.enrichment.saved import saved_keys
 from reelforge.plans.enrichment.source import KEY, Source
 from reelforge.plans.enrichment.stores import SOURCES, store_path, update_store
-from reelforge.plans.responses.screening import from_sources
+from reelforge.plans.responses.screening import from_sources, quota_stops
 from reelforge.session import run_concurrently
 from reelforge.sources.scratch import materialise, output_folder
 from reelforge.sources.stores import load_store, replace_store
-from reelforge.sources.tables import Tables
+from reelforge.sources.tables import Tables, only_films
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ def _refresh_source(source: Source, tables: Mapping[str, DataFrame], out_dir: st
     finished = finished.union(load_store(responses.sparkSession, path, source.schema).select(KEY)).distinct()
     candidates = materialise(source.candidates(tables).join(finished.withColumn("saved", F.lit(True)), KEY, "left"))
     unsaved = candidates.where("saved IS NULL").drop("saved")
-    added = update_store(source, unsaved, responses, path)
+    # A cohort is usually small, so most of the log can be dropped before any body is parsed.
+    added = update_store(source, unsaved, prefilter(responses, unsaved, KEY), path, quota_stops(responses))
     counts = candidates.join(added.groupBy(KEY).agg(F.count("*").alias("n_rows")), KEY, "left").selectExpr(
         f"'{source.name}' AS source_name",
         "count(*) AS n_candidates",
@@ -82,7 +83,7 @@ def refresh_all_sources(
 
     def refresh_stores() -> list[_Refreshed]:
         titles = cohort_extracts(spark, data_dir, out_dir)["title_basics"]
-        tables = ChainMap({"title_basics": titles}, Tables(spark, data_dir))
+        tables = ChainMap({"title_basics": titles, "films": only_films(titles)}, Tables(spark, data_dir))
         steps = (
             partial(attempt, source.name, _refresh_source, source, tables, out_dir, budgets[source.name])
             for source in SOURCES

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelforge.functions.dates import from_epoch_ms
 from reelforge.functions.pairs import pairs_to_map
 from reelforge.functions.variants import integer_value, key_value, member, string_value, whole_value
-from reelforge.operators.columns import union_all
+from reelforge.operators.columns import evaluate_once, union_all
 from reelforge.operators.documents import column_json_cells, import_column_json, parse_column_json, spread_fields
 from reelforge.operators.profiling import text_label
 from reelforge.plans.enrichment.source import KEY
@@ -29,7 +29,7 @@ def saved_keys(files: DataFrame) -> DataFrame:
     """``source_name`` and ``request_key`` of every saved row that has a key, without assembling the rows."""
     cells = pairs_to_map(F.map_entries(F.col("columns")[_key_column()]))
     keys = parse_column_json(files, "store_json").select("source_name", F.explode(F.map_values(cells)).alias("cell"))
-    return keys.select("source_name", key_value(F.col("cell")).alias(KEY)).dropna()
+    return evaluate_once(keys, KEY, key_value(F.col("cell"))).select("source_name", KEY).dropna()
 
 
 def saved_rows(files: DataFrame) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from reelforge.functions.paths import form_encode
 from reelforge.functions.variants import member, member_text, number_value, whole_value
 from reelforge.operators.attempts import build_requests, stamp_provenance
-from reelforge.operators.columns import filter_kind, project
+from reelforge.operators.columns import project
 from reelforge.operators.reshape import explode_records, mark_not_found
 from reelforge.plans.enrichment.source import KEY, Source
-from reelforge.sources.tables import FILM
 
 
 def _with_hit_fields(hits: DataFrame) -> DataFrame:
@@ -44,8 +43,7 @@ class Search(Source):
     row_key = (KEY, "hit_no")
 
     def candidates(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        films = filter_kind(tables["title_basics"], "title_type", FILM)
-        return project(films, request_key="tconst", name="primary_title")
+        return project(tables["films"], request_key="tconst", name="primary_title")
 
     def requests(self, pending: DataFrame) -> DataFrame:
         return build_requests(pending, self.url_template, term=form_encode(F.col("name")))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.attempts import build_requests
 from reelforge.operators.documents import spread_fields
-from reelforge.operators.joins import prefilter
 from reelforge.operators.ranking import first_per_key
 from reelforge.plans.responses.screening import usable
 from reelforge.sources.scratch import checkpoint
@@ -68,5 +67,5 @@ class Source(ABC):
 
     def new_rows(self, pending: DataFrame, responses: DataFrame, stops: DataFrame | None = None) -> DataFrame:
         """The rows of each pending candidate's first usable response."""
-        relevant = prefilter(usable(responses, self.name, stops), pending, KEY)
-        return self.expand(first_per_key(self.extract(relevant), [KEY], "seq").join(pending, KEY))
+        answers = first_per_key(self.extract(usable(responses, self.name, stops)), [KEY], "seq")
+        return self.expand(answers.join(pending, KEY))

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.operators.columns import union_evolving
-from reelforge.operators.joins import pending_keys
+from reelforge.operators.joins import pending_keys, prefilter
 from reelforge.plans.enrichment.box_office import BoxOffice
 from reelforge.plans.enrichment.details import Details
 from reelforge.plans.enrichment.ratings import Ratings
 from reelforge.plans.enrichment.saved import saved_keys, saved_rows
 from reelforge.plans.enrichment.search import Search
 from reelforge.plans.enrichment.source import KEY, Source
-from reelforge.plans.responses.screening import from_sources
+from reelforge.plans.responses.screening import answered, from_sources
 from reelforge.session import run_concurrently
-from reelforge.sources.scratch import output_folder
+from reelforge.sources.scratch import is_small, materialise, output_folder
 from reelforge.sources.stores import append_store, load_store, replace_store
 from reelforge.sources.tables import Tables
 
@@ -58,8 +58,13 @@ def update_store(
     label: str = "",
 ) -> DataFrame:
     """Append the rows of the answered candidates that the store lacks, and return those rows."""
-    pending = pending_keys(candidates, load_store(candidates.sparkSession, path, source.schema), KEY)
-    return append_store(source.widen(source.new_rows(pending, responses, stops)), path, label)
+    store = load_store(candidates.sparkSession, path, source.schema)
+    if not is_small(store):
+        # A few new responses shouldn't cost a shuffle of everything that was ever stored.
+        asked = materialise(answered(responses, source.name).select(KEY).distinct())
+        candidates, store = prefilter(candidates, asked, KEY), prefilter(store, asked, KEY)
+    rows = source.new_rows(pending_keys(candidates, store, KEY), responses, stops)
+    return append_store(source.widen(rows), path, label)
 
 
 def _enrich(source: Source, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:

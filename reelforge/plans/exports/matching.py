@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.text import match_form
+from reelforge.operators.columns import evaluate_once
 from reelforge.operators.joins import match_by_name, salted_join
 from reelforge.operators.ranking import first_per_key
 from reelforge.operators.similarity import similar_strings
 from reelforge.plans.exports.snapshots import latest_export
 from reelforge.sources.scratch import materialise, materialise_if_large
-from reelforge.sources.tables import FILM, MISSING_CELL, Tables, read_films
+from reelforge.sources.tables import FILM, MISSING_CELL, Tables
 
 
 def _export_names(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,8 +66,9 @@ def ambiguous_title_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_title_match(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Film names proposed for the ids that exact matching misses because of case, punctuation or spelling."""
-    ids = materialise(_unmatched_ids(Tables(spark, data_dir)).withColumn("a", match_form("original_title")))
-    names = read_films(spark, data_dir).select("primary_title").distinct().withColumn("b", match_form("primary_title"))
+    tables = Tables(spark, data_dir)
+    ids = materialise(_unmatched_ids(tables).withColumn("a", match_form("original_title")))
+    names = evaluate_once(tables["films"].select("primary_title").distinct(), "b", match_form("primary_title"))
     similar = materialise_if_large(similar_strings(ids.select("a"), names.select("b"), threshold))
     proposals = salted_join(ids, salted_join(similar, names, "b"), "a")
     return proposals.select("id", "primary_title", "original_title", "similarity")

@@ -11,7 +11,7 @@ from reelforge.operators.ranking import first_per_key
 from reelforge.plans.media.drive import FOLDER_TYPE, IDENTITY, find_items
 from reelforge.sources.scratch import output_folder
 from reelforge.sources.stores import replace_store
-from reelforge.sources.tables import read_films, read_table
+from reelforge.sources.tables import read_table
 
 MEDIA_ROOT = "/media/"
 UPLOAD_FOLDER = "media"
@@ -90,7 +90,7 @@ def match_media_to_titles(spark: SparkSession, data_dir: str) -> DataFrame:
             "folder_year": F.regexp_extract(path, _FILM_FILE, 2).try_cast("int"),
         }
     )
-    films = read_films(spark, data_dir).withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    films = read_table(spark, data_dir, "films").withColumn("shift", F.explode(F.lit([-1, 0, 1])))
     offers = films.select(
         match_form("primary_title").alias("form"),
         (four_digit_year(F.col("start_year")) + F.col("shift")).alias("folder_year"),

@@ -9,7 +9,7 @@ from reelforge.functions.variants import member_text
 from reelforge.operators.learning import cross_fit_regression, cross_fit_text_classes
 from reelforge.plans.responses.linking import UNKNOWN
 from reelforge.plans.responses.screening import accepted
-from reelforge.sources.tables import read_films, read_table
+from reelforge.sources.tables import read_table
 
 # Each estimate's limits, and its value when there is nothing to learn from. Grosses are natural logarithms.
 RATING_RANGE, DEFAULT_RATING = (1.0, 10.0), 5.5
@@ -62,7 +62,7 @@ def impute_domestic_gross(spark: SparkSession, data_dir: str) -> DataFrame:
         liking=_clamped(_leading_number(member_text("payload", "imdbRating")), RATING_RANGE) - 6,
     )
     numbers, categories = _title_features()
-    films = read_films(spark, data_dir).withColumns({**numbers, "categories": categories})
+    films = read_table(spark, data_dir, "films").withColumns({**numbers, "categories": categories})
     examples = films.select("tconst", "categories", *numbers).join(fetched, "tconst")
     examples = examples.withColumn("target", F.log("gross"))
     scored = cross_fit_regression(examples, "tconst", "target", [*numbers, "audience", "liking"], "categories")

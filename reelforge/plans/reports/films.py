@@ -11,7 +11,7 @@ from reelforge.plans.enrichment.box_office import PRIMARY_RELEASE
 from reelforge.plans.enrichment.stores import BOX_OFFICE, DETAILS, RATINGS, SEARCH, delivered_rows
 from reelforge.sources.scratch import output_folder
 from reelforge.sources.stores import replace_store
-from reelforge.sources.tables import Tables, read_films
+from reelforge.sources.tables import Tables, read_table
 
 
 def primary_releases(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,7 +39,7 @@ def _contributions(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
 
 def film_master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ``film_master/``: the catalogue's films joined with all four sources on one partitioning."""
-    master = read_films(spark, data_dir).selectExpr("tconst", "primary_title", "0 AS n_sources")
+    master = read_table(spark, data_dir, "films").selectExpr("tconst", "primary_title", "0 AS n_sources")
     for part in _contributions(Tables(spark, data_dir)):
         joined = master.join(part.withColumn("delivered", F.lit(1)), "tconst", "left")
         master = joined.selectExpr("* EXCEPT (n_sources, delivered)", "n_sources + coalesce(delivered, 0) AS n_sources")
@@ -49,7 +49,7 @@ def film_master_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 def best_search_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of a film's exactly named hits, the one most likely to be that film: nearest in year, then cheapest."""
     offers = delivered_rows(SEARCH, Tables(spark, data_dir)).where("strongmatch AND hit_no > 0")
-    years = read_films(spark, data_dir).selectExpr("tconst AS request_key", "start_year")
+    years = read_table(spark, data_dir, "films").selectExpr("tconst AS request_key", "start_year")
     year_gap = F.abs(four_digit_year(F.substring("releaseDate", 1, 4)) - four_digit_year(F.col("start_year")))
     preference = F.expr("struct(year_gap IS NULL, year_gap, trackPrice IS NULL, trackPrice, hit_no, trackId)")
     chosen = (

@@ -13,6 +13,7 @@ from reelforge.sources.folders import make_transient_folder
 
 # Input of this size fits one task, so it is cheaper to compute twice than to write out or to sample.
 SMALL_INPUT_BYTES = 16 * 2**20
+_BYTES_WORTH_A_TASK = 2**17
 
 _lock = threading.Lock()
 _roots: dict[str, str] = {}
@@ -73,10 +74,14 @@ def materialise_counting(df: DataFrame, condition: str = "true") -> tuple[DataFr
     return table, seen.get["n"]
 
 
+def _largest_input_bytes(df: DataFrame) -> int:
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether each table that a frame reads fits one task, by file metadata; an unknown size is large."""
-    scans = df._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(scans.apply(at).stats().sizeInBytes()) <= SMALL_INPUT_BYTES for at in range(scans.size()))
+    return _largest_input_bytes(df) <= SMALL_INPUT_BYTES
 
 
 def materialise_if_large(df: DataFrame) -> DataFrame:
@@ -86,4 +91,5 @@ def materialise_if_large(df: DataFrame) -> DataFrame:
 
 def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
     """Before costly per-row work, split an input that is too small to fill the cores by itself."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key) if is_small(df) else df
+    n_tasks = min(df.sparkSession.sparkContext.defaultParallelism, _largest_input_bytes(df) // _BYTES_WORTH_A_TASK)
+    return df.repartition(n_tasks, key) if n_tasks > 1 and is_small(df) else df

@@ -54,15 +54,18 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. In the five dumps, ``\\N`` and empty cells become null."""
-    table = _scan(spark, data_dir, name)
-    return nullify_tokens(table, [MISSING_CELL, ""]) if name in DUMPS else table
+def only_films(titles: DataFrame) -> DataFrame:
+    """The titles that are films."""
+    return filter_kind(titles, "title_type", FILM)
+
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table, or ``films``: those titles, filtered in the scan.
 
-def read_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that are films, filtered in the scan."""
-    return nullify_tokens(filter_kind(_scan(spark, data_dir, "title_basics"), "title_type", FILM), [MISSING_CELL, ""])
+    In the dumps, ``\\N`` and empty cells become null.
+    """
+    table = only_films(_scan(spark, data_dir, "title_basics")) if name == "films" else _scan(spark, data_dir, name)
+    return nullify_tokens(table, [MISSING_CELL, ""]) if name in (*DUMPS, "films") else table
 
 
 class Tables(dict):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.dates import export_date
+from reelforge.operators.columns import evaluate_once
 from reelforge.plans.exports.snapshots import parse_export_lines
 from reelforge.sources.scratch import output_folder
 from reelforge.sources.stores import load_upserted, upsert_store
@@ -12,7 +13,7 @@ from reelforge.streaming.landing import Consumer
 
 
 def _sightings(lines: DataFrame) -> DataFrame:
-    dated = lines.withColumn("day", export_date(F.col("export_file"))).where("day IS NOT NULL")
+    dated = evaluate_once(lines, "day", export_date(F.col("export_file"))).where("day IS NOT NULL")
     return parse_export_lines(dated).selectExpr(
         "id", "day AS first_seen", "day AS last_seen", "line_id", "original_title", "popularity"
     )
