@@ -45,17 +45,24 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot_rows: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot_rows: int | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which ``facts`` may have hot keys, null among them.
 
     Hot keys are found on a sample, which affects only the speed. Their fact rows are spread over
     several shuffle partitions and their lookup rows are repeated in each. The salt is a row's input
     partition, so it also spreads exact copies and is the same when a lost task runs again.
+
+    The sample is drawn from ``keys_like``, if a cheaper frame has about the same keys as ``facts``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     skew_is_harmless = is_small(facts) or _fits_broadcast(lookup)
-    salts = None if skew_is_harmless else _salt_counts(facts, keys, hot_rows or HOT_KEY_ROWS)
+    salts = None if skew_is_harmless else _salt_counts(keys_like or facts, keys, hot_rows or HOT_KEY_ROWS)
     if salts is None:
         return facts.join(lookup, keys, how)
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
@@ -80,9 +87,10 @@ def prefilter(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 def join_through_bridge(bridge: DataFrame, *ends: tuple[DataFrame, str]) -> DataFrame:
     """Inner-join a bridge table to each ``(table, key)`` in turn; dangling and null keys vanish."""
+    joined = bridge
     for table, key in ends:
-        bridge = salted_join(bridge, table, key)
-    return bridge
+        joined = salted_join(joined, table, key, keys_like=bridge)
+    return joined
 
 
 def restrict_to_keys(
@@ -111,8 +119,8 @@ def flag_present(df: DataFrame, value: Column, known: DataFrame, flag: str) -> D
     return joined.drop("_value").fillna({flag: False})
 
 
-def mentions_any(df: DataFrame, column: str, needles: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` contains any string of ``needles`` literally; never null.
+def mentions_any(df: DataFrame, text: Column, needles: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether ``text`` contains any string of ``needles`` literally; never null.
 
     A short list becomes one pattern. For a long one, each distinct text is cut into its substrings
     of the needles' lengths, which turns the test into an equi-join.
@@ -121,12 +129,12 @@ def mentions_any(df: DataFrame, column: str, needles: DataFrame, flag: str) -> D
     first = [row["needle"] for row in needles.limit(MAX_INLINE_NEEDLES + 1).collect()]
     if len(first) <= MAX_INLINE_NEEDLES:
         pattern = "|".join(map(re.escape, sorted(first))) if first else "(?!)"
-        return df.withColumn(flag, F.coalesce(F.col(column).rlike(pattern), F.lit(False)))
+        return df.withColumn(flag, F.coalesce(text.rlike(pattern), F.lit(False)))
     widths = needles.agg(F.collect_set(F.length("needle"))).first()[0]
-    texts = df.select(F.col(column).alias("text")).distinct().withColumn("width", F.explode(F.lit(widths)))
+    texts = df.select(text.alias("text")).distinct().withColumn("width", F.explode(F.lit(widths)))
     starts = texts.where("length(text) >= width").selectExpr("*", "explode(sequence(0, length(text) - width)) AS at")
     pieces = starts.selectExpr("text", "substring(text, at + 1, width) AS needle")
-    return flag_present(df, F.col(column), join_summary(pieces, needles, "needle", "left_semi").select("text"), flag)
+    return flag_present(df, text, join_summary(pieces, needles, "needle", "left_semi").select("text"), flag)
 
 
 def match_by_name(named: DataFrame, name: str, others: DataFrame, other_name: str, count_as: str) -> DataFrame:

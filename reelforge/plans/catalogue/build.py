@@ -1,9 +1,10 @@
 """The normalised catalogue, built from the whole dumps, from the cohort, or from its saved extracts.
 
-The jobs that start from gzip TSV files take them from ``dump_dir``. Without one, they first stage
-the data folder's tables in that format.
+The jobs that start from gzip TSV files take them from ``dump_dir``, including any further title
+dumps that lie there. Without one, they first stage the data folder's tables in that format.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,14 @@ from reelforge.operators.columns import harmonise_columns, union_all
 from reelforge.operators.documents import to_json_records
 from reelforge.operators.joins import join_through_bridge, restrict_to_keys
 from reelforge.operators.profiling import narrow_integers
-from reelforge.plans.catalogue.cohort import TITLE_KEYS, cut_to_cohort, known_for, select_cohort, split_to_bridge
+from reelforge.plans.catalogue.cohort import cut_to_cohort, known_for, select_cohort, split_to_bridge, title_keys
 from reelforge.session import map_concurrently, run_concurrently
 from reelforge.sources.delimited import load_extracts, read_dump, save_extracts, write_dump
+from reelforge.sources.folders import list_names
 from reelforge.sources.json_files import publish_json_lines, read_json_array, write_json_array
 from reelforge.sources.scratch import fresh_folder, materialise, materialise_if_large, output_folder
 from reelforge.sources.stores import replace_store
-from reelforge.sources.tables import DUMP_COLUMNS, DUMPS, SCHEMAS, read_table
+from reelforge.sources.tables import DUMP_COLUMNS, DUMPS, SCHEMAS, Tables, read_table
 
 VIEW = "person_titles"
 VIEW_COLUMNS = (
@@ -28,6 +30,7 @@ VIEW_COLUMNS = (
 ).split()
 KEY_NAMES = {"title_id": "tconst"}
 WANTED_FILE = "wanted.json"
+_TITLE_DUMP = re.compile(r"title\.([a-z]+)\.tsv\.gz")
 
 
 def dump_file_name(table: str) -> str:
@@ -40,13 +43,15 @@ def open_dump(spark: SparkSession, data_dir: str, dump_dir: str | None, table: s
     path = f"{dump_dir or fresh_folder(spark)}/{dump_file_name(table)}"
     if dump_dir is None:
         write_dump(read_table(spark, data_dir, table), path)
-    return materialise_if_large(read_dump(spark, path, DUMP_COLUMNS[table]))
+    return materialise_if_large(read_dump(spark, path, DUMP_COLUMNS.get(table)))
 
 
 def _open_dumps(spark: SparkSession, data_dir: str, dump_dir: str | None) -> dict[str, DataFrame]:
-    return map_concurrently(
-        spark, lambda table: harmonise_columns(open_dump(spark, data_dir, dump_dir, table), KEY_NAMES), DUMPS
-    )
+    def opened(table: str) -> DataFrame:
+        return harmonise_columns(open_dump(spark, data_dir, dump_dir, table), KEY_NAMES)
+
+    published = filter(None, map(_TITLE_DUMP.fullmatch, list_names(spark, dump_dir) if dump_dir else ()))
+    return map_concurrently(spark, opened, sorted({*DUMPS, *(f"title_{match[1]}" for match in published)}))
 
 
 def _open_wanted(spark: SparkSession, data_dir: str, dump_dir: str | None) -> DataFrame:
@@ -61,17 +66,13 @@ def dump_tables(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = DU
     return {table: harmonise_columns(read_table(spark, data_dir, table), KEY_NAMES) for table in tables}
 
 
-def _people_and_view(names: DataFrame, titles: DataFrame) -> dict[str, DataFrame]:
-    people = names.drop("known_for_titles").distinct()
-    bridge = split_to_bridge(names)
-    view = join_through_bridge(bridge, (titles, "tconst"), (people, "nconst")).select(*VIEW_COLUMNS)
-    return {"people": people, "bridge": bridge, VIEW: view}
-
-
 def normalise_catalogue(dumps: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """People without their title lists, the bridge, the four title tables and the person-title view."""
-    title_tables = {table: dumps[table] for table in TITLE_KEYS}
-    return {**_people_and_view(dumps["name_basics"], dumps["title_basics"]), **title_tables}
+    """People without their title lists, the bridge, the title tables and the person-title view."""
+    people = materialise_if_large(dumps["name_basics"].drop("known_for_titles").distinct())
+    bridge = materialise_if_large(split_to_bridge(dumps["name_basics"]))
+    view = join_through_bridge(bridge, (dumps["title_basics"], "tconst"), (people, "nconst"))
+    title_tables = {table: dumps[table] for table in title_keys(dumps)}
+    return {"people": people, "bridge": bridge, **title_tables, VIEW: view.select(*VIEW_COLUMNS)}
 
 
 def store_catalogue(spark: SparkSession, dumps: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -85,10 +86,11 @@ def store_catalogue(spark: SparkSession, dumps: Mapping[str, DataFrame], folder:
     return map_concurrently(spark, store, tables)
 
 
-def cohort_person_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the wanted people, and everyone known for a wanted title, are known for. Nothing is written."""
-    cohort = select_cohort(read_table(spark, data_dir, "name_basics"), read_table(spark, data_dir, "wanted"))
-    return _people_and_view(materialise_if_large(cohort), read_table(spark, data_dir, "title_basics"))[VIEW]
+def cohort_person_titles(spark: SparkSession, data_dir: str, exact_keys: bool = False) -> DataFrame:
+    """What the wanted people, and everyone known for a wanted title, are known for. Nothing is published."""
+    tables = Tables(spark, data_dir)
+    cohort = materialise_if_large(select_cohort(tables["name_basics"], tables["wanted"], exact_keys))
+    return normalise_catalogue({"name_basics": cohort, "title_basics": tables["title_basics"]})[VIEW]
 
 
 def catalogue_load_full(
@@ -100,13 +102,18 @@ def catalogue_load_full(
 
 
 def catalogue_rebuild_subset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, dump_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dump_dir: str | None = None,
+    exact_keys: bool = False,
 ) -> DataFrame:
     """Cut the dumps down to the cohort, replace ``cohort_extracts/`` and return the cohort's view."""
     dumps, wanted = run_concurrently(
         spark, lambda: _open_dumps(spark, data_dir, dump_dir), lambda: _open_wanted(spark, data_dir, dump_dir)
     )
-    extracts = save_extracts(spark, cut_to_cohort(dumps, wanted), f"{output_folder(spark, out_dir)}/cohort_extracts")
+    cohort = cut_to_cohort(dumps, wanted, exact_keys)
+    extracts = save_extracts(spark, cohort, f"{output_folder(spark, out_dir)}/cohort_extracts")
     return normalise_catalogue(extracts)[VIEW]
 
 

@@ -1,6 +1,6 @@
 """The working cohort: the people on a hand-kept wanted list, and the titles they are known for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,10 @@ from reelforge.sources.tables import read_table
 
 TITLE_KEY_PREFIX = "tt"
 
-# The column that ties each title table to a title; episodes follow their series.
-TITLE_KEYS = {
-    "title_basics": "tconst",
-    "title_akas": "tconst",
-    "title_episode": "parent_tconst",
-    "title_principals": "tconst",
-}
+
+def title_keys(dumps: Iterable[str]) -> dict[str, str]:
+    """The column that ties each title dump to a title; episodes follow their series."""
+    return {name: "parent_tconst" if name == "title_episode" else "tconst" for name in dumps if name != "name_basics"}
 
 
 def _listed_titles(names: DataFrame) -> DataFrame:
@@ -41,31 +38,34 @@ def person_title_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_to_bridge(read_table(spark, data_dir, "name_basics"))
 
 
-def _flag_wanted(names: DataFrame, wanted: DataFrame) -> DataFrame:
+def _wanted_rows(names: DataFrame, wanted: DataFrame, exact_keys: bool = False) -> DataFrame:
     with_titles = names.where(F.col("known_for_titles").contains(TITLE_KEY_PREFIX))
     by_name = flag_present(with_titles, F.col("primary_name"), wanted.select("primary_name"), "by_name")
-    return mentions_any(by_name, "known_for_titles", wanted.select("tconst"), "by_substring")
+    # Between commas, a key can match only a whole item.
+    fence = F.lit("," if exact_keys else "")
+    listed, keys = (F.concat(fence, column, fence) for column in ("known_for_titles", "tconst"))
+    return mentions_any(by_name, listed, wanted.select(keys), "by_substring").where("by_name OR by_substring")
 
 
-def select_cohort(names: DataFrame, wanted: DataFrame) -> DataFrame:
+def select_cohort(names: DataFrame, wanted: DataFrame, exact_keys: bool = False) -> DataFrame:
     """The rows of people with titles who are wanted by name or whose list contains a wanted key.
 
-    Keys match as substrings, so ``tt1`` also lets in someone known for ``tt10``.
+    Unless ``exact_keys`` is set, keys match as substrings, so ``tt1`` also lets in someone known for ``tt10``.
     """
-    return _flag_wanted(names, wanted).where("by_name OR by_substring").select(*names.columns)
+    return _wanted_rows(names, wanted, exact_keys).select(*names.columns)
 
 
-def cut_to_cohort(dumps: Mapping[str, DataFrame], wanted: DataFrame) -> dict[str, DataFrame]:
-    """The cohort's rows of the people dump, and the rows of its titles in the four others."""
-    cohort = materialise(select_cohort(dumps["name_basics"], wanted))
-    listed = cohort.select(F.explode(list_items("known_for_titles")))
-    return {"name_basics": cohort, **restrict_to_keys(dumps, listed, TITLE_KEYS)}
+def cut_to_cohort(dumps: Mapping[str, DataFrame], wanted: DataFrame, exact_keys: bool = False) -> dict[str, DataFrame]:
+    """The cohort's rows of the people dump, and the rows of its titles in all the others."""
+    cohort = materialise(select_cohort(dumps["name_basics"], wanted, exact_keys))
+    listed = _listed_titles(cohort).select("tconst")
+    return {"name_basics": cohort, **restrict_to_keys(dumps, listed, title_keys(dumps))}
 
 
 def select_cohort_by_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort by exact list items, beside the people whom only substring matching lets in."""
     wanted = read_table(spark, data_dir, "wanted")
-    flagged = _flag_wanted(read_table(spark, data_dir, "name_basics"), wanted).where("by_name OR by_substring")
+    flagged = _wanted_rows(read_table(spark, data_dir, "name_basics"), wanted)
     items = flagged.withColumn("item", F.explode(list_items("known_for_titles")))
     people = (
         flag_present(items, F.col("item"), wanted.select("tconst"), "by_token")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelforge.operators.joins import restrict_to_keys
 from reelforge.operators.ranking import number_rows
 from reelforge.plans.catalogue.build import dump_tables
-from reelforge.plans.catalogue.cohort import TITLE_KEYS
+from reelforge.plans.catalogue.cohort import title_keys
 from reelforge.sources.delimited import save_extracts
 from reelforge.sources.scratch import output_folder
 
@@ -24,10 +24,11 @@ def sample_catalogue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
     """Save a repeatable, type-balanced draw of titles with their dependent rows as ``sample_extracts/``."""
-    dumps = dump_tables(spark, data_dir, tuple(TITLE_KEYS))
-    drawn = restrict_to_keys(dumps, draw_titles(dumps["title_basics"], one_in, seed), TITLE_KEYS)
+    dumps = dump_tables(spark, data_dir, ("title_basics", *DEPENDENT_COUNTS))
+    keys = title_keys(dumps)
+    drawn = restrict_to_keys(dumps, draw_titles(dumps["title_basics"], one_in, seed), keys)
     extracts = save_extracts(spark, drawn, f"{output_folder(spark, out_dir)}/sample_extracts")
     report = extracts["title_basics"].select("tconst", "title_type")
     for table, name in DEPENDENT_COUNTS.items():
-        report = report.join(extracts[table].groupBy(TITLE_KEYS[table]).count().toDF("tconst", name), "tconst", "left")
+        report = report.join(extracts[table].groupBy(keys[table]).count().toDF("tconst", name), "tconst", "left")
     return report.fillna(0)

@@ -4,10 +4,11 @@ import hashlib
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelforge.functions.dates import export_date, export_name
+from reelforge.functions.pairs import literal_map
 from reelforge.functions.variants import boolean_value, integer_value, member, number_value, string_value
 from reelforge.operators.columns import evaluate_once
 from reelforge.operators.documents import parse_json_objects
@@ -100,25 +101,30 @@ def diff_export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.where("change_type IS NOT NULL")
 
 
-def extend_history(history: DataFrame, entries: DataFrame, day: date) -> DataFrame:
-    """The history after the export of ``day``: open periods grow or close, and new names open one."""
-    arrived = entries.select("id", F.col("original_title").alias("new_title"), F.lit(True).alias("listed"))
-    met = history.where("valid_to IS NULL").join(arrived, "id", "full").withColumns(
-        {
-            "day": F.lit(day),
-            "continues": F.expr("valid_from IS NOT NULL AND listed IS NOT NULL AND original_title <=> new_title"),
-        }
-    )
-    periods = F.expr(
-        """array_compact(array(
-            IF(valid_from IS NOT NULL,
-               struct(valid_from, IF(continues, NULL, day) AS valid_to, original_title,
-                      n_exports + int(continues) AS n_exports), NULL),
-            IF(listed AND NOT continues,
-               struct(day AS valid_from, date(NULL) AS valid_to, new_title AS original_title, 1 AS n_exports), NULL)
-        ))"""
+def extend_history(history: DataFrame, lines: DataFrame, exports: list[Export]) -> DataFrame:
+    """The history after ``exports``, which follow all that it covers; they are merged in one pass.
+
+    An open period stands in for the export before them. Within a run of consecutive exports, an
+    export's number less its rank is constant. The window sees one row per id and export at most.
+    """
+    export_no = literal_map({export.file_name: at for at, export in enumerate(exports)})[F.col("export_file")]
+    days = F.lit([export.day for export in exports])
+    new_lines = lines.where(F.col("export_file").isin([export.file_name for export in exports]))
+    entries = last_per_key(parse_export_lines(new_lines.withColumn("no", export_no)), ["id", "no"], "line_id")
+    sightings = entries.select("id", "original_title", "no", F.get(days, "no").alias("valid_from"), F.lit(1).alias("n"))
+    still_open = history.where("valid_to IS NULL").selectExpr("id", "original_title", "-1", "valid_from", "n_exports")
+    stretch = F.col("no") - F.row_number().over(Window.partitionBy("id", "original_title").orderBy("no"))
+    periods = (
+        sightings.union(still_open)
+        .withColumn("stretch", stretch)
+        .groupBy("id", "original_title", "stretch")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.get(days, F.max("no") + 1).alias("valid_to"),
+            F.sum("n").cast("int").alias("n_exports"),
+        )
     )
-    return history.where("valid_to IS NOT NULL").unionByName(met.select("id", F.inline(periods)))
+    return history.where("valid_to IS NOT NULL").unionByName(periods.drop("stretch"))
 
 
 def _history_label(exports: list[Export]) -> str:
@@ -138,9 +144,9 @@ def export_title_history(spark: SparkSession, data_dir: str, out_dir: str | None
     stored = newest_version(spark, path)
     applied = labels.index(stored.label) + 1 if stored and stored.label in labels else 0
     history = load_store(spark, path) if applied else empty_table(spark, HISTORY_SCHEMA)
-    for export, label in zip(exports[applied:], labels[applied:]):
-        history = replace_store(extend_history(history, _snapshot(lines, export), export.day), path, label)
-    return history
+    if applied == len(exports):
+        return history
+    return replace_store(extend_history(history, lines, exports[applied:]), path, labels[-1])
 
 
 def expected_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,29 @@
 """Tab-separated files: the published gzip dumps, and the plain extracts that are cut from them."""
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.functions.text import quoted
 from reelforge.operators.columns import nullify_tokens
 from reelforge.session import map_concurrently
 from reelforge.sources.tables import MISSING_CELL, text_schema
 from reelforge.sources.versions import newest_version, publish
 
+# Headings of the published dumps whose columns have fuller names here.
+_SHORT_HEADINGS = {
+    "ordering": "ordering_no",
+    "region": "region_code",
+    "language": "language_code",
+    "types": "alias_types",
+    "attributes": "alias_attributes",
+    "characters": "character_names",
+}
+
 # Quotes are doubled as in RFC 4180. Left to its defaults, Spark would trim cells and lose a NUL
 # before a quote, so the latter's role is given to a character that no cell holds.
 _EXTRACT = {
@@ -24,15 +36,24 @@ _EXTRACT = {
 }
 
 
-def read_dump(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Scan a dump as the text ``columns``, by position. ``\\N`` and empty cells are null; ``NA`` is text.
+def _column_name(heading: str) -> str:
+    return _SHORT_HEADINGS.get(heading) or re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", heading).lower()
+
+
+def read_dump(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Scan a dump's text ``columns``, or all that its header names; ``primaryName`` is ``primary_name``.
 
-    Dumps never quote, and Spark's CSV format always has some quote character, so lines are just split.
+    ``\\N`` and empty cells are null, while ``NA`` is text. Dumps never quote, and Spark's CSV format
+    always has some quote character, so the lines are simply split.
     """
     lines = spark.read.text(path)
-    header = spark.read.text(unquote(min(lines.inputFiles()))).first()
-    cells = lines.where(~F.col("value").isin("", *(header or ()))).select(F.split("value", "\t").alias("cells"))
-    table = cells.selectExpr(*(f"get(cells, {at}) AS {name}" for at, name in enumerate(columns)))
+    (header,) = spark.read.text(unquote(min(lines.inputFiles()))).first() or ("",)
+    positions = {_column_name(heading): at for at, heading in enumerate(header.split("\t"))}
+    missing = [name for name in columns or () if name not in positions]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    cells = lines.where(~F.col("value").isin("", header)).select(F.split("value", "\t").alias("cells"))
+    table = cells.selectExpr(*(f"get(cells, {positions[name]}) AS {quoted(name)}" for name in columns or positions))
     return nullify_tokens(table, [MISSING_CELL, ""])
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelforge.functions.text import quoted
 from reelforge.operators.columns import filter_kind, nullify_tokens
 from reelforge.sources.folders import exists
 from reelforge.sources.stores import empty_table
@@ -26,7 +27,7 @@ FILM = "movie"
 
 def text_schema(columns: list[str]) -> str:
     """The schema of a table whose cells are all text."""
-    return ", ".join(f"{column} string" for column in columns)
+    return ", ".join(f"{quoted(column)} string" for column in columns)
 
 
 SCHEMAS = {

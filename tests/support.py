@@ -22,7 +22,7 @@ ARROW_TYPES = {
 
 def arrow_table(rows, ddl):
     """Rows as an Arrow table; a short row is filled up with nulls."""
-    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(",")))
+    schema = pa.schema((name.strip("`"), ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(",")))
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 

@@ -49,15 +49,22 @@ def test_the_cohort_is_cut_from_published_files_and_reloads_without_them(spark,
         records = table_rows(awkward_dir, table)
         lines = ["\t".join(records[0]), *("\t".join(cell or "" for cell in record.values()) for record in records)]
         (tmp_path / dump_file_name(table)).write_bytes(gzip.compress("\n".join(lines).encode()))
+    (tmp_path / "title.ratings.tsv.gz").write_bytes(gzip.compress(b"tconst\tnumVotes\ntt1\t7\ntt8\t9\n"))
     (tmp_path / "wanted.json").write_text(json.dumps(table_rows(awkward_dir, "wanted"), indent=2))
     view = jobs.catalogue_rebuild_subset(spark, "/nowhere", out_dir, dump_dir=str(tmp_path))
     assert_same_rows(view.toArrow(), expected("catalogue_rebuild_subset", awkward_dir))
-    assert set(load_extracts(spark, f"{out_dir}/cohort_extracts")) == set(DUMPS)
-    report = jobs.catalogue_reload_subset(spark, "/nowhere", out_dir)
+    assert set(load_extracts(spark, f"{out_dir}/cohort_extracts")) == {*DUMPS, "title_ratings"}
+    report = jobs.catalogue_reload_subset(spark, "/nowhere", out_dir).where("table_name <> 'title_ratings'")
+    assert rows(stored("cohort_catalogue/title_ratings"), "tconst", "num_votes") == [("tt1", 7)]
     assert_same_rows(report.toArrow(), expected("catalogue_reload_subset", awkward_dir))
     assert rows(stored("cohort_catalogue/person_titles")) == rows(view)
 
 
+def test_exact_keys_keep_longer_keys_out_of_the_cohort(spark, awkward_dir):
+    loose, exact = (set(rows(jobs.cohort_person_titles(spark, awkward_dir, flag), "nconst")) for flag in (False, True))
+    assert exact == {("nm1",), ("nm2",)} and loose - exact == {("nm4",)}
+
+
 def test_conversion_types_good_rows_keeps_bad_ones_and_is_not_repeated(
     spark, awkward_dir, out_dir, stored, monkeypatch
 ):
@@ -76,8 +83,9 @@ def test_only_the_newest_export_file_is_opened(spark, tmp_path):
     assert rows(loaded) == [(1, "New", None, None, None, date(2021, 1, 2))]
 
 
-def test_history_takes_each_export_once_even_if_an_old_one_comes_late(spark, awkward_dir, make_data, out_dir):
-    early = [tuple(line.values()) for line in table_rows(awkward_dir, "export_lines") if "12_31" in line["export_file"]]
+@pytest.mark.parametrize("first", ["_2020", "10_31", "12_31"], ids=["all but one", "oldest", "older come late"])
+def test_history_takes_each_export_once_whichever_came_first(spark, awkward_dir, make_data, out_dir, first):
+    early = [tuple(line.values()) for line in table_rows(awkward_dir, "export_lines") if first in line["export_file"]]
     jobs.export_title_history(spark, make_data(export_lines=early), out_dir)
     jobs.export_title_history(spark, awkward_dir, out_dir)
     version = newest_version(spark, f"{out_dir}/export_history")

@@ -1,10 +1,12 @@
 """Every job with one right answer returns what its SQL definition or a brute-force model says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelforge.jobs import JOBS
 from tests.expected import EXACT_JOBS, expected
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 # The reports that have a row per table, column, reference or source whatever the data holds.
 ROWS_WITHOUT_INPUT = {
@@ -17,18 +19,33 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    wanted = expected(name, awkward_dir)
-    assert wanted.num_rows
-    assert_same_rows(JOBS[name](spark, awkward_dir).toArrow(), wanted)
+@pytest.fixture(scope="module")
+def folders(awkward_dir, sample_dir, tmp_path_factory):
+    return {"awkward": awkward_dir, "sample": sample_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected tests' jobs, a few running at once, since on small tables they mostly wait for planning."""
 
+    def run(name, data):
+        return JOBS[name](spark, folders[data]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["awkward", "sample"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir).toArrow(), expected(name, sample_dir))
+def test_result_is_as_defined(results, folders, name, data):
+    wanted = expected(name, folders[data])
+    assert wanted.num_rows
+    assert_same_rows(results[name, data].result(), wanted)
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, make_data, name):
-    assert len(JOBS[name](spark, make_data()).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_no_input_is_no_error(results, name, data):
+    assert results[name, data].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

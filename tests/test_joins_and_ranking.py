@@ -51,7 +51,7 @@ def test_short_and_long_lists_find_the_same_substrings(spark, monkeypatch, inlin
     monkeypatch.setattr(joins, "MAX_INLINE_NEEDLES", inline_limit)
     texts = ["tt10", "tt10", "tt2", "t.2", "x,a,b", "TT1", "a🎬 (", "", None]
     table, listed = frame(spark, enumerate(texts), "at int, list string"), frame(spark, zip(needles), "key string")
-    assert [row[1] for row in rows(mentions_any(table, "list", listed, "hit"), "at", "hit")] == [
+    assert [row[1] for row in rows(mentions_any(table, F.col("list"), listed, "hit"), "at", "hit")] == [
         text is not None and any(needle in text for needle in needles if needle is not None) for text in texts
     ]
 

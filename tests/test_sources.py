@@ -35,8 +35,11 @@ def test_dumps_and_extracts_read_back_unchanged(spark, records):
 
 
 def test_a_published_dump_is_read_without_quoting(spark, tmp_path):
-    (tmp_path / "d.tsv.gz").write_bytes(gzip.compress(b'first\tsecond\n\\N\t\n"Open\tNA\n'))
-    assert rows(read_dump(spark, str(tmp_path / "d.tsv.gz"), ["a", "b"])) == [(None, None), ('"Open', "NA")]
+    (tmp_path / "d.tsv.gz").write_bytes(gzip.compress(b'titleId\tregion\n\\N\t\n"Open\tNA\n'))
+    path = str(tmp_path / "d.tsv.gz")
+    assert rows(read_dump(spark, path, ["region_code", "title_id"])) == [(None, None), ("NA", '"Open')]
+    with pytest.raises(ValueError, match="no column tconst"):
+        read_dump(spark, path, ["tconst"])
 
 
 def test_numbered_lines_read_back_unchanged(spark, out_dir):
