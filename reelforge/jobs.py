@@ -19,7 +19,13 @@ from reelforge.plans.catalogue.conversion import convert_dumps, narrow_integer_c
 from reelforge.plans.catalogue.datasets import discover_datasets
 from reelforge.plans.catalogue.sampling import sample_catalogue
 from reelforge.plans.catalogue.titles import localised_titles, series_season_rollup
-from reelforge.plans.enrichment.backlog import enrichment_coverage, pending_keys, plan_refresh, schedule_backlog
+from reelforge.plans.enrichment.backlog import (
+    enrichment_coverage,
+    pending_keys,
+    plan_refresh,
+    prioritise_backlog,
+    schedule_backlog,
+)
 from reelforge.plans.enrichment.refresh import refresh_all_sources
 from reelforge.plans.enrichment.saved import migrate_saved_stores, profile_store_columns
 from reelforge.plans.enrichment.stores import (
@@ -108,6 +114,7 @@ JOBS = {
         localised_titles,
         pending_keys,
         plan_refresh,
+        prioritise_backlog,
         schedule_backlog,
         enrichment_coverage,
         refresh_all_sources,

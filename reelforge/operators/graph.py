@@ -14,18 +14,16 @@ from reelforge.operators.joins import salted_join
 from reelforge.session import run_concurrently
 from reelforge.sources.scratch import materialise, materialise_counting, materialise_if_large
 
-# About the most neighbours that one row holds; a node with more gets several rows.
+# About the most neighbours that one row holds. A hub gets several rows, which joins keep apart.
 BLOCK_SIZE = 2000
+HOT_HUB_BLOCKS = 50
 
 # PageRank iterations in one plan share the shuffle of the links; between plans the scores are written out.
 ITERATIONS_PER_PLAN = 5
 
 
 def neighbour_lists(links: DataFrame, node: str, neighbour: str, block_size: int | None = None) -> DataFrame:
-    """Distinct links as ``(node, degree, block, neighbours)``.
-
-    A hub is cut into blocks, so that no list is unbounded and joins on ``node`` meet few rows per key.
-    """
+    """Links, which must be distinct, as ``(node, degree, block, neighbours)``; no list is unbounded."""
     pairs = links.select(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
     sized = salted_join(pairs, pairs.groupBy("node").agg(F.count("*").alias("degree")), "node")
     block = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / (block_size or BLOCK_SIZE)))
@@ -45,7 +43,9 @@ def hop_distances(links: DataFrame, node: str, via: str, seeds: DataFrame) -> Da
     outward, back = _both_directions(links, node, via)
 
     def reached_from(nodes: DataFrame, lists: DataFrame) -> DataFrame:
-        return lists.join(nodes, "node", "left_semi").select(F.explode("neighbours").alias("node")).distinct()
+        hubs = lists.where(F.col("degree") > BLOCK_SIZE)
+        own = salted_join(lists, nodes, "node", "left_semi", hot_rows=HOT_HUB_BLOCKS, keys_like=hubs)
+        return own.select(F.explode("neighbours").alias("node")).distinct()
 
     levels = []
     frontier = seeds.select(F.col(node).alias("node")).distinct()
@@ -68,14 +68,18 @@ def page_rank(links: DataFrame, node: str, via: str, iterations: int, damping: f
     sides = _both_directions(links, node, via)
     degrees = [side.select("node", "degree").distinct() for side in sides]
     n_nodes = union_all(degrees).count() or 1
-    scores = degrees[iterations % 2].select("node", F.lit(1 / n_nodes).alias("score"))
+    scores = degrees[iterations % 2].withColumn("score", F.lit(1 / n_nodes))
     for remaining in range(iterations, 0, -1):
-        senders = sides[remaining % 2].join(scores, "node")
-        sent = senders.selectExpr("explode(neighbours) AS node", "score / degree AS share")
-        scores = sent.groupBy("node").agg(((1 - damping) / n_nodes + damping * F.sum("share")).alias("score"))
+        # A hub's share goes to each of its blocks separately, so that its links spread over all tasks.
+        blocks = f"explode(sequence(0, (degree - 1) DIV {BLOCK_SIZE})) AS block"
+        shares = scores.selectExpr("node", blocks, "score / degree AS share")
+        sent = sides[remaining % 2].join(shares, ["node", "block"]).selectExpr("explode(neighbours) AS node", "share")
+        scores = sent.groupBy("node").agg(
+            ((1 - damping) / n_nodes + damping * F.sum("share")).alias("score"), F.count("*").alias("degree")
+        )
         if remaining % ITERATIONS_PER_PLAN == 1 and remaining > 1:
             scores = materialise(scores)
-    return scores.join(degrees[0], "node").withColumnRenamed("node", node)
+    return scores.withColumnRenamed("node", node)
 
 
 def resolve_chains(nodes: DataFrame) -> DataFrame:

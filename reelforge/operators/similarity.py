@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelforge.functions.text import trigrams
 from reelforge.operators.columns import evaluate_once
 from reelforge.operators.joins import salted_join
-from reelforge.sources.scratch import materialise_if_large
+from reelforge.sources.scratch import materialise
 
 # Six minima per band keep strings that merely share a word from meeting. The number of bands follows
 # from the chance of missing a pair that lies exactly on the threshold; closer pairs are missed far less.
@@ -37,7 +37,8 @@ def _band_keys(gram_hashes: Column, bands: int) -> Column:
 def _buckets(texts: DataFrame, side: str, bands: int) -> DataFrame:
     grams = texts.toDF("text").where("length(text) >= 3").distinct().select("text", trigrams("text").alias("grams"))
     keyed = evaluate_once(grams, "keys", _band_keys(F.transform("grams", lambda gram: F.xxhash64(gram)), bands))
-    return keyed.selectExpr(f"text AS {side}", f"size(grams) AS n_{side}", "explode(keys) AS bucket")
+    # Written out because the planner doesn't see that every string becomes many rows, and might broadcast them.
+    return materialise(keyed.selectExpr(f"text AS {side}", f"size(grams) AS n_{side}", "explode(keys) AS bucket"))
 
 
 def similar_strings(lefts: DataFrame, rights: DataFrame, threshold: float) -> DataFrame:
@@ -47,8 +48,7 @@ def similar_strings(lefts: DataFrame, rights: DataFrame, threshold: float) -> Da
     strings with the same trigrams always meet.
     """
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND))) if threshold < 1 else 1
-    probes = _buckets(lefts, "a", bands)
-    met = salted_join(materialise_if_large(_buckets(rights, "b", bands)), probes, "bucket", hot_rows=HOT_BUCKET_ROWS)
+    met = salted_join(_buckets(rights, "b", bands), _buckets(lefts, "a", bands), "bucket", hot_rows=HOT_BUCKET_ROWS)
     candidates = met.where(F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= threshold).drop("bucket").distinct()
     compared = evaluate_once(candidates, "n_shared", F.size(F.array_intersect(trigrams("a"), trigrams("b"))))
     scored = compared.selectExpr("a", "b", "n_shared / (n_a + n_b - n_shared) AS similarity")

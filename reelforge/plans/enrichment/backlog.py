@@ -12,11 +12,14 @@ from reelforge.operators.ranking import number_rows, take_budget
 from reelforge.plans.enrichment.saved import saved_keys
 from reelforge.plans.enrichment.source import KEY, Source
 from reelforge.plans.enrichment.stores import BOX_OFFICE, DETAILS, RATINGS, SEARCH, SOURCES
+from reelforge.plans.network.reach import title_centrality
 from reelforge.plans.responses.screening import from_sources, screen
 from reelforge.sources.scratch import materialise, output_folder
 from reelforge.sources.stores import replace_store
 from reelforge.sources.tables import Tables
 
+TITLE_SOURCES = (RATINGS, SEARCH, BOX_OFFICE)
+
 # Keys per run when the backlog is worked off in small, frequent runs.
 RUN_SIZES = {"ratings": 500, "details": 100, "search": 500, "boxoffice": 500}
 
@@ -43,13 +46,13 @@ def candidate_progress(tables: Mapping[str, DataFrame], sources: Sequence[Source
     return candidates.join(progress, ["source_name", KEY], "left").fillna(untouched)
 
 
-def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return candidate_progress(Tables(spark, data_dir)).where("NOT (saved OR accepted)")
+def _backlog(spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    return candidate_progress(Tables(spark, data_dir), sources).where("NOT (saved OR accepted)")
 
 
 def _key_number() -> Column:
     """Sorting by this and then by the key orders ids numerically and title keys as text."""
-    return F.when(F.col("source_name") == DETAILS.name, F.col(KEY).cast("bigint")).otherwise(0)
+    return F.when(F.col("source_name") == DETAILS.name, F.col(KEY).try_cast("bigint")).otherwise(0)
 
 
 def pending_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,26 @@ def plan_refresh(
     return replace_store(union_all(plans), f"{output_folder(spark, out_dir)}/requests")
 
 
+def prioritise_backlog(spark: SparkSession, data_dir: str, budgets: Mapping[str, int] | None = None) -> DataFrame:
+    """The next run's requests for the title-keyed sources, spending each budget on the most central titles.
+
+    A key's ``priority`` is its title's centrality relative to the average, divided by one more than
+    its failed attempts, so that an important title that keeps failing gives way to others.
+    """
+    budgets = budgets_by_source(budgets)
+    scores = materialise(title_centrality(spark, data_dir).selectExpr(f"tconst AS {KEY}", "score"))
+    importance = F.coalesce(F.col("score") / scores.agg(F.avg("score")).scalar(), F.lit(0.0))
+    priority = F.round(importance / (F.col("n_attempts") + 1), 6)
+    backlog = _backlog(spark, data_dir, TITLE_SOURCES).join(scores, KEY, "left")
+    weighted = materialise(backlog.select("source_name", KEY, "name", priority.alias("priority")))
+
+    def plan(source: Source) -> DataFrame:
+        own = from_sources(weighted, source.name).withColumn("rank", -F.col("priority"))
+        return source.requests(take_budget(own, budgets[source.name], ["rank", KEY]))
+
+    return union_all(map(plan, TITLE_SOURCES)).select("source_name", KEY, "position", "priority", "request_url")
+
+
 def schedule_backlog(spark: SparkSession, data_dir: str, run_sizes: Mapping[str, int] | None = None) -> DataFrame:
     """The backlog spread over future runs, least-tried keys first, so keys that always fail can't hog the quota."""
     run_size = literal_map(per_source(RUN_SIZES, run_sizes))[F.col("source_name")]
@@ -103,7 +126,7 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     decade = F.when(four_digit_year(year).isNotNull(), F.concat(year.substr(1, 3), F.lit("0s"))).otherwise("unknown")
     decades = tables["title_basics"].select(F.col("tconst").alias(KEY), decade.alias("decade"))
     counts = (
-        candidate_progress(tables, (RATINGS, SEARCH, BOX_OFFICE))
+        candidate_progress(tables, TITLE_SOURCES)
         .join(decades, KEY)
         .groupingSets([["source_name", "decade"], ["source_name"]], "source_name", "decade")
         .agg(

@@ -61,7 +61,7 @@ class Details(Source):
 
     def report(self, rows: DataFrame, **more: str) -> DataFrame:
         return project(
-            rows.withColumn("id", F.col(KEY).cast("bigint")),
+            rows.withColumn("id", F.col(KEY).try_cast("bigint")),
             *"id seq imdb_id title release_date runtime budget revenue vote_average".split(),
             collection_id="belongs_to_collection.id",
             collection_name="belongs_to_collection.name",

@@ -3,12 +3,6 @@ SELECT source_name, request_key,
        row_number() OVER (
            PARTITION BY source_name ORDER BY if(source_name = 'details', request_key, '0')::BIGINT, request_key
        ) AS "position",
-       CASE source_name
-           WHEN 'ratings' THEN 'https://ratings.example/?i=' || request_key || '&plot=full'
-           WHEN 'details' THEN 'https://details.example/3/movie/' || request_key
-           WHEN 'boxoffice' THEN 'https://boxoffice.example/title/' || request_key || '?ref_=bo_se_r_1'
-           ELSE concat('https://search.example/search?term=', replace(url_encode(primary_title), '%20', '+'),
-                       '&explicit=Y&media=movie&country=us')
-       END AS request_url
+       request_url
 FROM pending_keys JOIN candidate_keys USING (source_name, request_key)
 QUALIFY "position" <= if(source_name = 'search', 1000, 2000)

@@ -52,7 +52,8 @@ def migrate_saved_stores(
         files = union_all(read_store_files(spark, path, source) for source, path in store_paths.items())
     else:
         files = read_table(spark, data_dir, "saved_stores")
-    unreadable = parse_column_json(files, "store_json").where("columns IS NULL").drop("columns")
+    has_no_table = F.col("columns").isNull() | ~F.col("source_name").isin(*SOURCE_NAMES)
+    unreadable = parse_column_json(files, "store_json").where(has_no_table).drop("columns")
     rows, _ = run_concurrently(
         spark, lambda: checkpoint(saved_rows(files)), lambda: replace_store(unreadable, f"{folder}/unreadable")
     )

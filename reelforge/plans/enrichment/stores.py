@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.operators.columns import union_evolving
+from reelforge.operators.columns import union_all, union_evolving
 from reelforge.operators.joins import pending_keys, prefilter
 from reelforge.plans.enrichment.box_office import BoxOffice
 from reelforge.plans.enrichment.details import Details
@@ -49,6 +49,11 @@ def earlier_rows(source: Source, tables: Mapping[str, DataFrame]) -> DataFrame:
     return source.from_saved(saved_rows(files).drop("source_name", "n_values"))
 
 
+def saved_and_delivered(source: Source, tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """The key and ``columns`` of the source's saved and new rows."""
+    return union_all(rows(source, tables).select(KEY, *columns) for rows in (earlier_rows, delivered_rows))
+
+
 def update_store(
     source: Source,
     candidates: DataFrame,

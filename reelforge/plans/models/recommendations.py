@@ -1,4 +1,10 @@
-"""Suggestions for the wanted list, by TF-IDF similarity over people, genres and plot words."""
+"""Suggestions for the wanted list, from the people, genres and plot words that titles share.
+
+Two things are learned: from the catalogue, how telling each trait is (TF-IDF), and from the list
+itself, which kinds of trait hold it together.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +20,8 @@ from reelforge.plans.responses.screening import accepted
 from reelforge.sources.scratch import materialise
 from reelforge.sources.tables import Tables
 
-# How much each kind of trait contributes to the similarity of two titles.
-KIND_SHARES = {"person": 0.5, "plot": 0.3, "genre": 0.2}
+KINDS = ("person", "plot", "genre")
+MIN_VARIANCE = 1e-12
 
 
 def _traits(tables: Tables) -> DataFrame:
@@ -28,18 +34,17 @@ def _traits(tables: Tables) -> DataFrame:
     return union_all(rows.toDF("tconst", "trait").withColumn("kind", F.lit(kind)) for kind, rows in by_kind.items())
 
 
-def similarity_to_list(traits: DataFrame, listed: DataFrame, n_titles: int) -> DataFrame:
-    """Each other title's summed cosine similarity to the ``listed`` ones, and the trait that adds most to it.
+def _cosines(traits: DataFrame, listed: DataFrame, n_titles: int) -> DataFrame:
+    """Per title and kind, the summed ``cosine`` to the other listed titles and the ``trait`` that adds most.
 
-    Traits are weighted by their rarity in the catalogue. A sum of dot products is one dot product
-    with the list's summed vectors, so titles are never compared in pairs.
+    A sum of dot products is one dot product with the list's summed vectors, so no titles are paired.
     """
     trait = ["kind", "trait"]
     rarity = traits.groupBy(*trait).agg(F.log1p(n_titles / F.count("*")).alias("weight"))
-    own = materialise(join_summary(traits, listed, "tconst", "left_semi").join(rarity, trait))
+    own = materialise(salted_join(join_summary(traits, listed, "tconst", "left_semi"), rarity, trait))
     lengths = own.groupBy("tconst", "kind").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
     taste = salted_join(own, lengths, ["tconst", "kind"]).groupBy(*trait).agg(F.expr("sum(weight / length) AS liking"))
-    by_kind = (
+    cosines = (
         salted_join(traits, rarity.join(taste, trait, "left"), trait)
         .groupBy("tconst", "kind")
         .agg(
@@ -47,14 +52,32 @@ def similarity_to_list(traits: DataFrame, listed: DataFrame, n_titles: int) -> D
             F.expr("max(struct(weight * liking, trait)).trait AS trait"),
         )
         .where("cosine IS NOT NULL")
-        .withColumn("part", F.col("cosine") * literal_map(KIND_SHARES)[F.col("kind")])
     )
-    scores = by_kind.groupBy("tconst").agg(
-        F.round(F.sum("part"), 9).alias("score"), F.max(F.struct("part", "kind", "trait")).alias("reason")
+    flagged = cosines.join(listed.withColumn("listed", F.lit(True)), "tconst", "left").fillna({"listed": False})
+    return flagged.withColumn("cosine", F.expr("cosine - int(listed)"))
+
+
+def _kind_weights(cosines: DataFrame, n_titles: int) -> dict[str, float]:
+    """Fisher's discriminant: a kind counts by how many deviations listed titles stand out in it, plus one."""
+    moments = cosines.groupBy("kind").agg(
+        F.sum("cosine"), F.expr("sum(cosine * cosine)"), F.expr("avg(cosine) FILTER (WHERE listed)")
     )
-    return scores.join(listed, "tconst", "left_anti").selectExpr(
-        "tconst", "score", "reason.kind AS shared_kind", "reason.trait AS shared_trait"
+    weights = dict.fromkeys(KINDS, 1.0)
+    for kind, total, squares, listed_mean in moments.collect():
+        mean = total / n_titles
+        deviation = math.sqrt(max(squares / n_titles - mean**2, MIN_VARIANCE))
+        weights[kind] = (1 + max(listed_mean - mean, 0) / deviation) / deviation
+    return {kind: weight / sum(weights.values()) for kind, weight in weights.items()}
+
+
+def similarity_to_list(traits: DataFrame, listed: DataFrame, n_titles: int) -> DataFrame:
+    """Each unlisted title's ``score`` against the ``listed`` ones, and the trait that adds most to it."""
+    cosines = materialise(_cosines(traits, listed, n_titles))
+    part = F.col("cosine") * literal_map(_kind_weights(cosines, n_titles))[F.col("kind")]
+    scores = cosines.where("NOT listed").groupBy("tconst").agg(
+        F.round(F.sum(part), 9).alias("score"), F.max(F.struct(part, "kind", "trait")).alias("reason")
     )
+    return scores.selectExpr("tconst", "score", "reason.kind AS shared_kind", "reason.trait AS shared_trait")
 
 
 def recommend_wanted_titles(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -60,7 +60,7 @@ def _best_in_crowds(payloads: DataFrame, titles: DataFrame) -> DataFrame:
         probes = probes.selectExpr("*", f"explode(array('any', 'none') || array_compact({near})) AS {field}")
     shelf = ["name", *TOLERANCES]
     firsts = filed.groupBy(*shelf).agg(F.expr("min(struct(-is_film, tconst, is_film, listed)) AS first"))
-    found = salted_join(probes, firsts, shelf)
+    found = salted_join(materialise(probes), materialise(firsts), shelf)
     return found.select(*payloads.columns, "first.tconst", "first.is_film", "first.listed").distinct()
 
 
