@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     LongType,
+    MapType,
     NullType,
     StringType,
     StructField,
@@ -22,8 +23,8 @@ from reelforge.functions.pairs import pair, pairs_to_map
 from reelforge.operators.columns import evaluate_once, flatten
 from reelforge.session import prepare
 
-# A payload with more fields than this uses data as member names and doesn't belong in a wide table.
-MAX_COLUMNS = 2000
+# An object with more members than this uses data as names, and is kept as a map instead of as columns.
+MAX_MEMBERS = 500
 
 # Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed
 # inside a frame, and counts only if the parser finds this mark right behind it.
@@ -55,6 +56,8 @@ def _storable(data_type: DataType, in_array: bool = False) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_storable(data_type.elementType, in_array=True))
     if isinstance(data_type, StructType):
+        if len(data_type) > MAX_MEMBERS:
+            return MapType(StringType(), StringType())
         ambiguous = in_array and len({name.lower() for name in data_type.names}) < len(data_type)
         if ambiguous or not data_type.fields:
             return StringType()
@@ -64,29 +67,27 @@ def _storable(data_type: DataType, in_array: bool = False) -> DataType:
     return StringType() if isinstance(data_type, (NullType, VariantType)) else data_type
 
 
-def discover_schema(df: DataFrame, column: str) -> StructType:
-    """The union of the fields of all objects in a ``variant`` column, from one pass over every row."""
+def discover_schema(df: DataFrame, column: str) -> DataType:
+    """A type that holds every value of a ``variant`` column, from one pass over all rows."""
     described = df.agg(F.schema_of_variant_agg(column)).first()[0]
     quoted_name_or_object = r"`(?:[^`]|``)*`|OBJECT<"
     ddl = re.sub(quoted_name_or_object, lambda match: "STRUCT<" if match[0] == "OBJECT<" else match[0], described)
-    schema = _storable(DataType.fromDDL(ddl))
-    return schema if isinstance(schema, StructType) else StructType()
+    return _storable(DataType.fromDDL(ddl))
 
 
 def spread_fields(df: DataFrame, column: str = "payload", as_text: bool = False) -> DataFrame:
-    """Replace a ``variant`` column by a typed ``parent.child`` column for every field that occurs.
+    """Replace a ``variant`` column of objects by a typed ``parent.child`` column for every field that occurs.
 
     With ``as_text``, every top-level field becomes one text column, whatever it holds.
     """
     schema = discover_schema(df, column)
+    if isinstance(schema, MapType):
+        return df.withColumn(column, F.col(column).try_cast(schema))
+    if not isinstance(schema, StructType):
+        return df.drop(column)
     if as_text:
         schema = StructType([StructField(name, StringType()) for name in schema.names])
-    if not schema.fields:
-        return df.drop(column)
-    wide = flatten(df.withColumn(column, F.col(column).try_cast(schema)), column)
-    if len(wide.columns) > MAX_COLUMNS:
-        raise ValueError(f"{column} has more than {MAX_COLUMNS} different fields")
-    return wide
+    return flatten(df.withColumn(column, F.col(column).try_cast(schema)), column)
 
 
 def parse_column_json(files: DataFrame, text: str) -> DataFrame:

@@ -24,10 +24,14 @@ def profile_enriched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_office_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New release rows with a column for every header and fact on the pages, and every money column parsed."""
+    """New release rows with a column for each header and fact on the pages, and every money column parsed.
+
+    Should the pages have more names than a table can have columns, the rarest stay in the JSON object ``others``.
+    """
     entries = F.concat(*(F.coalesce(F.map_entries(holder), F.array()) for holder in PROMOTED))
     releases = delivered_rows(BOX_OFFICE, Tables(spark, data_dir))
-    rows = materialise(releases.select("tconst", "row_no", pairs_to_map(entries).alias("entries")))
-    names = distinct_names({name: name for name in common_keys(rows, F.col("entries")) if name}, rows.columns)
-    wide = pairs_to_columns(rows, F.col("entries"), names).drop("entries")
+    rows = materialise(releases.select("tconst", "row_no", pairs_to_map(entries).alias("others")))
+    names = distinct_names({name: name for name in common_keys(rows, F.col("others")) if name}, rows.columns)
+    left_over = F.map_filter("others", lambda name, _: ~name.isin(list(names)))
+    wide = pairs_to_columns(rows, F.col("others"), names).withColumn("others", F.to_json(left_over))
     return parse_money(nullify_tokens(wide, [NO_VALUE], list(names.values())))

@@ -53,7 +53,7 @@ def _credited_names(cast: DataFrame, people: DataFrame, credits: DataFrame) -> D
     """``(tconst, actor_name, nconst)`` for at least every cast name that a credited person bears.
 
     Going from credits to names never pairs a common name's titles with all its bearers. Only a key
-    with very many names would multiply its credits, so such keys are reached the other way round.
+    with very many names would multiply its credits, so such keys are reached from the names instead.
     """
     many_named, n_many = materialise_counting(people.groupBy("nconst").count().where(F.col("count") > MANY_NAMES))
     if not n_many:

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item", bound=Hashable)
@@ -42,6 +44,16 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs in ``settings``, so that other work in the first is unaffected."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        # Settings of the application as a whole can't be set on a session, and needn't be.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    return session
+
+
 def run_concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that small ones fill the cores that large ones leave idle.
 

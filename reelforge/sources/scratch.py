@@ -16,11 +16,12 @@ SMALL_INPUT_BYTES = 16 * 2**20
 _BYTES_WORTH_A_TASK = 2**17
 
 _lock = threading.Lock()
-_roots: dict[str, str] = {}
+_roots: dict[tuple[str, str], str] = {}
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that the session names; only on a single machine may a temporary one stand in."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not spark.sparkContext.master.startswith("local"):
@@ -31,17 +32,17 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    """This application's own folder under ``spark.checkpoint.dir``."""
+    """This application's own folder within the shared one."""
     context = spark.sparkContext
     with _lock:
+        shared = _shared_folder(spark)
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(_shared_folder(spark))
-        parent = context.getCheckpointDir()
-        if parent not in _roots:
-            root = f"{parent}/scratch-{uuid4().hex}"
+            context.setCheckpointDir(shared)
+        if (context.applicationId, shared) not in _roots:
+            root = f"{shared}/reelforge-{uuid4().hex}"
             make_transient_folder(spark, root)
-            _roots[parent] = root
-        return _roots[parent]
+            _roots[context.applicationId, shared] = root
+        return _roots[context.applicationId, shared]
 
 
 def fresh_folder(spark: SparkSession) -> str:

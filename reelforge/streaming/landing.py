@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.session import with_settings
 from reelforge.sources.folders import list_names, read_note
 from reelforge.sources.scratch import checkpoint
 
@@ -15,6 +16,9 @@ WAVES = 3
 # What a stop can lose at most. Batches take the files in the order in which they landed.
 FILES_PER_BATCH = 1000
 
+# Spark keeps a state store per shuffle partition, which a cluster has far too many of for a small state.
+STATE_PARTITIONS = 4
+
 
 def waves(table: DataFrame, order: str, n_waves: int = WAVES) -> dict[str, DataFrame]:
     """All rows, cut into consecutive ranges of the integer column ``order``, by a label for each range."""
@@ -31,8 +35,8 @@ class Consumer:
     """A stream over landed Parquet files that keeps its progress under ``folder``.
 
     ``apply_batch`` gets each batch with a label that is the same if the batch is replayed after a
-    failure, which lets it publish exactly once. With ``aggregate``, it gets that streaming
-    aggregation's changed rows instead.
+    failure, which lets it publish exactly once. With ``aggregate``, a streaming aggregation
+    with few groups, it gets that aggregation's changed rows instead.
     """
 
     folder: str
@@ -42,6 +46,8 @@ class Consumer:
     def drain(self, like: DataFrame, landing_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> None:
         """Process the files, with the columns of ``like``, that earlier runs haven't seen; then stop."""
         spark, progress = like.sparkSession, f"{self.folder}/progress"
+        if self.aggregate:
+            spark = with_settings(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             stream_id = json.loads(read_note(spark, f"{progress}/metadata"))["id"]

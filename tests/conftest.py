@@ -3,11 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from reelforge.operators import graph, joins
 from reelforge.session import build_session
-from reelforge.sources import scratch
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_tables
+from tests.support import large_data_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's zone, so tests run in one with an odd offset and summer time.
@@ -50,12 +49,6 @@ def out_dir(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths meant for big data: nothing is small or broadcast, and three rows make a key hot."""
-    monkeypatch.setattr(scratch, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(joins, "MAX_INLINE_NEEDLES", 1)
-    monkeypatch.setattr(graph, "BLOCK_SIZE", 2)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield

@@ -1,13 +1,18 @@
-"""Building data folders and comparing results."""
+"""Building data folders, running jobs and comparing results."""
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from reelforge.operators import graph, joins
+from reelforge.sources import scratch
 from reelforge.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -86,3 +91,36 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table):
     for got, wanted in zip(_comparable(actual), _comparable(expected)):
         assert all(map(_close, got.values(), wanted.values())), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+@contextmanager
+def large_data_paths(spark):
+    """Take the paths meant for big data: nothing is small or broadcast, and three rows make a key hot."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "SMALL_INPUT_BYTES", -1)
+        patch.setattr(joins, "HOT_KEY_ROWS", 3)
+        patch.setattr(joins, "MAX_INLINE_NEEDLES", 1)
+        patch.setattr(graph, "BLOCK_SIZE", 1)
+        patch.setattr(graph, "HOT_HUB_BLOCKS", 1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@contextmanager
+def side_by_side(request, run, *parameters):
+    """Futures of ``run`` for every selected test that uses the requesting fixture, by its ``parameters``.
+
+    On small tables jobs mostly wait for planning, so running a few at once saves most of the time.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [
+        tuple(map(test.callspec.params.get, parameters)) for test in tests if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(run, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -78,7 +78,8 @@ def test_every_field_that_occurs_gets_a_typed_column(spark):
     assert rows(wide, "seq", "mixed", "`a.b c`") == [(0, "1", 1), (1, '{"x":1}', None)]
 
 
-def test_payloads_with_too_many_fields_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(documents, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        spread_fields(payloads(spark, '{"a": 1, "b": 2, "c": 3}'))
+def test_objects_with_too_many_members_are_kept_whole_as_maps(spark, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_MEMBERS", 2)
+    wide, as_map = '{"a": 1, "b": "x", "c": [3]}', {"a": "1", "b": "x", "c": "[3]"}
+    assert rows(spread_fields(payloads(spark, f'{{"id": 7, "by_day": {wide}}}')), "id", "by_day") == [(7, as_map)]
+    assert rows(spread_fields(payloads(spark, wide)), "payload") == [(as_map,)]

@@ -1,12 +1,10 @@
 """Every job with one right answer returns what its SQL definition or a brute-force model says."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from reelforge.jobs import JOBS
 from tests.expected import EXACT_JOBS, expected
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, side_by_side, write_tables
 
 # The reports that have a row per table, column, reference or source whatever the data holds.
 ROWS_WITHOUT_INPUT = {
@@ -26,15 +24,11 @@ def folders(awkward_dir, sample_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected tests' jobs, a few running at once, since on small tables they mostly wait for planning."""
-
     def run(name, data):
         return JOBS[name](spark, folders[data]).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(request, run, "name", "data") as running:
+        yield running
 
 
 @pytest.mark.parametrize("data", ["awkward", "sample"])

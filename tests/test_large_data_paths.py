@@ -7,22 +7,34 @@ import pytest
 from reelforge.jobs import JOBS
 from reelforge.plans.responses import linking
 from tests.expected import expected
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, large_data_paths, plan_of, side_by_side
 
 JOINING_JOBS = """
     apply_media_sync audit_repeated_people catalogue_components catalogue_load_full classify_responses
     cohort_person_titles duplicate_remote_items expand_cohort_hops export_people_json fetch_run_summary
     film_master_table frequent_collaborators localised_titles match_export_by_alias match_media_to_titles
     person_box_office refresh_all_sources related_titles resolve_cast_names resolve_remote_paths schedule_backlog
-    select_cohort_by_token series_season_rollup stream_key_ledger title_centrality title_id_crosswalk
+    select_cohort_by_token series_season_rollup stream_enrich_ratings stream_key_ledger title_centrality
+    title_id_crosswalk
 """.split()
 
 
-@pytest.mark.parametrize("name", JOINING_JOBS)
-def test_same_result_without_any_broadcast(spark, as_if_large, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert not re.search("Broadcast|Cartesian", plan_of(result))
-    assert_same_rows(result.toArrow(), expected(name, awkward_dir))
+class TestWithoutAnyBroadcast:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, awkward_dir):
+        def run(name):
+            result = JOBS[name](spark, awkward_dir)
+            return result.toArrow(), plan_of(result)
+
+        with large_data_paths(spark), side_by_side(request, run, "name") as running:
+            yield running
+
+    @pytest.mark.parametrize("name", JOINING_JOBS)
+    def test_result_is_the_same(self, results, awkward_dir, name):
+        result, plan = results[(name,)].result()
+        assert not re.search("Broadcast|Cartesian", plan)
+        assert_same_rows(result, expected(name, awkward_dir))
 
 
 def test_people_with_many_names_resolve_the_same(spark, awkward_dir, monkeypatch):
