@@ -18,8 +18,9 @@ _OUTLINE = f"struct<tables: array<array<array<string>>>, section: {_PAIRS}, labe
 
 def extract_links(pages: DataFrame, html: str, keep: Sequence[str], suffix: str = "") -> DataFrame:
     """One row per anchor whose ``href`` ends in ``suffix``; ``link_no`` counts all the page's links."""
-    anchors = pages.select(*keep, F.posexplode(raw_hrefs(html)).alias("at", "href"))
-    links = anchors.select(*keep, F.expr("at + 1 AS link_no"), decode_entities(F.col("href")).alias("href"))
+    anchors = pages.select(*keep, F.posexplode(raw_hrefs(html)).alias("at", "raw"))
+    decoded = evaluate_once(anchors, "href", decode_entities(F.col("raw")))
+    links = decoded.selectExpr(*keep, "at + 1 AS link_no", "href")
     return links.where(F.col("href").endswith(suffix)) if suffix else links
 
 

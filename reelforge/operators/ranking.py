@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelforge.functions.text import quoted
-from reelforge.sources.scratch import materialise
+from reelforge.sources.scratch import materialise, materialise_if_large
 
 
 def _one_per_key(df: DataFrame, key: Sequence[str], order: str, extreme: str) -> DataFrame:
@@ -67,4 +67,5 @@ def number_rows(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
         (F.sum("n").over(whole_group.orderBy("_span.part")) - F.col("last")).alias("_shift"),
         F.sum("n").over(whole_group).alias("group_size"),
     )
-    return placed.join(shifts, "_span").selectExpr(*map(quoted, df.columns), "_row + _shift AS position", "group_size")
+    numbered = placed.join(materialise_if_large(shifts), "_span")
+    return numbered.selectExpr(*map(quoted, df.columns), "_row + _shift AS position", "group_size")

@@ -213,6 +213,7 @@ RESPONSES = [
             {"trackId": 2, "trackName": "salt", "trackPrice": 0.5, "Name": "clash"},
             {"trackId": 3, "trackName": "Salt", "releaseDate": "2000-01-01T00:00:00Z"},
             {"trackId": 4, "trackName": "Salt", "trackPrice": 1.5},
+            {"trackId": 2.5, "trackPrice": "9"},
             {},
         ),
     ),
@@ -229,6 +230,7 @@ RESPONSES = [
     _answer("boxoffice", "tt5", TOTALS, url=None),
     _answer("boxoffice", "tt6", None),
     _answer("boxoffice", "tt8", TOTALS, 503),
+    _answer("boxoffice", "tt12", '<table><tr><th>Area<tr><td>Cut <a href="/of'),
     _answer("boxoffice", None, "", url="https://boxoffice.example?to=/tt1"),
     _answer("other", "tt1", "{}"),
     _answer("ratings", "tt5", _rating("tt5")),

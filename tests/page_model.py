@@ -40,7 +40,8 @@ class Tree(HTMLParser):
     def __init__(self, html):
         super().__init__()
         self.root = self.current = Node("", [], None)
-        self.feed(html or "")
+        # The HTML standard drops a tag that is cut off by the end of the page, while this parser keeps it as text.
+        self.feed(re.sub(r"<[!/A-Za-z][^>]*\Z", "", html or ""))
         self.close()
 
     def handle_starttag(self, tag, attributes):
