@@ -49,9 +49,9 @@ def _best_in_crowds(payloads: DataFrame, titles: DataFrame) -> DataFrame:
     """For very common names, a few titles per payload that are sure to include its best.
 
     A title is filed under every combination of its values and wildcards. A payload looks under
-    every combination that would reach some level, and takes one title from each. Higher levels
-    never weigh less, so that title scores at least as high as any title filed there does for the
-    levels that the combination stands for.
+    every combination that agrees with it, and takes one title from each. Its best title is filed
+    with wildcards just where the two differ, and whichever title is taken from there agrees at
+    least as well, since higher levels never weigh less.
     """
     filed, probes = titles, payloads
     for field, tolerance in TOLERANCES.items():

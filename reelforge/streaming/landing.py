@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.session import with_settings
-from reelforge.sources.folders import list_names, read_note
+from reelforge.sources.folders import exists, read_note
 from reelforge.sources.scratch import checkpoint
 
 WAVES = 3
@@ -30,6 +30,16 @@ def waves(table: DataFrame, order: str, n_waves: int = WAVES) -> dict[str, DataF
     return {f"{first}-to-{last}": table.where(F.col(order).between(first, last)) for first, last in ranges}
 
 
+def _resume_landing(table: DataFrame, order: str, landing_dir: str) -> DataFrame:
+    """Complete a wave that was cut short, so that its rows still share a batch, and return the later rows."""
+    landed = table.sparkSession.read.schema(table.schema).parquet(landing_dir)
+    reached = landed.agg(F.max(order)).first()[0]
+    if reached is None:
+        return table
+    table.where(F.col(order) <= reached).join(landed, order, "left_anti").write.mode("append").parquet(landing_dir)
+    return table.where(F.col(order) > reached)
+
+
 @dataclass(frozen=True)
 class Consumer:
     """A stream over landed Parquet files that keeps its progress under ``folder``.
@@ -61,10 +71,9 @@ class Consumer:
 
     def replay(self, table: DataFrame, order: str) -> None:
         """Land the rows of ``table`` that haven't landed yet, wave by wave, stopping and resuming in between."""
-        spark, landing_dir = table.sparkSession, f"{self.folder}/landing"
-        if list_names(spark, landing_dir):
-            landed = spark.read.schema(table.schema).parquet(landing_dir)
-            table = table.join(landed, order, "left_anti").select(*table.columns)
+        landing_dir = f"{self.folder}/landing"
+        if exists(table.sparkSession, landing_dir):
+            table = _resume_landing(table, order, landing_dir)
         for wave in waves(table, order).values():
             wave.write.mode("append").parquet(landing_dir)
             # The files of one wave land in no order, so they have to share a batch.

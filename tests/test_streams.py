@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,6 +64,15 @@ def test_replaying_a_table_twice_counts_no_row_twice(spark, awkward_dir, out_dir
     assert_same_rows(again.toArrow(), expected("stream_key_ledger", awkward_dir))
 
 
+def test_a_replay_that_stopped_while_landing_is_completed(spark, awkward_dir, out_dir):
+    landing = Path(out_dir, "streams", "key_ledger", "landing")
+    landing.mkdir(parents=True)
+    responses = pq.read_table(f"{awkward_dir}/responses.parquet").sort_by("seq")
+    pq.write_table(responses[-5:-1], landing / "part.parquet")
+    ledger = JOBS["stream_key_ledger"](spark, awkward_dir, out_dir)
+    assert_same_rows(ledger.toArrow(), expected("stream_key_ledger", awkward_dir))
+
+
 def test_a_backlog_is_taken_in_bounded_batches_in_landing_order(spark, tmp_path, out_dir):
     like, seen = frame(spark, [], "seq bigint"), []
     for seq, name in enumerate("cab"):
