@@ -96,9 +96,10 @@ def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The words of several texts: 64-bit hashes of the distinct ones, each word's index, and words per text."""
+    """Some texts' distinct words as 64-bit hashes and byte sizes, each word's index, and the words per text."""
 
     vocabulary: np.ndarray
+    sizes: np.ndarray
     indices: np.ndarray
     lengths: np.ndarray
 
@@ -111,4 +112,5 @@ def split_words(texts: pa.Array) -> Words:
     encoded = words.filter(real).dictionary_encode()
     distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return Words(vocabulary, encoded.indices.to_numpy(), np.diff(offsets_of(real)[parts.offsets.to_numpy()]))
+    lengths = np.diff(offsets_of(real)[parts.offsets.to_numpy()])
+    return Words(vocabulary, pc.binary_length(encoded.dictionary).to_numpy(), encoded.indices.to_numpy(), lengths)
