@@ -1,10 +1,32 @@
 """Each operator applied to the whole tables of a data folder, reported as one compact row per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelforge.llm.block_search import build_block_index, quantise, search_top_k
+from reelforge.llm.compression_quality import CompressionClassifier, train_compression_classifier
+from reelforge.llm.licenses import scan_licenses
+from reelforge.llm.mixing import mix_to_targets
+from reelforge.llm.near_duplicates import near_duplicate_groups
+from reelforge.llm.notices import LICENSE_NAMES
 from reelforge.llm.pieces import PieceTokenizer
+from reelforge.llm.quality_rules import apply_quality_rules, log_ratio_weights
 from reelforge.llm.repeats import remove_repeated_passages
-from reelforge.llm.tables import read_documents
+from reelforge.llm.secret_examples import starter_findings
+from reelforge.llm.secret_scan import scan_secrets, train_secret_forest
+from reelforge.llm.suffix_tree import score_with_suffix_tree
+from reelforge.llm.tables import fold_of, labelled_sample, read_corpus_table, read_documents
+from reelforge.llm.topics import with_topics
+
+MIN_QUALITY = 0.7
+MIN_SECRET_SCORE = 0.5
+
+# The quality rules trust at most this many of the documents that are labelled good.
+MAX_TRUSTED_DOCUMENTS = 20_000
+
+# The mix keeps half of the tokens. It evens out sources most, so that no single one dominates.
+MIX_TARGETS = {"topic": 0.7, "lang": 0.7, "source": 0.5}
+MIX_KEEP_SHARE = 0.5
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +46,79 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr(
         "doc_id", "n_tokens", "sha2(token_bytes, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree learned from nine tenths of them."""
+    return score_with_suffix_tree(read_documents(spark, data_dir), held_out=fold_of("doc_id", 10) == 0)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the highest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantise("embedding").alias("vector"))
+    return search_top_k(build_block_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def _label_list(matches: str) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence exactly, all the licences it gives notice of, and the best similarity."""
+    names = [notice.wording for notice in LICENSE_NAMES]
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("named", F.filter("matches", lambda match: match.wording.isin(names))).select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.word").alias("first_word"),
+        F.array_max("named.word").alias("last_word"),
+        _label_list("named").alias("base_labels"),
+        _label_list("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability in a mix that evens out sources, languages and topics, and whether it is drawn."""
+    described = with_topics(read_documents(spark, data_dir), keep=["doc_id", "source", "lang"])
+    return mix_to_targets(described, MIX_TARGETS, MIX_KEEP_SHARE)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many strings in each document look like credentials, and where the real ones are, without their text."""
+    scanned = scan_secrets(read_documents(spark, data_dir), train_secret_forest(starter_findings(spark)))
+    confirmed = f"filter(findings, one -> one.score >= {MIN_SECRET_SCORE})"
+    return scanned.selectExpr(
+        "doc_id",
+        "bigint(size(findings)) AS n_candidates",
+        f"bigint(size({confirmed})) AS n_secrets",
+        "coalesce(array_max(findings.score), 0D) AS score",
+        f"transform({confirmed}, one -> struct(one.start, one.stop, one.rule, one.score)) AS secrets",
+    )
+
+
+def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> CompressionClassifier:
+    """The classifier learned from three quarters of the labels; the rest is held out to measure it."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return train_compression_classifier(docs, labels.where(fold_of("doc_id", 4) != 2))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, and the verdict."""
+    docs = read_documents(spark, data_dir)
+    score = quality_classifier(spark, docs, data_dir).score("text")
+    scored = docs.select("doc_id", fold_of("doc_id", 4).eqNullSafe(2).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repetition counts and likeness to the documents labelled good, and whether it passes."""
+    docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    trusted = labelled_sample(docs, labels, quality=1, max_rows=MAX_TRUSTED_DOCUMENTS)
+    return apply_quality_rules(docs, log_ratio_weights(trusted, docs))
