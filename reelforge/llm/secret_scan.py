@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,11 +88,16 @@ def train_secret_forest(labelled: DataFrame, n_trees: int = 30, max_depth: int =
     """
     known = labelled.where("is_secret IS NOT NULL").select(*_DESCRIPTION, F.col("is_secret").cast("int").alias("label"))
     described = checkpoint(map_batches(known, _describe, "features array<double>, label int"))
-    if described.isEmpty():
-        return SecretForest(np.array([0]), np.array([-1]), np.zeros(1), np.array([[0, 0]]), np.ones(1))
+    # A node whose random subset holds only constant features would stop growing, so those are left out.
+    spreads = described.select(F.posexplode("features")).groupBy("pos").agg(F.expr("min(col) < max(col) AS varies"))
+    varying = sorted(row.pos for row in spreads.where("varies").collect())
+    if not varying:
+        share = described.selectExpr("coalesce(avg(label), 1)").first()[0]
+        return SecretForest(np.array([0]), np.array([-1]), np.zeros(1), np.array([[0, 0]]), np.array([share]))
+    slicer = VectorSlicer(inputCol="all", outputCol="features", indices=varying)
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
     folder = fresh_folder(labelled.sparkSession)
-    learner.fit(described.withColumn("features", array_to_vector("features"))).save(folder)
+    learner.fit(slicer.transform(described.select("label", array_to_vector("features").alias("all")))).save(folder)
     nodes = labelled.sparkSession.read.parquet(f"{folder}/data").selectExpr(
         "treeID",
         "nodeData.id",
@@ -104,7 +110,7 @@ def train_secret_forest(labelled: DataFrame, n_trees: int = 30, max_depth: int =
     _, ids, tested, limits, left, right, shares = map(np.array, zip(*sorted(nodes.collect())))
     root_of_node = np.arange(len(ids)) - ids
     children = np.column_stack([root_of_node + left, root_of_node + right])
-    return SecretForest(np.flatnonzero(ids == 0), tested, limits, children, shares)
+    return SecretForest(np.flatnonzero(ids == 0), np.array([*varying, -1])[tested], limits, children, shares)
 
 
 def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source") -> DataFrame:
