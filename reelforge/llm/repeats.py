@@ -9,7 +9,7 @@ the work here is to shard the corpus so that equal windows meet in one small ind
    a shared passage mostly agree on it, so the passage travels as one piece.
 3. The pieces of some homes form a shard, whose matching statistics mark the repeated windows.
 4. An anchor with too many occurrences for one shard has no home. Its distinct pieces are treated
-   as a corpus of their own, with whole windows as seeds, which spreads them over many homes.
+   as a corpus of their own, with ever longer seeds, which spreads them over many homes.
 """
 
 import math
@@ -197,8 +197,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame
         raise ValueError(f"a passage has at least one byte: {min_bytes}")
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = numbered(docs.select("doc_id", data.alias("data"), F.lit(1).cast("long").alias("copies")), "key")
-    # By the third pass, only runs of one byte that differ in length still share an anchor.
-    seeds = min(_SEED_BYTES, (min_bytes + 1) // 2), min_bytes, min_bytes
+    # Nearly whole windows as seeds shed most of a common passage before it is cut into single windows.
+    # By the last pass, only runs of one byte that differ in length still share an anchor.
+    seeds = min(_SEED_BYTES, (min_bytes + 1) // 2), min_bytes - min_bytes // 12, min_bytes, min_bytes
     spans = settle(_merge_ranges(_repeated_ranges(texts, min_bytes, *seeds), _touches))
     marked = texts.join(spans.hint("shuffle_hash"), "key", "left").selectExpr(
         "doc_id", "data", "coalesce(ranges, array()) AS spans"
