@@ -17,12 +17,19 @@ def using(value: Column, expression: Callable[[Column], Column]) -> Column:
 
 
 def pairs_to_map(pairs: Column) -> Column:
-    """Pairs as a map in which the last of several equal keys wins. No key may be null."""
+    """Pairs as a map in which the last of several equal keys wins. No key may be null.
+
+    Equal keys are found by sorting, since a list may be a whole column of a saved file.
+    """
+
+    def last_places(by_key: Column) -> Column:
+        last = F.filter(by_key, lambda place, at: ~place["key"].eqNullSafe(F.get(by_key, at + 1)["key"]))
+        return F.sort_array(last["value"])
 
     def without_repeats(entries: Column) -> Column:
-        keys, length = entries["key"], F.size(entries)
-        last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, length), entry["key"]))
-        return F.when(F.size(F.array_distinct(keys)) == length, entries).otherwise(last)
+        places = using(F.sort_array(F.transform(entries["key"], pair)), last_places)
+        last = F.transform(places, lambda at: entries[at])
+        return F.when(F.size(F.array_distinct(entries["key"])) == F.size(entries), entries).otherwise(last)
 
     return F.map_from_entries(using(pairs, without_repeats))
 
