@@ -31,7 +31,9 @@ _ENDS = {
     "li": {"li", "p"},
 }
 _LIST_OF = {"li": {"ol", "ul"}, "dd": {"dl"}, "dt": {"dl"}}
-_SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
+
+# HTML reads a larger colspan as this. It matters in a table's first row, which nothing else bounds.
+_WIDEST_HEADER_CELL = 1000
 
 
 class _Element:
@@ -113,8 +115,9 @@ class _Page:
             for cell in cells:
                 while column in grid[row_no]:
                     column += 1
-                covered = dict.fromkeys(range(column, column + _span(cell, "colspan")), self.text(cell))
-                for row in grid[row_no : row_no + _span(cell, "rowspan")]:
+                room = len(grid[0]) - column if row_no else _WIDEST_HEADER_CELL
+                covered = dict.fromkeys(range(column, column + _span(cell, "colspan", room)), self.text(cell))
+                for row in grid[row_no : row_no + _span(cell, "rowspan", len(rows))]:
                     row.update(covered)
         return [[row.get(column) for column in range(len(grid[0]))] for row in grid]
 
@@ -125,9 +128,9 @@ def _enclosing_table(element: _Element) -> _Element:
     return element
 
 
-def _span(cell: _Element, name: str) -> int:
-    size = cell.attributes and re.search(rf"""(?i)\s{name}\s*=["'\s]*0*([1-9][0-9]{{0,5}})""", cell.attributes)
-    return min(int(size[1]), _SPAN_LIMITS[name]) if size else 1
+def _span(cell: _Element, name: str, room: int) -> int:
+    size = cell.attributes and re.search(rf"""(?i)\s{name}\s*=["'\s]*0*([1-9][0-9]*)""", cell.attributes)
+    return int(min(float(size[1]) if size else 1, room))
 
 
 def outline(html: str, with_tables: bool, heading: str | None, anchor: str | None) -> tuple:
