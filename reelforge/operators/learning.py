@@ -1,27 +1,24 @@
 """Cross-fitted models: every row is predicted by a model that was trained without it.
 
 Rows fall into folds by a hash of their key, so folds are the same on every run and on every retry.
-Only the models' coefficients leave the executors, and their number is bounded.
+Only a regression's coefficients leave the executors, and their number is fixed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.functions.pairs import literal_map
 from reelforge.operators.columns import union_all
+from reelforge.operators.joins import salted_join
 from reelforge.session import map_concurrently
 from reelforge.sources.scratch import materialise
 
 FOLDS = 5
 
 CATEGORY_FEATURES = 512
-MAX_VOCABULARY = 2**16
-MAX_CLASSES = 200
 
 # The ridge penalty counts as much as this many rows, so it fades as the data grows.
 PRIOR_ROWS = 5.0
@@ -64,30 +61,34 @@ def cross_fit_regression(df: DataFrame, key: str, label: str, numbers: Sequence[
     return union_all(by_fold.values()).select(*df.columns, "prediction")
 
 
+def _sum_over_other_folds(weighted: DataFrame, *by: str) -> DataFrame:
+    """For each fold, the total ``weight`` of each group in all the other folds."""
+    own = weighted.groupBy("fold", *by).agg(F.sum("weight").alias("weight"))
+    others = own.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))))
+    return others.groupBy("fold", *by).agg(F.sum("weight").alias("weight"))
+
+
 def cross_fit_text_classes(df: DataFrame, key: str, words: str, labels: str) -> DataFrame:
     """Add a naive Bayes ``prediction`` of one class from ``words``; null if there was nothing to learn from.
 
-    ``labels`` is an array of a row's classes, which share its weight. Only the ``MAX_CLASSES`` most
-    frequent classes are ever predicted.
+    ``labels`` is an array of a row's classes, which share its weight. The model is a table of counts
+    by fold, class and word, so every class and word takes part. With add-one smoothing, a word that
+    a class never had adds nothing to the joined sum, and needs no row.
     """
-    # Smoothing spreads over every feature, so these are real words and not mostly empty hash buckets.
-    # An end mark keeps the vocabulary from being empty.
-    rows = materialise(with_fold(df, key)).withColumn("_words", F.array_append(words, ""))
-    vocabulary = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=MAX_VOCABULARY).fit(rows)
-    featured = vocabulary.transform(rows)
-    examples = featured.withColumn("class", F.explode(labels)).withColumn("weight", 1 / F.size(labels))
-    by_class = examples.groupBy("class").agg(F.count("*").alias("n"), F.collect_set("fold").alias("folds"))
-    frequent = by_class.orderBy(F.desc("n"), "class").limit(MAX_CLASSES).collect()
-
-    def predict(fold: int) -> DataFrame:
-        held_out = featured.where(F.col("fold") == fold)
-        classes = dict(enumerate(row["class"] for row in frequent if set(row["folds"]) - {fold}))
-        if not classes:
-            return held_out.select(*df.columns, F.lit(None).cast("string").alias("prediction"))
-        numbered = examples.withColumn("label", literal_map({name: at for at, name in classes.items()})[F.col("class")])
-        training = numbered.where(f"fold <> {fold} AND label IS NOT NULL")
-        model = NaiveBayes(featuresCol="_features", weightCol="weight").fit(training)
-        name = literal_map(classes)[F.col("prediction").cast("int")]
-        return model.transform(held_out).select(*df.columns, name.alias("prediction"))
-
-    return union_all(map_concurrently(df.sparkSession, predict, range(FOLDS)).values())
+    rows = materialise(with_fold(df, key))
+    texts = rows.select(F.col(key).alias("key"), "fold", F.coalesce(words, F.array()).alias("words"), labels)
+    n_distinct = max(texts.select(F.explode("words")).distinct().count(), 1)
+    examples = texts.select("fold", "words", F.explode(labels).alias("class"), (1 / F.size(labels)).alias("weight"))
+    counts = materialise(_sum_over_other_folds(examples.withColumn("word", F.explode("words")), "class", "word"))
+    lengths = counts.groupBy("fold", "class").agg(F.sum("weight").alias("n_class_words"))
+    classes = materialise(_sum_over_other_folds(examples, "class").join(lengths, ["fold", "class"], "left"))
+
+    uses = texts.select("key", "fold", F.explode("words").alias("word"))
+    for_words = salted_join(uses, counts, ["fold", "word"]).selectExpr("key", "class", "log1p(weight) AS term")
+    for_classes = salted_join(texts.selectExpr("key", "fold", "size(words) AS n_words"), classes, "fold").selectExpr(
+        "key", "class", f"ln(weight) - n_words * ln(coalesce(n_class_words, 0) + {n_distinct}) AS term"
+    )
+    # Summed as decimals, scores don't depend on the order of the rows.
+    scores = for_words.union(for_classes).groupBy("key", "class").agg(F.expr("sum(term::decimal(24, 9)) AS score"))
+    best = scores.groupBy(F.col("key").alias(key)).agg(F.expr("min(struct(-score, class)).class AS prediction"))
+    return rows.join(best, key, "left").select(*df.columns, "prediction")

@@ -2,7 +2,8 @@
 
 A payload and a title agree on each piece of evidence to some level. Every level gets the log ratio
 of its frequency among true and false links as weight, and the title with the highest sum is the
-link, provided that it is more likely right than wrong.
+link, provided that it is more likely right than wrong. Payloads are never paired with all bearers
+of their name: training counts the pairs by value, and linking looks the best title up in an index.
 """
 
 import math
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from reelforge.functions.numbers import digits
 from reelforge.functions.text import list_items
 from reelforge.functions.variants import member, member_text
+from reelforge.operators.columns import evaluate_once
 from reelforge.operators.joins import salted_join
 from reelforge.operators.learning import FOLDS, with_fold
 from reelforge.plans.responses.screening import accepted
-from reelforge.sources.scratch import materialise, materialise_counting, materialise_if_large
+from reelforge.session import run_concurrently
+from reelforge.sources.scratch import materialise, materialise_if_large
 from reelforge.sources.tables import FILM, read_table
 
 DIFFERS, UNKNOWN, NEAR, EQUAL = LEVELS = range(4)
@@ -27,9 +30,6 @@ DIFFERS, UNKNOWN, NEAR, EQUAL = LEVELS = range(4)
 TOLERANCES = {"year": 1, "minutes": 2, "genres": 0}
 EVIDENCE = (*TOLERANCES, "is_film")
 
-# Payloads are paired with every bearer of a name only up to this many bearers.
-CROWDED_NAME = 100
-
 
 def _profile(year: Column, minutes: Column, genres: Column) -> Column:
     def number(text: Column) -> Column:
@@ -45,8 +45,8 @@ def _level(field: str) -> Column:
     return F.when(gap.isNull(), UNKNOWN).when(gap == 0, EQUAL).when(gap <= TOLERANCES[field], NEAR).otherwise(DIFFERS)
 
 
-def _best_in_crowds(payloads: DataFrame, titles: DataFrame) -> DataFrame:
-    """For very common names, a few titles per payload that are sure to include its best.
+def _shortlist(payloads: DataFrame, titles: DataFrame) -> DataFrame:
+    """A few titles per payload that are sure to include its best.
 
     A title is filed under every combination of its values and wildcards. A payload looks under
     every combination that agrees with it, and takes one title from each. Its best title is filed
@@ -60,54 +60,74 @@ def _best_in_crowds(payloads: DataFrame, titles: DataFrame) -> DataFrame:
         probes = probes.selectExpr("*", f"explode(array('any', 'none') || array_compact({near})) AS {field}")
     shelf = ["name", *TOLERANCES]
     firsts = filed.groupBy(*shelf).agg(F.expr("min(struct(-is_film, tconst, is_film, listed)) AS first"))
-    found = salted_join(materialise(probes), materialise(firsts), shelf)
+    found = salted_join(probes, materialise(firsts), shelf)
     return found.select(*payloads.columns, "first.tconst", "first.is_film", "first.listed").distinct()
 
 
-def _weights(patterns: list[Row]) -> tuple[float, dict[str, list[float]]]:
-    """The prior log odds of a link and each level's weight, from counts of agreement patterns."""
-    totals, seen = Counter(), Counter()
-    for pattern in patterns:
-        totals[pattern["is_link"]] += pattern["count"]
-        for field in EVIDENCE:
-            seen[pattern["is_link"], field, pattern[field]] += pattern["count"]
+def _levels() -> list[Column]:
+    return [*(_level(field).alias(field) for field in TOLERANCES), F.col("is_film")]
+
 
-    def weight(field: str, level: int) -> float:
-        linked, unlinked = ((seen[side, field, level] + 0.5) / (totals[side] + 2) for side in (True, False))
+def _count_agreements(payloads: DataFrame, titles: DataFrame) -> DataFrame:
+    """``(fold, field, level, n)``: how many pairs of a payload and a namesake reach each level but the lowest."""
+    values, wishes = ["'is_film', string(is_film)"], ["'is_film', '1', 1"]
+    for field, tolerance in TOLERANCES.items():
+        values += [f"'{field}', 'any'", f"'{field}', coalesce(string(listed.{field}), 'none')"]
+        wishes.append(f"'{field}', IF(claimed.{field} IS NULL, 'any', 'none'), {UNKNOWN}")
+        gaps = range(-tolerance, tolerance + 1)
+        wishes += [f"'{field}', string(claimed.{field} + {gap}), {NEAR if gap else EQUAL}" for gap in gaps]
+    filed = titles.selectExpr("name", f"stack({len(values)}, {', '.join(values)}) AS (field, value)")
+    probes = payloads.selectExpr("fold", "name", f"stack({len(wishes)}, {', '.join(wishes)}) AS (field, value, level)")
+    met = salted_join(probes, filed.groupBy(*filed.columns).count(), filed.columns)
+    return met.groupBy("fold", "field", "level").agg(F.sum("count").alias("n"))
+
+
+def _weights(n_pairs: int, agreements: list[Row], links: list[Row]) -> tuple[float, dict[str, list[float]]]:
+    """The prior log odds of a link and each level's weight, from counts over all pairs and over the true ones."""
+    in_pairs, in_links = Counter({(field, DIFFERS): n_pairs for field in EVIDENCE}), Counter()
+    for _, field, level, n in agreements:
+        in_pairs[field, level] += n
+        in_pairs[field, DIFFERS] -= n
+    for pattern in links:
+        in_links.update({(field, pattern[field]): pattern["count"] for field in EVIDENCE})
+    n_links = sum(pattern["count"] for pattern in links)
+
+    def weight(*cell: object) -> float:
+        linked = (in_links[cell] + 0.5) / (n_links + 2)
+        unlinked = (in_pairs[cell] - in_links[cell] + 0.5) / (n_pairs - n_links + 2)
         return math.log(linked / unlinked)
 
     rising = {field: list(accumulate((weight(field, level) for level in LEVELS), max)) for field in EVIDENCE}
-    return math.log((totals[True] + 1) / (totals[False] + 1)), rising
+    return math.log((n_links + 1) / (n_pairs - n_links + 1)), rising
 
 
-def _log_odds(pairs: DataFrame) -> Column:
-    """Each pair's score under the weights learned from the other folds. Only pattern counts are collected."""
-    patterns = pairs.where("is_link IS NOT NULL").groupBy("fold", "is_link", *EVIDENCE).count().collect()
+def _log_odds(labelled: DataFrame, titles: DataFrame) -> Column:
+    """A pair's score under the weights learned from the other folds. Only counts by level are collected."""
+    true_pairs = salted_join(labelled, titles.withColumnRenamed("tconst", "label"), ["label", "name"])
+    counts = run_concurrently(
+        titles.sparkSession,
+        labelled.groupBy("fold").sum("n_candidates").collect,
+        _count_agreements(labelled, titles).collect,
+        true_pairs.groupBy("fold", *_levels()).count().collect,
+    )
     scores = []
     for fold in range(FOLDS):
-        prior, weights = _weights([pattern for pattern in patterns if pattern["fold"] != fold])
+        sizes, agreements, links = ([row for row in rows if row["fold"] != fold] for rows in counts)
+        prior, weights = _weights(sum(n for _, n in sizes), agreements, links)
         terms = (f"array({', '.join(f'{one!r}D' for one in weights[field])})[{field}]" for field in EVIDENCE)
         scores.append(f"WHEN {fold} THEN {prior!r}D + {' + '.join(terms)}")
     return F.expr(f"CASE fold {' '.join(scores)} END")
 
 
-def link_payloads(payloads: DataFrame, titles: DataFrame, crowded_name: int = CROWDED_NAME) -> DataFrame:
+def link_payloads(payloads: DataFrame, titles: DataFrame) -> DataFrame:
     """Link ``(details_key, name, label, claimed)`` to ``(tconst, name, is_film, listed)``."""
+    payloads = materialise_if_large(payloads)
+    titles = materialise(salted_join(titles, payloads.select("name").distinct(), "name", "left_semi"))
     bearers = titles.groupBy("name").agg(F.count("*").alias("n_candidates"))
-    named = with_fold(salted_join(materialise_if_large(payloads), bearers, "name"), "details_key")
-    payloads, n_crowded = materialise_counting(named, f"n_candidates > {crowded_name}")
-    is_rare = F.col("n_candidates") <= crowded_name
-    rarely_named = salted_join(titles, bearers.where(is_rare), "name", "left_semi")
-    pairs = salted_join(payloads.where(is_rare), rarely_named, "name")
-    if n_crowded:
-        in_crowds = payloads.where(f"n_candidates > {crowded_name}")
-        crowds = salted_join(titles, in_crowds.select("name").distinct(), "name", "left_semi")
-        pairs = pairs.unionByName(_best_in_crowds(in_crowds, crowds))
-    levels = (_level(field).alias(field) for field in TOLERANCES)
-    is_link = F.expr("tconst = label AS is_link")
-    pairs = materialise(pairs.select("details_key", "fold", "tconst", is_link, *levels, "is_film"))
-
-    likely = pairs.withColumn("log_odds", _log_odds(pairs)).where("log_odds >= 0")
+    payloads = materialise(with_fold(salted_join(payloads, bearers, "name"), "details_key"))
+    pairs = _shortlist(payloads, titles).select("details_key", "fold", "tconst", *_levels())
+    log_odds = _log_odds(payloads.where("label IS NOT NULL"), titles)
+    likely = evaluate_once(pairs, "log_odds", log_odds).where("log_odds >= 0")
     chosen = likely.groupBy("details_key").agg(F.expr("min(struct(-log_odds, tconst)).tconst AS predicted_tconst"))
     known = titles.selectExpr("tconst AS label", "name", "tconst AS true_tconst")
     checked = salted_join(payloads, known, ["label", "name"], "left").join(chosen, "details_key", "left")

@@ -1,12 +1,13 @@
 """The models on made-up data whose structure is known."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from reelforge import jobs
 from reelforge.operators.learning import cross_fit_regression, cross_fit_text_classes
-from reelforge.plans.models.title_links import link_payloads
+from reelforge.plans.models.title_links import _count_agreements, _levels, link_payloads
 from tests.support import frame, rows
 
 
@@ -30,6 +31,33 @@ def test_a_class_seen_only_on_a_row_is_never_predicted_for_it(spark):
     assert (predicted[0], predicted[1], predicted[41]) == ("Horror", "Comedy", "Horror") and predicted[40] != "Western"
 
 
+def test_the_rarest_classes_and_words_take_part(spark):
+    filler = spark.range(2).selectExpr(
+        "-1 - id AS key", "transform(sequence(1, 70000), n -> string(n)) AS words", "array('filler') AS labels"
+    )
+    rare = spark.range(250 * 12).selectExpr(
+        "id AS key", "array('word' || id % 250) AS words", "array('class' || id % 250) AS labels"
+    )
+    scored = cross_fit_text_classes(rare.union(filler), "key", "words", "labels")
+    assert scored.where("key >= 0 AND prediction = labels[0]").count() == rare.count()
+
+
+def test_agreements_are_counted_as_if_all_namesakes_were_paired(spark):
+    chance = random.Random(1)
+
+    def table(profile):
+        records = [[chance.choice("ab"), chance.randrange(2), *chance.choices([None, *range(5)], k=3)] for _ in range(250)]
+        numbers = frame(spark, records, "name string, flag int, year bigint, minutes bigint, genres bigint")
+        return numbers.selectExpr("name", "flag", f"struct(year, minutes, genres) AS {profile}")
+
+    payloads, titles = table("claimed").toDF("name", "fold", "claimed"), table("listed").toDF("name", "is_film", "listed")
+    paired = Counter()
+    for *pattern, n in payloads.join(titles, "name").groupBy("fold", *_levels()).count().collect():
+        fields = zip(("year", "minutes", "genres", "is_film"), pattern[1:])
+        paired.update({(pattern[0], field, level): n for field, level in fields if level})
+    assert {row[:3]: row.n for row in _count_agreements(payloads, titles).collect()} == paired
+
+
 def test_the_right_one_of_a_thousand_namesakes_is_found_without_pairing_them_all(spark):
     chance = random.Random(5)
     profile = "struct(year, minutes, genres)"
