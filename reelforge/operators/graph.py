@@ -6,18 +6,21 @@ costs little. None of the loops has a depth limit.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.operators.columns import union_all
 from reelforge.operators.joins import salted_join
 from reelforge.session import run_concurrently
-from reelforge.sources.scratch import materialise, materialise_counting, materialise_if_large
+from reelforge.sources.scratch import fresh_folder, materialise, materialise_counting
 
 # About the most neighbours that one row holds. A hub gets several rows, which joins keep apart.
 BLOCK_SIZE = 2000
 HOT_HUB_BLOCKS = 50
 
+# For a search, neighbour lists lie in the order of this many hash buckets, so a scan can skip to a few nodes.
+NODE_BUCKETS = 4096
+
 # PageRank iterations in one plan share the shuffle of the links; between plans the scores are written out.
 ITERATIONS_PER_PLAN = 5
 
@@ -38,25 +41,41 @@ def _both_directions(links: DataFrame, left: str, right: str) -> list[DataFrame]
     )
 
 
-def hop_distances(links: DataFrame, node: str, via: str, seeds: DataFrame) -> DataFrame:
-    """The least number of ``hops`` from any seed to each reachable node; one hop crosses one shared ``via``."""
-    outward, back = _both_directions(links, node, via)
+def _bucket() -> Column:
+    return F.pmod(F.hash("node"), F.lit(NODE_BUCKETS)).alias("bucket")
+
+
+def _lists_by_bucket(links: DataFrame, node: str, neighbour: str) -> DataFrame:
+    lists = neighbour_lists(links, node, neighbour).select("*", _bucket())
+    return materialise(lists.repartitionByRange("bucket", "block").sortWithinPartitions("bucket"))
 
-    def reached_from(nodes: DataFrame, lists: DataFrame) -> DataFrame:
-        hubs = lists.where(F.col("degree") > BLOCK_SIZE)
-        own = salted_join(lists, nodes, "node", "left_semi", hot_rows=HOT_HUB_BLOCKS, keys_like=hubs)
-        return own.select(F.explode("neighbours").alias("node")).distinct()
 
-    levels = []
+def _reached_from(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+    """The distinct neighbours of ``nodes``. If those lie in few buckets, only these are read."""
+    buckets = [str(bucket) for (bucket,) in nodes.select(_bucket()).distinct().collect()]
+    if len(buckets) <= NODE_BUCKETS // 8:
+        lists = lists.where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
+    hubs = lists.where(F.col("degree") > BLOCK_SIZE)
+    own = salted_join(lists, nodes, "node", "left_semi", hot_rows=HOT_HUB_BLOCKS, keys_like=hubs)
+    return own.select(F.explode("neighbours").alias("node")).distinct()
+
+
+def hop_distances(links: DataFrame, node: str, via: str, seeds: DataFrame) -> DataFrame:
+    """The least number of ``hops`` from any seed to each reachable node; one hop crosses one shared ``via``."""
+    spark, folder = links.sparkSession, fresh_folder(links.sparkSession)
+    outward, back = run_concurrently(
+        spark, lambda: _lists_by_bucket(links, node, via), lambda: _lists_by_bucket(links, via, node)
+    )
     frontier = seeds.select(F.col(node).alias("node")).distinct()
+    reader, levels = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema), []
     for hops in count():
-        frontier, size = materialise_counting(frontier.withColumn("hops", F.lit(hops)))
-        levels.append(frontier)
-        if not size:
-            return union_all(levels).withColumnRenamed("node", node)
-        crossed = materialise_if_large(reached_from(frontier, outward))
+        levels.append(f"{folder}/{hops}")
+        frontier.withColumn("hops", F.lit(hops)).write.parquet(levels[-1])
+        crossed, n_crossed = materialise_counting(_reached_from(reader.parquet(levels[-1]), outward))
+        if not n_crossed:
+            return reader.parquet(*levels).withColumnRenamed("node", node)
         # Links are undirected, so a neighbour that was seen before lies on one of the last two levels.
-        frontier = reached_from(crossed, back).join(union_all(levels[-2:]), "node", "left_anti")
+        frontier = _reached_from(crossed, back).join(reader.parquet(*levels[-2:]), "node", "left_anti")
 
 
 def page_rank(links: DataFrame, node: str, via: str, iterations: int, damping: float) -> DataFrame:
