@@ -44,15 +44,21 @@ def read_dump(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     """Scan a dump's text ``columns``, or all that its header names; ``primaryName`` is ``primary_name``.
 
     ``\\N`` and empty cells are null, while ``NA`` is text. Dumps never quote, and Spark's CSV format
-    always has some quote character, so the lines are simply split.
+    always has some quote character, so the lines are simply split. In a folder of parts, the header
+    is the first line of the first part.
     """
-    lines = spark.read.text(path)
-    (header,) = spark.read.text(unquote(min(lines.inputFiles()))).first() or ("",)
+    first, *others = map(unquote, sorted(spark.read.text(path).inputFiles()))
+    opening = spark.read.text(first)
+    (header,) = opening.first() or ("",)
     positions = {_column_name(heading): at for at, heading in enumerate(header.split("\t"))}
     missing = [name for name in columns or () if name not in positions]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    cells = lines.where(~F.col("value").isin("", header)).select(F.split("value", "\t").alias("cells"))
+    # The start of a file is its first split, so only the header is numbered 0.
+    lines = opening.where(F.monotonically_increasing_id() > 0)
+    if others:
+        lines = lines.union(spark.read.text(others))
+    cells = lines.where("value <> ''").select(F.split("value", "\t").alias("cells"))
     table = cells.selectExpr(*(f"get(cells, {positions[name]}) AS {quoted(name)}" for name in columns or positions))
     return nullify_tokens(table, [MISSING_CELL, ""])
 
