@@ -26,8 +26,11 @@ from reelforge.plans.enrichment.backlog import (
     prioritise_backlog,
     schedule_backlog,
 )
+from reelforge.plans.enrichment.file_runs import refresh_across_runs
+from reelforge.plans.enrichment.migration import migrate_saved_stores
+from reelforge.plans.enrichment.recheck import recheck_not_found
 from reelforge.plans.enrichment.refresh import refresh_all_sources
-from reelforge.plans.enrichment.saved import migrate_saved_stores, profile_store_columns
+from reelforge.plans.enrichment.saved import profile_store_columns
 from reelforge.plans.enrichment.stores import (
     enrich_box_office,
     enrich_details,
@@ -51,6 +54,7 @@ from reelforge.plans.exports.snapshots import (
     load_latest_export,
 )
 from reelforge.plans.media.drive import duplicate_remote_items, resolve_remote_paths
+from reelforge.plans.media.gaps import cohort_library_gaps
 from reelforge.plans.media.sync import apply_media_sync, lookup_remote_folders, match_media_to_titles, plan_media_sync
 from reelforge.plans.models.estimates import impute_domestic_gross, predict_genre_from_plot, predict_title_rating
 from reelforge.plans.models.recommendations import recommend_wanted_titles
@@ -118,6 +122,8 @@ JOBS = {
         schedule_backlog,
         enrichment_coverage,
         refresh_all_sources,
+        refresh_across_runs,
+        recheck_not_found,
         migrate_saved_stores,
         profile_store_columns,
         enrich_ratings,
@@ -142,6 +148,7 @@ JOBS = {
         apply_media_sync,
         lookup_remote_folders,
         match_media_to_titles,
+        cohort_library_gaps,
         predict_title_rating,
         impute_domestic_gross,
         predict_genre_from_plot,

@@ -1,13 +1,24 @@
 """Choosing, renaming and combining columns. Nothing here starts a job or shuffles."""
 
 import zlib
-from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NullType, NumericType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    MapType,
+    NullType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from reelforge.functions.text import quoted
 
@@ -88,39 +99,86 @@ def flatten(df: DataFrame, column: str, sep: str = ".") -> DataFrame:
     )
 
 
-def _widens(left: DataType, right: DataType) -> bool:
-    """Whether a union by name holds the values of both types without loss of meaning."""
-    if isinstance(left, ArrayType) and isinstance(right, ArrayType):
-        return _widens(left.elementType, right.elementType)
-    if isinstance(left, StructType) and isinstance(right, StructType):
-        return all(_widens(field.dataType, right[field.name].dataType) for field in left if field.name in right.names)
-    if isinstance(left, NumericType) and isinstance(right, NumericType):
-        return True
-    return NullType() in (left, right) or left.simpleString() == right.simpleString()
+def record_type(fields: Mapping[str, DataType]) -> DataType:
+    """A struct of ``fields`` in name order, or text if Spark would confuse two of their names."""
+    if len({name.lower() for name in fields}) < len(fields):
+        return StringType()
+    return StructType([StructField(name, fields[name]) for name in sorted(fields)])
+
+
+def _field_types(struct: StructType) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in struct}
+
+
+def _common_fields(structs: Iterable[StructType]) -> dict[str, DataType]:
+    common = {}
+    for field in (field for struct in structs for field in struct):
+        common[field.name] = _common_type(common.get(field.name, NullType()), field.dataType)
+    return common
+
+
+def _common_type(left: DataType, right: DataType) -> DataType:
+    """The type that holds the values of both. ``void``, for "no value seen", yields to any other."""
+
+    def both(kind: type) -> bool:
+        return isinstance(left, kind) and isinstance(right, kind)
+
+    if NullType() in (left, right) or left.simpleString() == right.simpleString():
+        return right if left == NullType() else left
+    if both(ArrayType):
+        return ArrayType(_common_type(left.elementType, right.elementType))
+    if both(StructType):
+        return record_type(_common_fields([left, right]))
+    return LongType() if both(IntegralType) else DoubleType() if both(NumericType) else StringType()
+
+
+def _converted(value: Column, has: DataType, needs: DataType) -> Column:
+    if NullType() in (has, needs):
+        return F.lit(None).cast(needs)
+    if has.simpleString() == needs.simpleString():
+        return value
+    if isinstance(needs, ArrayType):
+        return F.transform(value, lambda element: _converted(element, has.elementType, needs.elementType))
+    if isinstance(needs, StructType):
+        present = _field_types(has)
+        fields = (_converted(value[one.name], present.get(one.name, NullType()), one.dataType) for one in needs)
+        return F.when(value.isNotNull(), F.struct(*(field.alias(name) for field, name in zip(fields, needs.names))))
+    return F.to_json(value) if isinstance(has, (ArrayType, MapType, StructType)) else value.cast(needs)
+
+
+def with_types(df: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Convert those columns that have an entry in ``types``; records match by field name and become text as JSON."""
+    changes = {
+        name: _converted(F.col(quoted(name)), has, types[name])
+        for name, has in _field_types(df.schema).items()
+        if has.simpleString() != types.get(name, has).simpleString()
+    }
+    return df.withColumns(changes) if changes else df
+
+
+def drop_void_parents(df: DataFrame) -> DataFrame:
+    """Drop a column without any value if ``parent.child`` columns show that it stands for an object."""
+    void = [name for name, kind in df.dtypes if kind == "void"]
+    parents = {name for name in void if any(other.startswith(f"{name}.") for other in df.columns)}
+    return project(df, *(name for name in df.columns if name not in parents)) if parents else df
 
 
 def union_evolving(*tables: DataFrame) -> DataFrame:
-    """All rows of tables whose columns have drifted.
+    """All rows of tables whose columns have drifted, typed as if they had been one table all along.
 
     Missing columns are null, differing number types are widened, and any other conflict makes the
-    column text, nested values being written as JSON.
+    conflicting column, element or field text, nested values being written as JSON.
     """
     if len(tables) == 1:
         return tables[0]
-    types = defaultdict(list)
-    for table in tables:
-        for field in table.schema:
-            types[field.name].append(field.dataType)
-    conflicts = {name for name, seen in types.items() if not all(_widens(a, b) for a in seen for b in seen)}
-    names = distinct_names({name: name for name in types})
-
-    def conformed(name: str, data_type: DataType) -> str:
-        as_text = "to_json({})" if isinstance(data_type, (ArrayType, MapType, StructType)) else "CAST({} AS STRING)"
-        return f"{as_text.format(quoted(name)) if name in conflicts else quoted(name)} AS {quoted(names[name])}"
-
-    if conflicts or list(names) != list(names.values()):
-        tables = [table.selectExpr(*(conformed(one.name, one.dataType) for one in table.schema)) for table in tables]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    paths = {tuple(name.split(".")): name for name in sorted({name for table in tables for name in table.columns})}
+    renamed = {paths[path]: name for path, name in distinct_names(paths).items() if name != paths[path]}
+    # A table that held both of two confusable names has the suffixed one already.
+    renamed = {old: new for old, new in renamed.items() if old not in renamed.values()}
+    tables = [harmonise_columns(table, renamed) for table in tables] if renamed else tables
+    types = _common_fields(table.schema for table in tables)
+    conformed = (with_types(table, types) for table in tables)
+    return drop_void_parents(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), conformed))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

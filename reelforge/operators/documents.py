@@ -2,16 +2,16 @@
 
 import re
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    ByteType,
     DataType,
     DecimalType,
     DoubleType,
-    LongType,
-    MapType,
     NullType,
     StringType,
     StructField,
@@ -20,16 +20,26 @@ from pyspark.sql.types import (
 )
 
 from reelforge.functions.pairs import pair, pairs_to_map
-from reelforge.operators.columns import evaluate_once, flatten
+from reelforge.functions.text import quoted
+from reelforge.functions.variants import member
+from reelforge.operators.columns import drop_void_parents, evaluate_once, flatten, project, record_type, with_types
 from reelforge.session import prepare
 
-# An object with more members than this uses data as names, and is kept as a map instead of as columns.
-MAX_MEMBERS = 500
+# Spark's parser recurses, so it has to refuse some depth. ``is_too_deep`` tells such texts from broken ones.
+PARSER_DEPTH = 1000
 
-# Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed
-# inside a frame, and counts only if the parser finds this mark right behind it.
-_END = "end of document"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed two
+# levels deep in a frame, and counts only if the parser finds this mark, which no text can know, behind it.
+_END = uuid4().hex
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    "maxNestingDepth": str(PARSER_DEPTH + 2),
+}
+
+# Nothing casts to ``void``, so fields without any value pass through a type that JSON never has.
+_UNSEEN = ByteType()
 
 
 def parse_json_column(df: DataFrame, text: Column, schema: str, into: str) -> DataFrame:
@@ -46,25 +56,43 @@ def parse_json_objects(df: DataFrame, text: Column, into: str = "payload") -> Da
     return parse_json_column(df, F.when(text.rlike(r"\A\s*\{"), text), "variant", into)
 
 
+def is_too_deep(text: Column) -> Column:
+    """Whether ``text`` looks like one object whose brackets all close, but nest beyond ``PARSER_DEPTH``."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    brackets = F.split(F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', ""), "")
+    too_deep = F.aggregate(brackets, F.lit([0, 0]), step, lambda state: (state[0] == 0) & (state[1] > PARSER_DEPTH))
+    return (F.length(text) > 2 * PARSER_DEPTH) & text.rlike(r"(?s)\A\s*\{.*\}\s*\z") & too_deep
+
+
 def to_json_records(df: DataFrame, members: Sequence[Column | str], into: str = "record_json") -> DataFrame:
     """Add one JSON object per row, in which nested values stay nested and nulls are written out."""
     return df.withColumn(into, F.to_json(F.struct(*members), {"ignoreNullFields": "false"}))
 
 
-def _storable(data_type: DataType, in_array: bool = False) -> DataType:
-    """The nearest type that Parquet holds. Values of mixed or unknown type become text."""
+def _storable(data_type: DataType, mixed: DataType, in_array: bool = False) -> DataType:
+    """The nearest type that Parquet holds. A field of several types becomes ``mixed``, or text within an array."""
     if isinstance(data_type, ArrayType):
-        return ArrayType(_storable(data_type.elementType, in_array=True))
+        return ArrayType(_storable(data_type.elementType, StringType(), in_array=True))
+    if data_type in (NullType(), StructType()):
+        return _UNSEEN
     if isinstance(data_type, StructType):
-        if len(data_type) > MAX_MEMBERS:
-            return MapType(StringType(), StringType())
-        ambiguous = in_array and len({name.lower() for name in data_type.names}) < len(data_type)
-        if ambiguous or not data_type.fields:
-            return StringType()
-        return StructType([StructField(field.name, _storable(field.dataType, in_array)) for field in data_type])
+        fields = {field.name: _storable(field.dataType, mixed, in_array) for field in data_type}
+        return record_type(fields) if in_array else StructType([StructField(*field) for field in fields.items()])
     if isinstance(data_type, DecimalType):
-        return DoubleType() if data_type.scale else LongType() if data_type.precision <= 18 else data_type
-    return StringType() if isinstance(data_type, (NullType, VariantType)) else data_type
+        return DoubleType()
+    return mixed if isinstance(data_type, VariantType) else data_type
+
+
+def _unseen_as_void(data_type: DataType) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_unseen_as_void(data_type.elementType))
+    if isinstance(data_type, StructType):
+        return record_type({field.name: _unseen_as_void(field.dataType) for field in data_type})
+    return NullType() if data_type == _UNSEEN else data_type
 
 
 def discover_schema(df: DataFrame, column: str) -> DataType:
@@ -72,22 +100,60 @@ def discover_schema(df: DataFrame, column: str) -> DataType:
     described = df.agg(F.schema_of_variant_agg(column)).first()[0]
     quoted_name_or_object = r"`(?:[^`]|``)*`|OBJECT<"
     ddl = re.sub(quoted_name_or_object, lambda match: "STRUCT<" if match[0] == "OBJECT<" else match[0], described)
-    return _storable(DataType.fromDDL(ddl))
+    return DataType.fromDDL(ddl)
+
+
+def _spread_typed(df: DataFrame, column: str, mixed: DataType) -> DataFrame:
+    schema = _storable(discover_schema(df, column), mixed)
+    if isinstance(schema, VariantType):
+        return _spread_typed(df.withColumn(column, F.when(_is_object(F.col(column)), F.col(column))), column, mixed)
+    if not isinstance(schema, StructType):
+        return df.drop(column)
+    flat = flatten(df.withColumn(column, F.col(column).try_cast(schema)), column)
+    leaves = flat.schema.fields[len(df.columns) - 1 :]
+    flat = with_types(flat, {leaf.name: _unseen_as_void(leaf.dataType) for leaf in leaves})
+    unsettled = {leaf.name: F.col(quoted(leaf.name)) for leaf in leaves if isinstance(leaf.dataType, VariantType)}
+    if not unsettled:
+        return flat
+
+    def those(objects: bool) -> Column:
+        chosen = (F.when(_is_object(value) == objects, value).alias(name) for name, value in unsettled.items())
+        return F.to_variant_object(F.struct(*chosen))
+
+    # A field that is an object only in some rows has columns for both forms, as it would in separate batches.
+    nested, plain = f"_{uuid4().hex}", f"_{uuid4().hex}"
+    split = flat.withColumns({nested: those(objects=True), plain: those(objects=False)})
+    split = project(split, *(name for name in split.columns if name not in unsettled))
+    return _spread_typed(_spread_typed(split, nested, VariantType()), plain, StringType())
+
+
+def _is_object(value: Column) -> Column:
+    return F.schema_of_variant(value).startswith("OBJECT")
+
+
+def keep_as_maps(df: DataFrame, members: Sequence[str], column: str = "payload") -> DataFrame:
+    """Move ``members``, objects whose names are data, out of a ``variant`` column into a map column each."""
+    if not members:
+        return df
+    rest = F.map_filter(F.col(column).try_cast("map<string, variant>"), lambda name, _: ~name.isin(list(members)))
+    maps = {name: member(column, name, as_type="map<string, string>") for name in members}
+    return df.withColumns({**maps, column: F.to_variant_object(rest)})
 
 
 def spread_fields(df: DataFrame, column: str = "payload", as_text: bool = False) -> DataFrame:
     """Replace a ``variant`` column of objects by a typed ``parent.child`` column for every field that occurs.
 
-    With ``as_text``, every top-level field becomes one text column, whatever it holds.
+    A field without any value is ``void``, so that a later batch can still give it a type. With
+    ``as_text``, every top-level field becomes one text column, whatever it holds. Take objects
+    whose names are data out first, with ``keep_as_maps``.
     """
+    if not as_text:
+        return drop_void_parents(_spread_typed(df, column, VariantType()))
     schema = discover_schema(df, column)
-    if isinstance(schema, MapType):
-        return df.withColumn(column, F.col(column).try_cast(schema))
     if not isinstance(schema, StructType):
         return df.drop(column)
-    if as_text:
-        schema = StructType([StructField(name, StringType()) for name in schema.names])
-    return flatten(df.withColumn(column, F.col(column).try_cast(schema)), column)
+    texts = StructType([StructField(name, StringType()) for name in schema.names])
+    return flatten(df.withColumn(column, F.col(column).try_cast(texts)), column)
 
 
 def parse_column_json(files: DataFrame, text: str) -> DataFrame:

@@ -24,6 +24,9 @@ _SALTS_PER_TASK = 4
 # Up to this many search strings are compiled into a filter; longer lists are joined.
 MAX_INLINE_NEEDLES = 200
 
+# Row numbers are summed up in this many ranges for a scan to skip by.
+_SCAN_RANGES = 32
+
 
 def _salt_counts(facts: DataFrame, keys: list[str], hot_rows: int) -> Column | None:
     """Over how many salts a row's key is spread, in proportion to its rows; ``None`` if no key is hot."""
@@ -51,6 +54,7 @@ def salted_join(
     how: str = "inner",
     hot_rows: int | None = None,
     keys_like: DataFrame | None = None,
+    many_to_many: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which ``facts`` may have hot keys, null among them.
 
@@ -59,15 +63,19 @@ def salted_join(
     partition, so it also spreads exact copies and is the same when a lost task runs again.
 
     The sample is drawn from ``keys_like``, if a cheaper frame has about the same keys as ``facts``.
+    With ``many_to_many``, for inner joins, the hot keys of ``lookup`` are spread in the same way.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    skew_is_harmless = is_small(facts) or _fits_broadcast(lookup)
-    salts = None if skew_is_harmless else _salt_counts(keys_like or facts, keys, hot_rows or HOT_KEY_ROWS)
-    if salts is None:
-        return facts.join(lookup, keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    sides, salt_names = [facts, lookup], []
+    for at, like in enumerate([keys_like or facts, lookup][: 1 + many_to_many]):
+        own, other = (lookup, facts) if at else (facts, lookup)
+        salts = None if is_small(own) or _fits_broadcast(other) else _salt_counts(like, keys, hot_rows or HOT_KEY_ROWS)
+        if salts is not None:
+            salt_names.append(f"_salt{at}")
+            sides[at] = sides[at].withColumn(salt_names[-1], F.pmod(F.spark_partition_id(), salts))
+            sides[1 - at] = sides[1 - at].withColumn(salt_names[-1], F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = sides[0].join(sides[1], [*keys, *salt_names], how)
+    return joined.drop(*salt_names) if salt_names else joined
 
 
 def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -85,11 +93,27 @@ def prefilter(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return facts.join(keys, on, "left_semi") if not is_small(facts) and _fits_broadcast(keys) else facts
 
 
+def select_by_number(log: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The rows of ``log`` whose unique number is in the one column of ``numbers``.
+
+    A log lies roughly in the order of its numbers, so a filter on their ranges lets the scan skip
+    the files and pages that hold none of them.
+    """
+    numbers, (column,) = materialise(numbers), numbers.columns
+    low, high = numbers.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return log.limit(0)
+    slot = F.expr(f"{quoted(column)} DIV {(high - low) // _SCAN_RANGES + 1}")
+    ranges = numbers.groupBy(slot).agg(F.min(column), F.max(column)).collect()
+    nearby = log.where(" OR ".join(f"{quoted(column)} BETWEEN {first} AND {last}" for _, first, last in ranges))
+    return nearby.join(numbers, column, "left_semi").select(*log.columns)
+
+
 def join_through_bridge(bridge: DataFrame, *ends: tuple[DataFrame, str]) -> DataFrame:
     """Inner-join a bridge table to each ``(table, key)`` in turn; dangling and null keys vanish."""
     joined = bridge
     for table, key in ends:
-        joined = salted_join(joined, table, key, keys_like=bridge)
+        joined = salted_join(joined, table, key, keys_like=bridge, many_to_many=True)
     return joined
 
 

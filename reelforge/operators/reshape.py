@@ -10,7 +10,6 @@ from reelforge.functions.text import quoted
 from reelforge.operators.columns import evaluate_once
 
 NOT_FOUND = "not found"
-MAX_PIVOT_COLUMNS = 500
 
 
 def split_fields(lines: DataFrame, text: str, separator: str, names: Sequence[str]) -> DataFrame:
@@ -36,10 +35,9 @@ def attach_to_primary_row(rows: DataFrame, columns: Sequence[str], is_primary: C
     return rows.withColumns({name: F.when(is_primary, F.col(quoted(name))) for name in columns})
 
 
-def common_keys(df: DataFrame, pairs: Column, limit: int = MAX_PIVOT_COLUMNS) -> list[str]:
-    """The keys of a map column that deserve columns: all of them, or the ``limit`` most frequent."""
-    counts = df.select(F.explode(F.map_keys(pairs)).alias("key")).groupBy("key").count()
-    return sorted(row["key"] for row in counts.orderBy(F.desc("count"), "key").limit(limit).collect())
+def distinct_keys(df: DataFrame, pairs: Column) -> list[str]:
+    """All keys of a map column, sorted, as the names for ``pairs_to_columns``."""
+    return sorted(key for (key,) in df.select(F.explode(F.map_keys(pairs))).distinct().collect())
 
 
 def pairs_to_columns(df: DataFrame, pairs: Column, names: Mapping[str, str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.text import list_items
-from reelforge.operators.columns import harmonise_columns, union_all
+from reelforge.operators.columns import harmonise_columns, union_all, union_evolving
 from reelforge.operators.documents import to_json_records
 from reelforge.operators.joins import join_through_bridge, restrict_to_keys
 from reelforge.operators.profiling import narrow_integers
@@ -21,8 +21,9 @@ from reelforge.sources.delimited import load_extracts, read_dump, save_extracts,
 from reelforge.sources.folders import list_names
 from reelforge.sources.json_files import publish_json_lines, read_json_array, write_json_array
 from reelforge.sources.scratch import fresh_folder, materialise, materialise_if_large, output_folder
-from reelforge.sources.stores import replace_store
+from reelforge.sources.stores import load_store, replace_store
 from reelforge.sources.tables import DUMP_COLUMNS, DUMPS, SCHEMAS, Tables, read_table
+from reelforge.sources.versions import newest_version
 
 VIEW = "person_titles"
 VIEW_COLUMNS = (
@@ -117,12 +118,29 @@ def catalogue_rebuild_subset(
     return normalise_catalogue(extracts)[VIEW]
 
 
-def cohort_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """The cohort's saved extracts, which are cut from the data folder first if there are none."""
+def _converted_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """A dump that ``convert_dumps`` has written, rejected rows included, as text again."""
+    accepted, rejected = (load_store(spark, f"{folder}/{part}") for part in ("accepted", "rejected"))
+    return harmonise_columns(union_evolving(accepted, rejected.drop("outcome")), KEY_NAMES)
+
+
+def cohort_extracts(
+    spark: SparkSession, data_dir: str, out_dir: str, dump_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """The cohort's saved extracts.
+
+    If there are none, they are cut first: from ``converted/`` if all dumps are there, else from the
+    files in ``dump_dir``, else from the data folder.
+    """
     path = f"{out_dir}/cohort_extracts"
-    return load_extracts(spark, path) or save_extracts(
-        spark, cut_to_cohort(dump_tables(spark, data_dir), read_table(spark, data_dir, "wanted")), path
-    )
+    if saved := load_extracts(spark, path):
+        return saved
+    if all(newest_version(spark, f"{out_dir}/converted/{table}/counts") for table in DUMPS):
+        dumps = {table: _converted_dump(spark, f"{out_dir}/converted/{table}") for table in DUMPS}
+    else:
+        dumps = _open_dumps(spark, data_dir, dump_dir) if dump_dir else dump_tables(spark, data_dir)
+    wanted = _open_wanted(spark, data_dir, dump_dir) if dump_dir else read_table(spark, data_dir, "wanted")
+    return save_extracts(spark, cut_to_cohort(dumps, wanted), path)
 
 
 def _load_report(name: str, extract: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the sources still have to deliver, and in which order to ask for it."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from reelforge.operators.columns import union_all, union_evolving
 from reelforge.operators.ranking import number_rows, take_budget
 from reelforge.plans.enrichment.saved import saved_keys
 from reelforge.plans.enrichment.source import KEY, Source
-from reelforge.plans.enrichment.stores import BOX_OFFICE, DETAILS, RATINGS, SEARCH, SOURCES
+from reelforge.plans.enrichment.stores import BOX_OFFICE, DETAILS, RATINGS, SEARCH, SOURCES, unfinished_candidates
 from reelforge.plans.network.reach import title_centrality
 from reelforge.plans.responses.screening import from_sources, screen
+from reelforge.session import map_concurrently
 from reelforge.sources.scratch import materialise, output_folder
 from reelforge.sources.stores import replace_store
 from reelforge.sources.tables import Tables
@@ -24,15 +26,16 @@ TITLE_SOURCES = (RATINGS, SEARCH, BOX_OFFICE)
 RUN_SIZES = {"ratings": 500, "details": 100, "search": 500, "boxoffice": 500}
 
 
-def candidate_progress(tables: Mapping[str, DataFrame], sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """Every candidate of the sources with ``saved``, ``accepted``, ``n_attempts`` and ``last_status``."""
+def candidate_progress(tables: Tables, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """Every candidate of the sources with ``saved`` (or stored), ``accepted``, ``n_attempts`` and ``last_status``."""
     names = [source.name for source in sources]
     attempts = screen(from_sources(tables["responses"], *names)).selectExpr(
         "source_name", KEY, "seq", "http_status", "defect IS NULL AS accepted"
     )
-    saved = saved_keys(from_sources(tables["saved_stores"], *names)).withColumn("saved", F.lit(True))
+    stored = (tables.output(f"stores/{one.name}", one.schema).select(F.lit(one.name), KEY) for one in sources)
+    saved = reduce(DataFrame.union, stored, saved_keys(from_sources(tables["saved_stores"], *names)))
     progress = (
-        attempts.unionByName(saved, allowMissingColumns=True)
+        attempts.unionByName(saved.withColumn("saved", F.lit(True)), allowMissingColumns=True)
         .groupBy("source_name", KEY)
         .agg(
             F.bool_or("saved").alias("saved"),
@@ -46,8 +49,8 @@ def candidate_progress(tables: Mapping[str, DataFrame], sources: Sequence[Source
     return candidates.join(progress, ["source_name", KEY], "left").fillna(untouched)
 
 
-def _backlog(spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    return candidate_progress(Tables(spark, data_dir), sources).where("NOT (saved OR accepted)")
+def _backlog(tables: Tables, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    return candidate_progress(tables, sources).where("NOT (saved OR accepted)")
 
 
 def _key_number() -> Column:
@@ -55,9 +58,9 @@ def _key_number() -> Column:
     return F.when(F.col("source_name") == DETAILS.name, F.col(KEY).try_cast("bigint")).otherwise(0)
 
 
-def pending_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole backlog: every key that a source still has to deliver, with how often it was tried."""
-    return _backlog(spark, data_dir).select("source_name", KEY, "n_attempts", "last_status")
+    return _backlog(Tables(spark, data_dir, out_dir)).select("source_name", KEY, "n_attempts", "last_status")
 
 
 def per_source(defaults: Mapping[str, int], overrides: Mapping[str, int] | None) -> dict[str, int]:
@@ -83,14 +86,20 @@ def plan_requests(source: Source, pending: DataFrame, budget: int) -> DataFrame:
 def plan_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budgets: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """Write the next run's ``requests/``: only unfinished keys, each source within its own budget."""
-    budgets = budgets_by_source(budgets)
-    backlog = materialise(_backlog(spark, data_dir).drop("saved", "accepted", "n_attempts", "last_status"))
-    plans = (plan_requests(source, from_sources(backlog, source.name), budgets[source.name]) for source in SOURCES)
+    """Write the next run's ``requests/``: each source's lowest keys that aren't saved, stored or answered."""
+    budgets, tables = budgets_by_source(budgets), Tables(spark, data_dir, out_dir)
+
+    def plan(source: Source) -> DataFrame:
+        pending = source.unanswered(unfinished_candidates(source, tables), tables["responses"])
+        return plan_requests(source, pending, budgets[source.name])
+
+    plans = map_concurrently(spark, plan, SOURCES).values()
     return replace_store(union_all(plans), f"{output_folder(spark, out_dir)}/requests")
 
 
-def prioritise_backlog(spark: SparkSession, data_dir: str, budgets: Mapping[str, int] | None = None) -> DataFrame:
+def prioritise_backlog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budgets: Mapping[str, int] | None = None
+) -> DataFrame:
     """The next run's requests for the title-keyed sources, spending each budget on the most central titles.
 
     A key's ``priority`` is its title's centrality relative to the average, divided by one more than
@@ -100,7 +109,7 @@ def prioritise_backlog(spark: SparkSession, data_dir: str, budgets: Mapping[str,
     scores = materialise(title_centrality(spark, data_dir).selectExpr(f"tconst AS {KEY}", "score"))
     importance = F.coalesce(F.col("score") / scores.agg(F.avg("score")).scalar(), F.lit(0.0))
     priority = F.round(importance / (F.col("n_attempts") + 1), 6)
-    backlog = _backlog(spark, data_dir, TITLE_SOURCES).join(scores, KEY, "left")
+    backlog = _backlog(Tables(spark, data_dir, out_dir), TITLE_SOURCES).join(scores, KEY, "left")
     weighted = materialise(backlog.select("source_name", KEY, "name", priority.alias("priority")))
 
     def plan(source: Source) -> DataFrame:
@@ -110,18 +119,21 @@ def prioritise_backlog(spark: SparkSession, data_dir: str, budgets: Mapping[str,
     return union_all(map(plan, TITLE_SOURCES)).select("source_name", KEY, "position", "priority", "request_url")
 
 
-def schedule_backlog(spark: SparkSession, data_dir: str, run_sizes: Mapping[str, int] | None = None) -> DataFrame:
+def schedule_backlog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_sizes: Mapping[str, int] | None = None
+) -> DataFrame:
     """The backlog spread over future runs, least-tried keys first, so keys that always fail can't hog the quota."""
     run_size = literal_map(per_source(RUN_SIZES, run_sizes))[F.col("source_name")]
-    backlog = _backlog(spark, data_dir).select("source_name", KEY, "n_attempts", _key_number().alias("key_number"))
+    backlog = _backlog(Tables(spark, data_dir, out_dir))
+    backlog = backlog.select("source_name", KEY, "n_attempts", _key_number().alias("key_number"))
     queue = number_rows(backlog, "source_name", ["n_attempts", "key_number", KEY])
     run_no = F.ceil(F.col("position") / run_size)
     return queue.select("source_name", KEY, "n_attempts", "position", run_no.alias("run_no"))
 
 
-def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far each title-keyed source has got, by decade and in total."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, out_dir)
     year = F.col("start_year")
     decade = F.when(four_digit_year(year).isNotNull(), F.concat(year.substr(1, 3), F.lit("0s"))).otherwise("unknown")
     decades = tables["title_basics"].select(F.col("tconst").alias(KEY), decade.alias("decade"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.functions.numbers import dollars
 from reelforge.functions.pairs import ensure_row, literal_map, pair, pairs_to_map
 from reelforge.functions.paths import landed_on_key
 from reelforge.functions.variants import member, member_text, money_value
@@ -40,11 +41,33 @@ def _cells_by_header(row: Column) -> Column:
     return pairs_to_map(renamed)
 
 
+def all_entries() -> Column:
+    """A row's cells, totals and facts as one map.
+
+    A total's label may go on with a share on a second line, as in ``AllDomestic\\n(35%)``. That part
+    is dropped here, so that one fact has one name.
+    """
+
+    def by_first_word(total: Column) -> Column:
+        return pair(F.regexp_replace(total["key"], r"(?s)\A(All[A-Za-z]+).*", "$1"), total["value"])
+
+    cells, totals, facts = (F.coalesce(F.map_entries(holder), F.array()) for holder in PROMOTED)
+    return pairs_to_map(F.concat(cells, F.transform(totals, by_first_word), facts))
+
+
+def _tidy_maps(rows: DataFrame) -> DataFrame:
+    """Make the dashes in the maps null, and add ``amounts``: every entry that is money, in whole dollars."""
+    no_dashes = {holder: F.transform_values(holder, lambda _, text: F.when(text != NO_VALUE, text)) for holder in PROMOTED}
+    money = F.map_filter(all_entries(), lambda _, text: text.rlike(r"\A-?\$"))
+    return rows.withColumns(no_dashes).withColumn("amounts", F.transform_values(money, lambda _, text: dollars(text)))
+
+
 class BoxOffice(Source):
     """Asked about films. Any page finishes its key, even an empty or redirected one.
 
     Pages name their own headers and facts, so these are stored whole in the maps ``cells``,
-    ``totals`` and ``facts``. That keeps the store's schema fixed however the pages vary.
+    ``totals`` and ``facts``, and their money once more in ``amounts``. That keeps the store's schema
+    fixed however the pages vary.
     """
 
     name = "boxoffice"
@@ -52,7 +75,7 @@ class BoxOffice(Source):
         f"{KEY} string, tconst string, seq bigint, search string, captured timestamp_ntz, row_no int, "
         "cells map<string, string>, totals map<string, string>, facts map<string, string>, `Release Group` string, "
         "Rollout string, Domestic bigint, Worldwide bigint, AllDomestic bigint, AllWorldwide bigint, "
-        "`Domestic Distributor` string, Budget bigint, `Earliest Release Date` string"
+        "`Domestic Distributor` string, Budget bigint, `Earliest Release Date` string, amounts map<string, bigint>"
     )
     url_template = "https://boxoffice.example/title/{key}?ref_=bo_se_r_1"
     budget = 2000
@@ -83,7 +106,7 @@ class BoxOffice(Source):
             {name: F.col(holder)[name] for holder, names in PROMOTED.items() for name in names}
         )
         marked = mark_not_found(promoted, DISTRIBUTOR, is_primary & F.col("facts").isNull())
-        return parse_money(nullify_tokens(marked, [NO_VALUE]), MONEY)
+        return _tidy_maps(parse_money(nullify_tokens(marked, [NO_VALUE]), MONEY))
 
     def from_saved(self, saved: DataFrame) -> DataFrame:
         names = (RELEASE_GROUP, "Rollout", DISTRIBUTOR, "tconst", "search")

@@ -9,7 +9,7 @@ from reelforge.functions.numbers import dollars
 from reelforge.functions.variants import member, member_text, money_value
 from reelforge.operators.columns import distinct_names, drop_matching, project, require_values
 from reelforge.operators.documents import spread_fields
-from reelforge.operators.reshape import common_keys, pairs_to_columns
+from reelforge.operators.reshape import distinct_keys, pairs_to_columns
 from reelforge.plans.enrichment.source import KEY, Source
 from reelforge.plans.responses.ratings import RATINGS_TYPE, marks_by_outlet
 from reelforge.plans.responses.screening import REQUIRED_MEMBERS
@@ -34,7 +34,7 @@ def pivot_ratings(rows: DataFrame, outlets: Sequence[str] | None = None) -> Data
     """Rebuild the ``Rating_`` columns from each row's own list: for ``outlets``, or for all that occur."""
     marks = marks_by_outlet(F.col("Ratings"))
     if outlets is None:
-        outlets = [*MAIN_OUTLETS, *common_keys(rows, marks)]
+        outlets = [*MAIN_OUTLETS, *distinct_keys(rows, marks)]
     names = distinct_names({outlet: _outlet_column(outlet) for outlet in outlets})
     return pairs_to_columns(drop_matching(rows, OUTLET_PREFIX), marks, names)
 
@@ -68,8 +68,10 @@ class Ratings(Source):
         return rows.withColumn("BoxOffice", dollars(member_text("payload", "BoxOffice")))
 
     def from_saved(self, saved: DataFrame) -> DataFrame:
-        rows = require_values(_with_reported_fields(saved), REQUIRED_MEMBERS)
-        return rows.withColumn("BoxOffice", money_value(member("payload", "BoxOffice")))
+        return _with_reported_fields(saved).withColumn("BoxOffice", money_value(member("payload", "BoxOffice")))
+
+    def cleaned(self, rows: DataFrame) -> DataFrame:
+        return require_values(rows, REQUIRED_MEMBERS)
 
     def widen(self, rows: DataFrame) -> DataFrame:
         missing = {name: member_text("payload", name) for name in PAYLOAD_FIELDS if name not in rows.columns}

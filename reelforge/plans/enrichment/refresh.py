@@ -1,7 +1,6 @@
 """The entry point of a scheduled run: everything from the dump listing to the next request table."""
 
 import logging
-from collections import ChainMap
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -10,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.operators.columns import union_all
-from reelforge.operators.joins import pending_keys, prefilter
+from reelforge.operators.joins import pending_keys
 from reelforge.plans.catalogue.build import cohort_extracts
 from reelforge.plans.catalogue.datasets import discover_datasets
 from reelforge.plans.enrichment.backlog import budgets_by_source, plan_requests
+from reelforge.plans.enrichment.migration import migrate_once
 from reelforge.plans.enrichment.saved import saved_keys
 from reelforge.plans.enrichment.source import KEY, Source
 from reelforge.plans.enrichment.stores import SOURCES, store_path, update_store
-from reelforge.plans.responses.screening import from_sources, quota_stops
+from reelforge.plans.exports.snapshots import load_export_once
+from reelforge.plans.responses.screening import from_sources
 from reelforge.session import run_concurrently
 from reelforge.sources.scratch import materialise, output_folder
 from reelforge.sources.stores import load_store, replace_store
-from reelforge.sources.tables import Tables, only_films
+from reelforge.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
@@ -39,14 +40,13 @@ class _Refreshed(NamedTuple):
     requests: DataFrame
 
 
-def _refresh_source(source: Source, tables: Mapping[str, DataFrame], out_dir: str, budget: int) -> _Refreshed:
-    responses, path = tables["responses"], store_path(out_dir, source)
+def _refresh_source(source: Source, tables: Tables, budget: int) -> _Refreshed:
+    responses, path = tables["responses"], store_path(tables.out_dir, source)
     finished = saved_keys(from_sources(tables["saved_stores"], source.name)).select(KEY)
     finished = finished.union(load_store(responses.sparkSession, path, source.schema).select(KEY)).distinct()
     candidates = materialise(source.candidates(tables).join(finished.withColumn("saved", F.lit(True)), KEY, "left"))
     unsaved = candidates.where("saved IS NULL").drop("saved")
-    # A cohort is usually small, so most of the log can be dropped before any body is parsed.
-    added = update_store(source, unsaved, prefilter(responses, unsaved, KEY), path, quota_stops(responses))
+    added = update_store(source, unsaved, responses, path)
     counts = candidates.join(added.groupBy(KEY).agg(F.count("*").alias("n_rows")), KEY, "left").selectExpr(
         f"'{source.name}' AS source_name",
         "count(*) AS n_candidates",
@@ -62,10 +62,19 @@ def _refresh_source(source: Source, tables: Mapping[str, DataFrame], out_dir: st
 
 
 def refresh_all_sources(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budgets: Mapping[str, int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    budgets: Mapping[str, int] | None = None,
+    dump_dir: str | None = None,
+    export_dir: str | None = None,
+    store_paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """List the dumps, build the cohort, bring all four stores up to date and plan the next fetch.
 
+    The gzip dumps in ``dump_dir``, the exports in ``export_dir`` and the old JSON files at
+    ``store_paths`` stand in for the data folder's tables; later runs reuse what was made of them.
+
     Every output is published in one step, so a restart loses and doubles nothing; keys stored by an
     earlier run count as saved. If a source fails, the others finish before ``RefreshError`` is raised.
     """
@@ -82,12 +91,15 @@ def refresh_all_sources(
             return None
 
     def refresh_stores() -> list[_Refreshed]:
-        titles = cohort_extracts(spark, data_dir, out_dir)["title_basics"]
-        tables = ChainMap({"title_basics": titles, "films": only_films(titles)}, Tables(spark, data_dir))
-        steps = (
-            partial(attempt, source.name, _refresh_source, source, tables, out_dir, budgets[source.name])
-            for source in SOURCES
+        extracts, *_ = run_concurrently(
+            spark,
+            lambda: cohort_extracts(spark, data_dir, out_dir, dump_dir),
+            lambda: export_dir and load_export_once(spark, export_dir, out_dir),
+            lambda: store_paths and migrate_once(spark, store_paths, out_dir),
         )
+        tables = Tables(spark, data_dir, out_dir)
+        tables.use_titles(extracts["title_basics"])
+        steps = (partial(attempt, one.name, _refresh_source, one, tables, budgets[one.name]) for one in SOURCES)
         return [result for result in run_concurrently(spark, *steps) if result]
 
     list_dumps = partial(attempt, "index", discover_datasets, spark, data_dir, out_dir)

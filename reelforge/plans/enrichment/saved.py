@@ -1,22 +1,15 @@
 """The column-oriented JSON files in which earlier enrichment runs kept their results."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.dates import from_epoch_ms
 from reelforge.functions.pairs import pairs_to_map
 from reelforge.functions.variants import integer_value, key_value, member, string_value, whole_value
-from reelforge.operators.columns import evaluate_once, union_all
-from reelforge.operators.documents import column_json_cells, import_column_json, parse_column_json, spread_fields
+from reelforge.operators.columns import evaluate_once
+from reelforge.operators.documents import column_json_cells, import_column_json, parse_column_json
 from reelforge.operators.profiling import text_label
 from reelforge.plans.enrichment.source import KEY
-from reelforge.plans.responses.screening import SOURCE_NAMES, from_sources
-from reelforge.session import map_concurrently, run_concurrently
-from reelforge.sources.json_files import read_store_files
-from reelforge.sources.scratch import checkpoint, output_folder
-from reelforge.sources.stores import replace_store
 from reelforge.sources.tables import read_table
 
 
@@ -40,31 +33,6 @@ def saved_rows(files: DataFrame) -> DataFrame:
     return rows.withColumns({KEY: key_value(key), "captured": captured})
 
 
-def migrate_saved_stores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_paths: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Turn the saved files into one row table per source under ``migrated/``, setting unreadable ones aside.
-
-    The files are those at ``store_paths``, by source, or else those in the data folder's table.
-    """
-    folder = f"{output_folder(spark, out_dir)}/migrated"
-    if store_paths:
-        files = union_all(read_store_files(spark, path, source) for source, path in store_paths.items())
-    else:
-        files = read_table(spark, data_dir, "saved_stores")
-    has_no_table = F.col("columns").isNull() | ~F.col("source_name").isin(*SOURCE_NAMES)
-    unreadable = parse_column_json(files, "store_json").where(has_no_table).drop("columns")
-    rows, _ = run_concurrently(
-        spark, lambda: checkpoint(saved_rows(files)), lambda: replace_store(unreadable, f"{folder}/unreadable")
-    )
-
-    def migrate(source: str) -> None:
-        replace_store(spread_fields(from_sources(rows, source).drop("source_name", "n_values")), f"{folder}/{source}")
-
-    map_concurrently(spark, migrate, SOURCE_NAMES)
-    return rows.selectExpr("store_file", "row_label", "source_name", f"{KEY} AS record_key", "captured", "n_values")
-
-
 def profile_store_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every column of the saved files as list, url, usd, artwork or a plain type."""
     files = parse_column_json(read_table(spark, data_dir, "saved_stores"), "store_json")

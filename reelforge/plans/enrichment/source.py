@@ -1,16 +1,17 @@
 """What the four enrichment sources have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.operators.attempts import build_requests
-from reelforge.operators.documents import spread_fields
+from reelforge.operators.documents import keep_as_maps, spread_fields
+from reelforge.operators.joins import pending_keys, salted_join
 from reelforge.operators.ranking import first_per_key
-from reelforge.plans.responses.screening import usable
-from reelforge.sources.scratch import checkpoint
+from reelforge.plans.responses.screening import usable_for
+from reelforge.sources.scratch import checkpoint, is_small, materialise
 
 KEY = "request_key"
 
@@ -20,7 +21,8 @@ class Source(ABC):
 
     Rows are made in two steps. ``new_rows`` and ``from_saved`` are lazy and give the columns in
     ``schema``, keeping any other fields in ``payload``; reports build on them directly. ``widen``
-    then looks at the data to give those fields columns too, which only a store needs.
+    then looks at the data to give those fields columns too, which only a store needs. Members of the
+    payload that are ``keyed_by_data``, such as figures by day, get one map column each instead.
     """
 
     name: str
@@ -29,6 +31,9 @@ class Source(ABC):
     budget: int
     row_key: tuple[str, ...] = (KEY,)
 
+    def __init__(self, keyed_by_data: Sequence[str] = ()):
+        self.keyed_by_data = keyed_by_data
+
     @abstractmethod
     def candidates(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """One row per ``request_key`` that the source should deliver."""
@@ -55,7 +60,12 @@ class Source(ABC):
 
     def widen(self, rows: DataFrame) -> DataFrame:
         """Rows as they are stored, with a column for every field that occurs."""
-        return spread_fields(checkpoint(rows)) if "payload" in rows.columns else rows
+        rows = checkpoint(rows)
+        return spread_fields(keep_as_maps(rows, self.keyed_by_data)) if "payload" in rows.columns else rows
+
+    def cleaned(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that are fit for a merged table; by default all of them."""
+        return rows
 
     def requests(self, pending: DataFrame) -> DataFrame:
         """Pending candidates with their ``request_url``. API keys are the fetcher's business."""
@@ -67,5 +77,16 @@ class Source(ABC):
 
     def new_rows(self, pending: DataFrame, responses: DataFrame, stops: DataFrame | None = None) -> DataFrame:
         """The rows of each pending candidate's first usable response."""
-        answers = first_per_key(self.extract(usable(responses, self.name, stops)), [KEY], "seq")
+        pending = pending if is_small(responses) else materialise(pending)
+        answers = first_per_key(self.extract(usable_for(pending, responses, self.name, stops)), [KEY], "seq")
         return self.expand(answers.join(pending, KEY))
+
+    def rows_of_all_answers(self, candidates: DataFrame, responses: DataFrame) -> DataFrame:
+        """The rows of every usable response to ``candidates``, told apart by ``seq``."""
+        answers = self.extract(usable_for(candidates, responses, self.name, first_only=False))
+        return self.expand(salted_join(answers, candidates, KEY, keys_like=responses))
+
+    def unanswered(self, pending: DataFrame, responses: DataFrame) -> DataFrame:
+        """The pending candidates without any usable response."""
+        pending = pending if is_small(responses) else materialise(pending)
+        return pending_keys(pending, usable_for(pending, responses, self.name), KEY)

@@ -1,16 +1,17 @@
-"""Filling the enrichment stores from landed responses, and merging them with the saved files.
+"""One store per source, filled from the saved files and from landed responses.
 
-A store is also the record of finished keys. Rows are only ever appended, so a rerun adds nothing,
-and failed or malformed answers leave their key pending.
+A store is also the record of finished keys, so old responses can be dropped once it holds their
+rows. A rerun adds nothing, and failed or malformed answers leave their key pending. Rows from a
+response carry its ``seq``, and saved rows their ``store_file`` and ``row_label``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.operators.columns import union_all, union_evolving
-from reelforge.operators.joins import pending_keys, prefilter
+from reelforge.operators.columns import project, union_all, union_evolving
+from reelforge.operators.joins import join_summary, pending_keys, prefilter
 from reelforge.plans.enrichment.box_office import BoxOffice
 from reelforge.plans.enrichment.details import Details
 from reelforge.plans.enrichment.ratings import Ratings
@@ -20,7 +21,7 @@ from reelforge.plans.enrichment.source import KEY, Source
 from reelforge.plans.responses.screening import answered, from_sources
 from reelforge.session import run_concurrently
 from reelforge.sources.scratch import is_small, materialise, output_folder
-from reelforge.sources.stores import append_store, load_store, replace_store
+from reelforge.sources.stores import append_store, empty_table, load_store, replace_store
 from reelforge.sources.tables import Tables
 
 RATINGS, DETAILS, SEARCH, BOX_OFFICE = SOURCES = (Ratings(), Details(), Search(), BoxOffice())
@@ -33,25 +34,52 @@ def store_path(out_dir: str, source: Source) -> str:
     return f"{out_dir}/stores/{source.name}"
 
 
-def unsaved_candidates(source: Source, tables: Mapping[str, DataFrame]) -> DataFrame:
+def stored_rows(source: Source, tables: Tables) -> DataFrame:
+    """What the source's store holds now, with all of its fixed columns and ``store_file``."""
+    columns = f"{source.schema}, store_file string, row_label string"
+    store = tables.output(f"stores/{source.name}", columns)
+    return union_evolving(store, empty_table(tables.spark, columns))
+
+
+def unsaved_candidates(source: Source, tables: Tables) -> DataFrame:
     """The source's candidates that no saved file has finished."""
     return pending_keys(source.candidates(tables), saved_keys(from_sources(tables["saved_stores"], source.name)), KEY)
 
 
-def delivered_rows(source: Source, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that the landed responses add to an empty store. Nothing is written."""
-    return source.new_rows(unsaved_candidates(source, tables), tables["responses"])
+def unfinished_candidates(source: Source, tables: Tables) -> DataFrame:
+    """The source's candidates that are neither in a saved file nor in its store."""
+    return pending_keys(unsaved_candidates(source, tables), tables.output(f"stores/{source.name}", source.schema), KEY)
+
+
+def fresh_rows(source: Source, tables: Tables) -> DataFrame:
+    """The rows that the landed responses would add to the store. Nothing is written."""
+    return source.new_rows(unfinished_candidates(source, tables), tables["responses"])
+
 
+def delivered_rows(source: Source, tables: Tables) -> DataFrame:
+    """The fixed columns of all rows that came from responses, whether stored already or not."""
+    fresh = fresh_rows(source, tables).drop("payload")
+    if tables.out_dir is None:
+        return fresh
+    return fresh.union(project(stored_rows(source, tables).where("seq IS NOT NULL"), *fresh.columns))
 
-def earlier_rows(source: Source, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The source's saved rows, typed like new ones."""
+
+def earlier_rows(source: Source, tables: Tables) -> DataFrame:
+    """The rows of the saved files that the store hasn't taken in, typed like new ones."""
     files = from_sources(tables["saved_stores"], source.name)
-    return source.from_saved(saved_rows(files).drop("source_name", "n_values"))
+    taken = stored_rows(source, tables).select("store_file").dropna().distinct()
+    rows = saved_rows(join_summary(files, taken, "store_file", "left_anti"))
+    return source.from_saved(rows.drop("source_name", "n_values"))
+
+
+def known_rows(source: Source, tables: Tables, *columns: str) -> DataFrame:
+    """The key and ``columns`` of everything known of the source: stored, only saved, or only landed."""
+    return union_all(rows(source, tables).select(KEY, *columns) for rows in (stored_rows, earlier_rows, fresh_rows))
 
 
-def saved_and_delivered(source: Source, tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-    """The key and ``columns`` of the source's saved and new rows."""
-    return union_all(rows(source, tables).select(KEY, *columns) for rows in (earlier_rows, delivered_rows))
+def adopt_saved_rows(source: Source, tables: Tables) -> None:
+    """Append the rows of the saved files to the store; a file is known by its path and taken in once."""
+    append_store(source.widen(earlier_rows(source, tables)), store_path(tables.out_dir, source))
 
 
 def update_store(
@@ -73,7 +101,7 @@ def update_store(
 
 
 def _enrich(source: Source, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, out_dir)
     path = store_path(output_folder(spark, out_dir), source)
     return source.report(update_store(source, unsaved_candidates(source, tables), tables["responses"], path))
 
@@ -83,9 +111,14 @@ def enrich_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _enrich(RATINGS, spark, data_dir, out_dir)
 
 
-def enrich_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the flattened detail payloads of the export ids that match a title by name."""
-    return _enrich(DETAILS, spark, data_dir, out_dir)
+def enrich_details(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keyed_by_data: Sequence[str] = ()
+) -> DataFrame:
+    """Append the flattened detail payloads of the export ids that match a title by name.
+
+    The members ``keyed_by_data`` are stored as maps instead of getting a column per name.
+    """
+    return _enrich(Details(keyed_by_data), spark, data_dir, out_dir)
 
 
 def enrich_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,20 +131,21 @@ def enrich_box_office(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _enrich(BOX_OFFICE, spark, data_dir, out_dir)
 
 
-def merged_rows(source: Source, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Saved and new rows under the union of their columns, each with its ``store_file`` and ``row_label``."""
+def merged_rows(source: Source, tables: Tables) -> DataFrame:
+    """All known rows under the union of their columns, each with its ``store_file`` and ``row_label``."""
     origin = {"store_file": F.lit(NEW_ROWS_FILE), "row_label": source.row_label()}
-    new, saved = run_concurrently(
-        tables["responses"].sparkSession,
-        lambda: source.widen(delivered_rows(source, tables).withColumns(origin)),
+    unstored = run_concurrently(
+        tables.spark,
+        lambda: source.widen(fresh_rows(source, tables)),
         lambda: source.widen(earlier_rows(source, tables)),
     )
-    return union_evolving(new, saved)
+    rows = source.cleaned(union_evolving(*unstored, stored_rows(source, tables)))
+    return rows.withColumns({name: F.coalesce(name, if_new) for name, if_new in origin.items()})
 
 
 def _merge(source: Source, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     path = f"{output_folder(spark, out_dir)}/merged/{source.name}"
-    return source.merged_report(replace_store(merged_rows(source, Tables(spark, data_dir)), path))
+    return source.merged_report(replace_store(merged_rows(source, Tables(spark, data_dir, out_dir)), path))
 
 
 def merge_ratings_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,5 @@
 """Linking export ids to catalogue titles by name, the only thing the two have in common."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,22 +8,22 @@ from reelforge.operators.columns import evaluate_once
 from reelforge.operators.joins import match_by_name, salted_join
 from reelforge.operators.ranking import first_per_key
 from reelforge.operators.similarity import similar_strings
-from reelforge.plans.exports.snapshots import latest_export
+from reelforge.plans.exports.snapshots import current_export
 from reelforge.sources.scratch import materialise, materialise_if_large
 from reelforge.sources.tables import FILM, MISSING_CELL, Tables
 
 
-def _export_names(tables: Mapping[str, DataFrame]) -> DataFrame:
-    named = latest_export(tables["export_lines"]).where(~F.col("original_title").isin(MISSING_CELL, ""))
+def _export_names(tables: Tables) -> DataFrame:
+    named = current_export(tables).where(~F.col("original_title").isin(MISSING_CELL, ""))
     return materialise_if_large(named.select("id", "original_title"))
 
 
-def matched_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
+def matched_ids(tables: Tables) -> DataFrame:
     """The ids of the newest export that bear the primary title of ``n_titles`` catalogue titles."""
     return match_by_name(_export_names(tables), "original_title", tables["title_basics"], "primary_title", "n_titles")
 
 
-def _unmatched_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _unmatched_ids(tables: Tables) -> DataFrame:
     names = tables["title_basics"].selectExpr("primary_title AS original_title").distinct()
     return salted_join(_export_names(tables), names, "original_title", "left_anti")
 
@@ -58,7 +56,7 @@ def ambiguous_title_names(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = tables["title_basics"].groupBy(F.col("primary_title").alias("title_name")).agg(
         F.count("*").alias("n_titles"), F.count_if(F.col("title_type") == FILM).alias("n_films")
     )
-    ids = latest_export(tables["export_lines"]).groupBy("original_title").count().toDF("title_name", "n_ids")
+    ids = current_export(tables).groupBy("original_title").count().toDF("title_name", "n_ids")
     shared = materialise(titles.join(ids, "title_name").withColumn("n_pairs", F.col("n_titles") * F.col("n_ids")))
     all_pairs = shared.agg(F.sum("n_pairs")).scalar()
     return shared.where("n_pairs >= 2").withColumn("pair_share", F.col("n_pairs") / all_pairs)

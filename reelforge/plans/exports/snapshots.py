@@ -14,10 +14,11 @@ from reelforge.operators.columns import evaluate_once
 from reelforge.operators.documents import parse_json_objects
 from reelforge.operators.ranking import last_per_key
 from reelforge.plans.catalogue.datasets import downloads
+from reelforge.sources.folders import fingerprint
 from reelforge.sources.lines import list_line_files, read_lines, write_json_line_files
 from reelforge.sources.scratch import fresh_folder, output_folder
-from reelforge.sources.stores import empty_table, load_store, replace_store
-from reelforge.sources.tables import SCHEMAS, read_table
+from reelforge.sources.stores import empty_table, load_store, replace_store, store_once
+from reelforge.sources.tables import SCHEMAS, Tables, read_table
 from reelforge.sources.versions import newest_version
 
 HISTORY_SCHEMA = "id bigint, valid_from date, valid_to date, original_title string, n_exports int"
@@ -59,11 +60,6 @@ def _snapshot(lines: DataFrame, export: Export | None) -> DataFrame:
     return _entries(lines.where(F.col("export_file") == export.file_name) if export else lines.limit(0))
 
 
-def latest_export(lines: DataFrame) -> DataFrame:
-    """The entries of the newest export in a table of export lines; only its lines are parsed."""
-    return _snapshot(lines, max(list_exports(lines), default=None))
-
-
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the newest export among the files in ``folder``; names don't sort by date."""
     paths = list_line_files(spark, folder)
@@ -73,6 +69,22 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _entries(lines).withColumn("export_date", F.lit(newest and newest.day).cast("date"))
 
 
+def load_export_once(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:
+    """The table ``latest_export/``, which is loaded anew only if the files in ``export_dir`` have changed."""
+    label = fingerprint(spark, export_dir)
+    return store_once(spark, f"{out_dir}/latest_export", label, lambda: read_snapshot(spark, export_dir))
+
+
+def current_export(tables: Tables) -> DataFrame:
+    """The entries of the newest export, be it in the data folder or already loaded as ``latest_export/``."""
+    newest = max(list_exports(tables["export_lines"]), default=None)
+    if tables.out_dir and newest_version(tables.spark, f"{tables.out_dir}/latest_export"):
+        loaded = load_store(tables.spark, f"{tables.out_dir}/latest_export")
+        if not (newest and loaded.where(F.col("export_date") >= newest.day).isEmpty()):
+            return loaded.drop("export_date")
+    return _snapshot(tables["export_lines"], newest)
+
+
 def load_latest_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
@@ -83,7 +95,7 @@ def load_latest_export(
     if export_dir is None:
         export_dir = fresh_folder(spark)
         write_json_line_files(read_table(spark, data_dir, "export_lines"), "export_file", export_dir)
-    return replace_store(read_snapshot(spark, export_dir), f"{output_folder(spark, out_dir)}/latest_export")
+    return load_export_once(spark, export_dir, output_folder(spark, out_dir))
 
 
 def diff_export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,17 @@ from reelforge.functions.text import match_form
 from reelforge.operators.joins import lookup_first
 from reelforge.operators.ranking import first_per_key
 from reelforge.plans.media.drive import FOLDER_TYPE, IDENTITY, find_items
-from reelforge.sources.scratch import output_folder
-from reelforge.sources.stores import replace_store
-from reelforge.sources.tables import read_table
+from reelforge.sources.scratch import materialise, output_folder
+from reelforge.sources.stores import load_store, replace_store
+from reelforge.sources.tables import SCHEMAS, read_table
 
 MEDIA_ROOT = "/media/"
 UPLOAD_FOLDER = "media"
 _FILM_FILE = rf"\A{MEDIA_ROOT}[^/]+/movies/([^/]+) \(([0-9]{{4}})\)/[^/]+\z"
 
 
-def _media_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def media_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``file_path`` of every file in the media library."""
     paths = read_table(spark, data_dir, "local_files").select("file_path")
     return paths.where(F.col("file_path").startswith(MEDIA_ROOT))
 
@@ -39,16 +40,16 @@ def plan_sync(files: DataFrame, items: DataFrame, folder: str = UPLOAD_FOLDER) -
 
 def plan_media_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``sync_plan/``: whether the drive has each local media file or it must be created."""
-    plan = plan_sync(_media_files(spark, data_dir), read_table(spark, data_dir, "remote_items"))
+    plan = plan_sync(media_files(spark, data_dir), read_table(spark, data_dir, "remote_items"))
     return replace_store(plan, f"{output_folder(spark, out_dir)}/sync_plan")
 
 
-def merge_into_listing(files: DataFrame, items: DataFrame) -> DataFrame:
-    """The listing with one new item per absent name and type, and each row's ``origin`` and ``origin_key``."""
+def _items_to_create(files: DataFrame, items: DataFrame) -> DataFrame:
+    """One new item per name and type that ``items`` lack, with the first such file as its ``origin_key``."""
     absent = first_per_key(plan_sync(files, items).where("action = 'create'"), IDENTITY, "file_path")
     # An id that extends the highest one in use sorts behind all of them, so it can't be taken.
     highest_id = items.agg(F.max("item_id")).scalar()
-    created = absent.select(
+    return absent.select(
         F.concat_ws("-", highest_id, F.sha2(F.to_json(F.struct(*IDENTITY)), 256)).alias("item_id"),
         *IDENTITY,
         F.lit(False).alias("trashed"),
@@ -56,25 +57,31 @@ def merge_into_listing(files: DataFrame, items: DataFrame) -> DataFrame:
         F.lit("created").alias("origin"),
         F.col("file_path").alias("origin_key"),
     )
-    existing = items.withColumns({"origin": F.lit("existing"), "origin_key": F.col("item_id")})
-    return existing.unionByName(created, allowMissingColumns=True)
 
 
 def apply_media_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``drive_catalogue/`` as it is after the sync, and the files ``to_upload/``; a rerun changes neither."""
+    """Write ``drive_catalogue/`` as it is after the sync, and the files that this run adds ``to_upload/``.
+
+    Items that an earlier run created count until the drive's listing shows them, so a rerun inserts nothing.
+    """
     out_dir = output_folder(spark, out_dir)
-    merged = merge_into_listing(_media_files(spark, data_dir), read_table(spark, data_dir, "remote_items"))
-    catalogue = replace_store(merged, f"{out_dir}/drive_catalogue")
-    created = catalogue.where("origin = 'created'")
+    items = read_table(spark, data_dir, "remote_items")
+    schema = f"{SCHEMAS['remote_items']}, origin string, origin_key string"
+    earlier = load_store(spark, f"{out_dir}/drive_catalogue", schema).where("origin = 'created'")
+    unlisted = earlier.join(items.where("NOT trashed").select(*IDENTITY).distinct(), list(IDENTITY), "left_anti")
+    known = items.withColumns({"origin": F.lit("existing"), "origin_key": F.col("item_id")}).unionByName(unlisted)
+    created = materialise(_items_to_create(media_files(spark, data_dir), known))
+    # The catalogue comes last, so a run that stops in between lists the same uploads again.
     uploads = created.selectExpr("origin_key AS file_path", "item_id", *IDENTITY, "parent_id")
     replace_store(uploads, f"{out_dir}/to_upload")
+    catalogue = replace_store(known.unionByName(created, allowMissingColumns=True), f"{out_dir}/drive_catalogue")
     return catalogue.select("origin", "origin_key", *IDENTITY, "parent_id", "trashed")
 
 
 def lookup_remote_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drive folder id for every directory name in the local library, or the empty string."""
     directory = F.element_at(F.split("file_path", "/"), -2)
-    wanted = _media_files(spark, data_dir).groupBy(directory.alias("item_name")).agg(F.count("*").alias("n_files"))
+    wanted = media_files(spark, data_dir).groupBy(directory.alias("item_name")).agg(F.count("*").alias("n_files"))
     found = find_items(wanted.withColumn("mime_type", F.lit(FOLDER_TYPE)), read_table(spark, data_dir, "remote_items"))
     return found.selectExpr(
         "item_name AS folder_name", "n_files", "n_matches", "coalesce(found.item_id, '') AS item_id"
@@ -84,7 +91,7 @@ def lookup_remote_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_media_to_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue film that each file in the movie library is, by its folder's name and a year within one."""
     path = F.col("file_path")
-    files = _media_files(spark, data_dir).where(path.rlike(_FILM_FILE)).withColumns(
+    files = media_files(spark, data_dir).where(path.rlike(_FILM_FILE)).withColumns(
         {
             "folder_title": F.regexp_extract(path, _FILM_FILE, 1),
             "folder_year": F.regexp_extract(path, _FILM_FILE, 2).try_cast("int"),

@@ -1,7 +1,5 @@
 """One row per film, from everything that the sources delivered about it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,13 @@ from reelforge.sources.stores import replace_store
 from reelforge.sources.tables import Tables, read_table
 
 
-def primary_releases(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each newly delivered film's first primary release row, which carries its page's facts."""
+def primary_releases(tables: Tables) -> DataFrame:
+    """Each delivered film's first primary release row, which carries its page's facts."""
     releases = BOX_OFFICE.report(delivered_rows(BOX_OFFICE, tables))
     return first_per_key(releases.where(F.col("release_group") == PRIMARY_RELEASE), ["tconst"], "row_no")
 
 
-def _contributions(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+def _contributions(tables: Tables) -> list[DataFrame]:
     """Each source's columns of the master table, with at most one row per ``tconst``."""
     ratings = RATINGS.report(delivered_rows(RATINGS, tables))
     details = DETAILS.report(delivered_rows(DETAILS, tables)).selectExpr(
@@ -40,15 +38,15 @@ def _contributions(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
 def film_master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ``film_master/``: the catalogue's films joined with all four sources on one partitioning."""
     master = read_table(spark, data_dir, "films").selectExpr("tconst", "primary_title", "0 AS n_sources")
-    for part in _contributions(Tables(spark, data_dir)):
+    for part in _contributions(Tables(spark, data_dir, out_dir)):
         joined = master.join(part.withColumn("delivered", F.lit(1)), "tconst", "left")
         master = joined.selectExpr("* EXCEPT (n_sources, delivered)", "n_sources + coalesce(delivered, 0) AS n_sources")
     return replace_store(master, f"{output_folder(spark, out_dir)}/film_master")
 
 
-def best_search_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_search_offer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Of a film's exactly named hits, the one most likely to be that film: nearest in year, then cheapest."""
-    offers = delivered_rows(SEARCH, Tables(spark, data_dir)).where("strongmatch AND hit_no > 0")
+    offers = delivered_rows(SEARCH, Tables(spark, data_dir, out_dir)).where("strongmatch AND hit_no > 0")
     years = read_table(spark, data_dir, "films").selectExpr("tconst AS request_key", "start_year")
     year_gap = F.abs(four_digit_year(F.substring("releaseDate", 1, 4)) - four_digit_year(F.col("start_year")))
     preference = F.expr("struct(year_gap IS NULL, year_gap, trackPrice IS NULL, trackPrice, hit_no, trackId)")

@@ -3,35 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.functions.pairs import pairs_to_map
-from reelforge.operators.columns import distinct_names, nullify_tokens, union_all
+from reelforge.operators.columns import distinct_names, project, union_all
 from reelforge.operators.profiling import parse_money, profile_columns
-from reelforge.operators.reshape import common_keys, pairs_to_columns
-from reelforge.plans.enrichment.box_office import NO_VALUE, PROMOTED
-from reelforge.plans.enrichment.stores import BOX_OFFICE, SOURCES, delivered_rows
+from reelforge.operators.reshape import distinct_keys, pairs_to_columns
+from reelforge.plans.enrichment.box_office import DISTRIBUTOR, all_entries
+from reelforge.plans.enrichment.stores import BOX_OFFICE, SOURCES, delivered_rows, fresh_rows
 from reelforge.session import map_concurrently
-from reelforge.sources.scratch import materialise
+from reelforge.sources.scratch import materialise, output_folder
+from reelforge.sources.stores import replace_store
 from reelforge.sources.tables import Tables
 
 
 def profile_enriched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each column that new rows bring to the stores, which shows up money or links still held as text."""
     tables = Tables(spark, data_dir)
-    stores = map_concurrently(spark, lambda source: source.widen(delivered_rows(source, tables)), SOURCES)
+    stores = map_concurrently(spark, lambda source: source.widen(fresh_rows(source, tables)), SOURCES)
     return union_all(
         profile_columns(rows).select(F.lit(source.name).alias("source_name"), "*") for source, rows in stores.items()
     )
 
 
-def box_office_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New release rows with a column for each header and fact on the pages, and every money column parsed.
+def box_office_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace ``box_office_wide/``: the delivered release rows with a column for each header and fact on the pages.
 
-    Should the pages have more names than a table can have columns, the rarest stay in the JSON object ``others``.
+    Rows keep their provenance and the ``not found`` distributor; all money is parsed and dashes are null.
     """
-    entries = F.concat(*(F.coalesce(F.map_entries(holder), F.array()) for holder in PROMOTED))
-    releases = delivered_rows(BOX_OFFICE, Tables(spark, data_dir))
-    rows = materialise(releases.select("tconst", "row_no", pairs_to_map(entries).alias("others")))
-    names = distinct_names({name: name for name in common_keys(rows, F.col("others")) if name}, rows.columns)
-    left_over = F.map_filter("others", lambda name, _: ~name.isin(list(names)))
-    wide = pairs_to_columns(rows, F.col("others"), names).withColumn("others", F.to_json(left_over))
-    return parse_money(nullify_tokens(wide, [NO_VALUE], list(names.values())))
+    fixed = ["tconst", "row_no", "seq", "search", "captured", DISTRIBUTOR]
+    releases = delivered_rows(BOX_OFFICE, Tables(spark, data_dir, out_dir)).withColumn("entries", all_entries())
+    rows = materialise(project(releases, *fixed, "entries"))
+    found = {name: name for name in distinct_keys(rows, F.col("entries")) if name not in ("", DISTRIBUTOR)}
+    wide = pairs_to_columns(rows, F.col("entries"), distinct_names(found, rows.columns)).drop("entries")
+    return replace_store(parse_money(wide), f"{output_folder(spark, out_dir)}/box_office_wide")

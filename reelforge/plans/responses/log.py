@@ -12,6 +12,9 @@ from reelforge.sources.scratch import materialise_if_large, output_folder
 from reelforge.sources.stores import replace_partitions, replace_store
 from reelforge.sources.tables import read_table
 
+# Responses with neighbouring numbers are written together, up to this many.
+_RESPONSES_PER_BLOCK = 50_000
+
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """``seq`` and ``outcome``: a response's defect, or whether it is the first usable one of its key."""
@@ -36,21 +39,33 @@ def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_summary(read_table(spark, data_dir, "responses"), RUN, "request_key")
 
 
-def drop_double_deliveries(responses: DataFrame) -> DataFrame:
-    """One row for responses that are equal in all but ``seq``: the lowest ``seq`` and ``n_copies``."""
-    content = [name for name in responses.columns if name != "seq"]
-    return responses.groupBy(*content).agg(F.min("seq").alias("seq"), F.count("*").alias("n_copies"))
+def drop_double_deliveries(responses: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
+    """One row for responses that are equal in all but ``seq``: the lowest ``seq`` and ``n_copies``.
+
+    Copies are counted on digests. The counts then meet their responses in one shuffle, the only one
+    of the bodies, which also gathers the rows by the columns ``layout`` in blocks of bounded size.
+    """
+    content = [name for name in responses.columns if name not in ("seq", *layout)]
+    digest = F.sha2(F.to_json(F.array(*(F.sha2(F.col(name).cast("string"), 256) for name in content))), 256)
+    copies = responses.groupBy(*layout, digest.alias("digest"))
+    firsts = copies.agg(F.min("seq").alias("seq"), F.count("*").alias("n_copies")).drop("digest")
+    both = responses.unionByName(firsts, allowMissingColumns=True)
+    blocks = both.withColumn("block", F.expr(f"seq DIV {_RESPONSES_PER_BLOCK}")).repartition(*layout, "block")
+    met = blocks.groupBy(*layout, "block", "seq").agg(*(F.max(name).alias(name) for name in (*content, "n_copies")))
+    return met.where("n_copies IS NOT NULL").select(*responses.columns, "n_copies")
 
 
 def compact_response_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Sequence[date | str] | None = None
 ) -> DataFrame:
     """Rewrite the log without double deliveries as ``compacted/``, by source and day; or only some ``days``."""
-    responses = read_table(spark, data_dir, "responses").withColumn("run_date", F.col("run_at").cast("date"))
+    responses = read_table(spark, data_dir, "responses")
     if days is not None:
-        responses = responses.where(F.col("run_date").isin(list(days)))
-    kept = drop_double_deliveries(responses).withColumn("body_bytes", F.octet_length("body").cast("bigint"))
+        starts = [f"TIMESTAMP_NTZ '{date.fromisoformat(str(day))}'" for day in days]
+        ranges = [f"run_at >= {start} AND run_at < {start} + INTERVAL 1 DAY" for start in starts]
+        responses = responses.where(" OR ".join(ranges) or "false")
     layout = ["source_name", "run_date"]
-    # Rebalancing keeps a day in few files, yet splits a very large day over many tasks.
-    stored = replace_partitions(kept.hint("rebalance", *layout), f"{output_folder(spark, out_dir)}/compacted", layout)
+    kept = drop_double_deliveries(responses.withColumn("run_date", F.col("run_at").cast("date")), layout)
+    sized = kept.withColumn("body_bytes", F.octet_length("body").cast("bigint"))
+    stored = replace_partitions(sized, f"{output_folder(spark, out_dir)}/compacted", layout)
     return stored.select("seq", "source_name", "request_key", "http_status", "run_date", "body_bytes", "n_copies")

@@ -11,8 +11,10 @@ from reelforge.operators.attempts import (
     split_by_status,
     until_first_failure,
 )
-from reelforge.operators.documents import parse_json_objects
+from reelforge.operators.documents import is_too_deep, parse_json_objects
+from reelforge.operators.joins import salted_join, select_by_number
 from reelforge.operators.ranking import first_per_key
+from reelforge.sources.scratch import is_small
 
 SOURCE_NAMES = ("ratings", "details", "search", "boxoffice")
 JSON_SOURCES = ("ratings", "details", "search")
@@ -49,11 +51,12 @@ def screen(responses: DataFrame) -> DataFrame:
     flagged = flag_after_failure(from_sources(responses, *SOURCE_NAMES), quota_stops(responses), RUN)
     is_json = F.col("source_name").isin(*JSON_SOURCES)
     parsed = parse_json_objects(flagged, F.when(is_json & ~has_failed(), F.col("body")))
+    unparsed = F.when(is_too_deep(F.col("body")), "too_deep").otherwise("malformed")
     defect = (
         F.when(has_failed(), "failed")
         .when(F.col("after_failure"), "after_quota")
         .when(F.col("request_key").isNull(), "no_key")
-        .when(is_json & F.col("payload").isNull(), "malformed")
+        .when(is_json & F.col("payload").isNull(), unparsed)
         .when((F.col("source_name") == QUOTA_SOURCE) & ~_describes_title(), "no_result")
     )
     return parsed.select(*responses.columns, defect.alias("defect"))
@@ -73,6 +76,24 @@ def usable(responses: DataFrame, source: str, stops: DataFrame | None = None) ->
     return rows.where(_describes_title()) if source == QUOTA_SOURCE else rows
 
 
+def usable_for(
+    keys: DataFrame, responses: DataFrame, source: str, stops: DataFrame | None = None, first_only: bool = True
+) -> DataFrame:
+    """A part of ``usable`` that holds the first, or every, usable response to each of ``keys``.
+
+    Which responses those may be is settled on the narrow columns, so the bodies of other keys
+    aren't parsed and mostly aren't even read. A small log is cheaper to parse whole.
+    """
+    stops = quota_stops(responses) if stops is None else stops
+    if is_small(responses):
+        return usable(responses, source, stops)
+    answers = answered(responses, source)
+    wanted = salted_join(answers.select("request_key", "seq"), keys.select("request_key"), "request_key", "left_semi")
+    if first_only and source not in JSON_SOURCES:
+        wanted = first_per_key(wanted, ["request_key"], "seq")
+    return usable(select_by_number(answers, wanted.select("seq")), source, stops)
+
+
 def accepted(responses: DataFrame, source: str, key: str, **fields: Column) -> DataFrame:
     """``fields`` of each key's first usable response, with the key called ``key``. No body is shuffled."""
     named = (value.alias(name) for name, value in fields.items())

@@ -1,5 +1,7 @@
 """Small metadata operations on whichever file system a path names."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +19,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; a missing folder has none."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    if not file_system.exists(location) or not (listing := file_system.listStatus(location)):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Written out in the JVM as {parent/a,parent/b}, a long listing takes one call instead of several per name.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{joined}".split(f",{parent}/")[1:])
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes with the time, total size or number of the files and folders that ``path`` matches."""
+    file_system, location = _locate(spark, path)
+    facts = [path]
+    for status in file_system.globStatus(location) or ():
+        summary = file_system.getContentSummary(status.getPath())
+        facts += [summary.getLength(), summary.getFileCount(), status.getModificationTime()]
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -53,3 +69,9 @@ def make_transient_folder(spark: SparkSession, folder: str) -> None:
     if file_system.exists(location) or not file_system.mkdirs(location):
         raise OSError(f"could not create {folder}")
     file_system.deleteOnExit(location)
+
+
+def remove_transient_folder(spark: SparkSession, folder: str) -> None:
+    """Remove ahead of time a folder that this application made within its own transient one."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

@@ -26,6 +26,11 @@ def read_store_files(spark: SparkSession, path: str, source_name: str) -> DataFr
     )
 
 
+def write_store_files(files: DataFrame, folder: str) -> None:
+    """Write each row of the ``saved_stores`` table as a file of its own in a new folder."""
+    files.select(F.coalesce("store_json", F.lit(""))).write.option("maxRecordsPerFile", 1).text(folder)
+
+
 def publish_json_lines(df: DataFrame, column: str, path: str) -> str:
     """Replace the JSON-lines output at ``path`` by the texts in ``column``; returns the new folder."""
     return publish(df.sparkSession, path, df.select(column).write.text).folder

@@ -4,12 +4,15 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.sources.folders import make_transient_folder
+from reelforge.sources.folders import make_transient_folder, remove_transient_folder
 
 # Input of this size fits one task, so it is cheaper to compute twice than to write out or to sample.
 SMALL_INPUT_BYTES = 16 * 2**20
@@ -17,6 +20,7 @@ _BYTES_WORTH_A_TASK = 2**17
 
 _lock = threading.Lock()
 _roots: dict[tuple[str, str], str] = {}
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -46,8 +50,23 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
-    return f"{_scratch_root(spark)}/{uuid4().hex}"
+    """An unused path in the shared folder that lasts as long as the application, or the ``scratch_scope``."""
+    folder = f"{_scratch_root(spark)}/{uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on exit the scratch tables that this thread wrote inside, so that a long stream doesn't pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            remove_transient_folder(spark, folder)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -14,7 +14,7 @@ from reelforge.sources.folders import list_names
 from reelforge.sources.scratch import materialise_if_large
 from reelforge.sources.versions import Version, live_versions, newest_version, publish
 
-# An upserted store is rewritten as one version once it has this many, which bounds the cost of reading it.
+# A store's versions are merged once it has this many, which bounds the cost of reading it.
 COMPACT_AT_VERSIONS = 16
 
 
@@ -31,9 +31,9 @@ def _read(spark: SparkSession, version: Version) -> DataFrame:
     return _reader(spark, version.note).parquet(version.folder)
 
 
-def _write(df: DataFrame, path: str, full: bool, label: str = "", folders: Sequence[str] = ()) -> DataFrame:
+def _write(df: DataFrame, path: str, since: int | None, label: str = "", folders: Sequence[str] = ()) -> DataFrame:
     writer = df.write.partitionBy(*folders) if folders else df.write
-    return _read(df.sparkSession, publish(df.sparkSession, path, writer.parquet, full, label, df.schema.json()))
+    return _read(df.sparkSession, publish(df.sparkSession, path, writer.parquet, since, label, df.schema.json()))
 
 
 def _first_run(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
@@ -42,25 +42,55 @@ def _first_run(spark: SparkSession, path: str, schema: StructType | str | None)
     return empty_table(spark, schema)
 
 
-def load_store(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """A store's rows under the union of its columns, or an empty table of ``schema`` on a first run."""
+def _read_all(spark: SparkSession, versions: Sequence[Version]) -> DataFrame:
     folders_by_schema = defaultdict(list)
-    for version in live_versions(spark, path):
+    for version in versions:
         folders_by_schema[version.note].append(version.folder)
-    if not folders_by_schema:
-        return _first_run(spark, path, schema)
     return union_evolving(*(_reader(spark, note).parquet(*folders) for note, folders in folders_by_schema.items()))
 
 
+def load_store(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A store's rows under the union of its columns, or an empty table of ``schema`` on a first run."""
+    versions = live_versions(spark, path)
+    return _read_all(spark, versions) if versions else _first_run(spark, path, schema)
+
+
 def replace_store(df: DataFrame, path: str, label: str = "", folders: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the store's whole content, laid out by the columns ``folders``, and return it as stored."""
-    return _write(df, path, True, label, folders)
+    return _write(df, path, 0, label, folders)
+
+
+def store_once(spark: SparkSession, path: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The store at ``path`` if it was last built under ``label``; otherwise ``build`` replaces it first."""
+    newest = newest_version(spark, path)
+    return _read(spark, newest) if newest and newest.label == label else replace_store(build(), path, label)
+
+
+def _merge_recent(spark: SparkSession, path: str, live: list[Version]) -> None:
+    """Merge the newest versions, sparing those that hold more appends than all later ones together.
+
+    So a row is rewritten only when its version at least doubles.
+    """
+    appends = [version.number - version.since + 1 for version in live]
+    first = next((at for at in range(len(live)) if appends[at] <= sum(appends[at + 1 :])), len(live) - 2)
+    _write(_read_all(spark, live[first:]), path, live[first].since)
 
 
 def append_store(df: DataFrame, path: str, label: str = "") -> DataFrame:
-    """Add rows, all or none, and return them as stored. A ``label`` that was used before adds nothing."""
-    earlier = label and newest_version(df.sparkSession, path, label)
-    return _read(df.sparkSession, earlier) if earlier else _write(df, path, False, label)
+    """Add rows, all or none, and return them as stored. A ``label`` that was used before adds nothing.
+
+    An existing store gains no empty version, so pass rows that are cheap to look at twice.
+    """
+    spark = df.sparkSession
+    if earlier := label and newest_version(spark, path, label):
+        return _read(spark, earlier)
+    live = live_versions(spark, path)
+    if live and df.isEmpty():
+        return empty_table(spark, df.schema)
+    # Merging comes first, so the one batch that can be replayed always has a live version of its own.
+    if len(live) >= COMPACT_AT_VERSIONS:
+        _merge_recent(spark, path, live)
+    return _write(df, path, None, label)
 
 
 def load_upserted(
@@ -99,14 +129,14 @@ def upsert_store(
     if merge and n_versions:
         changes = materialise_if_large(changes)
         changes = merge(load_upserted(spark, path, key, only=changes).unionByName(changes))
-    _write(changes, path, False, label)
+    _write(changes, path, None, label)
     if n_versions >= COMPACT_AT_VERSIONS:
         replace_store(load_upserted(spark, path, key), path, label)
 
 
 def replace_partitions(df: DataFrame, path: str, folders: Sequence[str]) -> DataFrame:
     """Replace just the partitions that ``df`` has rows for, and return those rows as stored."""
-    return _write(df, path, False, folders=folders)
+    return _write(df, path, None, folders=folders)
 
 
 def _partitions(spark: SparkSession, folder: str) -> set[str]:

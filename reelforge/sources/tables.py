@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelforge.functions.text import quoted
 from reelforge.operators.columns import filter_kind, nullify_tokens
 from reelforge.sources.folders import exists
-from reelforge.sources.stores import empty_table
+from reelforge.sources.stores import empty_table, load_store
 
 DUMP_COLUMNS = {
     "name_basics": "nconst primary_name birth_year death_year primary_profession known_for_titles".split(),
@@ -45,7 +45,7 @@ SCHEMAS = {
 }
 
 # What a data folder lacks until something has been fetched; these count as empty while they are missing.
-FETCHED_TABLES = ("export_lines", "responses", "saved_stores")
+FETCHED_TABLES = ("export_lines", "local_files", "responses", "saved_stores")
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,11 +70,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables(dict):
-    """The tables of a data folder by name, each opened when it is first asked for."""
+    """The tables of a data folder by name, each opened when it is first asked for, and what earlier runs wrote."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         super().__init__()
-        self._spark, self._data_dir = spark, data_dir
+        self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
 
     def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, read_table(self._spark, self._data_dir, name))
+        return self.setdefault(name, read_table(self.spark, self.data_dir, name))
+
+    def use_titles(self, titles: DataFrame) -> None:
+        """Let ``titles`` stand in for the catalogue."""
+        self.update(title_basics=titles, films=only_films(titles))
+
+    def output(self, name: str, schema: str) -> DataFrame:
+        """The store ``name`` of the output folder as it is now; empty if there is none."""
+        if self.out_dir is None:
+            return empty_table(self.spark, schema)
+        return load_store(self.spark, f"{self.out_dir}/{name}", schema)

@@ -7,7 +7,7 @@ is meant to have one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,53 +16,62 @@ from pyspark.sql import SparkSession
 from reelforge.sources.folders import list_names, read_note, write_note
 
 _MARKER = "_PUBLISHED"
-_FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|part)-[0-9a-f]{8}-?(?P<label>.*)")
+_FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|part|since[0-9]+)-[0-9a-f]{8}-?(?P<label>.*)")
 
 
 class Version(NamedTuple):
-    """A published folder. A ``full`` one supersedes all before it; the others add to them."""
+    """A published folder, which supersedes the earlier ones from the number ``since`` on and adds to the rest."""
 
     folder: str
-    full: bool
+    number: int
+    since: int
     label: str
     note: str
 
 
 def _attempts(spark: SparkSession, path: str) -> list[re.Match]:
-    return [match for match in map(_FOLDER_NAME.fullmatch, list_names(spark, path)) if match]
+    """The folders' parsed names, newest first."""
+    return [match for match in map(_FOLDER_NAME.fullmatch, reversed(list_names(spark, path))) if match]
 
 
-def _newest_first(spark: SparkSession, path: str, label: str | None = None) -> Iterator[Version]:
-    for attempt in reversed(_attempts(spark, path)):
-        if label in (None, attempt["label"]):
-            folder = f"{path}/{attempt[0]}"
-            note = read_note(spark, f"{folder}/{_MARKER}")
-            if note is not None:
-                yield Version(folder, attempt["kind"] == "full", attempt["label"], note)
+def _version(path: str, attempt: re.Match, note: str) -> Version:
+    number, kind = int(attempt["number"]), attempt["kind"]
+    since = 0 if kind == "full" else number if kind == "part" else int(kind.removeprefix("since"))
+    return Version(f"{path}/{attempt[0]}", number, since, attempt["label"], note)
+
+
+def _if_published(spark: SparkSession, path: str, attempt: re.Match) -> Version | None:
+    note = read_note(spark, f"{path}/{attempt[0]}/{_MARKER}")
+    return None if note is None else _version(path, attempt, note)
 
 
 def newest_version(spark: SparkSession, path: str, label: str | None = None) -> Version | None:
     """The last version published, or the last one with ``label``."""
-    return next(_newest_first(spark, path, label), None)
+    labelled = (attempt for attempt in _attempts(spark, path) if label in (None, attempt["label"]))
+    return next(filter(None, (_if_published(spark, path, attempt) for attempt in labelled)), None)
 
 
 def live_versions(spark: SparkSession, path: str) -> list[Version]:
-    """The versions that make up the output now, oldest first."""
+    """The versions that make up the output now, oldest first. No superseded folder is opened."""
     live = []
-    for version in _newest_first(spark, path):
-        live.append(version)
-        if version.full:
-            break
+    for attempt in _attempts(spark, path):
+        if (not live or int(attempt["number"]) < live[-1].since) and (version := _if_published(spark, path, attempt)):
+            live.append(version)
     return live[::-1]
 
 
 def publish(
-    spark: SparkSession, path: str, write: Callable[[str], object], full: bool = True, label: str = "", note: str = ""
+    spark: SparkSession,
+    path: str,
+    write: Callable[[str], object],
+    since: int | None = 0,
+    label: str = "",
+    note: str = "",
 ) -> Version:
-    """Let ``write`` fill a new folder under ``path``, then make that folder count."""
+    """Let ``write`` fill a new folder, then make it count in place of the versions from ``since`` on, if any."""
     number = max((int(attempt["number"]) for attempt in _attempts(spark, path)), default=0) + 1
-    name = "-".join(filter(None, [f"{number:08d}", "full" if full else "part", uuid4().hex[:8], label]))
-    folder = f"{path}/{name}"
-    write(folder)
-    write_note(spark, f"{folder}/{_MARKER}", note)
-    return Version(folder, full, label, note)
+    kind = {None: "part", 0: "full"}.get(since, f"since{since}")
+    name = "-".join(filter(None, [f"{number:08d}", kind, uuid4().hex[:8], label]))
+    write(f"{path}/{name}")
+    write_note(spark, f"{path}/{name}/{_MARKER}", note)
+    return _version(path, _FOLDER_NAME.fullmatch(name), note)

@@ -14,11 +14,12 @@ from reelforge.plans.enrichment.stores import (
     RATINGS,
     SEARCH,
     store_path,
+    stored_rows,
     unsaved_candidates,
     update_store,
 )
 from reelforge.plans.responses.screening import QUOTA_SOURCE, RUN, from_sources, quota_stops
-from reelforge.sources.scratch import materialise, output_folder
+from reelforge.sources.scratch import materialise, output_folder, scratch_scope
 from reelforge.sources.stores import append_store, load_store
 from reelforge.sources.tables import Tables
 from reelforge.streaming.landing import Consumer
@@ -35,8 +36,9 @@ def enrich_incrementally(source: Source, candidates: DataFrame, out_dir: str) ->
     folder = f"{out_dir}/streams/enrich_{source.name}"
 
     def enrich_batch(batch: DataFrame, label: str) -> None:
-        stops = _all_quota_stops(batch, f"{folder}/quota_stops", label) if source.name == QUOTA_SOURCE else None
-        update_store(source, candidates, batch, store_path(out_dir, source), stops, label)
+        with scratch_scope(batch.sparkSession):
+            stops = _all_quota_stops(batch, f"{folder}/quota_stops", label) if source.name == QUOTA_SOURCE else None
+            update_store(source, candidates, batch, store_path(out_dir, source), stops, label)
 
     return Consumer(folder, enrich_batch)
 
@@ -45,10 +47,10 @@ def _stream(
     source: Source, spark: SparkSession, data_dir: str, out_dir: str | None, landing_dir: str | None
 ) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, out_dir)
     consumer = enrich_incrementally(source, materialise(unsaved_candidates(source, tables)), out_dir)
     consumer.catch_up(from_sources(tables["responses"], source.name), "seq", landing_dir)
-    return load_store(spark, store_path(out_dir, source), source.schema)
+    return stored_rows(source, tables).where("seq IS NOT NULL")
 
 
 def stream_enrich_ratings(

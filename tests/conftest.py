@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

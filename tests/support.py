@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reelforge.operators import graph, joins
 from reelforge.sources import scratch
@@ -41,6 +43,25 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """The plans of everything that is written or checkpointed inside, which a job's result doesn't show."""
+    plans = []
+
+    def recording(method, frame_of):
+        def record(self, *arguments, **options):
+            plans.append(plan_of(frame_of(self)))
+            return method(self, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda df: df))
+        for name in ("parquet", "csv", "text"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield plans
+
+
 def write_tables(folder, **tables):
     assert set(tables) <= set(SCHEMAS)
     for name, ddl in SCHEMAS.items():

@@ -68,18 +68,18 @@ def test_every_field_that_occurs_gets_a_typed_column(spark):
     assert {name.partition("_")[0]: kind for name, kind in wide.dtypes} == {
         "seq": "int",
         "N": "boolean",
-        "a.OBJECT<": "string",
+        "a.OBJECT<": "void",
         "a.b c": "bigint",
         "list": "array<struct<id:bigint,name:string>>",
-        "mixed": "string",
+        "mixed": "bigint",
+        "mixed.x": "bigint",
         "n": "double",
-        "never": "string",
+        "never": "void",
     }
-    assert rows(wide, "seq", "mixed", "`a.b c`") == [(0, "1", 1), (1, '{"x":1}', None)]
+    assert rows(wide, "seq", "mixed", "`mixed.x`", "`a.b c`") == [(0, 1, None, 1), (1, None, 1, None)]
 
 
-def test_objects_with_too_many_members_are_kept_whole_as_maps(spark, monkeypatch):
-    monkeypatch.setattr(documents, "MAX_MEMBERS", 2)
-    wide, as_map = '{"a": 1, "b": "x", "c": [3]}', {"a": "1", "b": "x", "c": "[3]"}
-    assert rows(spread_fields(payloads(spark, f'{{"id": 7, "by_day": {wide}}}')), "id", "by_day") == [(7, as_map)]
-    assert rows(spread_fields(payloads(spark, wide)), "payload") == [(as_map,)]
+def test_objects_that_the_caller_names_are_kept_whole_as_maps(spark):
+    texts = '{"id": 7, "by_day": {"a": 1, "b": "x", "c": [3]}}', '{"id": 8}'
+    wide = spread_fields(documents.keep_as_maps(payloads(spark, *texts), ["by_day"]))
+    assert rows(wide) == [(0, {"a": "1", "b": "x", "c": "[3]"}, 7), (1, None, 8)]

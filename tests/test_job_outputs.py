@@ -13,12 +13,11 @@ from reelforge.plans.catalogue import conversion
 from reelforge.plans.catalogue.build import dump_file_name
 from reelforge.plans.enrichment.ratings import PAYLOAD_FIELDS
 from reelforge.plans.enrichment.refresh import RefreshError
-from reelforge.plans.enrichment.stores import SEARCH, SOURCES, delivered_rows
-from reelforge.plans.media.sync import merge_into_listing
+from reelforge.plans.enrichment.stores import SEARCH, SOURCES, fresh_rows
 from reelforge.plans.responses.log import drop_double_deliveries
 from reelforge.sources.delimited import load_extracts
 from reelforge.sources.stores import empty_table, load_partitions, load_store
-from reelforge.sources.tables import DUMPS, Tables, read_table
+from reelforge.sources.tables import DUMPS, Tables
 from reelforge.sources.versions import newest_version
 from tests import awkward_tables
 from tests.expected import expected
@@ -75,6 +74,19 @@ def test_conversion_types_good_rows_keeps_bad_ones_and_is_not_repeated(
     assert rows(jobs.convert_dumps(spark, awkward_dir, out_dir)) == counts
 
 
+def test_a_row_that_equals_the_header_is_a_row(spark, make_data):
+    episodes = [("tconst", "parent_tconst", "season_number", "episode_number"), ("tt1", "tt2", "1", "1")]
+    counts = jobs.convert_dumps(spark, make_data(title_episode=episodes))
+    assert rows(counts, "outcome", "n_rows") == [("accepted", 1), ("bad_number", 1)]
+
+
+def test_the_cohort_can_be_cut_from_converted_dumps(spark, awkward_dir, make_data, out_dir):
+    jobs.convert_dumps(spark, awkward_dir, out_dir)
+    only_wanted = make_data(wanted=[tuple(row.values()) for row in table_rows(awkward_dir, "wanted")])
+    sizes = jobs.catalogue_reload_subset(spark, only_wanted, out_dir).select("table_name", "n_rows", "n_null_cells")
+    assert_same_rows(sizes.toArrow(), expected("catalogue_reload_subset", awkward_dir).select(sizes.columns))
+
+
 def test_only_the_newest_export_file_is_opened(spark, tmp_path):
     lines = b'{"id": 1, "original_title": "Old"}\n{"id": 1, "original_title": "New"}\n'
     (tmp_path / "movie_ids_01_02_2021.json.gz").write_bytes(gzip.compress(lines))
@@ -96,7 +108,7 @@ def test_history_takes_each_export_once_whichever_came_first(spark, awkward_dir,
 
 @pytest.mark.parametrize("source", SOURCES, ids=lambda source: source.name)
 def test_new_rows_have_the_schema_of_an_empty_store(spark, awkward_dir, source):
-    new_rows = delivered_rows(source, Tables(spark, awkward_dir))
+    new_rows = fresh_rows(source, Tables(spark, awkward_dir))
     assert new_rows.drop("payload").dtypes == empty_table(spark, source.schema).dtypes
 
 
@@ -180,8 +192,15 @@ def test_after_a_sync_nothing_is_left_to_insert(spark, awkward_dir, out_dir, sto
     catalogue = stored("drive_catalogue")
     assert catalogue.select("item_id").distinct().count() == catalogue.count()
     assert rows(stored("to_upload"), "file_path") == rows(catalogue.where("origin = 'created'"), "origin_key")
-    files = read_table(spark, awkward_dir, "local_files").where("file_path LIKE '/media/%'")
-    assert merge_into_listing(files, catalogue).count() == catalogue.count()
+    jobs.apply_media_sync(spark, awkward_dir, out_dir)
+    assert stored("to_upload").isEmpty() and rows(stored("drive_catalogue")) == rows(catalogue)
+
+
+def test_a_created_item_gives_way_to_the_drives_own_once_it_is_listed(spark, make_data, out_dir):
+    files = [("/media/v/a.mp4",)]
+    jobs.apply_media_sync(spark, make_data(local_files=files), out_dir)
+    uploaded = make_data(local_files=files, remote_items=[("real", "a.mp4", "video/mp4", False, None, 1)])
+    assert rows(jobs.apply_media_sync(spark, uploaded, out_dir), "origin", "origin_key") == [("existing", "real")]
 
 
 def test_recipe_files_become_json_lines_with_bad_lines_set_aside(spark, tmp_path, out_dir, stored):
@@ -200,12 +219,17 @@ def test_only_confirmed_links_enter_the_id_map(spark, awkward_dir, out_dir, stor
     assert rows(stored("id_map")) == [("7", "tt1")]
 
 
-def test_the_wide_layout_has_a_column_for_every_header_and_fact(spark, sample_dir):
-    wide = jobs.box_office_wide(spark, sample_dir)
+def test_the_wide_layout_has_a_column_for_every_header_and_fact(spark, sample_dir, out_dir, stored):
+    jobs.box_office_wide(spark, sample_dir, out_dir)
+    wide = stored("box_office_wide")
+    assert [name for name in wide.columns if name.startswith("AllDomestic")] == ["AllDomestic"]
+    texts = {cell for row in wide.collect() for cell in row if isinstance(cell, str)}
+    assert "\N{EN DASH}" not in texts and not any(text.startswith("$") for text in texts)
     types = dict(wide.dtypes)
     assert [types[name] for name in ("Opening", "AllInternational", "Running Time")] == ["bigint", "bigint", "string"]
     shared = wide.selectExpr(
-        "tconst", "row_no", "Domestic AS domestic", "AllWorldwide AS all_worldwide", "Budget AS budget"
+        *("tconst", "row_no", "Domestic AS domestic", "AllWorldwide AS all_worldwide", "Budget AS budget"),
+        *("`Domestic Distributor` AS distributor", "search AS search_url", "captured"),
     )
     assert_same_rows(shared.toArrow(), expected("enrich_box_office", sample_dir).select(shared.columns))
 

@@ -12,7 +12,7 @@ ROWS_WITHOUT_INPUT = {
     "audit_dangling_keys": 6,
     "catalogue_reload_subset": 5,
     "narrow_integer_columns": 33,
-    "profile_enriched_columns": 75,
+    "profile_enriched_columns": 76,
     "refresh_all_sources": 4,
 }
 

@@ -7,7 +7,7 @@ import pytest
 from reelforge.jobs import JOBS
 from reelforge.plans.responses import linking
 from tests.expected import expected
-from tests.support import assert_same_rows, large_data_paths, plan_of, side_by_side
+from tests.support import assert_same_rows, large_data_paths, plan_of, rows, side_by_side, written_plans
 
 JOINING_JOBS = """
     apply_media_sync audit_repeated_people catalogue_components catalogue_load_full classify_responses
@@ -15,7 +15,7 @@ JOINING_JOBS = """
     film_master_table frequent_collaborators localised_titles match_export_by_alias match_media_to_titles
     person_box_office refresh_all_sources related_titles resolve_cast_names resolve_remote_paths schedule_backlog
     select_cohort_by_token series_season_rollup stream_enrich_ratings stream_key_ledger title_centrality
-    title_id_crosswalk
+    title_id_crosswalk cohort_library_gaps plan_refresh recheck_not_found
 """.split()
 
 
@@ -27,16 +27,57 @@ class TestWithoutAnyBroadcast:
             result = JOBS[name](spark, awkward_dir)
             return result.toArrow(), plan_of(result)
 
-        with large_data_paths(spark), side_by_side(request, run, "name") as running:
-            yield running
+        with large_data_paths(spark), written_plans() as written, side_by_side(request, run, "name") as running:
+            yield running, written
 
     @pytest.mark.parametrize("name", JOINING_JOBS)
     def test_result_is_the_same(self, results, awkward_dir, name):
-        result, plan = results[(name,)].result()
-        assert not re.search("Broadcast|Cartesian", plan)
+        running, written = results
+        result, plan = running[(name,)].result()
+        assert not [one for one in (plan, *written) if re.search("Broadcast|Cartesian", one)]
         assert_same_rows(result, expected(name, awkward_dir))
 
 
+def body_scans(plans):
+    return [line for plan in plans for line in plan.splitlines() if re.search("ReadSchema: .*body", line)]
+
+
+@pytest.mark.parametrize("name, source", [("enrich_search", "search"), ("enrich_box_office", "boxoffice")])
+def test_only_the_bodies_of_pending_keys_are_read(spark, as_if_large, make_data, out_dir, name, source):
+    films = [(f"tt{at}", "movie", "Name") for at in range(4)]
+    log = [(100 * at, source, f"tt{at}", 200, None, "{}") for at in range(4)]
+    JOBS[name](spark, make_data(title_basics=films, responses=log[:3]), out_dir)
+    grown = make_data(title_basics=films, responses=log)
+    for job in ("plan_refresh", name):
+        with written_plans() as plans:
+            JOBS[job](spark, grown, out_dir)
+        # Any page finishes its key, so planning needs no page's body.
+        assert len(body_scans(plans)) == (0 if (job, source) == ("plan_refresh", "boxoffice") else 1)
+        assert all("GreaterThanOrEqual(seq,300), LessThanOrEqual(seq,300)" in scan for scan in body_scans(plans))
+    with written_plans() as plans:
+        assert JOBS[name](spark, grown, out_dir).isEmpty()
+    assert plans and not body_scans(plans)
+
+
+def test_compaction_pushes_its_days_down_and_shuffles_bodies_once(spark, as_if_large, awkward_dir):
+    with written_plans() as plans:
+        JOBS["compact_response_log"](spark, awkward_dir, days=["2021-01-01", "2021-03-01"])
+    [plan] = plans
+    assert all("GreaterThanOrEqual(run_at" in scan for scan in body_scans(plans))
+    by_block, by_digest = re.findall("Exchange .*", plan)
+    assert "block" in by_block and "body" not in by_digest
+
+
+def test_a_small_frontier_reads_only_its_own_buckets(spark, make_data):
+    people = [(f"nm{at}", f"Person {at}", None, None, None, f"tt{at},tt{at + 1}") for at in range(4)]
+    data_dir = make_data(name_basics=people, title_basics=[(f"tt{at}",) for at in range(5)], wanted=[("tt0",)])
+    with written_plans() as plans:
+        distances = JOBS["expand_cohort_hops"](spark, data_dir)
+    assert rows(distances) == [(f"nm{at}", at) for at in range(4)] and plan_of(distances).count("FileScan") == 1
+    scans = [line for plan in plans for line in plan.splitlines() if re.search("ReadSchema: .*neighbours", line)]
+    assert scans and all(re.search(r"PushedFilters: .*(In|EqualTo)\(bucket", scan) for scan in scans)
+
+
 def test_people_with_many_names_resolve_the_same(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(linking, "MANY_NAMES", 0)
     assert_same_rows(

@@ -1,11 +1,21 @@
 """The whole loop of planning, fetching and enriching, against a made-up fetcher."""
 
+import gzip
 import json
 from datetime import datetime
 
+from pyspark.sql import DataFrameReader
+
+from reelforge import jobs
 from reelforge.jobs import refresh_all_sources
+from reelforge.plans.catalogue.build import dump_file_name
+from reelforge.plans.enrichment.file_runs import refresh_from_files
+from reelforge.plans.responses.screening import SOURCE_NAMES
 from reelforge.sources.stores import load_store
-from tests.support import rows
+from reelforge.sources.tables import DUMP_COLUMNS
+from reelforge.sources.versions import newest_version
+from tests.expected import expected
+from tests.support import assert_same_rows, rows
 
 FILMS = ["tt1", "tt2", "tt3"]
 CATALOGUE = {
@@ -35,3 +45,57 @@ def test_budgeted_runs_finish_every_key_once_and_retry_only_failures(spark, make
     assert backlogs == [10, 4, 0] and len(log) == 11
     for source, keys in {"ratings": FILMS, "details": ["7"], "search": FILMS, "boxoffice": FILMS}.items():
         assert rows(load_store(spark, f"{out_dir}/stores/{source}"), "request_key") == [(key,) for key in keys]
+
+
+def test_a_refresh_from_files_leaves_stores_that_outlive_the_log_and_the_files(spark, make_data, tmp_path, out_dir):
+    for table, columns in DUMP_COLUMNS.items():
+        lines = ("\t".join(cell or "\\N" for cell in row) for row in [columns, *CATALOGUE.get(table, [])])
+        (tmp_path / dump_file_name(table)).write_bytes(gzip.compress("\n".join(lines).encode()))
+    [(_, export_name, export_line)] = CATALOGUE["export_lines"]
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / export_name).write_bytes(gzip.compress(export_line.encode()))
+    (tmp_path / "wanted.json").write_text('[{"primary_name": "Ada Vale"}]')
+    (tmp_path / "old.json").write_text('{"imdbID": {"0": "tt1"}, "Title": {"0": "Saved"}}')
+    asked = [("ratings", "tt1"), ("ratings", "tt2"), ("details", "7"), ("search", "tt3"), ("boxoffice", "tt3")]
+    log = make_data(responses=[(seq, *answer(*request, None, 2)) for seq, request in enumerate(asked)])
+    files = {"dump_dir": str(tmp_path), "export_dir": f"{tmp_path}/exports"}
+    summary = refresh_all_sources(spark, log, out_dir, store_paths={"ratings": f"{tmp_path}/old.json"}, **files)
+    assert rows(summary, "n_saved", "n_enriched") == [(0, 1), (0, 1), (0, 1), (1, 1)]
+
+    only_titles = make_data(title_basics=CATALOGUE["title_basics"])
+    planned = rows(jobs.plan_refresh(spark, only_titles, out_dir), "source_name", "request_key")
+    assert len(planned) == 8 and not set(planned) & set(asked)
+    assert rows(jobs.pending_keys(spark, only_titles, out_dir), "source_name", "request_key") == planned
+    assert rows(jobs.merge_ratings_store(spark, only_titles, out_dir), "title") == [("Saved",), ("tt2",)]
+    for merge in (jobs.merge_details_store, jobs.merge_search_store, jobs.merge_box_office_store):
+        assert rows(merge(spark, only_titles, out_dir), "store_file") == [("new",)]
+    master = jobs.film_master_table(spark, only_titles, out_dir)
+    assert rows(master.where("n_sources > 0"), "tconst", "n_sources") == [("tt2", 1), ("tt3", 2)]
+
+
+def test_repeating_a_run_from_files_reads_no_file_and_changes_nothing(spark, awkward_dir, out_dir, monkeypatch):
+    def state():
+        return [newest_version(spark, f"{out_dir}/stores/{source}") for source in SOURCE_NAMES]
+
+    jobs.refresh_across_runs(spark, awkward_dir, out_dir)
+    assert load_store(spark, f"{out_dir}/migrated/unreadable").count()
+    before, folder = state(), newest_version(spark, f"{out_dir}/staged_files").folder
+    monkeypatch.delattr(DataFrameReader, "text")
+    requests = refresh_from_files(spark, folder, out_dir)
+    assert_same_rows(requests.toArrow(), expected("plan_refresh", awkward_dir))
+    assert state() == before
+
+
+def test_a_real_answer_replaces_a_miss_once_and_other_rows_stay(spark, make_data, out_dir):
+    hits = json.dumps({"resultCount": 2, "results": [{"trackId": 1, "extra": True}, {"trackId": 2}]})
+    answers = [("tt1", "{}", 1), ("tt2", "{}", 1), ("tt3", hits, 1), ("tt4", "{}", 3), ("tt1", hits, 2), ("tt1", "{}", 3)]
+    log = [(seq, "search", key, 200, None, body, datetime(2021, 1, day)) for seq, (key, body, day) in enumerate(answers)]
+    data_dir, path = make_data(**CATALOGUE, responses=log), f"{out_dir}/stores/search"
+    first = jobs.recheck_not_found(spark, data_dir, out_dir, cutoff="2021-01-03")
+    assert rows(first, "tconst", "outcome") == [("tt1", "found"), ("tt2", "due"), ("tt4", "recent")]
+    assert rows(load_store(spark, f"{out_dir}/recheck_requests"), "request_key") == [("tt2",)]
+    stored = rows(load_store(spark, path), "seq", "trackId", "extra")
+    assert stored == [(1, None, None), (2, 1, True), (2, 2, None), (3, None, None), (4, 1, True), (4, 2, None)]
+    version = newest_version(spark, path)
+    assert rows(jobs.recheck_not_found(spark, data_dir, out_dir, cutoff="2021-01-03")) == rows(first)
+    assert newest_version(spark, path) == version
