@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelforge.llm.batches import Batches, map_batches, per_worker, slices
@@ -115,11 +115,23 @@ def _pairs_across_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.where(possible).select("node", "other")
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``(bucket, node, pivot)`` for the buckets with several nodes.
+
+    The pivot is the member that meets others most often over all bands. It is the likeliest to be
+    the text that they were derived from, and so to be linked with all of them.
+    """
+    places = nodes.selectExpr("node", "explode(buckets) AS bucket")
+    sizes = settle(places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    members = settle(salted_join(places, sizes, "bucket"))
+    rated = members.withColumn("meetings", F.sum("n").over(Window.partitionBy("node")))
+    pivots = rated.groupBy("bucket").agg(F.expr("max(struct(meetings, node)).node AS pivot"))
+    return settle(salted_join(members.drop("n"), pivots, "bucket"))
+
+
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, leader)`` for the nodes that are linked with any other."""
-    places = nodes.selectExpr("node", "explode(buckets) AS bucket")
-    pivots = places.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = settle(salted_join(places, settle(pivots.drop("n")), "bucket"))
+    members = _shared_buckets(nodes)
     candidates = settle(nodes.select("node", "identity").join(members.select("node").distinct(), "node"))
     sets = _full_sets(docs, candidates, similarity.shingle_words)
     followers = members.where("node <> pivot")
