@@ -26,6 +26,8 @@ from reelforge.operators.joins import salted_join
 # Pairs carry whole shingle sets, so far fewer of them than usual make a node hot.
 _HOT_PAIRS = 1000
 
+_IDENTITY = "struct<unnamed boolean, doc_id long, hash long>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,7 +50,8 @@ class Similarity:
 
 def _identity() -> Column:
     """Tells rows apart even if ids are null or repeated; the lowest id sorts first."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash")).alias("identity")
+    # Typed exactly as it is read back, it needs no cast in joins, which would cost their partitioning.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(_IDENTITY).alias("identity")
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -62,7 +65,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
             digests = [xxhash.xxh3_128_digest(one) for one in sets]
             yield [batch["identity"], [len(one) for one in sets], digests, list(minhash().buckets(sets))]
 
-    returns = "identity struct<unnamed boolean, doc_id long, hash long>, size long, digest binary, buckets array<long>"
+    returns = f"identity {_IDENTITY}, size long, digest binary, buckets array<long>"
     return settle(map_batches(docs.select(_identity(), "text"), sketch, returns))
 
 

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,20 @@ class PieceTokenizer:
 
         return F.arrow_udf(decode_pieces, "string")(ids)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of ``token_ids``, as ``encode`` gives them, and ``lossless``: whether they decode to the text."""
+        codec = self._codec
+
+        def check(texts: pa.Array) -> pa.Array:
+            ids = codec().encode(texts)
+            lossless = pc.equal(codec().decode(ids), texts.fill_null(""))
+            return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
+
+        def encode_and_check(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([check(texts[rows]) for rows in row_ranges(texts)])
+
+        return F.arrow_udf(encode_and_check, "struct<token_ids array<int>, lossless boolean>")(text)
+
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Encode and decode in one pass: ``(doc_id, n_tokens, token_bytes, decoded)`` for each input row.
 

@@ -45,10 +45,8 @@ def sample_to_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's ``token_ids`` in place of its text, and whether they decode to it; a null text is empty."""
-    tokenizer = PieceTokenizer(spark)
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    is_lossless = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "lossless": is_lossless}).drop("text")
+    encoded = docs.select("doc_id", "lang", "source", PieceTokenizer(spark).encode_checked("text").alias("pieces"))
+    return encoded.selectExpr("doc_id", "lang", "source", "bigint(size(pieces.token_ids)) AS n_tokens", "pieces.*")
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Iterable[tuple[str, Stage]]) -> DataFrame:
