@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from reelforge.jobs import JOBS
 from reelforge.session import build_session
@@ -18,15 +18,15 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(JOBS.items()))
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    listing = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items()))
     parser = argparse.ArgumentParser(
         prog="reelforge",
         description="Run one job on a folder of input tables.",
         epilog="\n".join(["jobs:", *listing]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the NAME.parquet tables")
     parser.add_argument("--out-dir", help="where the job's tables go, and its result as results/JOB")
     parser.add_argument(
@@ -40,11 +40,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run a job, save its result if there is an output folder, and show its first rows."""
-    parser = _parser()
+    parser = _parser(jobs)
     chosen = parser.parse_args(arguments)
-    job, options = JOBS[chosen.job], dict(chosen.set)
+    job, options = jobs[chosen.job], dict(chosen.set)
     accepted = list(inspect.signature(job).parameters)[2:]
     unknown = sorted(set(options) - set(accepted))
     if unknown:

@@ -28,6 +28,9 @@ from reelforge.session import prepare
 # Spark's parser recurses, so it has to refuse some depth. ``is_too_deep`` tells such texts from broken ones.
 PARSER_DEPTH = 1000
 
+# Schemas recurse far more than that parser, so a member that nests deeper than this is kept whole, as JSON text.
+TYPED_DEPTH = 40
+
 # Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed two
 # levels deep in a frame, and counts only if the parser finds this mark, which no text can know, behind it.
 _END = uuid4().hex
@@ -56,16 +59,21 @@ def parse_json_objects(df: DataFrame, text: Column, into: str = "payload") -> Da
     return parse_json_column(df, F.when(text.rlike(r"\A\s*\{"), text), "variant", into)
 
 
-def is_too_deep(text: Column) -> Column:
-    """Whether ``text`` looks like one object whose brackets all close, but nest beyond ``PARSER_DEPTH``."""
+def _nests_deeper(text: Column, depth: int) -> Column:
+    """Whether the brackets of JSON ``text`` all close, and nest more than ``depth`` levels."""
 
     def step(state: Column, bracket: Column) -> Column:
-        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return F.array(depth, F.greatest(depth, state[1]))
+        level = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(level, F.greatest(level, state[1]))
 
     brackets = F.split(F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', ""), "")
-    too_deep = F.aggregate(brackets, F.lit([0, 0]), step, lambda state: (state[0] == 0) & (state[1] > PARSER_DEPTH))
-    return (F.length(text) > 2 * PARSER_DEPTH) & text.rlike(r"(?s)\A\s*\{.*\}\s*\z") & too_deep
+    is_deeper = F.aggregate(brackets, F.lit([0, 0]), step, lambda state: (state[0] == 0) & (state[1] > depth))
+    return (F.regexp_count(text, F.lit(r"[\[{]")) > depth) & is_deeper
+
+
+def is_too_deep(text: Column) -> Column:
+    """Whether ``text`` looks like one complete object, but nests beyond ``PARSER_DEPTH``."""
+    return _nests_deeper(text, PARSER_DEPTH) & text.rlike(r"(?s)\A\s*\{.*\}\s*\z")
 
 
 def to_json_records(df: DataFrame, members: Sequence[Column | str], into: str = "record_json") -> DataFrame:
@@ -103,6 +111,17 @@ def discover_schema(df: DataFrame, column: str) -> DataType:
     return DataType.fromDDL(ddl)
 
 
+def _deep_members_as_text(document: Column) -> Column:
+    def is_deep(value: Column) -> Column:
+        return _nests_deeper(F.to_json(value), TYPED_DEPTH)
+
+    def shallow(_: Column, value: Column) -> Column:
+        return F.when(is_deep(value), F.to_json(value).cast("variant")).otherwise(value)
+
+    members = F.transform_values(document.try_cast("map<string, variant>"), shallow)
+    return F.when(is_deep(document), F.to_variant_object(members)).otherwise(document)
+
+
 def _spread_typed(df: DataFrame, column: str, mixed: DataType) -> DataFrame:
     schema = _storable(discover_schema(df, column), mixed)
     if isinstance(schema, VariantType):
@@ -147,6 +166,7 @@ def spread_fields(df: DataFrame, column: str = "payload", as_text: bool = False)
     ``as_text``, every top-level field becomes one text column, whatever it holds. Take objects
     whose names are data out first, with ``keep_as_maps``.
     """
+    df = df.withColumn(column, _deep_members_as_text(F.col(column)))
     if not as_text:
         return drop_void_parents(_spread_typed(df, column, VariantType()))
     schema = discover_schema(df, column)

@@ -5,6 +5,7 @@ film is a *miss* while all of its rows say ``not found``.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +90,8 @@ def recheck_not_found(
     in one step, so a stop leaves every key with either its old rows or its new ones.
     """
     tables = Tables(spark, data_dir, output_folder(spark, out_dir))
-    moment = F.lit(str(cutoff)).cast("timestamp_ntz")
-    films = union_all(map_concurrently(spark, lambda source: _recheck(source, tables, moment), _SAYS_NOT_FOUND).values())
+    recheck = partial(_recheck, tables=tables, cutoff=F.lit(str(cutoff)).cast("timestamp_ntz"))
+    films = union_all(map_concurrently(spark, recheck, _SAYS_NOT_FOUND).values())
     due = films.where("outcome = 'due'").selectExpr("source_name", f"tconst AS {KEY}", "request_url")
     replace_store(due, f"{tables.out_dir}/recheck_requests")
     return films

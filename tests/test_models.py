@@ -45,12 +45,12 @@ def test_the_rarest_classes_and_words_take_part(spark):
 def test_agreements_are_counted_as_if_all_namesakes_were_paired(spark):
     chance = random.Random(1)
 
-    def table(profile):
-        records = [[chance.choice("ab"), chance.randrange(2), *chance.choices([None, *range(5)], k=3)] for _ in range(250)]
-        numbers = frame(spark, records, "name string, flag int, year bigint, minutes bigint, genres bigint")
-        return numbers.selectExpr("name", "flag", f"struct(year, minutes, genres) AS {profile}")
+    def table(flag, profile):
+        records = [["ab"[at % 2], chance.randrange(2), *chance.choices([None, *range(5)], k=3)] for at in range(250)]
+        numbers = frame(spark, records, f"name string, {flag} int, year bigint, minutes bigint, genres bigint")
+        return numbers.selectExpr("name", flag, f"struct(year, minutes, genres) AS {profile}")
 
-    payloads, titles = table("claimed").toDF("name", "fold", "claimed"), table("listed").toDF("name", "is_film", "listed")
+    payloads, titles = table("fold", "claimed"), table("is_film", "listed")
     paired = Counter()
     for *pattern, n in payloads.join(titles, "name").groupBy("fold", *_levels()).count().collect():
         fields = zip(("year", "minutes", "genres", "is_film"), pattern[1:])

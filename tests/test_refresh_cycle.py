@@ -88,8 +88,11 @@ def test_repeating_a_run_from_files_reads_no_file_and_changes_nothing(spark, awk
 
 def test_a_real_answer_replaces_a_miss_once_and_other_rows_stay(spark, make_data, out_dir):
     hits = json.dumps({"resultCount": 2, "results": [{"trackId": 1, "extra": True}, {"trackId": 2}]})
-    answers = [("tt1", "{}", 1), ("tt2", "{}", 1), ("tt3", hits, 1), ("tt4", "{}", 3), ("tt1", hits, 2), ("tt1", "{}", 3)]
-    log = [(seq, "search", key, 200, None, body, datetime(2021, 1, day)) for seq, (key, body, day) in enumerate(answers)]
+    answers = [(1, "{}", 1), (2, "{}", 1), (3, hits, 1), (4, "{}", 3), (1, hits, 2), (1, "{}", 3)]
+    log = [
+        (seq, "search", f"tt{film}", 200, None, body, datetime(2021, 1, day))
+        for seq, (film, body, day) in enumerate(answers)
+    ]
     data_dir, path = make_data(**CATALOGUE, responses=log), f"{out_dir}/stores/search"
     first = jobs.recheck_not_found(spark, data_dir, out_dir, cutoff="2021-01-03")
     assert rows(first, "tconst", "outcome") == [("tt1", "found"), ("tt2", "due"), ("tt4", "recent")]

@@ -9,6 +9,7 @@ import pytest
 from reelforge import jobs
 from reelforge.functions import json_tree
 from reelforge.functions.markup import outline
+from reelforge.operators.documents import TYPED_DEPTH
 from reelforge.sources import stores, versions
 from reelforge.sources.stores import append_store, load_store
 from tests.support import frame, rows
@@ -46,7 +47,8 @@ def test_one_run_several_runs_and_a_stream_store_the_same(spark, make_data, tmp_
         jobs.JOBS[f"enrich_{source}"](spark, data_dir, f"{tmp_path}/several")
     jobs.JOBS[f"enrich_{source}"](spark, data_dir, f"{tmp_path}/one")
     jobs.JOBS[f"stream_enrich_{source}"](spark, data_dir, f"{tmp_path}/stream")
-    one, *others = (content(load_store(spark, f"{tmp_path}/{way}/stores/{source}")) for way in ("one", "several", "stream"))
+    paths = (f"{tmp_path}/{way}/stores/{source}" for way in ("one", "several", "stream"))
+    one, *others = (content(load_store(spark, path)) for path in paths)
     assert others == [one, one]
     types = [one[0][name] for name in ("popularity", "adult", "owner.id", "tags")]
     assert types == ["double", "boolean", "bigint", "array<struct<a:string>>"]
@@ -67,7 +69,8 @@ def test_a_very_wide_payload_leaves_the_other_rows_columns_alone(spark, make_dat
 
 def test_every_outlet_gets_its_column(spark, make_data, out_dir):
     marks = [{"Source": f"Outlet {at}", "Value": str(at)} for at in range(520)]
-    jobs.enrich_ratings(spark, make_data(**catalogue("ratings", [{"Title": "", "imdbID": "", "Ratings": marks}])), out_dir)
+    data_dir = make_data(**catalogue("ratings", [{"Title": "", "imdbID": "", "Ratings": marks}]))
+    jobs.enrich_ratings(spark, data_dir, out_dir)
     row = load_store(spark, f"{out_dir}/stores/ratings").first()
     assert [row[f"Rating_Outlet{at}"] for at in range(520)] == list(map(str, range(520)))
 
@@ -80,7 +83,7 @@ def test_the_box_office_store_has_all_money_parsed_and_no_dashes(spark, make_dat
     assert row.amounts == {"Opening": 1200} and row.cells["Markets"] is None
 
 
-def test_deep_payloads_are_read_or_reported_and_no_end_mark_can_be_forged(spark, make_data):
+def test_deep_payloads_are_read_or_reported_and_no_end_mark_can_be_forged(spark, make_data, out_dir):
     deep = '{"a":' * 20_000 + '"]}"' + "}" * 20_000
     bodies = [deep, deep[:-1], '{"a":' * 1000 + "1" + "}" * 1000, '{"id":1},"end of document":null}} junk']
     data_dir = make_data(**catalogue("details", bodies))
@@ -88,6 +91,15 @@ def test_deep_payloads_are_read_or_reported_and_no_end_mark_can_be_forged(spark,
     assert outcomes == list(enumerate(["too_deep", "malformed", "accepted", "malformed"]))
     leaves = rows(jobs.flatten_details_payloads(spark, data_dir).selectExpr("seq", "length(field_path)", "text_value"))
     assert leaves == [(0, 39_999, "]}"), (2, 1999, None)]
+    jobs.enrich_details(spark, data_dir, out_dir)
+    assert rows(load_store(spark, f"{out_dir}/stores/details"), "a") == [('{"a":' * 999 + "1" + "}" * 999,)]
+
+
+def test_the_deepest_typed_members_get_their_columns(spark, make_data, out_dir):
+    objects, lists = '{"a":' * TYPED_DEPTH + "1" + "}" * TYPED_DEPTH, "[" * TYPED_DEPTH + "2" + "]" * TYPED_DEPTH
+    jobs.enrich_details(spark, make_data(**catalogue("details", [f'{{"a": {objects}, "b": {lists}}}'])), out_dir)
+    row = load_store(spark, f"{out_dir}/stores/details").first()
+    assert row["a" + ".a" * TYPED_DEPTH] == 1 and row.b == json.loads(lists)
 
 
 @pytest.mark.parametrize("text", ['{"a": [1, {"b": [[]]}, "[{\\""], "a2": {}, "a2": [0]}', " [ [ 1 ] , 2 ] "])
