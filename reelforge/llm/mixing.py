@@ -101,4 +101,5 @@ def mix_to_targets(
     probability = F.round(F.expr("least(weight, 1)"), 9)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / 2.0**53
     decided = F.col("row").withField("probability", probability).withField("sampled", draw < probability)
-    return salted_join(docs.select(whole_row(docs), *values), weights, axes).select(decided.alias("row")).select("row.*")
+    weighted = salted_join(docs.select(whole_row(docs), *values), weights, axes)
+    return weighted.select(decided.alias("row")).select("row.*")

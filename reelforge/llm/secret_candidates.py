@@ -10,7 +10,9 @@ from typing import NamedTuple
 _CONTEXT_CHARACTERS = 80
 
 # Words that announce a credential, that announce a harmless identifier, and that mark an illustration.
-SECRET_WORDS = "apikey auth authorization bearer credential credentials key pass passwd password pwd secret token".split()
+SECRET_WORDS = """
+    apikey auth authorization bearer credential credentials key pass passwd password pwd secret token
+""".split()
 HARMLESS_WORDS = "build checksum commit digest etag hash id integrity md order public request revision sha uuid".split()
 EXAMPLE_WORDS = "changeme dummy example fake placeholder redacted replace sample todo your".split()
 
@@ -26,14 +28,14 @@ COMMON_WORDS = """
     store string test true type undefined update user value variable version with
 """.split()
 
-_DICTIONARY = sorted({*SECRET_WORDS, *HARMLESS_WORDS, *EXAMPLE_WORDS, *COMMON_WORDS}, key=lambda word: (-len(word), word))
+_DICTIONARY = sorted({*SECRET_WORDS, *HARMLESS_WORDS, *EXAMPLE_WORDS, *COMMON_WORDS}, key=len, reverse=True)
 _DICTIONARY_WORD = re.compile("|".join(word for word in _DICTIONARY if len(word) > 2))
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[^\W\d_A-Z]+")
 
 # The published prefixes and shapes of some providers' keys.
 _PROVIDER_KEY = re.compile(
-    r"(?<![A-Za-z0-9])(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_\w{30,}|github_pat_\w{40,}|glpat-[\w-]{20,}|xox[abprs]-[\w-]{15,}"
-    r"|[rs]k_live_\w{16,}|sk-[\w-]{32,}|AIza[\w-]{35}|npm_\w{36}|hf_\w{30,})"
+    r"(?<![A-Za-z0-9])(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_\w{30,}|github_pat_\w{40,}|glpat-[\w-]{20,}"
+    r"|xox[abprs]-[\w-]{15,}|[rs]k_live_\w{16,}|sk-[\w-]{32,}|AIza[\w-]{35}|npm_\w{36}|hf_\w{30,})"
 )
 _PRIVATE_KEY = re.compile(
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"

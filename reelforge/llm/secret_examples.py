@@ -1,4 +1,4 @@
-"""Labelled findings to start from, until a team has reviewed findings of its own.
+"""Labelled findings to start from, until a team has labelled findings of its own.
 
 They are found in generated lines whose truth is known. Every credential here is made up at random.
 """
@@ -25,6 +25,9 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _BASE64 = _ALPHANUMERIC + "+/"
 _ASSIGNMENTS = ('{} = "{}"', "{} = '{}'", "{}={}", "{}: {}", '"{}": "{}",', "export {}={}", "{} {}")
 
+# Prefixes of providers' keys, and how many characters follow them.
+_KEY_SHAPES = (("AIza", 35), ("AKIA", 16), ("ghp_", 36), ("glpat-", 20), ("sk-", 48), ("sk_live_", 24), ("xoxb-", 44))
+
 
 class _Writer(Random):
     """Writes one line with or without a credential."""
@@ -44,8 +47,7 @@ class _Writer(Random):
         return self.noise(_ALPHANUMERIC + self.choice(["", "!#$%*+_"]), self.randint(8, 20))
 
     def provider_key(self, fill: str = "") -> str:
-        shapes = [("ghp_", 36), ("glpat-", 20), ("xoxb-", 44), ("sk_live_", 24), ("sk-", 48), ("AIza", 35), ("AKIA", 16)]
-        prefix, length = self.choice(shapes)
+        prefix, length = self.choice(_KEY_SHAPES)
         return prefix + self.noise(fill or (_ALPHANUMERIC.upper() if prefix.isupper() else _ALPHANUMERIC), length)
 
     def private_key(self) -> str:
@@ -71,7 +73,7 @@ class _Writer(Random):
 
     def with_secret(self) -> str:
         web_token = "eyJ" + ".".join(self.noise(_ALPHANUMERIC, self.randint(17, 90)) for _ in range(3))
-        values = [self.random_string(), self.random_string(), self.random_string(), self.password(), self.provider_key()]
+        values = [*(self.random_string() for _ in range(3)), self.password(), self.provider_key()]
         alone = [self.provider_key(), self.private_key(), web_token, self.address(self.password())]
         return self.choice([*(self.assignment(SECRET_WORDS, value) for value in values), *alone])
 

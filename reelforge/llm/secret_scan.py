@@ -98,14 +98,15 @@ def train_secret_forest(labelled: DataFrame, n_trees: int = 30, max_depth: int =
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
     folder = fresh_folder(labelled.sparkSession)
     learner.fit(slicer.transform(described.select("label", array_to_vector("features").alias("all")))).save(folder)
-    nodes = labelled.sparkSession.read.parquet(f"{folder}/data").selectExpr(
+    saved = labelled.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = saved.selectExpr(
         "treeID",
-        "nodeData.id",
-        "nodeData.split.featureIndex",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0)",
-        "IF(nodeData.leftChild < 0, nodeData.id, nodeData.leftChild)",
-        "IF(nodeData.rightChild < 0, nodeData.id, nodeData.rightChild)",
-        "coalesce(1 - try_divide(nodeData.impurityStats[0], aggregate(nodeData.impurityStats, 0D, (a, b) -> a + b)), 1)",
+        "id",
+        "split.featureIndex",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+        "IF(leftChild < 0, id, leftChild)",
+        "IF(rightChild < 0, id, rightChild)",
+        "coalesce(1 - try_divide(impurityStats[0], aggregate(impurityStats, 0D, (a, b) -> a + b)), 1)",
     )
     _, ids, tested, limits, left, right, shares = map(np.array, zip(*sorted(nodes.collect())))
     root_of_node = np.arange(len(ids)) - ids
@@ -120,4 +121,5 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source") ->
     texts have no findings, texts may have any length, ids and rows may be null or repeated, other
     columns are ignored, and an empty table gives no rows.
     """
-    return docs.select("doc_id", F.col(path).alias("path"), forest.findings(F.col("text"), F.col(path)).alias("findings"))
+    findings = forest.findings(F.col("text"), F.col(path))
+    return docs.select("doc_id", F.col(path).alias("path"), findings.alias("findings"))

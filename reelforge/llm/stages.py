@@ -30,7 +30,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Blank out credentials and recount ``n_chars`` where the text changed. All rows stay, and null stays null."""
     forest = train_secret_forest(starter_findings(spark))
-    rows = docs.select(whole_row(docs), forest.redacted(F.col("text"), F.col("source"), MIN_SECRET_SCORE).alias("clean"))
+    clean = forest.redacted(F.col("text"), F.col("source"), MIN_SECRET_SCORE)
+    rows = docs.select(whole_row(docs), clean.alias("clean"))
     n_chars = F.expr("IF(clean <=> row.text, row.n_chars, length(clean))")
     updated = F.col("row").withField("n_chars", n_chars).withField("text", F.col("clean"))
     return rows.select(updated.alias("row")).select("row.*")

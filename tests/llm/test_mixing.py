@@ -64,7 +64,7 @@ def test_topics_follow_subjects_across_languages_however_rows_are_partitioned(sp
         for at, lang in enumerate(["en", "en", "de", "de"] * 20)
     ]
     docs = documents(spark, records)
-    topics, again = ([row.topic for row in sorted(with_topics(one, 2).collect())] for one in (docs, docs.repartition(3)))
+    topics, again = ([row.topic for row in sorted(with_topics(docs.repartition(n), 2).collect())] for n in (1, 3))
     assert topics == again == [topics[0], 1 - topics[0]] * 40
 
 

@@ -40,9 +40,10 @@ def test_the_log_ratio_is_the_mean_over_tokens_and_pairs(spark):
     trusted, raw = (Counter(gram for text in some for gram in grams(text)) for some in (texts[:2], texts))
     docs = documents(spark, list(enumerate(texts)))
     weights = log_ratio_weights(docs.where("doc_id < 2"), docs, n_buckets, prior=2 / n_buckets)
+    in_raw = {gram: (raw[gram] + 1) / (raw.total() + n_buckets) for gram in raw}
+    in_trusted = {gram: (trusted[gram] + 2 * in_raw[gram]) / (trusted.total() + 2) for gram in raw}
     for row in apply_quality_rules(docs, weights).collect():
-        in_raw = {gram: (raw[gram] + 1) / (raw.total() + n_buckets) for gram in raw}
-        ratios = [(trusted[one] + 2 * in_raw[one]) / (trusted.total() + 2) / in_raw[one] for one in grams(texts[row[0]])]
+        ratios = [in_trusted[gram] / in_raw[gram] for gram in grams(texts[row.doc_id])]
         assert row.log_ratio == pytest.approx(sum(map(math.log, ratios)) / len(ratios), abs=1e-6)
 
 
