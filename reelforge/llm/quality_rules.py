@@ -12,12 +12,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.functions.pairs import using
+
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
+_POSITION_BITS = 31
 
 # Tokens keep their case, and punctuation is a token too, since both give junk away.
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
@@ -26,11 +29,6 @@ _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _UNITS_PER_NAT = 10**6
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often and however deep in lambdas ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _total(numbers: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + term(number))
 
@@ -43,7 +41,7 @@ def _buckets(text: Column, n_buckets: int) -> Column:
         pairs = F.transform(hashes, lambda one, at: F.pmod(F.hash(F.get(hashes, at - 1), one), n_buckets))
         return F.concat(singles, pairs)
 
-    return _once(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token)), with_pairs)
+    return using(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token)), with_pairs)
 
 
 def _count_buckets(docs: DataFrame, n_buckets: int) -> list[int]:
@@ -73,35 +71,48 @@ def _log_ratio(text: Column, weights: Sequence[int]) -> Column:
     def mean(buckets: Column) -> Column:
         return _total(buckets, lambda bucket: table[bucket]) / F.greatest(F.size(buckets), F.lit(1)) / _UNITS_PER_NAT
 
-    return _once(_buckets(text, len(weights)), mean)
+    return using(_buckets(text, len(weights)), mean)
 
 
 def _repeated_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return _once(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return using(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+
+
+def _with_twins(items: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The items that are the ``same`` as a neighbour once all are sorted."""
+
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: same(one, F.get(ordered, at - 1)) | same(one, F.get(ordered, at + 1)))
+
+    return using(F.sort_array(items), among)
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting the windows keeps long texts affordable."""
+    """How many words lie in a window that occurs twice.
+
+    Sorting numbers is much quicker than sorting strings. So each window is first a short hash above
+    its position, and only those that share their hash are compared by their words.
+    """
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return (window.words == F.get(windows, at - 1).words) | (window.words == F.get(windows, at + 1).words)
+    def tagged(hashes: Column) -> Column:
+        def tag(start: Column) -> Column:
+            return F.shiftleft(F.xxhash64(F.slice(hashes, start, WINDOW_WORDS)), _POSITION_BITS).bitwiseOR(start)
 
-        return F.sort_array(F.filter(windows, has_twin).start)
+        return F.transform(F.sequence(F.lit(1), F.size(hashes) - WINDOW_WORDS + 1), tag)
+
+    def spelled_out(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
         return _total(fresh, lambda n: n)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
-        all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_distinct, 0).otherwise(_once(_once(F.sort_array(placed), repeated_starts), covered))
-
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
-    return F.when(F.size(words) > WINDOW_WORDS, _once(windows, count)).otherwise(0)
+    tags = using(F.transform(words, lambda word: F.hash(word)), tagged)
+    suspects = _with_twins(tags, lambda tag, other: F.shiftright(tag.bitwiseXOR(other), _POSITION_BITS) == 0)
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda window, other: window.words == other.words)
+    return F.when(F.size(words) > WINDOW_WORDS, using(F.sort_array(repeated.start), covered)).otherwise(0)
 
 
 def apply_quality_rules(docs: DataFrame, weights: Sequence[int], min_log_ratio: float = -0.05) -> DataFrame:
@@ -121,7 +132,7 @@ def apply_quality_rules(docs: DataFrame, weights: Sequence[int], min_log_ratio:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _once(words, _repeated_words),
+        "n_repeat_words": using(words, _repeated_words),
     }
     measured = texts.withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0)).select(
         "doc_id",
