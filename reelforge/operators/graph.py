@@ -6,13 +6,13 @@ costs little. None of the loops has a depth limit.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelforge.operators.columns import union_all
 from reelforge.operators.joins import salted_join
 from reelforge.session import run_concurrently
-from reelforge.sources.scratch import fresh_folder, materialise, materialise_counting
+from reelforge.sources.scratch import fresh_folder, is_small, materialise, materialise_counting
 
 # About the most neighbours that one row holds. A hub gets several rows, which joins keep apart.
 BLOCK_SIZE = 2000
@@ -50,11 +50,17 @@ def _lists_by_bucket(links: DataFrame, node: str, neighbour: str) -> DataFrame:
     return materialise(lists.repartitionByRange("bucket", "block").sortWithinPartitions("bucket"))
 
 
-def _reached_from(nodes: DataFrame, lists: DataFrame) -> DataFrame:
-    """The distinct neighbours of ``nodes``. If those lie in few buckets, only these are read."""
-    buckets = [str(bucket) for (bucket,) in nodes.select(_bucket()).distinct().collect()]
-    if len(buckets) <= NODE_BUCKETS // 8:
-        lists = lists.where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
+def _write_nodes(nodes: DataFrame, folder: str) -> tuple[DataFrame, list[int]]:
+    """Write ``nodes`` as a table, noting in the same pass which buckets they lie in."""
+    seen = Observation()
+    nodes.observe(seen, F.collect_set(_bucket()).alias("buckets")).write.parquet(folder)
+    return nodes.sparkSession.read.schema(nodes.schema).parquet(folder), seen.get["buckets"]
+
+
+def _reached_from(lists: DataFrame, nodes: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+    """The distinct neighbours of ``nodes``. If those are known to lie in few ``buckets``, only these are read."""
+    if buckets is not None and len(buckets) <= NODE_BUCKETS // 8:
+        lists = lists.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
     hubs = lists.where(F.col("degree") > BLOCK_SIZE)
     own = salted_join(lists, nodes, "node", "left_semi", hot_rows=HOT_HUB_BLOCKS, keys_like=hubs)
     return own.select(F.explode("neighbours").alias("node")).distinct()
@@ -70,12 +76,14 @@ def hop_distances(links: DataFrame, node: str, via: str, seeds: DataFrame) -> Da
     reader, levels = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema), []
     for hops in count():
         levels.append(f"{folder}/{hops}")
-        frontier.withColumn("hops", F.lit(hops)).write.parquet(levels[-1])
-        crossed, n_crossed = materialise_counting(_reached_from(reader.parquet(levels[-1]), outward))
-        if not n_crossed:
+        frontier, buckets = _write_nodes(frontier.withColumn("hops", F.lit(hops)), levels[-1])
+        if not buckets:
             return reader.parquet(*levels).withColumnRenamed("node", node)
+        crossed, buckets = _reached_from(outward, frontier, buckets), None
+        if not is_small(back):
+            crossed, buckets = _write_nodes(crossed, fresh_folder(spark))
         # Links are undirected, so a neighbour that was seen before lies on one of the last two levels.
-        frontier = _reached_from(crossed, back).join(reader.parquet(*levels[-2:]), "node", "left_anti")
+        frontier = _reached_from(back, crossed, buckets).join(reader.parquet(*levels[-2:]), "node", "left_anti")
 
 
 def page_rank(links: DataFrame, node: str, via: str, iterations: int, damping: float) -> DataFrame:

@@ -68,7 +68,7 @@ def test_compaction_pushes_its_days_down_and_shuffles_bodies_once(spark, as_if_l
     assert "block" in by_block and "body" not in by_digest
 
 
-def test_a_small_frontier_reads_only_its_own_buckets(spark, make_data):
+def test_a_small_frontier_reads_only_its_own_buckets(spark, as_if_large, make_data):
     people = [(f"nm{at}", f"Person {at}", None, None, None, f"tt{at},tt{at + 1}") for at in range(4)]
     data_dir = make_data(name_basics=people, title_basics=[(f"tt{at}",) for at in range(5)], wanted=[("tt0",)])
     with written_plans() as plans:
