@@ -2,11 +2,11 @@
 
 Joining every token with its counts row by row would shuffle many times the corpus. Instead a block
 asks once for each distinct (context, token) key that it holds, and contributes its own count with
-the question. So no key is hot: even the commonest word is sent once per block.
+the question. So no key is hot: even the commonest word is sent once per block. The keys that go
+from one block to one hash bucket share a row, and are never looped over, however few they are.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.llm.batches import Batches, chain, map_batches, offsets_of, run_starts, slices, split_words
+from reelforge.llm.batches import (
+    Batches,
+    chain,
+    cut_bytes,
+    flat_bytes,
+    map_batches,
+    offsets_of,
+    run_starts,
+    slices,
+    split_words,
+)
 from reelforge.llm.tables import numbered, settle
 
 # These shape the work and never the result.
@@ -99,13 +109,41 @@ class Block:
         return np.unique(np.concatenate(keys), return_inverse=True)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Sum one bucket's counts by key and tell each block the totals of its keys."""
-    keys = [np.frombuffer(cell, np.uint64) for cell in questions["keys"].to_pylist()]
-    indices = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(indices, np.concatenate([unpack(cell) for cell in questions["counts"].to_pylist()]))[indices]
-    answers = [pack(totals[start:stop]) for start, stop in pairwise(offsets_of(list(map(len, keys))))]
-    return questions.select(["block", "bucket"]).append_column("totals", pa.array(answers, pa.binary()))
+def _totals_by_block(blocks: DataFrame, contexts: Sequence[np.ndarray], n_tokens: int) -> DataFrame:
+    """``(block, totals)``: the packed corpus-wide training counts of each block's distinct keys, in their order."""
+    n_buckets = max(_MIN_BUCKETS, n_tokens // _TOKENS_PER_BUCKET)
+    count_type = np.min_scalar_type(n_tokens)
+
+    def cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return cut_bytes(values.view(np.uint8), offsets * values.itemsize).cast(pa.binary())
+
+    def ask(batches: Batches) -> Iterator[list]:
+        for row in each_row(batches):
+            block = Block(row, contexts)
+            keys, indices = block.distinct_keys()
+            counts = np.bincount(indices, np.concatenate([block.training[level.positions] for level in block.levels]))
+            buckets = ((keys >> 32) * n_buckets >> 32).astype(np.int64)
+            starts = run_starts(buckets)
+            questions = (cells(values, np.append(starts, len(keys))) for values in (keys, counts.astype(count_type)))
+            yield [np.full(len(starts), row["block"]), buckets[starts], *questions]
+
+    def answer(questions: pa.Table) -> pa.Table:
+        (keys, offsets), (counts, _) = (flat_bytes(questions[name].combine_chunks()) for name in ("keys", "counts"))
+        keys = keys.view(np.uint64)
+        indices = pa.array(keys).dictionary_encode().indices.to_numpy()
+        totals = np.bincount(indices, counts.view(count_type)).astype(count_type)[indices]
+        return questions.select(["block", "bucket"]).append_column("totals", cells(totals, offsets // keys.itemsize))
+
+    def compress(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            yield [batch["block"], [pack(flat_bytes(one.values)[0].view(count_type)) for one in batch["totals"]]]
+
+    questions = map_batches(blocks, ask, "block long, bucket long, keys binary, counts binary")
+    answers = questions.groupBy("bucket").applyInArrow(answer, "block long, bucket long, totals binary")
+    in_order = F.expr("sort_array(collect_list(struct(bucket, totals))).totals AS totals")
+    # Repartitioning first spares a partial aggregation that could shrink nothing.
+    by_block = answers.repartition("block").groupBy("block").agg(in_order)
+    return settle(map_batches(by_block, compress, "block long, totals binary"))
 
 
 def count_followers(blocks: DataFrame, contexts: Sequence[np.ndarray], n_tokens: int) -> DataFrame:
@@ -115,31 +153,17 @@ def count_followers(blocks: DataFrame, contexts: Sequence[np.ndarray], n_tokens:
     ``contexts``. ``counts`` tells, level by level, how often the token follows that context in all
     training text.
     """
-    n_buckets = max(_MIN_BUCKETS, n_tokens // _TOKENS_PER_BUCKET)
     first_states = offsets_of([1, *map(len, contexts)])
 
-    def ask(batches: Batches) -> Iterator[list]:
-        for row in each_row(batches):
-            block = Block(row, contexts)
-            keys, indices = block.distinct_keys()
-            counts = np.bincount(indices, np.concatenate([block.training[level.positions] for level in block.levels]))
-            buckets = ((keys >> 32) * n_buckets >> 32).astype(np.int64)
-            starts = run_starts(buckets)
-            cells = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
-            questions = [keys[cell].tobytes() for cell in cells], [pack(counts[cell]) for cell in cells]
-            yield [[row["block"]] * len(cells), buckets[starts], *questions]
-
     def attach(batches: Batches) -> Iterator[list]:
         for row in each_row(batches):
             block = Block(row, contexts)
-            counts = np.concatenate([unpack(cell) for cell in row["totals"]])[block.distinct_keys()[1]]
+            counts = unpack(row["totals"])[block.distinct_keys()[1]]
             states = np.zeros(len(block.tokens), np.int64)
             for first_state, level in zip(first_states, block.levels):
                 states[level.positions] = first_state + level.indices
             yield [[cell] for cell in (row["doc_id"], row["held_out"], row["n_tokens"], pack(states), pack(counts))]
 
-    questions = map_batches(blocks, ask, "block long, bucket long, keys binary, counts binary")
-    answers = settle(questions.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, totals binary"))
-    totals = answers.groupBy("block").agg(F.expr("sort_array(collect_list(struct(bucket, totals))).totals AS totals"))
+    totals = _totals_by_block(blocks, contexts, n_tokens)
     returns = "doc_id array<long>, held_out array<boolean>, n_tokens array<long>, states binary, counts binary"
     return settle(map_batches(blocks.join(totals.hint("shuffle_hash"), "block"), attach, returns))
