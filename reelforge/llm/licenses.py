@@ -40,6 +40,12 @@ def _within_edits(words: str, max_edits: int) -> "regex.Pattern":
     return regex.compile(f"(?<![^ ])(?:{regex.escape(words)}){errors}(?![^ ])", regex.BESTMATCH)
 
 
+def _word_edges(text: str, around: int, slack: int, side: int) -> list[int]:
+    """The offsets within ``slack`` of ``around`` at which a word starts (``side`` -1) or stops (``side`` 0)."""
+    nearby = range(max(around - slack, 0), min(around + slack, len(text)) + 1)
+    return [at for at in nearby if not 0 <= at + side < len(text) or text[at + side] == " "]
+
+
 class _Pattern:
     """One notice, ready to be verified."""
 
@@ -61,13 +67,19 @@ class _Pattern:
         """``(start, stop, edits)`` of the best match at each place where seeds put the notice's start."""
         slack, done = self.notice.max_edits, 0
         for aligned in sorted(alignments):
-            start, reach = max(aligned - slack, done), aligned + len(self.words) + slack
-            stop = len(text) if reach >= len(text) else text.rfind(" ", start, reach + 1)
-            match = stop > start and self._whole.search(text, start, stop)
-            if match and (self._name is None or self._name.search(match.group())):
-                # Exact notices may overlap themselves; a fuzzy one would only be found again.
-                done = match.end() if slack else match.start() + 1
-                yield *match.span(), sum(match.fuzzy_counts)
+            # Anchored at both ends, as a search would refuse to begin with an inserted character.
+            matches = [
+                (sum(match.fuzzy_counts), start, stop)
+                for start in _word_edges(text, aligned, slack, side=-1)
+                for stop in _word_edges(text, aligned + len(self.words), slack, side=0)
+                if done <= start < stop and (match := self._whole.fullmatch(text[start:stop]))
+            ]
+            if matches:
+                edits, start, stop = min(matches)
+                if self._name is None or self._name.search(f" {text[start:stop]}"):
+                    # Exact notices may overlap themselves; a fuzzy one would only be found again.
+                    done = stop if slack else start + 1
+                    yield start, stop, edits
 
 
 class NoticeFinder:
@@ -98,8 +110,8 @@ def _locate(found: list[tuple], text: str, data: bytes) -> Iterator[tuple]:
     spans = [word.span() for word in _WORD.finditer(data.decode(errors="replace"))]
     word, counted = 0, 0
     for start, stop, edits, pattern in sorted(found, key=lambda match: match[0]):
-        word, counted = word + text.count(" ", counted, start + 1), start + 1
-        last_word = word + text.count(" ", start + 1, stop - 1)
+        word, counted = word + text.count(" ", counted, start), start
+        last_word = word + text.count(" ", start, stop)
         similarity = 1 - edits / len(pattern.words)
         yield spans[word][0], spans[last_word][1], word, pattern.notice.label, pattern.notice.wording, edits, similarity
 

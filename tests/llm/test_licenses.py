@@ -1,7 +1,7 @@
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from reelforge.llm.licenses import NoticeFinder, scan_licenses
@@ -36,6 +36,7 @@ def distance(left, right):
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(["ab", "abc", "ba", "cab", "a", "c", "abcab", "bc", "aba"]), max_size=9))
+@example(["cab", "ab", "cab"])
 def test_seeds_lose_no_match_that_comparing_every_span_finds(words):
     wording, text = "abc ab cab", " ".join(words)
     spans = [" ".join(words[start:stop]) for start in range(len(words)) for stop in range(start + 1, len(words) + 1)]
