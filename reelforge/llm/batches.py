@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,14 +17,28 @@ Built = TypeVar("Built")
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2**21
+BATCH_BYTES = 2**22
 
 # The multipliers of the SplitMix64 finaliser, and the odd number nearest to 2^64 over the golden ratio.
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches. Both sides hold a few of them, outside the executor's heap."""
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def map_values(work: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
+    """A column that ``work`` computes from Arrow arrays of ``columns``."""
+    _limit_batches(SparkSession.active())
+    return F.arrow_udf(work, returns)(*columns)
+
+
 def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[Sequence]], returns: str) -> DataFrame:
     """``mapInArrow`` for ``work`` that yields the columns of ``returns`` as lists, NumPy or Arrow arrays."""
+    _limit_batches(df.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def run(batches: Batches) -> Batches:

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.llm.batches import Batches, map_batches
+from reelforge.llm.batches import Batches, map_batches, map_values
 from reelforge.llm.tables import labelled_sample, settle
 
 _FRAME_BYTES = 1024
@@ -114,7 +114,7 @@ class CompressionClassifier:
             differences = np.mean([list(map(comparer.difference, texts)) for comparer in comparers], axis=0)
             return pa.array(_logistic((_terms(differences, np.array(list(map(len, texts)))) * weights).sum(axis=1)))
 
-        return F.arrow_udf(score_quality, "double")(text)
+        return map_values(score_quality, "double", text)
 
 
 def train_compression_classifier(

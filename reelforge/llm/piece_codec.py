@@ -7,8 +7,8 @@ keeps that linear in the length of the text.
 """
 
 import re
-from functools import lru_cache
-from itertools import chain, pairwise
+from array import array
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -24,7 +24,7 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 # How much a worker remembers. Forgetting costs time and changes no result.
 _REMEMBERED_PAIRS = 2**18
-_REMEMBERED_CHUNKS = 2**19
+_REMEMBERED_CHUNKS = 2**18
 _REMEMBERED_CHUNK_BYTES = 32
 
 # Models that normalise text or don't merge pieces encode this differently.
@@ -49,8 +49,8 @@ class PieceCodec:
         self._scores = {text: library.get_score(at) for text, at in ids.items()}
         self._index_pieces({text: at for text, at in ids.items() if self._merge(text) == [text]})
         self._index_surfaces(surfaces)
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
-        self._known_chunks: dict[bytes, tuple[int, ...]] = {}
+        self._known_pairs: dict[int, bool] = {}
+        self._known_chunks: dict[bytes, bytes] = {}
         if self.encode(pa.array([_PROBE]))[0].as_py() != library.encode(_PROBE, add_bos=True, add_eos=True):
             raise ValueError("only merge-type models that don't normalise text are supported")
 
@@ -90,9 +90,16 @@ class PieceCodec:
                 gains[at] = score(parts[at] + parts[at + 1], _NO_MERGE)
         return parts
 
-    def _survives_merging(self, left: int, right: int) -> bool:
-        pair = [self._texts[left], self._texts[right]]
-        return self._merge(pair[0] + pair[1]) == pair
+    def _compatible(self, left: int, right: int) -> bool:
+        """Whether merging the joined text of two pieces gives those two again."""
+        key = left * len(self._texts) + right
+        verdict = self._known_pairs.get(key)
+        if verdict is None:
+            if len(self._known_pairs) >= _REMEMBERED_PAIRS:
+                self._known_pairs.clear()
+            pair = [self._texts[left], self._texts[right]]
+            verdict = self._known_pairs[key] = self._merge(pair[0] + pair[1]) == pair
+        return verdict
 
     def _backtrack(self, longest: list[int]) -> list[int]:
         """The one compatible sequence of pieces, given the longest piece at each position."""
@@ -112,8 +119,8 @@ class PieceCodec:
                 piece = pieces.pop()
                 at -= lengths[piece]
 
-    def _encode_chunk(self, chunk: bytes) -> tuple[int, ...]:
-        """The ids of a part of a text that no piece reaches out of; unknown characters become their bytes."""
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        """The packed ids of a part of a text that no piece reaches out of; unknown characters become their bytes."""
         text = _as_text(chunk)
         longest = [None] * len(text)
         for last, (reach, piece) in self._automaton.iter(text):
@@ -127,10 +134,10 @@ class PieceCodec:
             if unknown < len(text):
                 ids += [self._byte_ids[byte] for byte in text[unknown].encode()]
             at = unknown + 1
-        ids = tuple(ids)
+        packed = array("i", ids).tobytes()
         if len(chunk) <= _REMEMBERED_CHUNK_BYTES:
-            self._known_chunks[chunk] = ids
-        return ids
+            self._known_chunks[chunk] = packed
+        return packed
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text between the begin and end id; each distinct chunk is encoded once."""
@@ -146,13 +153,10 @@ class PieceCodec:
         chunks = cut_bytes(data, cuts).dictionary_encode()
         known = self._known_chunks.get
         encoded = [known(one) or self._encode_chunk(one) for one in chunks.dictionary.to_numpy(zero_copy_only=False)]
-        distinct = pa.ListArray.from_arrays(
-            offsets_of(list(map(len, encoded))), np.fromiter(chain.from_iterable(encoded), np.int32)
-        )
-        in_order = distinct.take(chunks.indices)
-        bounds = in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-        marks = np.tile([self._begin, self._end], len(texts))
-        ids = np.insert(in_order.flatten().to_numpy(), np.repeat(bounds, 2)[1:-1], marks)
+        packed, starts = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids = packed.view(np.int32)
+        bounds = starts[np.searchsorted(cuts, offsets)] // ids.itemsize
+        ids = np.insert(ids, np.repeat(bounds, 2)[1:-1], np.tile([self._begin, self._end], len(texts)))
         return pa.ListArray.from_arrays(bounds + 2 * np.arange(len(bounds)), ids)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:

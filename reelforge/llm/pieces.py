@@ -6,9 +6,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelforge.llm.batches import Batches, map_batches, per_worker, row_ranges, slices
+from reelforge.llm.batches import Batches, map_batches, map_values, per_worker, row_ranges, slices
 from reelforge.llm.piece_codec import PieceCodec
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -33,7 +32,7 @@ class PieceTokenizer:
         def encode_pieces(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([codec().encode(texts[rows]) for rows in row_ranges(texts)])
 
-        return F.arrow_udf(encode_pieces, "array<int>")(text)
+        return map_values(encode_pieces, "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids. Null lists and null ids are empty; an id outside the model is an error."""
@@ -43,7 +42,7 @@ class PieceTokenizer:
             parts = (lists[at : at + _LISTS_AT_ONCE] for at in range(0, len(lists), _LISTS_AT_ONCE))
             return pa.concat_arrays([codec().decode(part) for part in parts])
 
-        return F.arrow_udf(decode_pieces, "string")(ids)
+        return map_values(decode_pieces, "string", ids)
 
     def encode_checked(self, text: Column | str) -> Column:
         """A struct of ``token_ids``, as ``encode`` gives them, and ``lossless``: whether they decode to the text."""
@@ -57,7 +56,7 @@ class PieceTokenizer:
         def encode_and_check(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([check(texts[rows]) for rows in row_ranges(texts)])
 
-        return F.arrow_udf(encode_and_check, "struct<token_ids array<int>, lossless boolean>")(text)
+        return map_values(encode_and_check, "struct<token_ids array<int>, lossless boolean>", text)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Encode and decode in one pass: ``(doc_id, n_tokens, token_bytes, decoded)`` for each input row.

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.llm.batches import Batches, map_batches, row_ranges
+from reelforge.llm.batches import Batches, map_batches, map_values, row_ranges
 from reelforge.llm.secret_candidates import features, find_candidates
 from reelforge.sources.scratch import checkpoint, fresh_folder
 
@@ -59,7 +59,7 @@ class SecretForest:
             record = pa.struct([("start", pa.int64()), ("stop", pa.int64()), *strings, ("score", pa.float64())])
             return pa.array([found for _, found in self._judge(texts, paths)], pa.list_(record))
 
-        return F.arrow_udf(find_secrets, f"array<{FINDING}>")(text.cast("binary"), path.cast("string"))
+        return map_values(find_secrets, f"array<{FINDING}>", text.cast("binary"), path.cast("string"))
 
     def redacted(self, text: Column, path: Column, min_score: float = 0.5) -> Column:
         """A text with ``MARK`` in place of each finding that scores ``min_score`` or more; null stays null."""
@@ -71,7 +71,7 @@ class SecretForest:
         def redact_secrets(texts: pa.Array, paths: pa.Array) -> pa.Array:
             return pa.array([text and redact(text, found) for text, found in self._judge(texts, paths)], pa.string())
 
-        return F.arrow_udf(redact_secrets, "string")(text.cast("binary"), path.cast("string"))
+        return map_values(redact_secrets, "string", text.cast("binary"), path.cast("string"))
 
 
 def _describe(batches: Batches) -> Iterator[list]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.llm.batches import Batches, map_batches, row_ranges, split_words
+from reelforge.llm.batches import Batches, map_batches, map_values, row_ranges, split_words
 from reelforge.llm.tables import settle, whole_row
 from reelforge.operators.joins import salted_join
 
@@ -66,7 +66,7 @@ def with_topics(docs: DataFrame, n_topics: int = 8, n_steps: int = 4, keep: Sequ
     Columns of those two names are replaced. Null texts are empty, null is a language like any
     other, and a tie goes to the lower topic.
     """
-    profile = F.arrow_udf(_profile_texts, "struct<n_tokens long, vector array<int>>")("text")
+    profile = map_values(_profile_texts, "struct<n_tokens long, vector array<int>>", "text")
     carried = whole_row(docs if keep is None else docs.select(*keep))
     profiled = settle(docs.select(carried, F.struct("lang").alias("language"), profile.alias("profile")))
     means = [F.expr(f"int(sum(profile.vector[{at}]) DIV count(*))") for at in range(_WIDTH)]
@@ -81,6 +81,6 @@ def with_topics(docs: DataFrame, n_topics: int = 8, n_steps: int = 4, keep: Sequ
     def nearest_topic(vectors: pa.Array) -> pa.Array:
         return pa.array((_as_matrix(vectors) @ centres.T).argmax(axis=1), pa.int32())
 
-    topic = F.arrow_udf(nearest_topic, "int")("vector")
+    topic = map_values(nearest_topic, "int", "vector")
     described = F.col("row").withField("n_tokens", F.col("n_tokens")).withField("topic", topic)
     return centred.select(described.alias("row")).select("row.*")
