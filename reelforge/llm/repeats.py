@@ -33,6 +33,7 @@ CROWD = 256
 SHARD_BYTES = 2**19
 _BLOCK_BYTES = 2048
 _SEED_BYTES = 64
+_PERIOD_PROBE_STEP = 8
 _POSITION_BITS = 16
 _WINDOWS_AT_ONCE = 2**15
 
@@ -126,6 +127,36 @@ def _mark_matches(batches: Batches, window: int, shard_bytes: int) -> Iterator[l
             yield list(zip(*found))
 
 
+def _fold_periods(data: bytes, window: int) -> Iterator[tuple[int, bytes, int]]:
+    """Split a piece's windows into ``(offset, data, folded bytes)`` so that a periodic run keeps one period's."""
+    done = at = 0
+    while at + window < len(data):
+        period = data.find(data[at : at + window], at + 1) - at
+        if period > 0:
+            rest = np.frombuffer(data, np.uint8)[at:]
+            n_windows = int(np.append(rest[period:] == rest[:-period], False).argmin()) + period - window + 1
+            if n_windows >= 2 * period:
+                if at > done:
+                    yield done, data[done : at + window - 1], 0
+                yield at, data[at : at + period + window - 1], n_windows - period
+                done = at = at + n_windows
+                continue
+        at += _PERIOD_PROBE_STEP
+    if done + window <= len(data):
+        yield done, data[done:], 0
+
+
+def _fold_pieces(batches: Batches, window: int) -> Iterator[list]:
+    """Pre-aggregate periodic text, whose windows stay crowded with any seed. A folded run counts twice."""
+    for batch in batches:
+        parts = [
+            (piece["key"], piece["start"] + offset, data, piece["copies"] * (2 if folded else 1), folded)
+            for piece in batch.to_pylist()
+            for offset, data, folded in _fold_periods(piece["data"], window)
+        ]
+        yield list(zip(*parts))
+
+
 def _merge_ranges(ranges: DataFrame, continues: Callable[[Column, Column], Column], *fields: str) -> DataFrame:
     """Each text's ``ranges`` as one sorted list, in which a range absorbs those that continue it."""
     listed = ranges.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop", *fields))).alias("parts"))
@@ -173,13 +204,15 @@ def _repeated_ranges(texts: DataFrame, window: int, seed: int, *later_seeds: int
     crowded = pieces.where("home IS NULL")
     if crowded.isEmpty():
         return found
+    fold = partial(_fold_pieces, window=window)
+    crowded = settle(map_batches(crowded, fold, "key long, shift int, data binary, copies long, folded int"))
     distinct = numbered(crowded.groupBy("data").agg(F.sum("copies").alias("copies")), "key")
     within = _merge_ranges(_repeated_ranges(distinct, window, *later_seeds), _touches)
     digest = F.unhex(F.sha2("data", 256)).alias("digest")
     answers = settle(distinct.join(within, "key").select(digest, "ranges"))
-    placed = salted_join(crowded.select("key", F.col("start").alias("shift"), digest), answers, "digest")
-    shifted = placed.selectExpr("key", "shift", "inline(ranges)").selectExpr("key", "shift + start", "shift + stop")
-    return found.union(shifted)
+    placed = salted_join(crowded.select("key", "shift", "folded", digest), answers, "digest")
+    inner = placed.selectExpr("key", "shift", "folded", "inline(ranges)")
+    return found.union(inner.selectExpr("key", "shift + start", "shift + stop + folded"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame:

@@ -48,6 +48,18 @@ def test_copies_add_only_their_terminators_to_the_runs():
     assert len(RunLengthIndex([text] * 50).run_lengths) == len(RunLengthIndex([text]).run_lengths) + 49
 
 
+@given(st.lists(st.builds(bytes.__mul__, st.sampled_from([b"a", b"ab", b"abc", b"x"]), st.integers(1, 30)), min_size=6))
+def test_folding_accounts_for_every_window_once(runs):
+    data, starts = b"".join(runs), []
+    for offset, part, folded in repeats._fold_periods(data, 6):
+        covered = range(offset, offset + len(part) - 5 + folded)
+        seen = Counter(data[at : at + 6] for at in covered)
+        assert set(seen) == {part[at : at + 6] for at in range(len(part) - 5)} and data.startswith(part, offset)
+        assert not folded or min(seen.values()) > 1
+        starts += covered
+    assert starts == list(range(len(data) - 5))
+
+
 def test_matches_need_the_full_length_and_never_cross_documents(spark):
     passage, other = prose(1, 100), prose(2, 100)
     texts = [f"A{passage[:200]}B", f"C{passage[:200]}D", f"E{other[:199]}F", f"G{other[:199]}H"]
@@ -63,6 +75,7 @@ def test_crowded_anchors_and_tiny_shards_change_nothing(spark, monkeypatch, as_i
     chance = random.Random(width)
     texts = ["".join(chance.choices("ab", k=chance.randrange(120))) for _ in range(60)]
     texts += [f"{prose(at, 3)} a passage that many share {prose(-at, 3)}" for at in range(1, 30)] + [texts[0]] * 9
+    texts += [f"{at}{'tick tock ' * (at % 9)}{at}{'tick tock ' * 4}"[: 70 + at] + "z" * at for at in range(40)]
     records = list(enumerate(texts))
     assert_like_brute_force(documents(spark, records).repartition(3), records, width)
 
