@@ -59,7 +59,7 @@ def _tidy_maps(rows: DataFrame) -> DataFrame:
     """Make the dashes in the maps null, and add ``amounts``: every entry that is money, in whole dollars."""
     no_dashes = {name: F.transform_values(name, lambda _, text: F.when(text != NO_VALUE, text)) for name in PROMOTED}
     money = F.map_filter(all_entries(), lambda _, text: text.rlike(r"\A-?\$"))
-    return rows.withColumns(no_dashes).withColumn("amounts", F.transform_values(money, lambda _, text: dollars(text)))
+    return rows.withColumns({**no_dashes, "amounts": F.transform_values(money, lambda _, text: dollars(text))})
 
 
 class BoxOffice(Source):
