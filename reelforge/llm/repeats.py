@@ -10,6 +10,7 @@ the work here is to shard the corpus so that equal windows meet in one small ind
 3. The pieces of some homes form a shard, whose matching statistics mark the repeated windows.
 4. An anchor with too many occurrences for one shard has no home. Its distinct pieces are treated
    as a corpus of their own, with ever longer seeds, which spreads them over many homes.
+   Periodic text, which no seed would spread, is first folded down to one period.
 """
 
 import math
