@@ -6,6 +6,7 @@ A bucket is never expanded into all its pairs, and never capped:
 2. Each node is compared with one pivot per bucket, which joins a group of near copies in linear work.
 3. Buckets whose other members still lie in different groups are resolved exactly, by their rarest
    shingles (the prefix and position filters of Xiao et al., 2008), and only across groups.
+4. Nodes that even those filters would leave with many partners are compared in tiles, by matrix products.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelforge.llm.batches import Batches, map_batches, per_worker, slices
 from reelforge.llm.circulant import CirculantMinHash, shingle_sets
+from reelforge.llm.set_tiles import links_within_buckets
 from reelforge.llm.tables import numbered, settle, whole_row
 from reelforge.operators.components import connected_components
 from reelforge.operators.joins import salted_join
@@ -26,6 +28,9 @@ from reelforge.operators.joins import salted_join
 # Pairs carry whole shingle sets, so far fewer of them than usual make a node hot.
 _HOT_PAIRS = 1000
 
+# A shingle that would bring more pairs per node is left to the tiles. This shapes the work and never the result.
+PAIRS_PER_NODE = 32
+
 _IDENTITY = "struct<unnamed boolean, doc_id long, hash long>"
 
 
@@ -93,12 +98,13 @@ def _with_groups(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     return nodes.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
 
 
-def _pairs_across_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A superset of the linked pairs among ``sets (node, leader, shingles)`` that have different leaders.
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles at which each of ``sets (node, leader, shingles)`` can start a link.
 
     With shingles ordered from rare to common, two sets overlap by at most what is left of either
-    from their first shared shingle on: its ``room``. So only the first few shingles of a set can
-    start a link, and passages or templates that many documents share bring no pairs.
+    from their first shared shingle on: its ``room``. So only the first few shingles of a set count,
+    and passages or templates that many documents share bring no pairs. Still fewer serve it
+    ``as_smaller``, in a link with a set of at least its size.
     """
     held = sets.selectExpr("node", "leader", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     shared = settle(held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
@@ -107,17 +113,45 @@ def _pairs_across_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     placed = ranked.selectExpr("node", "leader", "size", "size(shared) AS n", "posexplode(shared) AS (at, shingle)")
     size, room = F.col("size"), F.col("room")
     entries = placed.selectExpr("shingle", "node", "leader", "size", "bigint(n - at) AS room")
-    as_larger = settle(entries.where(similarity.is_reached(room, size, room)))
-    as_smaller = as_larger.where(similarity.is_reached(room, size, size))
-    others = as_smaller.toDF("shingle", "other", "other_leader", "other_size", "other_room")
+    as_larger = entries.where(similarity.is_reached(room, size, room))
+    return settle(as_larger.withColumn("as_smaller", similarity.is_reached(room, size, size)))
+
+
+def _crowded_shingles(prefixes: DataFrame) -> DataFrame:
+    """The shingles that would bring too many pairs across groups, counted without forming any."""
+    groups = prefixes.groupBy("shingle", "leader").agg(
+        F.expr("double(count(*)) AS n"), F.expr("count_if(as_smaller) AS n_smaller")
+    )
+    per_node = F.expr("sum(n_smaller) - sum(n * n_smaller) / sum(n) AS per_node")
+    return settle(groups.groupBy("shingle").agg(per_node).where(F.col("per_node") > PAIRS_PER_NODE).select("shingle"))
+
+
+def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of nodes with different leaders for which one of ``prefixes`` can start a link."""
+    size, room = F.col("size"), F.col("room")
+    others = prefixes.where("as_smaller").selectExpr(
+        "shingle", "node AS other", "leader AS other_leader", "size AS other_size", "room AS other_room"
+    )
     groups = others.groupBy("shingle", "other_leader").agg(F.min("other_size").alias("smallest"))
-    meetings = salted_join(as_larger, groups, "shingle").where("leader <> other_leader AND smallest <= size")
+    meetings = salted_join(prefixes, groups, "shingle").where("leader <> other_leader AND smallest <= size")
     meetings = meetings.where(similarity.is_reached(room, size, F.col("smallest")))
-    pairs = meetings.join(others, ["shingle", "other_leader"]).where("other_size <= size")
+    pairs = salted_join(meetings, others, ["shingle", "other_leader"], many_to_many=True).where("other_size <= size")
     possible = similarity.is_reached(F.least("room", "other_room"), size, F.col("other_size"))
     return pairs.where(possible).select("node", "other")
 
 
+def _late_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that the pivots missed among ``sets (node, leader, shingles)``, given their buckets in ``members``."""
+    prefixes, sets = _prefixes(sets, similarity), sets.select("node", "shingles")
+    crowded = _crowded_shingles(prefixes)
+    pairs = _pairs_across_groups(salted_join(prefixes, crowded, "shingle", "left_anti"), similarity)
+    links = _confirm(pairs, sets, similarity)
+    if crowded.isEmpty():
+        return links
+    crowd = salted_join(prefixes, crowded, "shingle", "left_semi").select("node", "leader", "size").distinct()
+    return links.union(links_within_buckets(settle(members.join(crowd, "node")), sets, similarity.is_reached))
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``(bucket, node, pivot)`` for the buckets with several nodes.
 
@@ -143,7 +177,7 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
     divided = followers.groupBy("bucket").agg(F.expr("min(leader) <> max(leader) AS divided")).where("divided")
     unsettled = salted_join(followers, divided, "bucket", "left_semi", keys_like=members).select("node", "leader")
     open_sets = settle(sets.join(unsettled.distinct().hint("shuffle_hash"), "node"))
-    late_links = _confirm(_pairs_across_groups(open_sets, similarity), sets, similarity)
+    late_links = _late_links(members.drop("pivot"), open_sets, similarity)
     return leaders if late_links.isEmpty() else connected_components(leaders.union(late_links))
 
 

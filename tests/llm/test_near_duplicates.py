@@ -4,8 +4,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from reelforge.llm import near_duplicates as linking
+from reelforge.llm import set_tiles
 from reelforge.llm.circulant import CirculantMinHash
-from reelforge.llm.near_duplicates import Similarity, _pairs_across_groups, drop_near_duplicates, near_duplicate_groups
+from reelforge.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from reelforge.llm.queries import near_duplicates
 from tests.llm.corpus import documents, odd_records, ordered, prose, sample_records, with_clashing_columns, words_of
 
@@ -63,11 +65,39 @@ def test_unsettled_buckets_lose_no_link_and_pair_nothing_within_a_group(spark):
     sets += [{*range(100, 180), *range(at * 1000, at * 1000 + 20)} for at in range(1, 50)]
     table = [(at, at // 3, list(one)) for at, one in enumerate(sets)]
     frame = spark.createDataFrame(table, "node long, leader long, shingles array<long>")
-    pairs = {tuple(sorted(pair)) for pair in _pairs_across_groups(frame, Similarity()).collect()}
+    prefixes = linking._prefixes(frame, Similarity())
+    pairs = {tuple(sorted(pair)) for pair in linking._pairs_across_groups(prefixes, Similarity()).collect()}
     across = {(a, b) for a, b in combinations(range(120), 2) if a // 3 != b // 3}
     assert {(a, b) for a, b in across if linked(sets[a], sets[b])} <= pairs <= across
 
 
+def test_a_crowd_that_mostly_falls_short_of_links_is_resolved_without_its_pairs(spark, monkeypatch):
+    records = [(seed, edited(prose("crowd", 150), 3, seed)) for seed in range(400)]
+    confirm, n_pairs = linking._confirm, []
+
+    def counting(pairs, *rest):
+        n_pairs.append(pairs.distinct().count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(linking, "_confirm", counting)
+    monkeypatch.setattr(set_tiles, "BLOCK_MEMBERS", 50)
+    assert ordered(near_duplicate_groups(documents(spark, records)).collect()) == ordered(brute_force(records))
+    assert sum(n_pairs) < linking.PAIRS_PER_NODE * len(records)
+
+
+def test_tiles_find_each_lone_link_and_keep_the_largest_group_from_meeting_itself(spark, monkeypatch):
+    monkeypatch.setattr(set_tiles, "BLOCK_MEMBERS", 4)
+    # Nodes 2n and 2n + 1 are linked at exactly the threshold if n is even, and fall just short otherwise.
+    sizes = {node: 2000 if node % 2 == 0 else 1500 - node // 2 % 2 for node in range(60)}
+    leaders = {node: 0 if node < 40 and node % 2 == 0 else node for node in sizes}
+    rows = [(1, node, leaders[node], n, [node // 2 * 2000 + at for at in range(n)]) for node, n in sizes.items()]
+    table = spark.createDataFrame(rows, "bucket long, node long, leader long, size long, shingles array<long>")
+    members, sets = table.drop("shingles"), table.select("node", "shingles")
+    links = set_tiles.links_within_buckets(members, sets, Similarity().is_reached).collect()
+    assert {tuple(sorted(link)) for link in links} == {(leaders[node], node + 1) for node in range(0, 60, 4)}
+    assert set_tiles._place_in_blocks(members).where("leader = 0 AND block < n_partners").isEmpty()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     records = [*odd_records(), (9, prose("no id", 80)), (10, prose("long", 140_000))]
     docs = with_clashing_columns(documents(spark, records))
