@@ -5,12 +5,13 @@ Each decision takes one aggregate over the table; only a row of flags reaches th
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
 
 from reelforge.functions.numbers import WHOLE_NUMBER, dollars
 from reelforge.functions.text import quoted
+from reelforge.sources.scratch import materialise
 
 # The labels of text columns, strongest first, each with the pattern that one value must match to earn it.
 TEXT_LABELS = {
@@ -108,6 +109,14 @@ def whole_columns(profile: DataFrame) -> list[str]:
     return _names(profile, F.col("n_blocking") == 0)
 
 
+def materialise_noting_whole(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``materialise`` text or number columns, noting in the same pass those that convert without loss."""
+    seen = Observation()
+    table = materialise(df.observe(seen, *(F.bool_or(~is_whole(df, [name])).alias(name) for name in df.columns)))
+    blocked = seen.get
+    return table, [name for name in df.columns if not blocked[name]]
+
+
 def narrow_integers(df: DataFrame, columns: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
     """Convert each column whose values are all whole; leave the others, or with ``strict`` refuse them."""
     whole = whole_columns(integer_profile(df, columns))

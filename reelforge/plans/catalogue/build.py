@@ -5,7 +5,7 @@ dumps that lie there. Without one, they first stage the data folder's tables in
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from reelforge.functions.text import list_items
 from reelforge.operators.columns import harmonise_columns, union_all, union_evolving
 from reelforge.operators.documents import to_json_records
 from reelforge.operators.joins import join_through_bridge, restrict_to_keys
-from reelforge.operators.profiling import narrow_integers
+from reelforge.operators.profiling import materialise_noting_whole, narrow_integers, to_integers
 from reelforge.plans.catalogue.cohort import cut_to_cohort, known_for, select_cohort, split_to_bridge, title_keys
 from reelforge.session import map_concurrently, run_concurrently
 from reelforge.sources.delimited import load_extracts, read_dump, save_extracts, write_dump
@@ -39,17 +39,23 @@ def dump_file_name(table: str) -> str:
     return f"{table.replace('_', '.')}.tsv.gz"
 
 
-def open_dump(spark: SparkSession, data_dir: str, dump_dir: str | None, table: str) -> DataFrame:
-    """One dump as text. A gzip file can't be split, so a large one is decoded only once."""
+def _scan_dump(spark: SparkSession, data_dir: str, dump_dir: str | None, table: str) -> DataFrame:
     path = f"{dump_dir or fresh_folder(spark)}/{dump_file_name(table)}"
     if dump_dir is None:
         write_dump(read_table(spark, data_dir, table), path)
-    return materialise_if_large(read_dump(spark, path, DUMP_COLUMNS.get(table)))
+    return read_dump(spark, path, DUMP_COLUMNS.get(table))
+
+
+def open_dump(spark: SparkSession, data_dir: str, dump_dir: str | None, table: str) -> DataFrame:
+    """One dump as text. A gzip file can't be split, so a large one is decoded only once."""
+    return materialise_if_large(_scan_dump(spark, data_dir, dump_dir, table))
 
 
-def _open_dumps(spark: SparkSession, data_dir: str, dump_dir: str | None) -> dict[str, DataFrame]:
+def _open_dumps(
+    spark: SparkSession, data_dir: str, dump_dir: str | None, open_one: Callable[..., DataFrame] = open_dump
+) -> dict[str, DataFrame]:
     def opened(table: str) -> DataFrame:
-        return harmonise_columns(open_dump(spark, data_dir, dump_dir, table), KEY_NAMES)
+        return harmonise_columns(open_one(spark, data_dir, dump_dir, table), KEY_NAMES)
 
     published = filter(None, map(_TITLE_DUMP.fullmatch, list_names(spark, dump_dir) if dump_dir else ()))
     return map_concurrently(spark, opened, sorted({*DUMPS, *(f"title_{match[1]}" for match in published)}))
@@ -76,15 +82,24 @@ def normalise_catalogue(dumps: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {"people": people, "bridge": bridge, **title_tables, VIEW: view.select(*VIEW_COLUMNS)}
 
 
-def store_catalogue(spark: SparkSession, dumps: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write the normalised tables, whole-number columns as integers; the view keeps the dumps' text."""
+def store_catalogue(
+    spark: SparkSession, dumps: Mapping[str, DataFrame], folder: str, whole: Mapping[str, list[str]] | None = None
+) -> dict[str, DataFrame]:
+    """Write the normalised tables, whole-number columns as integers; the view keeps the dumps' text.
+
+    Finding those columns takes a pass over each table, unless ``whole`` lists them by dump.
+    """
     tables = normalise_catalogue(dumps)
 
-    def store(name: str) -> DataFrame:
-        typed = tables[name] if name in (VIEW, "bridge") else narrow_integers(tables[name])
-        return replace_store(typed, f"{folder}/{name}")
+    def typed(name: str) -> DataFrame:
+        if name in (VIEW, "bridge"):
+            return tables[name]
+        if whole is None:
+            return narrow_integers(tables[name])
+        numbers = whole["name_basics" if name == "people" else name]
+        return to_integers(tables[name], [column for column in tables[name].columns if column in numbers])
 
-    return map_concurrently(spark, store, tables)
+    return map_concurrently(spark, lambda name: replace_store(typed(name), f"{folder}/{name}"), tables)
 
 
 def cohort_person_titles(spark: SparkSession, data_dir: str, exact_keys: bool = False) -> DataFrame:
@@ -98,8 +113,11 @@ def catalogue_load_full(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, dump_dir: str | None = None
 ) -> DataFrame:
     """Normalise the complete dumps into ``catalogue/`` and return the person-title view."""
-    dumps = _open_dumps(spark, data_dir, dump_dir)
-    return store_catalogue(spark, dumps, f"{output_folder(spark, out_dir)}/catalogue")[VIEW]
+    scans = _open_dumps(spark, data_dir, dump_dir, _scan_dump)
+    decoded = map_concurrently(spark, lambda table: materialise_noting_whole(scans[table]), scans)
+    dumps = {table: rows for table, (rows, _) in decoded.items()}
+    whole = {table: columns for table, (_, columns) in decoded.items()}
+    return store_catalogue(spark, dumps, f"{output_folder(spark, out_dir)}/catalogue", whole)[VIEW]
 
 
 def catalogue_rebuild_subset(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelforge.operators import documents
 from reelforge.operators.columns import drop_matching, harmonise_columns, project, require_values, union_evolving
 from reelforge.operators.documents import parse_json_objects, spread_fields
-from reelforge.operators.profiling import narrow_integers, parse_money, profile_columns
+from reelforge.operators.profiling import materialise_noting_whole, narrow_integers, parse_money, profile_columns
 from tests.support import frame, plan_of, rows
 
 
@@ -83,3 +83,9 @@ def test_objects_that_the_caller_names_are_kept_whole_as_maps(spark):
     texts = '{"id": 7, "by_day": {"a": 1, "b": "x", "c": [3]}}', '{"id": 8}'
     wide = spread_fields(documents.keep_as_maps(payloads(spark, *texts), ["by_day"]))
     assert rows(wide) == [(0, {"a": "1", "b": "x", "c": "[3]"}, 7), (1, None, 8)]
+
+
+def test_whole_columns_are_noted_while_a_table_is_written(spark):
+    rows = [("1", "2", None), ("7.0", "2.5", None), (None, "3", None)]
+    table, whole = materialise_noting_whole(spark.createDataFrame(rows, "`a.b` string, c string, d string"))
+    assert whole == ["a.b", "d"] and set(map(tuple, table.collect())) == set(rows)
