@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 Built = TypeVar("Built")
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 2**21
+# Work on a slice takes some dozen times its size, and a worker keeps that memory for its later tasks.
+SLICE_BYTES = 2**19
 BATCH_BYTES = 2**22
 
 # The multipliers of the SplitMix64 finaliser, and the odd number nearest to 2^64 over the golden ratio.

@@ -87,7 +87,8 @@ def train_secret_forest(labelled: DataFrame, n_trees: int = 30, max_depth: int =
     time. Without any labelled finding nothing can be ruled out, so every candidate scores 1.
     """
     known = labelled.where("is_secret IS NOT NULL").select(*_DESCRIPTION, F.col("is_secret").cast("int").alias("label"))
-    described = checkpoint(map_batches(known, _describe, "features array<double>, label int"))
+    # Findings often come from a Python step. Chained to the next one, it would double each executor's workers for good.
+    described = checkpoint(map_batches(checkpoint(known), _describe, "features array<double>, label int"))
     # A node whose random subset holds only constant features would stop growing, so those are left out.
     spreads = described.select(F.posexplode("features")).groupBy("pos").agg(F.expr("min(col) < max(col) AS varies"))
     varying = sorted(row.pos for row in spreads.where("varies").collect())
