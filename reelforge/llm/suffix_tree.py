@@ -1,139 +1,231 @@
 """Scoring documents with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-*Candidates* are the contexts that precede at least a given share of the training tokens, so their
-number is bounded by that share whatever the corpus size. What follows them is counted in full and
-stays distributed. A candidate's next-word distribution is smoothed towards that of its suffix:
+Every context that occurs twice in the training text is a *candidate*, whatever the corpus size.
+A candidate's next-word distribution is smoothed towards that of its suffix:
 
     p(w | s) = weight(s) * count(s, w) / count(s) + (1 - weight(s)) * p(w | suffix(s))
 
 It is *retained* only if it diverges enough from the suffix's. The divergence is estimated leaving
 each occurrence out in turn, since the plain estimate is large for any sparse context.
+
+The tree grows with the corpus and is never in one place. For one context length after the other,
+blocks send what follows each candidate to that candidate's hash bucket, which counts it, tests the
+candidate and answers with count and weight. A very common context is split over several buckets by
+the word that follows, and is tested once their gains are added up.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.llm.batches import Batches, map_batches, offsets_of
-from reelforge.llm.token_blocks import Block, count_followers, each_row, token_blocks, unpack
+from reelforge.llm.batches import chain, offsets_of
+from reelforge.llm.tables import Interim
+from reelforge.llm.token_blocks import Block, Exchange, Reply, spanning_sums, token_blocks
 
 # The empty context adds this to every count, and reserves one such share for unknown words.
 PSEUDO_COUNT = 0.1
 _TRIED_WEIGHTS = (0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8, 0.95)
 
+# A token's figure is its count after a context, above the bits of that context's *choice* among these weights.
+_WEIGHTS = np.array([0, *_TRIED_WEIGHTS])
+_CHOICE_BITS = len(_TRIED_WEIGHTS).bit_length()
+_CHOICE_MASK = 2**_CHOICE_BITS - 1
 
-@dataclass
-class _Tree:
-    """By context length from one: the candidates' hashes, their counts, and the index of their suffix.
+# A context gets one bucket for so many occurrences. This shapes the work and never the result.
+_SPLIT_COUNT = 2**18
+
+_FiguresOf = Callable[[Block, np.ndarray], np.ndarray]
+
+
+def _counts(block: Block, length: int, positions: np.ndarray) -> np.ndarray:
+    """How often these tokens follow their contexts of ``length`` in training; zero if those are no candidates."""
+    return block.figures[length][positions] >> _CHOICE_BITS if length else block.figures[0][block.indices[positions]]
+
+
+def _totals(block: Block, length: int, positions: np.ndarray) -> np.ndarray:
+    """How often these tokens' contexts occur, which is how often a context's last word follows the rest of it."""
+    return _counts(block, length - 1, positions - 1)
 
-    ``weights`` holds zero for those that aren't retained.
-    """
+
+def _one_of_each(indices: np.ndarray, n_distinct: int) -> np.ndarray:
+    """For each number below ``n_distinct``, a place where ``indices`` holds it."""
+    places = np.empty(n_distinct, np.int64)
+    places[indices] = np.arange(len(indices))
+    return places
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in no order, and each hash's index among them."""
+    encoded = pa.array(hashes).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+@dataclass(frozen=True)
+class _Tree:
+    """What all tasks know of the tree. Its contexts and weights lie with the blocks that use them."""
 
     n_training: int
-    n_distinct: int = 0
-    hashes: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
-    suffixes: list[np.ndarray] = field(default_factory=list)
-    weights: list[np.ndarray] = field(default_factory=list)
-
-    def levels(self, row: dict) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """By context length from zero: a counted block's positions, their contexts and their counts."""
-        states, first_states = unpack(row["states"]), offsets_of([1, *map(len, self.hashes)])
-        found = []
-        for length in reversed(range(len(self.hashes) + 1)):
-            positions = np.flatnonzero(states >= first_states[length])
-            contexts = states[positions] - first_states[length]
-            found.insert(0, (positions, contexts))
-            if length:
-                states[positions] = first_states[length - 1] + self.suffixes[length - 1][contexts]
-        counts = np.split(unpack(row["counts"]), np.cumsum([len(positions) for positions, _ in found]))
-        return [(*level, level_counts) for level, level_counts in zip(found, counts)]
+    n_distinct: int
+    min_count: int
+    min_divergence: float
 
     def without_context(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The probabilities of words with these counts."""
         total = max(self.n_training - left_out, 0) + PSEUDO_COUNT * (self.n_distinct + 1)
         return (counts - left_out + PSEUDO_COUNT) / total
 
-    def probabilities(self, levels: list, left_out: int = 0) -> np.ndarray:
-        """Each token's probability in its longest retained state, with ``left_out`` taken off all its counts."""
-        result = self.without_context(levels[0][2], left_out)
-        for (positions, contexts, counts), totals, weights in zip(levels[1:], self.counts, self.weights):
-            observed = (counts - left_out) / (totals[contexts] - left_out)
-            result[positions] += weights[contexts] * (observed - result[positions])
+    def probabilities(self, block: Block, positions: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """Each token's probability in its longest retained context, with ``left_out`` taken off all its counts."""
+        result = self.without_context(block.figures[0], left_out)[block.indices[positions]]
+        for length in range(1, len(block.figures)):
+            choices = block.figures[length][positions] & _CHOICE_MASK
+            retained = np.flatnonzero(choices > 0)
+            at = positions[retained]
+            observed = (_counts(block, length, at) - left_out) / (_totals(block, length, at) - left_out)
+            result[retained] += _WEIGHTS[choices[retained]] * (observed - result[retained])
         return result
 
+    def choices(self, gains: np.ndarray) -> np.ndarray:
+        """From gains by tried weight and context: each context's best choice, or zero if it doesn't pass."""
+        choices = np.zeros(gains.shape[1], np.int64)
+        retained = np.flatnonzero(gains.max(axis=0) >= self.min_divergence)
+        choices[retained] = gains[:, retained].argmax(axis=0) + 1
+        return choices
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The questions and answers that test the candidates of one length."""
 
-def _grow(tree: _Tree, blocks: DataFrame, min_count: int) -> bool:
-    """Add the candidates that are one word longer; whether there are any."""
-
-    def count_longer(batches: Batches) -> Iterator[list]:
-        for row in each_row(batches):
-            block = Block(row, tree.hashes)
-            positions, hashes = block.longer_contexts()
-            training, shorter = block.training[positions], block.levels[-1]
-            hashes, indices, counts = np.unique(hashes[training], return_inverse=True, return_counts=True)
-            suffix_at, suffixes = np.zeros(len(block.tokens), np.int64), np.zeros(len(hashes), np.int64)
-            suffix_at[shorter.positions] = shorter.indices
-            suffixes[indices] = suffix_at[positions[training]]
-            yield [hashes.view(np.int64), suffixes, counts]
-
-    partial_counts = map_batches(blocks, count_longer, "hash long, suffix long, n long")
-    counted = partial_counts.groupBy("hash", "suffix").agg(F.sum("n").alias("n"))
-    frequent = F.sort_array(F.collect_list(F.when(F.col("n") >= min_count, F.struct("hash", "n", "suffix"))))
-    n_distinct, candidates = counted.agg(F.count("*"), frequent).first()
-    if not tree.hashes:
-        tree.n_distinct = n_distinct
-    if candidates:
-        hashes, counts, suffixes = np.array(candidates, np.int64).T.copy()
-        tree.hashes.append(hashes.view(np.uint64))
-        tree.counts.append(counts)
-        tree.suffixes.append(suffixes)
-    return bool(candidates)
-
-
-def _test_divergence(tree: _Tree, counted: DataFrame, min_divergence: float) -> np.ndarray:
-    """The best weight of each candidate of the next untested length, or zero if it doesn't pass."""
-    length = len(tree.weights) + 1
-    totals = tree.counts[length - 1]
-
-    def sum_gains(batches: Batches) -> Iterator[list]:
-        gains = np.zeros((len(_TRIED_WEIGHTS), len(totals)))
-        for row in each_row(batches):
-            levels = tree.levels(row)
-            training = ~np.repeat(row["held_out"], row["n_tokens"])[levels[length][0]]
-            positions, contexts, counts = (column[training] for column in levels[length])
-            excess = (counts - 1) / (totals[contexts] - 1) / tree.probabilities(levels, left_out=1)[positions] - 1
-            for gain, weight in zip(gains, _TRIED_WEIGHTS):
-                gain += np.bincount(contexts, np.log1p(weight * excess), len(totals))
-        tried, contexts = np.nonzero(gains)
-        yield [contexts, np.take(_TRIED_WEIGHTS, tried), gains[tried, contexts]]
-
-    partial_gains = map_batches(counted, sum_gains, "context long, weight double, gain double")
-    gains = partial_gains.groupBy("context", "weight").agg(F.sum("gain").alias("gain"))
-    retained = gains.where(F.col("gain") >= min_divergence).groupBy("context").agg(F.max_by("weight", "gain"))
-    weights = np.zeros(len(totals))
-    for context, weight in retained.collect():
-        weights[context] = weight
-    return weights
+    tree: _Tree
+    exchange: Exchange
+    length: int
+    split_count: int
+
+    def _candidates(self, block: Block, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For the tokens that follow a candidate of this turn: position, context, its count, (context, token) key."""
+        in_turn = block.vocabulary % self.exchange.n_passes == turn
+        positions = np.flatnonzero(np.roll(in_turn[block.indices], 1))
+        totals = _totals(block, self.length, positions)
+        if self.length > 1:
+            totals[block.begins_text(positions)] = 0
+        repeated = np.flatnonzero(totals >= self.tree.min_count)
+        positions, totals = positions[repeated], totals[repeated]
+        contexts = np.zeros(len(positions), np.uint64)
+        for back in range(1, self.length + 1):
+            contexts = chain(contexts, block.tokens[positions - back])
+        keys, routes = chain(contexts, block.tokens[positions]), contexts.copy()
+        split = np.flatnonzero(totals > self.split_count)
+        routes[split] = chain(contexts[split], keys[split] % (totals[split] // self.split_count + 1).astype(np.uint64))
+        return positions, contexts, totals, self.exchange.routed(keys, routes)
+
+    def ask(self, turn: int, block: Block) -> list[np.ndarray]:
+        """One question for each distinct key. What its bucket can't need is zero, which compresses to nothing."""
+        positions, contexts, totals, keys = self._candidates(block, turn)
+        keys, indices = np.unique(keys, return_inverse=True)
+        counts, one = np.bincount(indices, block.training[positions]), _one_of_each(indices, len(keys))
+        positions, totals = positions[one], totals[one]
+        may_repeat = _counts(block, self.length - 1, positions) > 1
+        in_suffix = np.where(may_repeat, self.tree.probabilities(block, positions, left_out=1), 0)
+        buckets, split_totals = self.exchange.buckets(keys, turn), totals * (totals > self.split_count)
+        return [buckets, contexts[one], block.tokens[positions], counts, split_totals, in_suffix]
+
+    def answer(
+        self,
+        contexts: np.ndarray,
+        tokens: np.ndarray,
+        counts: np.ndarray,
+        split_totals: np.ndarray,
+        in_suffix: np.ndarray,
+    ) -> Reply:
+        """Each question's figure. A split context has no choice yet; this bucket's part of its gains is passed on."""
+        keys, key_of = _distinct(chain(contexts, tokens))
+        counts, one = np.bincount(key_of, counts), _one_of_each(key_of, len(keys))
+        contexts, context_of = _distinct(contexts[one])
+        split_totals = split_totals[one[_one_of_each(context_of, len(contexts))]]
+        totals, split = np.maximum(np.bincount(context_of, counts), split_totals), np.flatnonzero(split_totals)
+
+        # A word that follows just once is unseen when left out, so it keeps only the suffix's share.
+        gains = np.outer(np.log1p(-_WEIGHTS[1:]), np.bincount(context_of, counts == 1))
+        repeated = np.flatnonzero(counts > 1)
+        n, owners = counts[repeated], context_of[repeated]
+        excess = (n - 1) / (totals[owners] - 1) / in_suffix[one[repeated]] - 1
+        for gain, weight in zip(gains, _TRIED_WEIGHTS):
+            np.add.at(gain, owners, n * np.log1p(weight * excess))
+
+        choices = self.tree.choices(gains)
+        choices[split] = 0
+        figures = counts.astype(np.int64) << _CHOICE_BITS | choices[context_of]
+        return Reply(figures[key_of], contexts[split], gains[:, split].T)
+
+    def figures(self, block: Block, answers: np.ndarray, hashes: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        """The answers by position, completed by the ``choices`` of the split contexts with these sorted ``hashes``."""
+        figures = np.zeros(len(block.tokens), np.int64)
+        for turn in range(self.exchange.n_passes):
+            positions, contexts, totals, keys = self._candidates(block, turn)
+            keys, indices = np.unique(keys, return_inverse=True)
+            figures[positions], answers = answers[indices], answers[len(keys) :]
+            split = np.flatnonzero(totals > self.split_count)
+            figures[positions[split]] |= choices[np.searchsorted(hashes, contexts[split])]
+        return figures
+
+
+def _count_words(exchange: Exchange, blocks: DataFrame) -> tuple[Interim, _FiguresOf, int]:
+    """Replies with the words' training counts, how a block reads them, and the number of distinct training words."""
+
+    def ask(block: Block) -> list[np.ndarray]:
+        order = np.argsort(block.vocabulary)
+        words = block.vocabulary[order]
+        return [exchange.buckets(words), words, np.bincount(block.indices, block.training)[order]]
+
+    def answer(words: np.ndarray, counts: np.ndarray) -> Reply:
+        indices = _distinct(words)[1]
+        counts = np.bincount(indices, counts)
+        return Reply(counts[indices], np.zeros(1, np.uint64), np.array([[np.count_nonzero(counts)]], float))
+
+    def figures_of(block: Block, answers: np.ndarray) -> np.ndarray:
+        return answers[_one_of_each(np.argsort(block.vocabulary), len(answers))]
+
+    replies = Interim([exchange.replies(blocks, ask, {"words": np.uint64, "counts": np.uint32}, answer)])
+    return replies, figures_of, sum(int(row.sums[0]) for row in spanning_sums(replies.rows, 1).collect())
+
+
+def _test_contexts(level: _Level, blocks: DataFrame) -> tuple[Interim, _FiguresOf]:
+    """Replies with the counts and weights of all candidates of one length, and how a block reads them."""
+    fields = {
+        "contexts": np.uint64,
+        "tokens": np.uint64,
+        "counts": np.uint32,
+        "split_totals": np.min_scalar_type(level.tree.n_training).type,
+        "in_suffix": np.float64,
+    }
+    asks = [partial(level.ask, turn) for turn in range(level.exchange.n_passes)]
+    replies = Interim([level.exchange.replies(blocks, ask, fields, level.answer) for ask in asks])
+    split = sorted(spanning_sums(replies.rows, len(_TRIED_WEIGHTS)).collect(), key=lambda row: row.key % 2**64)
+    hashes = np.array([row.key for row in split], np.int64).view(np.uint64)
+    gains = np.array([row.sums for row in split]).reshape(-1, len(_TRIED_WEIGHTS)).T
+    shared = blocks.sparkSession.sparkContext.broadcast((hashes, level.tree.choices(gains)))
+    return replies, lambda block, answers: level.figures(block, answers, *shared.value)
 
 
 def score_with_suffix_tree(
     docs: DataFrame,
     held_out: Column,
     max_depth: int = 3,
-    min_share: float = 1e-4,
+    min_count: int = 2,
     min_divergence: float = 4.0,
 ) -> DataFrame:
     """Learn from the rows for which ``held_out`` isn't true, and score all rows.
 
     Tokens are the words, with A-Z lower-cased and told apart by 64-bit hashes, and one end per text.
-    Contexts have up to ``max_depth`` words and precede at least ``min_share`` of the training tokens,
-    so at most ``max_depth / min_share`` of them are collected. ``min_divergence`` is what a context's
-    count times its divergence, in nats, must reach.
+    Contexts have up to ``max_depth`` words and precede at least ``min_count`` training tokens. A count
+    below two means two, as nothing is left of a single occurrence when it is left out.
+    ``min_divergence`` is what a context's count times its divergence, in nats, must reach.
 
     Returns, per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training),
     ``train_tokens``, the log10 probabilities ``base_score`` (without contexts) and ``score``, and
@@ -144,26 +236,28 @@ def score_with_suffix_tree(
     Without training rows every token is unknown and all scores are zero.
     """
     blocks = token_blocks(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"))
-    sizes = blocks.selectExpr("inline(arrays_zip(held_out, n_tokens))")
-    n_tokens, n_training = sizes.selectExpr("sum(n_tokens)", "sum(IF(held_out, 0, n_tokens))").first()
-    tree = _Tree(n_training or 0)
-    for _ in range(max(max_depth, 1)):
-        if not _grow(tree, blocks, max(2, math.ceil(min_share * tree.n_training))):
-            break
-    counted = count_followers(blocks, tree.hashes, n_tokens or 0)
-    for _ in tree.hashes[:max_depth]:
-        tree.weights.append(_test_divergence(tree, counted, min_divergence))
-
-    def score(batches: Batches) -> Iterator[list]:
-        for row in each_row(batches):
-            levels, starts = tree.levels(row), offsets_of(row["n_tokens"])[:-1]
-            counts, in_context = levels[0][2], np.zeros(len(levels[0][0]), np.int64)
-            for (positions, contexts, _), weights in zip(levels[1:], tree.weights):
-                in_context[positions] |= weights[contexts] > 0
-            by_token = np.sign(counts), np.log10(tree.without_context(counts)), np.log10(tree.probabilities(levels))
-            n_known, *scores = (np.add.reduceat(values, starts) for values in (*by_token, in_context))
-            yield [row["doc_id"], row["held_out"], row["n_tokens"], n_known, [tree.n_training] * len(starts), *scores]
+    sizes = blocks.rows.selectExpr("inline(arrays_zip(held_out, n_tokens))")
+    n_tokens, n_training = (n or 0 for n in sizes.selectExpr("sum(n_tokens)", "sum(IF(held_out, 0, n_tokens))").first())
+    exchange = Exchange(n_tokens, max_answer=n_training << _CHOICE_BITS | _CHOICE_MASK)
+    replies, figures_of, n_distinct = _count_words(exchange, blocks.rows)
+    tree = _Tree(n_training, n_distinct, max(min_count, 2), min_divergence)
+    for length in range(1, max_depth + 1):
+        superseded, blocks = blocks, exchange.extended(blocks.rows, replies.rows, figures_of)
+        superseded.discard()
+        replies.discard()
+        replies, figures_of = _test_contexts(_Level(tree, exchange, length, _SPLIT_COUNT), blocks.rows)
+
+    def score(block: Block, answers: np.ndarray) -> list:
+        block.figures.append(figures_of(block, answers))
+        row, everywhere = block.row, np.arange(len(block.tokens))
+        counts, in_context = _counts(block, 0, everywhere), np.zeros_like(everywhere)
+        for figures in block.figures[1:]:
+            in_context |= (figures & _CHOICE_MASK) > 0
+        chances = tree.without_context(counts), tree.probabilities(block, everywhere)
+        by_token, starts = (np.sign(counts), *map(np.log10, chances), in_context), offsets_of(row["n_tokens"])[:-1]
+        n_known, *scores = (np.add.reduceat(values, starts) for values in by_token)
+        return [row["doc_id"], row["held_out"], row["n_tokens"], n_known, [tree.n_training] * len(starts), *scores]
 
     returns = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
                  base_score double, score double, n_in_context long"""
-    return map_batches(counted, score, returns)
+    return exchange.map_answered(blocks.rows, replies.rows, score, returns)

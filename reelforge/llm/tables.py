@@ -1,12 +1,14 @@
 """The corpus tables of a data folder, and the tables that operators write between their steps."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.text import quoted
+from reelforge.sources.folders import remove_transient_folder
 from reelforge.sources.scratch import fresh_folder, spread_over_cores
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -43,15 +45,32 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    with _releasing_shuffles(df.sparkSession):
+        df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives any executor.
 
     Nothing can need the step's shuffle files afterwards, so Spark is told to release them at once.
     """
-    spark, folder = df.sparkSession, fresh_folder(df.sparkSession)
-    with _releasing_shuffles(spark):
-        df.write.parquet(folder, compression="zstd")
-    return spark.read.schema(df.schema).parquet(folder)
+    return _write_and_read(df, fresh_folder(df.sparkSession))
+
+
+class Interim:
+    """A table that a later step supersedes. It is settled part by part, so only one part's shuffle is on disk."""
+
+    def __init__(self, parts: Sequence[DataFrame]):
+        self._spark = parts[0].sparkSession
+        self._folders = [fresh_folder(self._spark) for _ in parts]
+        self.rows = reduce(DataFrame.unionByName, map(_write_and_read, parts, self._folders))
+
+    def discard(self) -> None:
+        """Remove the folders that were made for this table."""
+        for folder in self._folders:
+            remove_transient_folder(self._spark, folder)
 
 
 def numbered(df: DataFrame, column: str) -> DataFrame:

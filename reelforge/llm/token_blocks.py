@@ -1,4 +1,4 @@
-"""A corpus as compressed blocks of token hashes, and corpus-wide counts of what follows each context.
+"""A corpus as compressed blocks of token hashes, and an exchange by which blocks learn corpus-wide figures.
 
 Joining every token with its counts row by row would shuffle many times the corpus. Instead a block
 asks once for each distinct (context, token) key that it holds, and contributes its own count with
@@ -6,19 +6,17 @@ the question. So no key is hot: even the commonest word is sent once per block.
 from one block to one hash bucket share a row, and are never looped over, however few they are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.llm.batches import (
     Batches,
-    chain,
     cut_bytes,
     flat_bytes,
     map_batches,
@@ -27,12 +25,23 @@ from reelforge.llm.batches import (
     slices,
     split_words,
 )
-from reelforge.llm.tables import numbered, settle
+from reelforge.llm.tables import Interim
 
 # These shape the work and never the result.
 BLOCK_BYTES = 2**22
 _TOKENS_PER_BUCKET = 2**20
 _MIN_BUCKETS = 256
+_MIN_TOKENS_PER_PASS = 2**24
+_MAX_PASSES = 3
+
+_TEXT_COLUMNS = {
+    "doc_id": "array<long>",
+    "held_out": "array<boolean>",
+    "n_tokens": "array<long>",
+    "vocabulary": "binary",
+    "indices": "binary",
+}
+_TEXT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _TEXT_COLUMNS.items())
 
 # Stands for the end of a text and, within a context, for its beginning.
 _BOUNDARY = np.uint64(1)
@@ -56,7 +65,7 @@ def each_row(batches: Batches) -> Iterator[dict]:
     return (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(batch.num_rows))
 
 
-def token_blocks(texts: DataFrame) -> DataFrame:
+def token_blocks(texts: DataFrame) -> Interim:
     """Tokenise ``(doc_id, held_out, text)`` once and keep it as a table of blocks of whole documents."""
     block_bytes = BLOCK_BYTES
 
@@ -67,103 +76,124 @@ def token_blocks(texts: DataFrame) -> DataFrame:
             documents = batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), words.lengths + 1
             yield [[cell] for cell in (*documents, np.append(words.vocabulary, _BOUNDARY).tobytes(), pack(indices))]
 
-    returns = "doc_id array<long>, held_out array<boolean>, n_tokens array<long>, vocabulary binary, indices binary"
-    return numbered(map_batches(texts, encode, returns), "block")
+    return Interim([map_batches(texts, encode, _TEXT_SCHEMA).withColumn("block", F.monotonically_increasing_id())])
 
 
-class Level(NamedTuple):
-    """The tokens that follow a known context of one length: their positions, its hash and its index."""
+class Block:
+    """A block's tokens, and what it has learned of the corpus.
+
+    ``figures`` holds an array for each context length so far: by word of the vocabulary for the
+    empty context, and by position for the longer ones.
+    """
 
-    positions: np.ndarray
-    hashes: np.ndarray
-    indices: np.ndarray
+    def __init__(self, row: dict):
+        self.row = row
+        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+        self.indices = unpack(row["indices"])
+        self.tokens = self.vocabulary[self.indices]
+        self.training = ~np.repeat(row["held_out"], row["n_tokens"])
+        self.figures = [unpack(packed) for packed in row.get("figures", [])]
 
+    def begins_text(self, positions: np.ndarray) -> np.ndarray:
+        """Whether these are first tokens. Position -1 is the block's last token, which is a boundary too."""
+        return self.tokens[positions - 1] == _BOUNDARY
 
-class Block:
-    """A block's tokens, matched against ``contexts``: the hashes of the known contexts of each length from one."""
 
-    def __init__(self, row: dict, contexts: Sequence[np.ndarray]):
-        self.tokens = np.frombuffer(row["vocabulary"], np.uint64)[unpack(row["indices"])]
-        self.training = ~np.repeat(row["held_out"], row["n_tokens"])
-        everywhere = np.arange(len(self.tokens))
-        self._n_before = everywhere - np.repeat(offsets_of(row["n_tokens"])[:-1], row["n_tokens"])
-        self.levels = [Level(everywhere, np.zeros_like(self.tokens), np.zeros_like(everywhere))]
-        for known in contexts:
-            positions, hashes = self.longer_contexts()
-            indices = pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy()
-            found = np.flatnonzero(indices >= 0)
-            self.levels.append(Level(positions[found], hashes[found], indices[found]))
-
-    def longer_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and hashes of the contexts one token longer than the known ones, if both their ends are known."""
-        length, (positions, hashes, _) = len(self.levels), self.levels[-1]
-        if length > 1:
-            possible = (np.diff(positions, prepend=-2) == 1) & (self._n_before[positions] >= length - 1)
-            positions, hashes = positions[possible], hashes[possible]
-        # Position -1 is the block's last token, which is a boundary too.
-        return positions, chain(hashes, self.tokens[positions - length])
-
-    def distinct_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted (context, token) keys, and the index into them of each level's tokens in turn."""
-        keys = [chain(level.hashes, self.tokens[level.positions]) for level in self.levels]
-        return np.unique(np.concatenate(keys), return_inverse=True)
-
-
-def _totals_by_block(blocks: DataFrame, contexts: Sequence[np.ndarray], n_tokens: int) -> DataFrame:
-    """``(block, totals)``: the packed corpus-wide training counts of each block's distinct keys, in their order."""
-    n_buckets = max(_MIN_BUCKETS, n_tokens // _TOKENS_PER_BUCKET)
-    count_type = np.min_scalar_type(n_tokens)
-
-    def cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        return cut_bytes(values.view(np.uint8), offsets * values.itemsize).cast(pa.binary())
-
-    def ask(batches: Batches) -> Iterator[list]:
-        for row in each_row(batches):
-            block = Block(row, contexts)
-            keys, indices = block.distinct_keys()
-            counts = np.bincount(indices, np.concatenate([block.training[level.positions] for level in block.levels]))
-            buckets = ((keys >> 32) * n_buckets >> 32).astype(np.int64)
-            starts = run_starts(buckets)
-            questions = (cells(values, np.append(starts, len(keys))) for values in (keys, counts.astype(count_type)))
-            yield [np.full(len(starts), row["block"]), buckets[starts], *questions]
-
-    def answer(questions: pa.Table) -> pa.Table:
-        (keys, offsets), (counts, _) = (flat_bytes(questions[name].combine_chunks()) for name in ("keys", "counts"))
-        keys = keys.view(np.uint64)
-        indices = pa.array(keys).dictionary_encode().indices.to_numpy()
-        totals = np.bincount(indices, counts.view(count_type)).astype(count_type)[indices]
-        return questions.select(["block", "bucket"]).append_column("totals", cells(totals, offsets // keys.itemsize))
-
-    def compress(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            yield [batch["block"], [pack(flat_bytes(one.values)[0].view(count_type)) for one in batch["totals"]]]
-
-    questions = map_batches(blocks, ask, "block long, bucket long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "block long, bucket long, totals binary")
-    in_order = F.expr("sort_array(collect_list(struct(bucket, totals))).totals AS totals")
-    # Repartitioning first spares a partial aggregation that could shrink nothing.
-    by_block = answers.repartition("block").groupBy("block").agg(in_order)
-    return settle(map_batches(by_block, compress, "block long, totals binary"))
-
-
-def count_followers(blocks: DataFrame, contexts: Sequence[np.ndarray], n_tokens: int) -> DataFrame:
-    """Replace each block's tokens by ``states`` and ``counts``.
-
-    ``states`` numbers each token's longest known context, from 0 for the empty one and on through
-    ``contexts``. ``counts`` tells, level by level, how often the token follows that context in all
-    training text.
+class Reply(NamedTuple):
+    """A bucket's answer to each question, and its part of the sums that span buckets, by 64-bit key."""
+
+    answers: np.ndarray
+    keys: np.ndarray
+    sums: np.ndarray
+
+
+class Exchange:
+    """Carries the blocks' questions to hash buckets, and answers of at most ``max_answer`` back.
+
+    The questions outweigh the corpus, so those of a large one are put in ``n_passes`` turns, each
+    with ``2 ** bits`` buckets of its own.
     """
-    first_states = offsets_of([1, *map(len, contexts)])
-
-    def attach(batches: Batches) -> Iterator[list]:
-        for row in each_row(batches):
-            block = Block(row, contexts)
-            counts = unpack(row["totals"])[block.distinct_keys()[1]]
-            states = np.zeros(len(block.tokens), np.int64)
-            for first_state, level in zip(first_states, block.levels):
-                states[level.positions] = first_state + level.indices
-            yield [[cell] for cell in (row["doc_id"], row["held_out"], row["n_tokens"], pack(states), pack(counts))]
-
-    totals = _totals_by_block(blocks, contexts, n_tokens)
-    returns = "doc_id array<long>, held_out array<boolean>, n_tokens array<long>, states binary, counts binary"
-    return settle(map_batches(blocks.join(totals.hint("shuffle_hash"), "block"), attach, returns))
+
+    def __init__(self, n_tokens: int, max_answer: int):
+        self.n_passes = min(_MAX_PASSES, max(1, n_tokens // _MIN_TOKENS_PER_PASS))
+        n_buckets = max(_MIN_BUCKETS, n_tokens // _TOKENS_PER_BUCKET)
+        self.bits = (n_buckets // self.n_passes - 1).bit_length()
+        self._answer_type = np.min_scalar_type(max_answer)
+
+    def routed(self, keys: np.ndarray, routes: np.ndarray) -> np.ndarray:
+        """The hashes ``keys``, with the bits that choose a bucket taken from ``routes``."""
+        kept = np.uint64(2 ** (64 - self.bits) - 1)
+        return keys & kept | routes & ~kept
+
+    def buckets(self, keys: np.ndarray, turn: int = 0) -> np.ndarray:
+        """The keys' buckets, which rise with the turn and the key."""
+        return (keys >> (64 - self.bits)).astype(np.int64) + (turn << self.bits)
+
+    def replies(
+        self,
+        blocks: DataFrame,
+        ask: Callable[[Block], Sequence[np.ndarray]],
+        fields: Mapping[str, type],
+        answer: Callable[..., Reply],
+    ) -> DataFrame:
+        """``ask`` gives a block's buckets in rising order, then its ``fields``; ``answer`` gets a bucket's fields."""
+
+        def cells(values: np.ndarray, kind: type, offsets: np.ndarray) -> pa.Array:
+            values = values.astype(kind, copy=False)
+            return cut_bytes(values.view(np.uint8), offsets * values.itemsize).cast(pa.binary())
+
+        def ask_all(batches: Batches) -> Iterator[list]:
+            for row in each_row(batches):
+                buckets, *columns = ask(Block(row))
+                if len(buckets):
+                    starts = run_starts(buckets)
+                    offsets = np.append(starts, len(buckets))
+                    questions = (cells(*column, offsets) for column in zip(columns, fields.values(), strict=True))
+                    yield [np.full(len(starts), row["block"]), buckets[starts], *questions]
+
+        def answer_all(questions: pa.Table) -> pa.Table:
+            flat = [flat_bytes(questions[name].combine_chunks()) for name in fields]
+            columns = [data.view(kind) for (data, _), kind in zip(flat, fields.values())]
+            reply = answer(*columns)
+            answers = cells(reply.answers, self._answer_type, flat[0][1] // columns[0].itemsize)
+            to_blocks = questions.select(["block", "bucket"]).append_column("answers", answers)
+            sums = {"key": reply.keys.view(np.int64), "sums": pa.array(reply.sums.tolist(), pa.list_(pa.float64()))}
+            return pa.concat_tables([to_blocks, pa.table(sums)], promote_options="default").combine_chunks()
+
+        asked = map_batches(blocks, ask_all, "block long, bucket long" + "".join(f", {name} binary" for name in fields))
+        returns = "block long, bucket long, answers binary, key long, sums array<double>"
+        return asked.groupBy("bucket").applyInArrow(answer_all, returns)
+
+    def map_answered(
+        self, blocks: DataFrame, replies: DataFrame, work: Callable[[Block, np.ndarray], list], returns: str
+    ) -> DataFrame:
+        """The columns that ``work`` makes of each block and its answers, which are in the order of its questions."""
+
+        def run(batches: Batches) -> Iterator[list]:
+            for row in each_row(batches):
+                answers = np.frombuffer(b"".join(row["answers"] or []), self._answer_type)
+                yield work(Block(row), answers.astype(np.int64))
+
+        in_order = F.expr("sort_array(collect_list(struct(bucket, answers))).answers AS answers")
+        # Repartitioning first spares a partial aggregation that could shrink nothing.
+        by_block = replies.where("block IS NOT NULL").repartition("block").groupBy("block").agg(in_order)
+        return map_batches(blocks.join(by_block.hint("shuffle_hash"), "block", "left"), run, returns)
+
+    def extended(
+        self, blocks: DataFrame, replies: DataFrame, figures_of: Callable[[Block, np.ndarray], np.ndarray]
+    ) -> Interim:
+        """The blocks with one more array of figures, made from their answers."""
+
+        def extend(block: Block, answers: np.ndarray) -> list:
+            figures = [*block.row.get("figures", []), pack(figures_of(block, answers))]
+            return [*([block.row[name]] for name in (*_TEXT_COLUMNS, "block")), [figures]]
+
+        returns = f"{_TEXT_SCHEMA}, block long, figures array<binary>"
+        parts = [F.pmod(F.xxhash64("block"), F.lit(self.n_passes)) == turn for turn in range(self.n_passes)]
+        return Interim([self.map_answered(blocks.where(part), replies.where(part), extend, returns) for part in parts])
+
+
+def spanning_sums(replies: DataFrame, n_sums: int) -> DataFrame:
+    """``(key, sums)``: the buckets' parts added up."""
+    sums = F.array(*(F.sum(F.col("sums")[at]) for at in range(n_sums)))
+    return replies.where("key IS NOT NULL").groupBy("key").agg(sums.alias("sums"))

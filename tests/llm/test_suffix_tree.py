@@ -6,10 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from reelforge.llm import token_blocks
+from reelforge.llm import suffix_tree, token_blocks
 from reelforge.llm.queries import language_model_scores
 from reelforge.llm.suffix_tree import _TRIED_WEIGHTS, score_with_suffix_tree
-from tests.llm.corpus import documents, odd_records, sample_records, with_clashing_columns, words_of
+from tests.llm.corpus import documents, odd_records, prose, sample_records, with_clashing_columns, words_of
 
 BOUNDARY = " "
 
@@ -17,7 +17,7 @@ BOUNDARY = " "
 class PlainTree:
     """The same model with dictionaries of word tuples."""
 
-    def __init__(self, texts, min_share):
+    def __init__(self, texts, min_count):
         self.followers = defaultdict(Counter)
         for history, word in (event for text in texts for event in self.events(text)):
             for at in range(len(history) + 1):
@@ -25,7 +25,7 @@ class PlainTree:
         self.totals = Counter({context: sum(counts.values()) for context, counts in self.followers.items()})
         self.weights = {}
         for context in sorted(self.totals, key=len):
-            if context and self.totals[context] >= max(2, min_share * self.totals[()]):
+            if context and self.totals[context] >= min_count:
                 gain, weight = max((self.gain(context, weight), weight) for weight in _TRIED_WEIGHTS)
                 if gain >= 4:
                     self.weights[context] = weight
@@ -58,16 +58,18 @@ class PlainTree:
             self.totals[()],
             sum(math.log10(self.chance((), word)) for _, word in events),
             sum(math.log10(self.chance(history, word)) for history, word in events),
+            sum(any(history[at:] in self.weights for at in range(len(history))) for history, _ in events),
         )
 
 
-def assert_like_plain_tree(scored, records, is_held_out, min_share=1e-4):
-    tree = PlainTree([text for doc_id, text, *_ in records if not is_held_out(doc_id)], min_share)
+def assert_like_plain_tree(scored, records, is_held_out, min_count=2):
+    tree = PlainTree([text for doc_id, text, *_ in records if not is_held_out(doc_id)], min_count)
     expected = [(doc_id, is_held_out(doc_id), *tree.row(text)) for doc_id, text, *_ in records]
     by_id = {"key": lambda row: (repr(row[0]), row[2], round(row[5], 4))}
     for got, wanted in zip(sorted(scored, **by_id), sorted(expected, **by_id), strict=True):
         assert tuple(got)[:5] == wanted[:5]
-        assert tuple(got)[5:7] == pytest.approx(wanted[5:], rel=1e-9)
+        assert tuple(got)[5:7] == pytest.approx(wanted[5:7], rel=1e-9)
+        assert got.n_in_context == wanted[7]
     return tree
 
 
@@ -84,10 +86,31 @@ def test_only_contexts_that_matter_are_retained(spark, monkeypatch):
     assert sum(tree.chance(("a", "salt", "and"), word) for word in words) == pytest.approx(1)
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_a_context_seen_twice_is_retained_however_large_the_corpus(spark):
+    rare = ["red old oak door", "big old oak tree"]
+    records = list(enumerate([rare[0], *rare, *rare, *["filler " * 1000] * 60]))
+    scored = score_with_suffix_tree(documents(spark, records), F.col("doc_id") == 0).collect()
+    tree = assert_like_plain_tree(scored, records, lambda doc_id: doc_id == 0)
+    assert tree.totals[("red",)] == 2 and ("red",) in tree.weights
+    assert [row.n_in_context for row in scored if row.held_out] == [5]
+
+
+def test_split_contexts_and_several_passes_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(token_blocks, "_MIN_TOKENS_PER_PASS", 100)
+    monkeypatch.setattr(suffix_tree, "_SPLIT_COUNT", 5)
+    records = [(at, prose(at % 40, 50, vocabulary=30)) for at in range(130)]
+    scored = score_with_suffix_tree(documents(spark, records).repartition(3), F.col("doc_id") < 20).collect()
+    tree = assert_like_plain_tree(scored, records, lambda doc_id: doc_id < 20)
+    kinds = {(len(context), tree.totals[context] > 5) for context in tree.weights}
+    assert kinds >= {(1, True), (2, True), (2, False), (3, True), (3, False)}
+
+
+@pytest.mark.parametrize("min_count", [2, 46])
+def test_odd_rows_and_clashing_columns(spark, min_count):
     docs = with_clashing_columns(documents(spark, odd_records()))
-    scored = score_with_suffix_tree(docs, F.col("doc_id") == 5, min_share=3e-4).collect()
-    assert_like_plain_tree(scored, odd_records(), lambda doc_id: doc_id == 5, min_share=3e-4)
+    scored = score_with_suffix_tree(docs, F.col("doc_id") == 5, min_count=min_count).collect()
+    assert_like_plain_tree(scored, odd_records(), lambda doc_id: doc_id == 5, min_count=min_count)
 
 
 def test_without_training_rows_all_scores_are_zero(spark):
