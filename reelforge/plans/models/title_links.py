@@ -51,16 +51,18 @@ def _shortlist(payloads: DataFrame, titles: DataFrame) -> DataFrame:
     A title is filed under every combination of its values and wildcards. A payload looks under
     every combination that agrees with it, and takes one title from each. Its best title is filed
     with wildcards just where the two differ, and whichever title is taken from there agrees at
-    least as well, since higher levels never weigh less.
+    least as well, since higher levels never weigh less. The only bearer of a name is found under
+    wildcards alone.
     """
     filed, probes = titles, payloads
     for field, tolerance in TOLERANCES.items():
         near = f"transform(sequence(-{tolerance}, {tolerance}), gap -> string(claimed.{field} + gap))"
         filed = filed.selectExpr("*", f"explode(array('any', coalesce(string(listed.{field}), 'none'))) AS {field}")
-        probes = probes.selectExpr("*", f"explode(array('any', 'none') || array_compact({near})) AS {field}")
+        agreeing = f"IF(n_candidates = 1, array('any'), array('any', 'none') || array_compact({near}))"
+        probes = probes.selectExpr("*", f"explode({agreeing}) AS {field}")
     shelf = ["name", *TOLERANCES]
     firsts = filed.groupBy(*shelf).agg(F.expr("min(struct(-is_film, tconst, is_film, listed)) AS first"))
-    found = salted_join(probes, materialise(firsts), shelf)
+    found = salted_join(probes, materialise(firsts), shelf, exploded=True)
     return found.select(*payloads.columns, "first.tconst", "first.is_film", "first.listed").distinct()
 
 
@@ -78,7 +80,7 @@ def _count_agreements(payloads: DataFrame, titles: DataFrame) -> DataFrame:
         wishes += [f"'{field}', string(claimed.{field} + {gap}), {NEAR if gap else EQUAL}" for gap in gaps]
     filed = titles.selectExpr("name", f"stack({len(values)}, {', '.join(values)}) AS (field, value)")
     probes = payloads.selectExpr("fold", "name", f"stack({len(wishes)}, {', '.join(wishes)}) AS (field, value, level)")
-    met = salted_join(probes, filed.groupBy(*filed.columns).count(), filed.columns)
+    met = salted_join(probes, filed.groupBy(*filed.columns).count(), filed.columns, exploded=True)
     return met.groupBy("fold", "field", "level").agg(F.sum("count").alias("n"))
 
 

@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelforge import jobs
 from reelforge.operators.learning import cross_fit_regression, cross_fit_text_classes
-from reelforge.plans.models.title_links import _count_agreements, _levels, link_payloads
-from tests.support import frame, rows
+from reelforge.plans.models.title_links import _count_agreements, _levels, _shortlist, link_payloads
+from tests.support import frame, plan_of, rows
 
 
 def test_a_rows_own_label_does_not_reach_its_regression(spark):
@@ -79,6 +80,15 @@ def test_the_right_one_of_a_thousand_namesakes_is_found_without_pairing_them_all
     assert len(linked) == 200 and sum(n == 1000 and true == predicted for n, true, predicted in linked) >= 190
 
 
+@pytest.mark.parametrize("look_up", [_shortlist, _count_agreements])
+def test_the_many_probes_of_few_payloads_are_not_broadcast(spark, look_up):
+    profile = "struct(1990 + id AS year, 90 + id AS minutes, id AS genres)"
+    titles = spark.range(50).selectExpr("'tt' || id AS tconst", "'Salt' AS name", "1 AS is_film", f"{profile} listed")
+    payloads = spark.range(5).selectExpr("0 AS fold", "'Salt' AS name", "50 AS n_candidates", f"{profile} claimed")
+    found = look_up(payloads, titles)
+    assert found.collect() and "Broadcast" not in plan_of(found)
+
+
 def test_held_out_titles_of_the_same_makers_are_recommended_first(spark, make_data):
     chance = random.Random(9)
     keys = {(studio, number): f"tt{studio}x{number}" for studio in range(10) for number in range(12)}
