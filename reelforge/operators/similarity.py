@@ -34,22 +34,44 @@ def _band_keys(gram_hashes: Column, bands: int) -> Column:
     return F.arrow_udf(band_keys, "array<bigint>")(gram_hashes)
 
 
+def _parity_bits(gram_hashes: str, half: int) -> str:
+    """SQL for one half of a 128-bit map in which each gram flips one bit (Sandes, Teodoro and Melo, 2017)."""
+    flip = f"shiftleft(bigint(bit_get(gram, 6) = {half}), int(gram & 63))"
+    return f"aggregate({gram_hashes}, 0L, (bits, gram) -> bits ^ {flip})"
+
+
 def _buckets(texts: DataFrame, side: str, bands: int) -> DataFrame:
-    grams = texts.toDF("text").where("length(text) >= 3").distinct().select("text", trigrams("text").alias("grams"))
-    keyed = evaluate_once(grams, "keys", _band_keys(F.transform("grams", lambda gram: F.xxhash64(gram)), bands))
-    # Written out because the planner doesn't see that every string becomes many rows, and might broadcast them.
-    return materialise(keyed.selectExpr(f"text AS {side}", f"size(grams) AS n_{side}", "explode(keys) AS bucket"))
+    gram_hashes = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    hashed = evaluate_once(texts.toDF("text").where("length(text) >= 3").distinct(), "hashes", gram_hashes)
+    described = hashed.withColumn("keys", _band_keys(F.col("hashes"), bands)).selectExpr(
+        f"text AS {side}",
+        f"size(hashes) AS n_{side}",
+        f"{_parity_bits('hashes', 0)} AS low_{side}",
+        f"{_parity_bits('hashes', 1)} AS high_{side}",
+        "keys",
+    )
+    return materialise(described).withColumn("bucket", F.explode("keys")).drop("keys")
+
+
+def _highest_similarity() -> Column:
+    """A bound that no pair exceeds: shared grams flip the same bits, so each unequal bit is owed to another gram."""
+    n_unshared = F.expr("greatest(bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b), abs(n_a - n_b))")
+    n_grams = F.col("n_a") + F.col("n_b")
+    return (n_grams - n_unshared) / (n_grams + n_unshared)
 
 
 def similar_strings(lefts: DataFrame, rights: DataFrame, threshold: float) -> DataFrame:
     """``(a, b, similarity)`` for the distinct strings of two one-column tables, from ``threshold`` up.
 
     Only strings that share a MinHash band are compared. Every similarity returned is exact, and
-    strings with the same trigrams always meet.
+    strings with the same trigrams always meet. Common words make far more strings meet than match,
+    so a pair is settled in the task where it meets and only matches are shuffled.
     """
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND))) if threshold < 1 else 1
-    met = salted_join(_buckets(rights, "b", bands), _buckets(lefts, "a", bands), "bucket", hot_rows=HOT_BUCKET_ROWS)
-    candidates = met.where(F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= threshold).drop("bucket").distinct()
-    compared = evaluate_once(candidates, "n_shared", F.size(F.array_intersect(trigrams("a"), trigrams("b"))))
+    sides = _buckets(rights, "b", bands), _buckets(lefts, "a", bands)
+    met = salted_join(*sides, "bucket", hot_rows=HOT_BUCKET_ROWS, exploded=True)
+    shared = F.array_intersect(trigrams("a"), trigrams("b"))
+    n_shared = F.when(F.col("a") == F.col("b"), F.col("n_a")).otherwise(F.size(shared))
+    compared = evaluate_once(met.where(_highest_similarity() >= threshold), "n_shared", n_shared)
     scored = compared.selectExpr("a", "b", "n_shared / (n_a + n_b - n_shared) AS similarity")
-    return scored.where(F.col("similarity") >= threshold)
+    return scored.where(F.col("similarity") >= threshold).distinct()
