@@ -15,13 +15,14 @@ from reelforge.plans.responses.screening import SOURCE_NAMES, from_sources
 from reelforge.session import run_concurrently
 from reelforge.sources.folders import fingerprint
 from reelforge.sources.json_files import read_store_files
-from reelforge.sources.scratch import checkpoint, output_folder
+from reelforge.sources.scratch import checkpoint, materialise, output_folder
 from reelforge.sources.stores import replace_store, store_once
 from reelforge.sources.tables import Tables
 
 
 def _store_files(spark: SparkSession, store_paths: Mapping[str, str]) -> DataFrame:
-    return union_all(read_store_files(spark, path, source) for source, path in store_paths.items())
+    """The files as one table, so that each is opened once however many steps look at it."""
+    return materialise(union_all(read_store_files(spark, path, source) for source, path in store_paths.items()))
 
 
 def _unreadable(files: DataFrame) -> DataFrame:

@@ -1,8 +1,13 @@
 """JSON files: a hand-kept array, whole-file stores, and records published one per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.sources.folders import mounted_path
+from reelforge.sources.scratch import pack_small_files
 from reelforge.sources.versions import publish
 
 
@@ -19,7 +24,7 @@ def write_json_array(df: DataFrame, path: str) -> None:
 
 def read_store_files(spark: SparkSession, path: str, source_name: str) -> DataFrame:
     """Column-oriented JSON files of one source as rows of the ``saved_stores`` table."""
-    return spark.read.text(path, wholetext=True).select(
+    return pack_small_files(spark.read.text(path, wholetext=True)).select(
         F.col("_metadata.file_path").alias("store_file"),
         F.lit(source_name).alias("source_name"),
         F.col("value").alias("store_json"),
@@ -27,8 +32,25 @@ def read_store_files(spark: SparkSession, path: str, source_name: str) -> DataFr
 
 
 def write_store_files(files: DataFrame, folder: str) -> None:
-    """Write each row of the ``saved_stores`` table as a file of its own in a new folder."""
-    files.select(F.coalesce("store_json", F.lit(""))).write.option("maxRecordsPerFile", 1).text(folder)
+    """Write each row of the ``saved_stores`` table as a file of its own in a new folder.
+
+    On a mounted file system the tasks write the files themselves. Hadoop would add a checksum file to
+    each, may start a process for either one's permissions, and moves both into place one by one at the end.
+    """
+    texts = files.select(F.coalesce("store_json", F.lit("")).alias("text"))
+    mounted = mounted_path(files.sparkSession, folder)
+    if mounted is None:
+        texts.write.option("maxRecordsPerFile", 1).text(folder)
+        return
+
+    def write_file(row: Row) -> None:
+        # Readers skip the hidden draft, and a task that runs again arrives at the same names.
+        draft = Path(mounted, f".{uuid4().hex}")
+        draft.write_bytes(row["content"] + b"\n")
+        draft.replace(Path(mounted, f"part-{row['number']}.json"))
+
+    Path(mounted).mkdir(parents=True)
+    texts.selectExpr("monotonically_increasing_id() AS number", "binary(text) AS content").foreach(write_file)
 
 
 def publish_json_lines(df: DataFrame, column: str, path: str) -> str:

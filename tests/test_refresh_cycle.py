@@ -10,12 +10,13 @@ from reelforge import jobs
 from reelforge.jobs import refresh_all_sources
 from reelforge.plans.catalogue.build import dump_file_name
 from reelforge.plans.enrichment.file_runs import refresh_from_files
+from reelforge.plans.enrichment.migration import migrate_once
 from reelforge.plans.responses.screening import SOURCE_NAMES
 from reelforge.sources.stores import load_store
 from reelforge.sources.tables import DUMP_COLUMNS
 from reelforge.sources.versions import newest_version
 from tests.expected import expected
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, written_plans
 
 FILMS = ["tt1", "tt2", "tt3"]
 CATALOGUE = {
@@ -86,6 +87,17 @@ def test_repeating_a_run_from_files_reads_no_file_and_changes_nothing(spark, awk
     assert state() == before
 
 
+def test_saved_files_are_opened_once_to_be_taken_in_or_set_aside(spark, tmp_path, out_dir):
+    # Both files are made up for the test, the second deliberately cut short.
+    (tmp_path / "good.json").write_text('{"imdbID": {"0": "tt1"}}')
+    (tmp_path / "cut.json").write_text('{"imdbID": {')
+    with written_plans() as plans:
+        migrate_once(spark, {"ratings": f"{tmp_path}/*.json"}, out_dir)
+    assert sum("FileScan text" in plan for plan in plans) == 1
+    assert rows(load_store(spark, f"{out_dir}/stores/ratings"), "request_key") == [("tt1",)]
+    assert rows(load_store(spark, f"{out_dir}/migrated/unreadable"), "store_json") == [('{"imdbID": {',)]
+
+
 def test_a_real_answer_replaces_a_miss_once_and_other_rows_stay(spark, make_data, out_dir):
     hits = json.dumps({"resultCount": 2, "results": [{"trackId": 1, "extra": True}, {"trackId": 2}]})
     answers = [(1, "{}", 1), (2, "{}", 1), (3, hits, 1), (4, "{}", 3), (1, hits, 2), (1, "{}", 3)]

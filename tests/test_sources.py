@@ -9,8 +9,9 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelforge.sources import scratch, stores
+from reelforge.sources import json_files, scratch, stores
 from reelforge.sources.delimited import load_extracts, read_dump, save_extracts, write_dump
+from reelforge.sources.json_files import read_store_files, write_store_files
 from reelforge.sources.lines import read_numbered_lines, write_numbered_lines
 from reelforge.sources.scratch import fresh_folder, materialise
 from reelforge.sources.stores import append_store, load_store, load_upserted, replace_store, upsert_store
@@ -116,3 +117,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.fresh_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_many_small_stores_cost_one_file_each_and_few_tasks(spark, tmp_path):
+    n_cores, folder = spark.sparkContext.defaultParallelism, tmp_path / "old stores"
+    write_store_files(spark.range(50 * n_cores).selectExpr("string(id) AS store_json"), f"file://{folder}")
+    assert len(list(folder.iterdir())) == 50 * n_cores
+    files = read_store_files(spark, str(folder), "ratings")
+    assert files.rdd.getNumPartitions() == n_cores
+    assert rows(files, "store_json") == sorted((f"{at}\n",) for at in range(50 * n_cores))
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_store_files_read_back_the_same_from_any_file_system(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(json_files, "mounted_path", lambda *_: None)
+    # Made up for the test: copies, broken JSON, odd line ends and no text at all.
+    for name, texts in {"some": ["{}", "{}", '{"a":\r\n"\u00e9\U0001f39e', "", None], "none": []}.items():
+        write_store_files(frame(spark, [(text,) for text in texts], "store_json string"), f"{tmp_path}/{name}")
+        found = rows(read_store_files(spark, f"{tmp_path}/{name}", "ratings"), "store_json")
+        assert found == sorted((f"{text or ''}\n",) for text in texts)
